@@ -1,0 +1,152 @@
+"""Joins and expansions that stay balanced when one key holds a large share of the rows.
+
+Hot keys are found from a sample. The sample decides only where rows are processed, never which
+rows come out. What it finds is fixed before the main job starts, so a retried task sends every
+row where the lost one did.
+"""
+
+from __future__ import annotations
+
+import math
+import operator
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
+
+from tallydock.functions.columns import column, columns
+from tallydock.session import MAX_BROADCAST_ROWS, MIN_TASK_ROWS, setting, shuffle_partitions
+from tallydock.sources.folders import materialize
+
+# A table is divided into at most this many shares of work. That bounds the sample, the list of
+# hot keys and everything broadcast about them, whatever the size of the table.
+MAX_SHARES = 65_536
+
+_SHARES_PER_PARTITION = 4
+_SAMPLES_PER_SHARE = 16
+_STREAM_SALTS = 32
+_REPEAT_CHUNK = 65_536
+
+
+@dataclass(frozen=True)
+class WorkSample:
+    """A uniform sample in which ``per_share`` rows stand for one task's share of the table."""
+
+    rows: DataFrame
+    per_share: int
+
+
+def sample_work(df: DataFrame, row_count: int | None = None) -> WorkSample | None:
+    """Sample ``df``, or return ``None`` if the whole of it is no more than one share."""
+    spark = df.sparkSession
+    total = df.count() if row_count is None else row_count
+    shares = min(MAX_SHARES, _SHARES_PER_PARTITION * shuffle_partitions(spark))
+    share_rows = max(setting(spark, MIN_TASK_ROWS), math.ceil(total / shares))
+    if total <= share_rows:
+        return None
+    per_share = min(_SAMPLES_PER_SHARE, share_rows)
+    return WorkSample(df.sample(per_share / share_rows, seed=0), per_share)
+
+
+def pin(summary: DataFrame) -> DataFrame | None:
+    """Fix a summary of a :class:`WorkSample` as a literal relation; ``None`` if it is empty."""
+    rows = summary.toArrow()
+    return summary.sparkSession.createDataFrame(rows, summary.schema) if rows.num_rows else None
+
+
+def annotate(df: DataFrame, notes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``notes``, which has a row per hot key or share; null keys match."""
+    aliases = {key: f"_noted_{index}" for index, key in enumerate(keys)}
+    same = (column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    renamed = F.broadcast(notes.withColumnsRenamed(aliases))
+    return df.join(renamed, reduce(operator.and_, same), "left").drop(*aliases.values())
+
+
+def scatter(df: DataFrame) -> Column:
+    """A number that spreads the rows of ``df`` evenly and is the same when a task is retried.
+
+    Different rows differ by content, and copies of a row by the partition they are read from.
+    """
+    hashable = [
+        field.name
+        for field in df.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+    return F.xxhash64(*columns(hashable), F.spark_partition_id())
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame | None:
+    """The keys that hold more than one share of ``df``, with the number of shares in ``_ways``."""
+    sample = sample_work(df.select(*columns(keys)), row_count)
+    if sample is None:
+        return None
+    ways = F.ceil(F.count("*") / sample.per_share).alias("_ways")
+    return pin(sample.rows.groupBy(*columns(keys)).agg(ways).where(F.col("_ways") > 1))
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
+) -> DataFrame:
+    """An inner or left join that spreads the left rows of each ``hot`` key over several tasks.
+
+    Adaptive execution cannot split a skewed partition when the other side comes straight from an
+    aggregate, which is the usual case for lookups.
+    """
+    if hot is None:
+        return left.join(right, list(keys), how)
+    ways = F.coalesce(F.col("_ways"), F.lit(1))
+    spread = annotate(left, hot, keys).withColumn("_salt", F.pmod(scatter(left), ways))
+    copied = annotate(right, hot, keys).withColumn("_salt", _each_salt(ways))
+    return spread.drop("_ways").join(copied.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A narrow table with one row per key, counted once to decide how it is joined."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    small: bool
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Compute ``df`` and check whether it is small enough to broadcast."""
+        rows = materialize(df, "lookup")
+        return cls(rows, keys, rows.count() <= setting(df.sparkSession, MAX_BROADCAST_ROWS))
+
+    def attach(self, df: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
+        """Left-join the lookup to a batch or stream, which is shuffled only for a large lookup.
+
+        ``keyed_like`` has the same keys as ``df`` and is cheaper to sample.
+        """
+        keys = list(self.keys)
+        if self.small:
+            return df.join(F.broadcast(self.rows), keys, "left")
+        if df.isStreaming:
+            # A stream's hot keys are not known in advance, so every key is spread.
+            ways = F.lit(_STREAM_SALTS)
+            spread = df.withColumn("_salt", F.pmod(scatter(df), ways))
+            copied = self.rows.withColumn("_salt", _each_salt(ways))
+            return spread.join(copied, [*keys, "_salt"], "left").drop("_salt")
+        hot = hot_keys(df if keyed_like is None else keyed_like, keys)
+        return salted_join(df, self.rows, keys, "left", hot)
+
+
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Emit each row as often as its ``times`` column says, sharing large counts between tasks."""
+    count, first = column(times), F.col("_first")
+    chunks = df.where(count > 0).withColumn(
+        "_first", F.explode(F.sequence(F.lit(1), count, F.lit(_REPEAT_CHUNK)))
+    )
+    return (
+        chunks.repartition(shuffle_partitions(df.sparkSession))
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(count, first + _REPEAT_CHUNK - 1))))
+        .drop(times, "_first", "_copy")
+    )
+
+
+def _each_salt(ways: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), ways - 1))
