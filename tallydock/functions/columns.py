@@ -37,6 +37,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
+def row_hash(fields: Iterable[Field]) -> Column:
+    """A 64-bit hash of ``fields`` that also depends on which of them are null."""
+    values = columns(fields)
+    return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
 def sort_key(fields: Iterable[Field]) -> Column:
     """One value that sorts like ``fields`` do together, ascending with nulls first."""
     return F.struct(*(field.alias(f"_{index}") for index, field in enumerate(columns(fields))))

@@ -53,10 +53,11 @@ def usage_types(profiles: DataFrame, types: int) -> DataFrame:
 
 
 def _centres(profiles: DataFrame, types: int) -> list[list[float]]:
-    if profiles.isEmpty():
-        return [[0.0] * _HOURS]
+    different = sorted(row[0] for row in profiles.select("profile").distinct().take(types + 1))
+    if len(different) <= types:
+        return different or [[0.0] * _HOURS]
     vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    fits = (partial(KMeans(k=types, seed=seed).fit, vectors) for seed in _SEEDS)
+    fits = (partial(KMeans(k=types, initSteps=types, seed=seed).fit, vectors) for seed in _SEEDS)
     best = min(together(profiles.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.functions.columns import column
 from tallydock.functions.dates import day_of
 from tallydock.operators.extracts import extract_days
 from tallydock.sources.literals import calendar
@@ -60,3 +61,45 @@ def volume_check(
         .where(count.isNotNull())
         .withColumn("verdict", verdict)
     )
+
+
+def reporting_issues(
+    reports: DataFrame, reporter: str, date_column: str, figure: str, run_dates: Sequence[date]
+) -> DataFrame:
+    """The run dates for which a reporter has not sent exactly one figure.
+
+    ``issue`` is ``missing`` for a date between the reporter's first and last, ``no_figure`` if
+    its reports are all null, ``conflicting`` if their figures differ, or else ``repeated``.
+    """
+    who, day, n_reports = column(reporter), column(date_column), F.col("n_reports")
+    sent = (
+        extract_days(reports, date_column, run_dates)
+        .where(who.isNotNull())
+        .groupBy(who, day)
+        .agg(
+            F.count("*").alias("n_reports"),
+            F.min(column(figure)).alias("lowest"),
+            F.max(column(figure)).alias("highest"),
+        )
+    )
+    # A reporter has one row per date here, and each row also stands for the silence after it.
+    next_day = F.lead(day).over(Window.partitionBy(who).orderBy(day))
+    was_sent = F.col("_day") == day
+    issue = (
+        F.when(n_reports == 0, "missing")
+        .when(F.col("lowest").isNull(), "no_figure")
+        .when(F.col("lowest") != F.col("highest"), "conflicting")
+        .when(n_reports > 1, "repeated")
+    )
+    every_day = (
+        sent.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
+        .withColumn("_day", F.explode(F.sequence(day, "_until")))
+        .select(
+            who,
+            F.col("_day").alias(date_column),
+            F.when(was_sent, n_reports).otherwise(0).alias("n_reports"),
+            *(F.when(was_sent, F.col(name)).alias(name) for name in ("lowest", "highest")),
+        )
+    )
+    judged = extract_days(every_day, date_column, run_dates).withColumn("issue", issue)
+    return judged.where(F.col("issue").isNotNull())

@@ -10,23 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.columns import Field, all_present, column, columns, names_where
-
-
-def duplicate_groups(df: DataFrame, keys: Sequence[Field], *measures: Column) -> DataFrame:
-    """The key values held by at least two rows, with ``n_rows`` and any further aggregates."""
-    return (
-        df.groupBy(*columns(keys))
-        .agg(F.count("*").alias("_n_rows"), *measures)
-        .where(F.col("_n_rows") > 1)
-        .withColumnRenamed("_n_rows", "n_rows")
-    )
+from tallydock.functions.columns import Field, all_present, column, columns, names_where, row_hash
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[Field]) -> DataFrame:
     """Each value of ``keys``, which are names or expressions, that occurs more than once."""
-    groups = duplicate_groups(df, keys)
-    return groups.toDF(*groups.columns[:-1], "_n_rows").drop("_n_rows")
+    return duplicate_groups(df, keys, count="_n_rows").drop("_n_rows")
+
+
+def duplicate_groups(
+    df: DataFrame, keys: Sequence[Field], *measures: Column, count: str = "n_rows"
+) -> DataFrame:
+    """The key values held by at least two rows, with their ``count`` and further aggregates."""
+    counted = df.groupBy(*columns(keys)).agg(F.count("*").alias(count), *measures)
+    return counted.where(column(count) > 1)
 
 
 def duplicate_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,3 +80,19 @@ def reconcile(source: DataFrame, landed: DataFrame) -> DataFrame:
         )
         .where(F.col("source_rows") != F.col("landed_rows"))
     )
+
+
+def differing_groups(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ between two copies of a table, by count and a sum of hashes.
+
+    Unlike :func:`reconcile`, this shuffles one number per key and task instead of the rows.
+    """
+    sign, checksum = F.col("_sign"), row_hash(one.columns).cast("decimal(20, 0)")
+    return (
+        one.withColumn("_sign", F.lit(1))
+        .unionByName(other.withColumn("_sign", F.lit(-1)))
+        .groupBy(*columns(keys))
+        .agg(((F.sum(sign) != 0) | (F.sum(sign * checksum) != 0)).alias("_differs"))
+        .where("_differs")
+        .drop("_differs")
+    )

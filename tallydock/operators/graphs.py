@@ -40,44 +40,43 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns ``node, outcome, final, hops``. A chain is ``resolved`` at a node without a target,
     ``dangling`` at an id that is no node, or a ``cycle``. Each pass doubles the distance covered.
     """
-    is_end = F.col("target").isNull()
-    walks = materialize(
-        pointers.select(
-            "node",
-            F.when(is_end, "resolved").alias("outcome"),
-            F.coalesce("target", "node").alias("final"),
-            (~is_end).cast("long").alias("hops"),
-        ),
-        "chains",
-    )
-    is_open = F.col("outcome").isNull()
+    pointers = materialize(pointers, "pointers")
+    is_end, is_open = F.col("target").isNull(), F.col("outcome").isNull()
     finished: list[DataFrame] = []
-    open_before = None
+    walks, open_before = _first_steps(pointers), None
     while True:
+        walks = materialize(walks, "chains")
         finished.append(walks.where(~is_open))
         walking = walks.where(is_open)
         open_count = walking.count()
         # A pass finishes at least one walk of every chain that ends, so the rest never will.
         if open_count in (0, open_before):
             break
-        everyone = reduce(DataFrame.union, finished, walking)
-        walks, open_before = materialize(_jump(walking, everyone, open_count), "chains"), open_count
+        walks = _jump(walking, reduce(DataFrame.union, finished, walking), open_count)
+        open_before = open_count
+    unmoved = pointers.where(is_end).select("node", F.lit("resolved"), "node", F.lit(0))
     cycles = walking.select("node", F.lit("cycle"), F.lit(None), F.lit(None))
-    return reduce(DataFrame.union, [*finished, cycles])
+    return reduce(DataFrame.union, [*finished, unmoved, cycles])
+
+
+def _first_steps(pointers: DataFrame) -> DataFrame:
+    """A walk of one hop from each node with a target. It is open if that target has one too."""
+    steps = pointers.where(F.col("target").isNotNull()).withColumnRenamed("target", "final")
+    targets = pointers.select(F.col("node").alias("final"), F.col("target").isNull().alias("ends"))
+    outcome = F.when(F.col("ends").isNull(), "dangling").when(F.col("ends"), "resolved")
+    return salted_join(steps, targets, ["final"], "left", hot_keys(steps, ["final"])).select(
+        "node", outcome.alias("outcome"), "final", F.lit(1).cast("long").alias("hops")
+    )
 
 
-def _jump(walking: DataFrame, everyone: DataFrame, open_count: int) -> DataFrame:
+def _jump(walking: DataFrame, walks: DataFrame, open_count: int) -> DataFrame:
     """Extend each open walk by the walk of the node it has reached."""
-    onward = everyone.select(
+    onward = walks.select(
         F.col("node").alias("final"), F.struct("outcome", "final", "hops").alias("onward")
     )
     hot = hot_keys(walking, ["final"], open_count)
-    step = F.col("onward")
-    return salted_join(walking, onward, ["final"], "left", hot).select(
-        "node",
-        F.when(step.isNull(), "dangling").otherwise(step["outcome"]).alias("outcome"),
-        F.coalesce(step["final"], "final").alias("final"),
-        (F.col("hops") + F.zeroifnull(step["hops"])).alias("hops"),
+    return salted_join(walking, onward, ["final"], "inner", hot).select(
+        "node", "onward.outcome", "onward.final", (F.col("hops") + F.col("onward.hops")).alias("hops")
     )
 
 

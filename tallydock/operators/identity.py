@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.columns import Field, all_present, column, columns
 from tallydock.operators.graphs import connected_components, follow_pointers
-from tallydock.operators.skew import hot_keys, salted_join
+from tallydock.operators.skew import Lookup, hot_keys, salted_join
 from tallydock.session import shuffle_partitions
 from tallydock.sources.folders import materialize
 
@@ -61,6 +61,19 @@ def resolve_merges(df: DataFrame, key: str, merged_into: str) -> DataFrame:
     return follow_pointers(pointers).toDF(key, "outcome", "final_id", "hops")
 
 
+def rekey(df: DataFrame, key: str, resolution: DataFrame) -> DataFrame:
+    """Point ``key`` at the survivor that :func:`resolve_merges` found, keeping ``old_<key>``.
+
+    A key that is unknown, or whose merges dangle or run in circles, stays as it is.
+    """
+    moved = resolution.where((F.col("outcome") == "resolved") & (F.col("hops") > 0))
+    survivors = Lookup.of(moved.select(column(key), F.col("final_id").alias("_survivor")), [key])
+    rekeyed = survivors.attach(df).withColumns(
+        {key: F.coalesce("_survivor", column(key)), f"old_{key}": column(key)}
+    )
+    return rekeyed.select(*columns([*df.columns, f"old_{key}"]))
+
+
 def near_duplicates(df: DataFrame, key: str, name: Field, block: Field) -> DataFrame:
     """Every pair of keys with the same ``block`` value and names at most one edit apart.
 
@@ -90,7 +103,7 @@ def near_duplicates(df: DataFrame, key: str, name: Field, block: Field) -> DataF
         .repartition(shuffle_partitions(df.sparkSession))
         .withColumn("a", F.explode("a"))
         .withColumn("b", F.explode("b"))
-        .where(F.col("a") != F.col("b"))
+        .where((F.col("a") < F.col("b")) | ((F.col("a") > F.col("b")) & (F.col("distance") > 0)))
         .groupBy(F.least("a", "b").alias("left_key"), F.greatest("a", "b").alias("right_key"))
         .agg(F.min("distance").alias("distance"))
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallydock.functions.columns import column, columns, names_where
 from tallydock.session import shuffle_partitions
@@ -48,6 +50,69 @@ def candidate_keys(df: DataFrame, max_columns: int = 3) -> DataFrame:
     return every_set.join(repeats, "key_columns", "left").fillna(0)
 
 
+def foreign_key_candidates(
+    tables: Mapping[str, DataFrame], min_contained: float = 0.9, min_unique: float = 0.9
+) -> DataFrame:
+    """Pairs of integer columns, whatever their names, that behave like a key and its foreign key.
+
+    At least ``min_contained`` of the child's different values occur in the parent, whose
+    different values number at least ``min_unique`` of its non-null rows. Any long run of serial
+    numbers contains a shorter one, so ``fit``, the share of both columns' values that they have in
+    common, tells likely pairs from accidents.
+
+    One shuffle finds the set of columns that hold each value, and only those sets become pairs.
+    """
+    names = [
+        (table, field.name)
+        for table, df in tables.items()
+        for field in df.schema
+        if isinstance(field.dataType, IntegralType)
+    ]
+    if not names:
+        raise ValueError("The tables have no integer columns")
+    child, parent, shared = F.col("child"), F.col("parent"), F.col("shared_values")
+    child_values, parent_values = F.col("child_values"), F.col("parent_values")
+
+    def own(measure: Column, side: Column) -> Column:
+        return F.max(F.when(child == parent, measure)).over(Window.partitionBy(side))
+
+    labels = (
+        F.get(F.lit(list(parts)), side).alias(f"{side}_{part}")
+        for side in ("child", "parent")
+        for part, parts in zip(("table", "column"), zip(*names))
+    )
+    return (
+        _holder_sets([tables[table].select(column(name)) for table, name in names])
+        .withColumn("child", F.explode("places"))
+        .withColumn("parent", F.explode("places"))
+        .groupBy(child, parent)
+        .agg(F.sum("values").alias("shared_values"), F.sum(F.get("rows", parent)).alias("rows"))
+        .withColumn("child_values", own(shared, child))
+        .withColumns({"parent_values": own(shared, parent), "rows": own(F.col("rows"), parent)})
+        .where(child != parent)
+        .where(shared / child_values >= min_contained)
+        .where(parent_values / F.col("rows") >= min_unique)
+        .select(*labels, child_values, parent_values, shared)
+        .withColumn("fit", shared / (child_values + parent_values - shared))
+    )
+
+
+def _holder_sets(single_columns: Sequence[DataFrame]) -> DataFrame:
+    """For each set of ``places``: the ``values`` in exactly those columns, and their ``rows``."""
+    places = range(len(single_columns))
+    cells = (df.toDF("value").withColumn("place", F.lit(at)) for at, df in enumerate(single_columns))
+    rows = [F.col(f"rows_{at}") for at in places]
+    held = F.array_compact(F.array(*(F.when(rows[at] > 0, at) for at in places)))
+    return (
+        reduce(DataFrame.union, cells)
+        .dropna()
+        .groupBy("value")
+        .agg(*(F.count_if(F.col("place") == at).alias(f"rows_{at}") for at in places))
+        .groupBy(held.alias("places"))
+        .agg(F.count("*").alias("values"), F.array(*map(F.sum, rows)).alias("rows"))
+    )
+
+
 def _profile(df: DataFrame, name: str) -> DataFrame:
     rows, present = F.col("rows"), F.col("value").isNotNull()
 

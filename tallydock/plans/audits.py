@@ -138,3 +138,5 @@ def _require_fields(request: AuditRequest, table: DataFrame, *implied: str) -> N
     missing = [name for name in names if name not in table.columns]
     if missing:
         raise ValueError(f"{request.table} lacks the columns {missing}")
+    if len(set(names)) < len(names):
+        raise ValueError(f"The audit would use a column more than once: {names}")

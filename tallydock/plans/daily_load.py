@@ -7,7 +7,7 @@ does. Every step also replaces what it writes, so any date can be run again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.counts import rows_per_day, table_count_check
 from tallydock.operators.dimensions import station_dimension
+from tallydock.operators.duplicates import differing_groups
 from tallydock.operators.extracts import extract_days
 from tallydock.operators.facts import daily_fact
 from tallydock.parallel import together
@@ -56,14 +57,24 @@ class DailyLoad:
 
     def run(self, run_dates: Sequence[date]) -> DataFrame:
         """Load the run dates and return the report of :meth:`check_and_signal`."""
+        if not run_dates:
+            return literal_rows(self.warehouse.spark, [], _REPORT)
         self.load_raw(run_dates)
         self.build_star(run_dates)
         return self.check_and_signal(run_dates)
 
     def resume(self, run_dates: Sequence[date]) -> DataFrame:
         """Load the run dates that have no signal, and report on those."""
-        missing = sorted(set(run_dates) - self.warehouse.completed_loads.dates())
-        return self.run(missing) if missing else literal_rows(self.warehouse.spark, [], _REPORT)
+        return self.run(sorted(set(run_dates) - self.warehouse.completed_loads.dates()))
+
+    def catch_up(self, run_dates: Sequence[date]) -> DataFrame:
+        """As :meth:`resume`, but also reload the dates whose trips have changed in the source."""
+        current = set(run_dates) & self.warehouse.completed_loads.dates()
+        if current:
+            stored = self.warehouse.raw_trips.read_partitions(current)
+            changed = differing_groups(self._extract(current), stored, [PARTITION_DATE])
+            current -= {row[0] for row in changed.collect()}
+        return self.run(sorted(set(run_dates) - current))
 
     def load_raw(self, run_dates: Sequence[date]) -> None:
         """Withdraw the dates' signals, then replace their trips and all stations and regions."""
@@ -130,9 +141,12 @@ class DailyLoad:
             regions = copy.drop(csv_files.SNAPSHOT_DATE)
         house.raw_regions.replace(regions)
 
+    def _extract(self, run_dates: Iterable[date]) -> DataFrame:
+        trips = extract_days(conform(self.trips, bikeshare.TRIPS), "start_date", run_dates)
+        return with_partition_date(trips, "start_date")
+
     def _load_trips(self, run_dates: Sequence[date]) -> None:
-        house, source = self.warehouse, conform(self.trips, bikeshare.TRIPS)
-        trips = with_partition_date(extract_days(source, "start_date", run_dates), "start_date")
+        house, trips = self.warehouse, self._extract(run_dates)
         if self.through_csv:
             root = house.landing("trips")
             house.staged_trips.replace_partitions(trips, run_dates)

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.columns import column, columns
+from tallydock.functions.columns import column, columns, row_hash
 from tallydock.operators.duplicates import first_deliveries
 from tallydock.operators.period_rewrites import repair_periods
 from tallydock.operators.periods import Periods, period_report
-from tallydock.parallel import together
 from tallydock.sources.folders import materialize
 from tallydock.sources.tables import Table
 
@@ -26,7 +25,7 @@ def remove_copies(table: Table, arrival: str) -> DataFrame:
     table.recover()
     stored, partition = table.read(), columns(table.partition_by)
     # Only a hash of each row is shuffled here. A collision costs a needless rewrite, never a row.
-    content = F.xxhash64(*columns(name for name in stored.columns if name != arrival))
+    content = row_hash(name for name in stored.columns if name != arrival)
     sizes = stored.groupBy(*partition).agg(
         F.count("*").alias("rows_before"), F.count_distinct(content).alias("_different")
     )

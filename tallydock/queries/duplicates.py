@@ -151,3 +151,16 @@ WITH RECURSIVE accounts AS (
 SELECT id AS dw_member_id, coalesce(outcome, 'cycle') AS outcome, final_id, hops
 FROM accounts LEFT JOIN ends USING (id)
 """
+
+
+def charge_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move every charge of a merged account to the account that survived."""
+    charges = read_source(spark, data_dir, "dw_charges")
+    return identity.rekey(charges, "dw_member_id", merged_key_resolution(spark, data_dir))
+
+
+CHARGE_REKEY_SQL = f"""
+SELECT c.* REPLACE (if(outcome = 'resolved', final_id, c.dw_member_id) AS dw_member_id),
+       c.dw_member_id AS old_dw_member_id
+FROM dw_charges c LEFT JOIN ({MERGED_KEY_RESOLUTION_SQL}) m ON m.dw_member_id = c.dw_member_id
+"""

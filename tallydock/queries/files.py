@@ -48,8 +48,8 @@ JDBC_EXPORT_CSV_SQL = "SELECT station_id, name, region_id, capacity FROM station
 
 def csv_export_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all trips as headerless CSV shards, and read them back unchanged."""
-    folder = scratch_folder(spark, "trips")
-    csv_files.export_csv(read_source(spark, data_dir, "trips"), folder)
+    trips, folder = read_source(spark, data_dir, "trips"), scratch_folder(spark, "trips")
+    csv_files.export_csv(trips, folder, shard_rows=csv_files.balanced_shard_rows(trips))
     return csv_files.read_csv(spark, folder, TRIPS)
 
 

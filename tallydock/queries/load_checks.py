@@ -72,6 +72,32 @@ FROM compared
 """
 
 
+def fleet_report_audit(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = BUSINESS_DAYS
+) -> DataFrame:
+    """Audit the mart's input: the days that a fleet skipped, repeated or reported differently."""
+    reports = read_source(spark, data_dir, "bike_trips_daily")
+    return counts.reporting_issues(
+        reports, "fleet_code", "trip_date", "number_of_trips_daily", run_dates
+    )
+
+
+FLEET_REPORT_AUDIT_SQL = f"""
+WITH reports AS (SELECT * FROM bike_trips_daily JOIN {BUSINESS_CALENDAR} ON trip_date = run_date),
+expected AS (
+    SELECT fleet_code, run_date
+    FROM (SELECT fleet_code, min(run_date) AS since, max(run_date) AS till FROM reports GROUP BY 1)
+    JOIN {BUSINESS_CALENDAR} ON run_date BETWEEN since AND till WHERE fleet_code IS NOT NULL
+)
+SELECT fleet_code, run_date AS trip_date, count(reports.trip_date) AS n_reports,
+       min(number_of_trips_daily) AS lowest, max(number_of_trips_daily) AS highest,
+       CASE WHEN n_reports = 0 THEN 'missing' WHEN lowest IS NULL THEN 'no_figure'
+            WHEN lowest < highest THEN 'conflicting' WHEN n_reports > 1 THEN 'repeated' END AS issue
+FROM expected LEFT JOIN reports USING (fleet_code, run_date)
+GROUP BY fleet_code, run_date HAVING issue IS NOT NULL
+"""
+
+
 def landing_reconcile(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = LANDED_DAYS
 ) -> DataFrame:

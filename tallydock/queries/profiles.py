@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.operators import profiling, sketches
@@ -10,6 +12,7 @@ from tallydock.sources.bikeshare import discover_source, read_source
 from tallydock.sources.tables import Table, scratch_namespace
 
 CHARGE_KEYS = ("dw_charge_id", "dw_member_id", "dw_card_id", "dw_plan_id")
+LINKED_TABLES = ("trips", "dw_members", "dw_member_history", "dw_charges", "member_reviews")
 
 
 def table_profile(spark: SparkSession, data_dir: str, table: str = "trips") -> DataFrame:
@@ -58,6 +61,38 @@ FROM sets LEFT JOIN counted USING (key_columns) GROUP BY ALL
 """
 
 
+def foreign_key_discovery(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = LINKED_TABLES
+) -> DataFrame:
+    """Find likely foreign keys from the values, including those that are not named like one."""
+    found = {name: discover_source(spark, data_dir, name) for name in tables}
+    return profiling.foreign_key_candidates(found)
+
+
+FOREIGN_KEY_DISCOVERY_SQL = """
+WITH integers AS (
+    SELECT 'trips' AS table_name, trip_id, duration_sec, bike_id FROM trips
+    UNION ALL BY NAME SELECT 'dw_members' AS table_name, COLUMNS('_id$') FROM dw_members
+    UNION ALL BY NAME SELECT 'member_reviews' AS table_name, COLUMNS('_id$') FROM member_reviews
+    UNION ALL BY NAME
+    SELECT 'dw_member_history' AS table_name, COLUMNS('^dw.*id$') FROM dw_member_history
+    UNION ALL BY NAME
+    SELECT 'dw_charges' AS table_name, COLUMNS('^dw.*id$'), trip_id, amount_cents FROM dw_charges
+), counted AS (
+    SELECT table_name, name, value, count(*) OVER whole AS n_values,
+           sum(count(*)) OVER whole AS n_rows
+    FROM (UNPIVOT integers ON COLUMNS(* EXCLUDE table_name)) GROUP BY table_name, name, value
+    WINDOW whole AS (PARTITION BY table_name, name)
+)
+SELECT c.table_name AS child_table, c.name AS child_column, p.table_name AS parent_table,
+       p.name AS parent_column, c.n_values AS child_values, p.n_values AS parent_values,
+       count(*) AS shared_values, shared_values / (c.n_values + p.n_values - shared_values) AS fit
+FROM counted c JOIN counted p USING (value)
+WHERE (c.table_name, c.name) <> (p.table_name, p.name) AND p.n_values / p.n_rows >= 0.9
+GROUP BY 1, 2, 3, 4, 5, 6 HAVING shared_values / child_values >= 0.9
+"""
+
+
 def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct keys per load batch and overall from stored sketches: a test for doubled loads."""
     stored = Table(spark, f"{scratch_namespace(spark, 'dwh')}.charge_key_sketches")

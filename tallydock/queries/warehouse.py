@@ -13,7 +13,7 @@ from tallydock.operators.facts import FACT_COLUMNS, FACT_KEYS, arrived_late
 from tallydock.plans.daily_load import DailyLoad
 from tallydock.plans.mart import read_mart, refresh_mart
 from tallydock.plans.warehouse import Warehouse
-from tallydock.queries.schedule import BUSINESS_DAYS, RUN_DATES
+from tallydock.queries.schedule import BUSINESS_DAYS, RUN_DATE, RUN_DATES, by_arrival
 from tallydock.queries.shared_sql import BUSINESS_CALENDAR, DATED_TRIPS, DIMENSION, FACT
 from tallydock.sources.bikeshare import read_source
 from tallydock.sources.day_tables import PARTITION_DATE
@@ -79,6 +79,22 @@ FROM {DATED_TRIPS} WHERE trip_date BETWEEN '2018-01-01' AND '2018-01-03' GROUP B
 """
 
 
+def warehouse_catch_up(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = BUSINESS_DAYS
+) -> DataFrame:
+    """Load the trips known at one time, then reload only the days that later arrivals changed."""
+    load = DailyLoad.from_folder(Warehouse.scratch(spark), data_dir, through_csv=False)
+    replace(load, trips=by_arrival(load.trips)[0]).run([day for day in run_dates if day < RUN_DATE])
+    return load.catch_up(run_dates)
+
+
+WAREHOUSE_CATCH_UP_SQL = f"""
+SELECT * FROM ({WAREHOUSE_BACKFILL_SQL})
+WHERE NOT complete OR run_date >= '2018-01-02'
+   OR run_date IN (SELECT trip_date FROM {DATED_TRIPS} WHERE loaded_at >= '2018-01-02 05:00:00')
+"""
+
+
 def mart_refresh(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES
 ) -> DataFrame:

@@ -6,6 +6,7 @@ inside a quoted field, and times are UTC to the microsecond.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -25,6 +26,7 @@ SNAPSHOT_DATE = "snapshot_date"
 
 # A file whose values may hold line breaks is read by a single task, so shards are kept small.
 SHARD_ROWS = 1_000_000
+_MIN_SHARD_ROWS = 10_000
 
 _DIALECT = {
     "escape": '"',
@@ -43,6 +45,12 @@ def export_csv(
     _writer(df, df.columns, shard_rows).csv(folder, header=header)
 
 
+def balanced_shard_rows(df: DataFrame) -> int:
+    """A shard size that lets every core read part of an export of ``df``, which this counts."""
+    per_core = math.ceil(df.count() / df.sparkSession.sparkContext.defaultParallelism)
+    return min(SHARD_ROWS, max(_MIN_SHARD_ROWS, per_core))
+
+
 def read_csv(
     spark: SparkSession, paths: str | Sequence[str], schema: Schema, **options: str | bool
 ) -> DataFrame:

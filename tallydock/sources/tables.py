@@ -44,11 +44,15 @@ class Table:
 
     Methods that take or return partition values refer to the first column of ``partition_by``.
     They return the values as text, with ``None`` for the partition of nulls.
+
+    With ``rebalance``, rows are shuffled before a partitioned write, so that a small partition
+    becomes one file and a large one is shared by many tasks.
     """
 
     spark: SparkSession
     name: str
     partition_by: tuple[str, ...] = ()
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Tell whether the catalog has the table."""
@@ -75,7 +79,8 @@ class Table:
     def partitions_of(self, df: DataFrame) -> set[str | None]:
         """The partitions that the rows of ``df`` belong to."""
         first = column(self.partition_by[0])
-        return {row[0] for row in df.select(first).distinct().select(first.cast("string")).collect()}
+        values = df.select(first).distinct().select(first.cast("string"))
+        return {row[0] for row in values.collect()}
 
     def properties(self) -> dict[str, str]:
         """The properties stored with the table; none if it is absent."""
@@ -164,7 +169,7 @@ class Table:
         return Table(self.spark, f"{self.name}__pending")
 
     def _sibling(self, role: str) -> Table:
-        return Table(self.spark, f"{self.name}__{role}", self.partition_by)
+        return Table(self.spark, f"{self.name}__{role}", self.partition_by, self.rebalance)
 
     def _within(self, df: DataFrame, values: set[str | None]) -> Column:
         name = self.partition_by[0]
@@ -190,8 +195,7 @@ class Table:
         if sorted(stored) != sorted(df.columns):
             raise ValueError(f"{self.name} has the columns {stored}, not {df.columns}")
         rows = df.select(*columns(stored))
-        if self.partition_by:
-            # A small partition becomes one file, and a large one is spread over many tasks.
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *columns(self.partition_by))
         rows.write.insertInto(self._sql_name, overwrite=overwrite)
 

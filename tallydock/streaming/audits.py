@@ -1,4 +1,4 @@
-"""The three audits as streams. Each returns a writer; the caller sets the checkpoint and trigger.
+"""The three audits as streams. Each returns a writer for :func:`tallydock.streaming.sinks.start`.
 
 After every batch, the findings table equals the batch audit of all rows received so far. Findings
 tables are made with :func:`tallydock.plans.merges.keyed_table`.

@@ -1,7 +1,7 @@
-"""The daily jobs as streams. Each returns a writer; the caller sets the checkpoint and trigger.
+"""The daily jobs as streams. Each returns a writer for :func:`tallydock.streaming.sinks.start`.
 
 No watermark is set, because a trip counts however late it comes. State therefore keeps one small
-entry per key for good, and belongs in the RocksDB state store.
+entry per key for good.
 """
 
 from __future__ import annotations

@@ -50,4 +50,4 @@ def replay(job: Callable[..., DataStreamWriter], *feeds: Feed) -> None:
         together(spark, *(partial(feed.deliver, batch) for feed, batch in zip(feeds, batches)))
         # A file stream takes the layout of its folder from the files that are already there.
         writer = writer or job(*(feed.stream() for feed in feeds))
-        drain(writer, checkpoint)
+        drain(spark, writer, checkpoint)

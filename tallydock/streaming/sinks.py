@@ -4,15 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallydock.functions.columns import column, columns
 from tallydock.plans.merges import merge_partitions
 from tallydock.sources.folders import scratch_folder
 from tallydock.sources.tables import Table
 
+# State grows with the number of keys, and Spark's default store holds all of it on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class Upserter:
     """Applies batches that hold the whole new row of each changed key to a partitioned table.
@@ -49,7 +58,19 @@ def upsert_into(
     return writer.foreachBatch(lambda changes, batch_no: upserter.apply(changes))
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a stream, or resume it from ``checkpoint``, with its state on disk by default."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        # The stream takes its own copy of the settings as it starts.
+        return writer.option("checkpointLocation", checkpoint).start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Resume a stream from ``checkpoint``, process all that has arrived, and stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.start().awaitTermination()
+    start(spark, writer.trigger(availableNow=True), checkpoint).awaitTermination()
