@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydock.session import MAX_BROADCAST_ROWS, MIN_TASK_ROWS
 from tallydock.sources.bikeshare import SCHEMAS
+from tallydock.sources.tables import Table
+
+# With these settings a handful of rows makes a key hot, and no table is small enough to broadcast.
+EVERYTHING_IS_LARGE = {
+    MIN_TASK_ROWS: 2,
+    MAX_BROADCAST_ROWS: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 def data_dir(size: str) -> str:
@@ -40,10 +51,37 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     with connect(folder) as connection:
         expected = _comparable(pa.table(connection.sql(sql)))
     actual = _comparable(df.toArrow())
-    assert actual.schema == expected.schema
+    assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
     actual_rows, expected_rows = _rows(actual), _rows(expected)
     unexpected, missing = actual_rows - expected_rows, expected_rows - actual_rows
-    assert (list(unexpected)[:3], list(missing)[:3]) == ([], [])
+    assert not unexpected and not missing, f"{list(unexpected)[:3]} instead of {list(missing)[:3]}"
+
+
+def files_of(table: Table, partition: object) -> set[str]:
+    """The files of one partition, which change whenever it is rewritten."""
+    paths = table.read_partitions([partition]).select("_metadata.file_path").collect()
+    assert paths
+    return {row[0] for row in paths}
+
+
+class Crash(Exception):
+    """Stands for the death of the process that runs a job."""
+
+
+@contextmanager
+def crash_in(owner: object, name: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
+    """Raise :class:`Crash` at the given call of a function, before or after it has done its work."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*args: object, **kwargs: object) -> object:
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if afterwards:
+            original(*args, **kwargs)
+        raise Crash(name)
+
+    with mock.patch.object(owner, name, interrupted):
+        yield
 
 
 @contextmanager
