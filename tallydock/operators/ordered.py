@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallydock.functions.columns import Field, column, columns, sort_key
-from tallydock.operators.skew import annotate, pin, sample_work
+from tallydock.operators.skew import SHARES_PER_TASK, annotate, pin, sample_work
 from tallydock.sources.folders import materialize
 
 
@@ -104,6 +104,7 @@ class KeyOrder:
             .where(F.col("_rank") % sample.per_share == 0)
             .groupBy(*columns(keys))
             .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"), F.count("*").alias("_n"))
+            .where(F.col("_n") >= SHARES_PER_TASK)
         )
         if cuts is None:
             return cls(keys, order)

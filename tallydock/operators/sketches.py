@@ -19,6 +19,9 @@ _DISTINCT_PRECISION = 14
 # A frequent-items sketch that tracks m values miscounts by at most this many m-ths of the rows.
 _FREQUENCY_ERROR_FACTOR = 3.5
 
+# The sketches of all tasks are first merged into this many, so that no task receives them all.
+_SKETCH_MERGERS = 1_024
+
 # A Bloom block has eight 64-bit words and a key sets one bit in each. With 24 keys per block,
 # or 21 bits per key, about one absent key in 5,000 passes for present.
 _BLOCK_WORDS = 8
@@ -62,16 +65,22 @@ def frequent_values(df: DataFrame, keys: Sequence[str], share: float, error: flo
         raise ValueError("error must be positive and less than share")
     reported = math.ceil(1 / (share - error))
     tracked = max(reported, math.ceil(_FREQUENCY_ERROR_FACTOR / error))
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(reported), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
 
     def of_column(key: str) -> DataFrame:
         return (
             df.select(column(key).alias("value"))
             .where(F.col("value").isNotNull())
-            .agg(top.alias("top"), F.count("*").alias("rows"))
-            .select("rows", F.inline("top"))
+            .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
+            .groupBy("merger")
+            .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+            .groupBy(F.lit(key).alias("key_column"))
+            .agg(merged.alias("sketch"), F.sum("rows").alias("rows"))
+            .select("key_column", "rows", F.inline(top))
             .where(F.col("count") >= F.col("rows") * share)
-            .select(F.lit(key), "item", "count")
+            .select("key_column", "item", "count")
             .toDF("key_column", "key_value", "rows_estimate")
         )
 

@@ -15,38 +15,43 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql import types as T
 
 from tallydock.functions.columns import column, columns
-from tallydock.session import MAX_BROADCAST_ROWS, MIN_TASK_ROWS, setting, shuffle_partitions
+from tallydock.session import MAX_BROADCAST_BYTES, MIN_TASK_ROWS, setting, shuffle_partitions
 from tallydock.sources.folders import materialize
 
-# A table is divided into at most this many shares of work. That bounds the sample, the list of
-# hot keys and everything broadcast about them, whatever the size of the table.
-MAX_SHARES = 65_536
+# A key is hot if it holds more rows than an average task, and is then divided into shares of which
+# this many make up a task.
+SHARES_PER_TASK = 4
+
+# A table is reckoned as at most this many tasks. That bounds the sample, the list of hot keys and
+# everything broadcast about them, whatever the size of the table.
+_MAX_TASKS = 16_384
 
-_SHARES_PER_PARTITION = 4
 _SAMPLES_PER_SHARE = 16
 _STREAM_SALTS = 32
 _REPEAT_CHUNK = 65_536
+_FIELD_BYTES = 16
 
 
 @dataclass(frozen=True)
 class WorkSample:
-    """A uniform sample in which ``per_share`` rows stand for one task's share of the table."""
+    """A uniform sample in which ``per_share`` rows stand for one share of the table."""
 
     rows: DataFrame
     per_share: int
 
 
 def sample_work(df: DataFrame, row_count: int | None = None) -> WorkSample | None:
-    """Sample ``df``, or return ``None`` if the whole of it is no more than one share."""
+    """Sample ``df``, or return ``None`` if the whole of it is work for a single task."""
     spark = df.sparkSession
     total = df.count() if row_count is None else row_count
-    shares = min(MAX_SHARES, _SHARES_PER_PARTITION * shuffle_partitions(spark))
-    share_rows = max(setting(spark, MIN_TASK_ROWS), math.ceil(total / shares))
-    if total <= share_rows:
+    tasks = min(_MAX_TASKS, shuffle_partitions(spark))
+    task_rows = max(setting(spark, MIN_TASK_ROWS), total / tasks)
+    if total <= task_rows:
         return None
+    share_rows = math.ceil(task_rows / SHARES_PER_TASK)
     per_share = min(_SAMPLES_PER_SHARE, share_rows)
     return WorkSample(df.sample(per_share / share_rows, seed=0), per_share)
 
@@ -73,18 +78,19 @@ def scatter(df: DataFrame) -> Column:
     hashable = [
         field.name
         for field in df.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+        if isinstance(field.dataType, T.AtomicType) and field.dataType != T.VariantType()
     ]
     return F.xxhash64(*columns(hashable), F.spark_partition_id())
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame | None:
-    """The keys that hold more than one share of ``df``, with the number of shares in ``_ways``."""
+    """The hot keys of ``df``, if any, with the number of shares that each holds in ``_ways``."""
     sample = sample_work(df.select(*columns(keys)), row_count)
     if sample is None:
         return None
     ways = F.ceil(F.count("*") / sample.per_share).alias("_ways")
-    return pin(sample.rows.groupBy(*columns(keys)).agg(ways).where(F.col("_ways") > 1))
+    shares = sample.rows.groupBy(*columns(keys)).agg(ways)
+    return pin(shares.where(F.col("_ways") > SHARES_PER_TASK))
 
 
 def salted_join(
@@ -105,7 +111,7 @@ def salted_join(
 
 @dataclass(frozen=True)
 class Lookup:
-    """A narrow table with one row per key, counted once to decide how it is joined."""
+    """A narrow table with one row per key, measured once to decide how it is joined."""
 
     rows: DataFrame
     keys: Sequence[str]
@@ -115,7 +121,9 @@ class Lookup:
     def of(cls, df: DataFrame, keys: Sequence[str]) -> Lookup:
         """Compute ``df`` and check whether it is small enough to broadcast."""
         rows = materialize(df, "lookup")
-        return cls(rows, keys, rows.count() <= setting(df.sparkSession, MAX_BROADCAST_ROWS))
+        row_bytes = sum(_bytes(column(field.name), field.dataType) for field in rows.schema)
+        size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+        return cls(rows, keys, size <= setting(df.sparkSession, MAX_BROADCAST_BYTES))
 
     def attach(self, df: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
         """Left-join the lookup to a batch or stream, which is shuffled only for a large lookup.
@@ -148,5 +156,14 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     )
 
 
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """A generous measure of the memory that a value takes in a broadcast."""
+    if isinstance(kind, T.StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(_FIELD_BYTES))
+    if isinstance(kind, T.NumericType | T.BooleanType):
+        return F.lit(_FIELD_BYTES)
+    return F.zeroifnull(F.octet_length(value.cast("string"))) + _FIELD_BYTES
+
+
 def _each_salt(ways: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), ways - 1))

@@ -96,7 +96,7 @@ class DailyLoad:
         together(
             house.spark,
             lambda: house.fact.replace_partitions(daily_fact(trips), run_dates),
-            lambda: house.departures.replace_partitions(departures, run_dates),
+            lambda: house.departures.unshuffled().replace_partitions(departures, run_dates),
             lambda: house.dimension.replace(dimension),
         )
 
@@ -147,15 +147,15 @@ class DailyLoad:
 
     def _load_trips(self, run_dates: Sequence[date]) -> None:
         house, trips = self.warehouse, self._extract(run_dates)
-        if self.through_csv:
-            root = house.landing("trips")
-            house.staged_trips.replace_partitions(trips, run_dates)
-            staged = house.staged_trips.read_partitions(run_dates)
-            csv_files.export_dated(staged, root, PARTITION_DATE, run_dates)
-            trips = csv_files.read_dated(
-                house.spark, root, bikeshare.TRIPS, PARTITION_DATE, run_dates
-            )
-        house.raw_trips.replace_partitions(trips, run_dates)
+        if not self.through_csv:
+            house.raw_trips.replace_partitions(trips, run_dates)
+            return
+        # Staging groups the trips by day, so none of the later copies needs a shuffle.
+        house.staged_trips.replace_partitions(trips, run_dates)
+        root, staged = house.landing("trips"), house.staged_trips.read_partitions(run_dates)
+        csv_files.export_dated(staged, root, PARTITION_DATE, run_dates, rebalance=False)
+        landed = csv_files.read_dated(house.spark, root, bikeshare.TRIPS, PARTITION_DATE, run_dates)
+        house.raw_trips.unshuffled().replace_partitions(landed, run_dates)
 
 
 def _stored_rows(table: Table, run_dates: Sequence[date]) -> dict[date, int]:

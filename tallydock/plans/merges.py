@@ -67,16 +67,15 @@ def merge_partitions(
     the changes. It returns the new rows of those partitions.
     """
     table.recover()
-    touched = table.partitions()
-    if touched:
-        touched &= table.partitions_of(changes)
-    rows = changes.withColumn("_incoming", F.lit(True))
-    if not touched:
-        table.replace_partitions(resolve(rows, F.col("_incoming")).drop("_incoming"))
+    rows, is_incoming = changes.withColumn("_incoming", F.lit(True)), F.col("_incoming")
+    if not table.partitions():
+        table.replace_partitions(resolve(rows, is_incoming).drop("_incoming"))
         return
-    stored = table.read_partitions(touched).select(*columns(changes.columns), F.lit(False))
-    merged = resolve(rows.union(stored), F.col("_incoming")).drop("_incoming")
-    table.rewrite_partitions(merged, touched if may_delete else ())
+    touched = table.partitions_of(changes)
+    if touched:
+        stored = table.read_partitions(touched).select(*columns(changes.columns), F.lit(False))
+        merged = resolve(rows.union(stored), is_incoming).drop("_incoming")
+        table.rewrite_partitions(merged, touched, may_empty=may_delete)
 
 
 def upsert_latest(
@@ -128,7 +127,7 @@ def merge_fact(trips: DataFrame, batch_no: int, fact: Table, applied: Table) ->
 
     merge_partitions(fact, daily_totals(trips).withColumn("batches", F.lit([batch_no])), add_once)
     record = literal_rows(fact.spark, [(batch_no,)], f"{LOAD_BATCH} bigint")
-    applied.replace_partitions(record.withColumn("applied_at", F.current_timestamp()))
+    applied.unshuffled().replace_partitions(record.withColumn("applied_at", F.current_timestamp()))
 
 
 def merge_dimension(exports: DataFrame, layout: Exports, table: Table) -> None:

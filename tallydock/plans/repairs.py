@@ -32,7 +32,8 @@ def remove_copies(table: Table, arrival: str) -> DataFrame:
     before = materialize(sizes, "partition-sizes")
     dirty = table.partitions_of(before.where(F.col("_different") < F.col("rows_before")))
     if dirty:
-        table.rewrite_partitions(first_deliveries(table.read_partitions(dirty), arrival))
+        cleaned = first_deliveries(table.read_partitions(dirty), arrival)
+        table.rewrite_partitions(cleaned, dirty, may_empty=False)
     kept = table.read().select(*partition, column(arrival), F.lit(1).alias("_kept"))
     return (
         kept.unionByName(before, allowMissingColumns=True)

@@ -36,7 +36,7 @@ WITH marked AS (
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opens
     FROM {_SOUND_PERIODS}
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY dw_member_id ORDER BY start_dttm) AS span
+    SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY dw_member_id ORDER BY start_dttm) AS span
     FROM marked
 )
 SELECT dw_member_id, min(start_dttm) AS span_start, nullif(max(until), 'infinity') AS span_end,
@@ -62,8 +62,8 @@ WITH marked AS (
     WINDOW member AS (PARTITION BY dw_member_id
                       ORDER BY start_dttm, end_dttm NULLS FIRST, dw_plan_id NULLS FIRST)
 ), numbered AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE)
-                  OVER (PARTITION BY dw_member_id ORDER BY place) AS run_no
+    SELECT *, count(if(continues, NULL, 1)) OVER (PARTITION BY dw_member_id ORDER BY place)
+                  AS run_no
     FROM marked
 )
 SELECT dw_member_id, run_no, dw_plan_id, min(start_dttm) AS start_dttm,

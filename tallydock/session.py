@@ -6,10 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No key with fewer rows than this is treated as hot.
 MIN_TASK_ROWS = "spark.tallydock.minTaskRows"
-MAX_BROADCAST_ROWS = "spark.tallydock.maxBroadcastRows"
 
-_SETTING_DEFAULTS = {MIN_TASK_ROWS: 65_536, MAX_BROADCAST_ROWS: 500_000}
+# No lookup table larger than this is broadcast.
+MAX_BROADCAST_BYTES = "spark.tallydock.maxBroadcastBytes"
+
+_SETTING_DEFAULTS = {MIN_TASK_ROWS: 10_000, MAX_BROADCAST_BYTES: 32 << 20}
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

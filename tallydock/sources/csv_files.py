@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tallydock.functions.columns import column
 from tallydock.functions.dates import on_days
-from tallydock.sources.folders import folder_exists
+from tallydock.sources.folders import count_entries, folder_exists
 from tallydock.sources.schemas import Schema, as_schema, require_values, required_fields
 from tallydock.sources.tables import Table
 
@@ -35,13 +35,20 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_EXPORT_ENTRIES = "{part-*.csv,_SUCCESS,_temporary,.*.crc}"
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def export_csv(
     df: DataFrame, folder: str, header: bool = False, shard_rows: int = SHARD_ROWS
 ) -> None:
-    """Write ``df`` as shards of whole records, in place of any earlier export in ``folder``."""
+    """Write ``df`` as shards of whole records, in place of any earlier export in ``folder``.
+
+    Raises ``FileExistsError`` if the folder holds anything else, so a wrong path destroys nothing.
+    """
+    spark = df.sparkSession
+    if count_entries(spark, folder, "*") > count_entries(spark, folder, _EXPORT_ENTRIES):
+        raise FileExistsError(f"{folder} holds something other than an earlier export")
     _writer(df, df.columns, shard_rows).csv(folder, header=header)
 
 
@@ -91,11 +98,16 @@ def dated_folder(root: str, day: date, date_column: str = SNAPSHOT_DATE) -> str:
 
 
 def export_dated(
-    df: DataFrame, root: str, date_column: str = SNAPSHOT_DATE, days: Sequence[date] | None = None
+    df: DataFrame,
+    root: str,
+    date_column: str = SNAPSHOT_DATE,
+    days: Sequence[date] | None = None,
+    rebalance: bool = True,
 ) -> None:
     """Write each date's rows to its own folder in one pass, leaving other dates' folders alone.
 
     With ``days``, exactly those dates are replaced: one without rows loses its earlier shards.
+    ``rebalance`` groups the rows by date first, which keeps the shards few.
     """
     emptied: set[date] = set()
     if days is not None:
@@ -104,7 +116,9 @@ def export_dated(
     if emptied:
         emptied -= {row[0] for row in df.select(column(date_column)).distinct().collect()}
     fields = [name for name in df.columns if name != date_column]
-    writer = _writer(df.hint("rebalance", column(date_column)), fields, SHARD_ROWS)
+    if rebalance:
+        df = df.hint("rebalance", column(date_column))
+    writer = _writer(df, fields, SHARD_ROWS)
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(date_column).csv(root)
     for day in emptied:
         export_csv(df.drop(date_column).limit(0), dated_folder(root, day, date_column))

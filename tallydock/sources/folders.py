@@ -18,6 +18,14 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of names in ``folder`` that match a wildcard pattern; 0 if it is absent."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return 0
+    return len(file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+
+
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """The absolute address of ``folder``, as the addresses of the files in it begin."""
     file_system, path = _resolve(spark, folder)

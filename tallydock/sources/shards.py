@@ -8,12 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.sources.folders import folder_uri
+from tallydock.sources.folders import count_entries, folder_uri
 
 
 def read_shards(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """Read the lines of every ``.csv`` file below ``root``; ``file_path`` is relative to it."""
-    return _read_lines(spark, root, streaming, pathGlobFilter="*.csv")
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.text(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    relative = F.substr(F.col("_metadata.file_path"), F.lit(len(folder_uri(spark, root)) + 2))
+    # In a file's address a plus sign stands for itself, not for a space.
+    unescaped = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    file_path = F.when(relative.contains("%"), unescaped).otherwise(relative)
+    return lines.select(file_path.alias("file_path"), F.col("value").alias("line_text"))
 
 
 def unpack_lines(lines: DataFrame, root: str) -> None:
@@ -25,17 +31,9 @@ def unpack_lines(lines: DataFrame, root: str) -> None:
 
 def read_unpacked(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """Read the lines that :func:`unpack_lines` wrote, under their original ``file_path``."""
-    shard = _unescaped(F.regexp_extract("file_path", r"\Ashard=%2F([^/]*)/", 1))
-    return _read_lines(spark, root, streaming, lineSep="\n").withColumn("file_path", shard)
-
-
-def _read_lines(spark: SparkSession, root: str, streaming: bool, **options: str) -> DataFrame:
     reader = spark.readStream if streaming else spark.read
-    lines = reader.text(root, recursiveFileLookup=True, **options)
-    relative = F.substr(F.col("_metadata.file_path"), F.lit(len(folder_uri(spark, root)) + 2))
-    return lines.select(_unescaped(relative).alias("file_path"), F.col("value").alias("line_text"))
-
-
-def _unescaped(path: Column) -> Column:
-    # In a path a plus sign stands for itself, not for a space.
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    lines = reader.schema("line_text string, shard string").text(root, lineSep="\n")
+    if not streaming and not count_entries(spark, root, "shard=*"):
+        # Without any folder, the text source would look for the shard in the lines, and fail.
+        lines = lines.limit(0)
+    return lines.select(F.substr("shard", F.lit(2)).alias("file_path"), "line_text")

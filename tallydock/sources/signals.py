@@ -31,7 +31,7 @@ class Signals:
     @property
     def table(self) -> Table:
         """The stored signals: ``run_date``, ``signalled_at`` and what the job recorded."""
-        return Table(self.spark, self.name, ("run_date",), rebalance=False)
+        return Table(self.spark, self.name, ("run_date",)).unshuffled()
 
     def dates(self) -> set[date]:
         """The signalled run dates."""

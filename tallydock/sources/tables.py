@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,9 @@ _OVERWRITE_OPTION = "partitionOverwriteMode"
 _OVERWRITE_SETTING = "spark.sql.sources.partitionOverwriteMode"
 _COVERED_PARTITIONS = "tallydock.coveredPartitions"
 
+# Up to this many files per task cost less than a shuffle.
+_FEW_PARTITIONS = 4
+
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a namespace unless it exists. Its tables are stored under ``location``."""
@@ -45,8 +48,8 @@ class Table:
     Methods that take or return partition values refer to the first column of ``partition_by``.
     They return the values as text, with ``None`` for the partition of nulls.
 
-    With ``rebalance``, rows are shuffled before a partitioned write, so that a small partition
-    becomes one file and a large one is shared by many tasks.
+    Rows are shuffled before a partitioned write, so that a small partition becomes one file and a
+    large one is shared by many tasks. :meth:`unshuffled` saves that where it gains nothing.
     """
 
     spark: SparkSession
@@ -54,6 +57,10 @@ class Table:
     partition_by: tuple[str, ...] = ()
     rebalance: bool = True
 
+    def unshuffled(self) -> Table:
+        """The same table, for writing rows of which each task holds only a few partitions."""
+        return replace(self, rebalance=False)
+
     def exists(self) -> bool:
         """Tell whether the catalog has the table."""
         return self.spark.catalog.tableExists(self._sql_name)
@@ -131,15 +138,24 @@ class Table:
             covered = _texts(values)
             self._overwrite(df.where(self._within(df, covered)), covered)
 
-    def rewrite_partitions(self, df: DataFrame, covered: Iterable[object] = ()) -> None:
-        """Replace the partitions that ``df`` has rows for, where ``df`` reads the table itself.
+    def rewrite_partitions(
+        self, df: DataFrame, values: Iterable[object], may_empty: bool = True
+    ) -> None:
+        """Replace the partitions ``values`` with ``df``, which reads those of them that exist.
 
         Such rows have no other source, so they are saved before the table is touched, and
-        :meth:`recover` can finish the work. A ``covered`` partition without rows is cleared.
+        :meth:`recover` can finish the work. A caller who knows that each of the partitions keeps
+        a row saves a pass with ``may_empty=False``.
         """
         self.prepare(df.schema)
-        self._pending.replace(df, {_COVERED_PARTITIONS: json.dumps(list(_texts(covered)))})
-        self._apply_pending()
+        covered = _texts(values)
+        writer = self.unshuffled() if len(covered) <= _FEW_PARTITIONS else self
+        if covered >= self.partitions():
+            writer.replace(df, self.properties())
+            return
+        to_clear = list(covered) if may_empty else []
+        self._pending.replace(df, {_COVERED_PARTITIONS: json.dumps(to_clear)})
+        writer._apply_pending()
 
     def recover(self) -> None:
         """Undo a half-done :meth:`replace` and finish a half-done :meth:`rewrite_partitions`."""
@@ -169,7 +185,7 @@ class Table:
         return Table(self.spark, f"{self.name}__pending")
 
     def _sibling(self, role: str) -> Table:
-        return Table(self.spark, f"{self.name}__{role}", self.partition_by, self.rebalance)
+        return replace(self, name=f"{self.name}__{role}")
 
     def _within(self, df: DataFrame, values: set[str | None]) -> Column:
         name = self.partition_by[0]

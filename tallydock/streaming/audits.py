@@ -40,6 +40,7 @@ def watch_orphans(
     sightings = main.withColumn("_is_check", F.lit(False)).unionByName(
         check.select(column(key), F.lit(True).alias("_is_check")), allowMissingColumns=True
     )
+    # A key that has been delivered has no open rows, and that withdraws its finding.
     open_rows = F.when(~F.col("_known"), F.col("n"))
     wanted = (
         sightings.where(column(key).isNotNull())
@@ -68,7 +69,7 @@ def watch_periods(
         return with_key_block(issues_per_key(rows, periods), keys[0])
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        received.replace_partitions(with_batch(batch, batch_no))
+        received.unshuffled().replace_partitions(with_batch(batch, batch_no))
         # Inside a struct, null keys are equal.
         key = sort_key(keys).alias("_key")
         stored = received.read().select("*", key)

@@ -90,7 +90,7 @@ def publish_on_signal(
         if not latest:
             return
         published.withdraw(latest)
-        mart.replace_partitions(_totals_as_signalled(trips, list(latest.items())))
+        mart.unshuffled().replace_partitions(_totals_as_signalled(trips, list(latest.items())))
         published.send(calendar(mart.spark, latest))
 
     mart.prepare(as_schema(SIGNALLED_TOTALS))

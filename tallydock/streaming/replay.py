@@ -45,9 +45,7 @@ class ShardFeed(Feed):
 def replay(job: Callable[..., DataStreamWriter], *feeds: Feed) -> None:
     """Give ``job`` a stream for each feed. It stops after each batch and resumes for the next."""
     spark = feeds[0].spark
-    checkpoint, writer = scratch_folder(spark, "progress"), None
+    checkpoint, writer = scratch_folder(spark, "progress"), job(*(feed.stream() for feed in feeds))
     for batches in zip(*(feed.batches for feed in feeds), strict=True):
         together(spark, *(partial(feed.deliver, batch) for feed, batch in zip(feeds, batches)))
-        # A file stream takes the layout of its folder from the files that are already there.
-        writer = writer or job(*(feed.stream() for feed in feeds))
         drain(spark, writer, checkpoint)

@@ -14,15 +14,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.session import MAX_BROADCAST_ROWS, MIN_TASK_ROWS
+from tallydock.session import MAX_BROADCAST_BYTES, MIN_TASK_ROWS
 from tallydock.sources.bikeshare import SCHEMAS
 from tallydock.sources.tables import Table
 
 # With these settings a handful of rows makes a key hot, and no table is small enough to broadcast.
 EVERYTHING_IS_LARGE = {
     MIN_TASK_ROWS: 2,
-    MAX_BROADCAST_ROWS: -1,
+    MAX_BROADCAST_BYTES: -1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 12,
 }
 
 

@@ -66,6 +66,12 @@ def test_shards_are_plain_csv_and_replace_the_earlier_export(spark, tmp_path):
     assert sorted(found) == records
 
 
+def test_an_export_refuses_a_folder_that_holds_other_files(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        csv_files.export_csv(spark.range(1), land(tmp_path, {"notes.csv": "mine"}))
+    assert (tmp_path / "notes.csv").read_text() == "mine"
+
+
 def test_a_lone_null_is_refused_rather_than_lost(spark, tmp_path):
     with pytest.raises(Exception, match="Required field a is null"):
         csv_files.export_csv(spark.createDataFrame([(None,)], "a string"), str(tmp_path))

@@ -10,7 +10,7 @@ from tallydock.sources.shards import read_shards
 from tallydock.sources.signals import Signals
 from tallydock.sources.tables import Table
 from tallydock.streaming import audits, loads
-from tallydock.streaming.replay import Feed
+from tallydock.streaming.replay import Feed, ShardFeed, replay
 from tallydock.streaming.sinks import Upserter, drain
 from tests.support import bag, crash_in
 
@@ -86,6 +86,15 @@ def test_each_landed_file_is_ingested_once(spark, namespace, tmp_path):
     assert bag(quarantine.read().select("file_path", "line_text")) == {("0.csv", "broken"): 1}
 
 
+def test_a_replay_may_begin_with_an_empty_batch(spark, namespace):
+    raw = loads.ingest_table(spark, f"{namespace}.raw")
+    quarantine = batch_table(spark, f"{namespace}.quarantine")
+    lines = spark.createDataFrame([("", "1,,,,")], ["file_path", "line_text"])
+    shards = ShardFeed([lines.limit(0), lines])
+    replay(lambda stream: loads.ingest_trips(stream, raw, quarantine), shards)
+    assert bag(raw.read().select("file_path", "trip_id")) == {("", 1): 1}
+
+
 def test_only_a_newer_signal_changes_a_published_day(spark, namespace, tmp_path):
     def at(day):
         return datetime(2018, 1, day, tzinfo=UTC)

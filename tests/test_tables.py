@@ -58,9 +58,9 @@ def test_replace_may_read_the_table_it_replaces(daily):
 
 @pytest.mark.parametrize("write", ["append", "replace", "replace_partitions", "rewrite_partitions"])
 def test_a_failed_job_changes_no_row(spark, namespace, daily, write):
-    before = bag(daily.read())
+    before, days = bag(daily.read()), [[ONE]] if write.endswith("partitions") else []
     with pytest.raises(SparkRuntimeException, match="boom"):
-        getattr(daily, write)(failing(rows(spark, (5, ONE))))
+        getattr(daily, write)(failing(rows(spark, (5, ONE))), *days)
     assert bag(daily.read()) == before
     assert [table.name for table in spark.catalog.listTables(namespace)] == ["daily"]
 
@@ -108,12 +108,12 @@ def test_a_replace_that_stops_between_its_renames_is_undone(spark, daily):
 
 
 def test_a_rewrite_that_loses_partitions_is_finished_before_the_next_write(spark, daily):
-    doubled = daily.read().where("n < 3").withColumn("n", F.col("n") * 2)
+    doubled = daily.read_partitions([ONE]).withColumn("n", F.col("n") * 2)
     with crash_in(Table, "_overwrite"), pytest.raises(Crash):
-        daily.rewrite_partitions(doubled, [None])
+        daily.rewrite_partitions(doubled, [ONE, None])
     daily.drop_partitions([ONE])
     daily.append(rows(spark, (5, TWO)))
-    assert bag(daily.read()) == {(2, ONE): 1, (4, TWO): 1, (5, TWO): 1}
+    assert bag(daily.read()) == {(2, ONE): 1, (2, TWO): 1, (5, TWO): 1}
 
 
 def test_day_tables_are_typed_and_take_each_row_to_its_day(spark, namespace):
