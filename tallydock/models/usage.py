@@ -23,7 +23,8 @@ _SEEDS = (1, 2, 3)
 def hourly_profiles(trips: DataFrame, min_rows: int) -> DataFrame:
     """For each station with enough ``trip_rows``, the ``profile`` of their shares by UTC hour."""
     hours = F.sequence(F.lit(0), F.lit(_HOURS - 1))
-    shares = F.transform(hours, lambda hour: F.zeroifnull(F.col("by_hour")[hour]) / F.col("trip_rows"))
+    by_hour, total = F.col("by_hour"), F.col("trip_rows")
+    shares = F.transform(hours, lambda hour: F.zeroifnull(by_hour[hour]) / total)
     return (
         trips.where(all_present(["start_station_id", "start_date"]))
         .groupBy("start_station_id", utc_hour(F.col("start_date")).alias("hour"))
@@ -42,8 +43,8 @@ def usage_types(profiles: DataFrame, types: int) -> DataFrame:
     """Replace each ``profile`` with its ``usage_type`` and its ``distance`` to the type's mean."""
     profiles = materialize(profiles, "profiles")
     distances = F.array(*(_distance(F.lit(centre)) for centre in _centres(profiles, types)))
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    typed = profiles.withColumn("distances", distances).withColumn("usage_type", nearest.cast("int"))
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    typed = profiles.withColumn("distances", distances).withColumn("usage_type", nearest)
     means = typed.groupBy("usage_type").agg(
         F.array(*(F.avg(F.get("profile", hour)) for hour in range(_HOURS))).alias("mean")
     )

@@ -75,8 +75,9 @@ def _jump(walking: DataFrame, walks: DataFrame, open_count: int) -> DataFrame:
         F.col("node").alias("final"), F.struct("outcome", "final", "hops").alias("onward")
     )
     hot = hot_keys(walking, ["final"], open_count)
+    hops = F.col("hops") + F.col("onward.hops")
     return salted_join(walking, onward, ["final"], "inner", hot).select(
-        "node", "onward.outcome", "onward.final", (F.col("hops") + F.col("onward.hops")).alias("hops")
+        "node", "onward.outcome", "onward.final", hops.alias("hops")
     )
 
 

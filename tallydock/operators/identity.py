@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.columns import Field, all_present, column, columns
@@ -52,7 +52,7 @@ def linked_clusters(df: DataFrame, key: str, contacts: Sequence[Field]) -> DataF
 
 
 def resolve_merges(df: DataFrame, key: str, merged_into: str) -> DataFrame:
-    """Follow each key's merges: ``outcome, final_id, hops``. Of several targets the least counts."""
+    """Follow each key's merges: ``outcome, final_id, hops``. The least of its targets counts."""
     pointers = (
         df.where(column(key).isNotNull())
         .groupBy(column(key).alias("node"))

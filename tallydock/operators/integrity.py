@@ -97,7 +97,9 @@ def _coverage_of(
 ) -> DataFrame:
     names = list(dict.fromkeys(main for main, _ in pairs))
     value = comparable(key, *(tables[name] for name in names)).alias("value")
-    tagged = (tables[name].select(value, F.lit(at).alias("origin")) for at, name in enumerate(names))
+    tagged = (
+        tables[name].select(value, F.lit(at).alias("origin")) for at, name in enumerate(names)
+    )
     counts = (F.count_if(F.col("origin") == at).alias(f"rows_{at}") for at in range(len(names)))
     per_value = reduce(DataFrame.union, tagged).groupBy("value").agg(*counts)
 

@@ -114,7 +114,7 @@ class KeyOrder:
         return cls(keys, order, cuts.drop("_n"), most_cuts, has_heavy_ties)
 
     def group(self, df: DataFrame, *fields: Field) -> GroupedData:
-        """Group by the keys and ``fields`` ahead of a scan; without hot keys they share a shuffle."""
+        """Group by the keys and ``fields``. Without hot keys, a later scan reuses the shuffle."""
         if self.cuts is None:
             df = df.repartition(*columns(self.keys))
         return df.groupBy(*columns([*self.keys, *fields]))

@@ -31,7 +31,9 @@ def coverage_spans(history: DataFrame, periods: Periods) -> DataFrame:
     sound = history.where(periods.is_sound(allow_empty=True))
     order = KeyOrder.fit(sound, periods.keys, [start])
     starts = order.group(sound, start).agg(
-        F.max(end).alias("_end"), F.bool_or(end.isNull()).alias("_open"), F.count("*").alias("_rows")
+        F.max(end).alias("_end"),
+        F.bool_or(end.isNull()).alias("_open"),
+        F.count("*").alias("_rows"),
     )
     ends, reach = ~F.col("_endless"), F.col("_reach")
     spans = _last_of_each_run(

@@ -38,12 +38,15 @@ def candidate_keys(df: DataFrame, max_columns: int = 3) -> DataFrame:
         F.grouping_id().alias("_left_out"), F.count("*").alias("_rows")
     )
     in_set = {
-        name: F.bit_get("_left_out", F.lit(len(names) - 1 - at)) == 0 for at, name in enumerate(names)
+        name: F.bit_get("_left_out", F.lit(len(names) - 1 - at)) == 0
+        for at, name in enumerate(names)
     }
     repeats = (
         groups.where(F.col("_rows") > 1)
         .groupBy("_left_out")
-        .agg(F.count("*").alias("duplicate_values"), F.sum(F.col("_rows") - 1).alias("surplus_rows"))
+        .agg(
+            F.count("*").alias("duplicate_values"), F.sum(F.col("_rows") - 1).alias("surplus_rows")
+        )
         .select(names_where(in_set).alias("key_columns"), "duplicate_values", "surplus_rows")
     )
     every_set = literal_rows(spark, [(",".join(chosen),) for chosen in sets], "key_columns string")
@@ -100,7 +103,7 @@ def foreign_key_candidates(
 def _holder_sets(single_columns: Sequence[DataFrame]) -> DataFrame:
     """For each set of ``places``: the ``values`` in exactly those columns, and their ``rows``."""
     places = range(len(single_columns))
-    cells = (df.toDF("value").withColumn("place", F.lit(at)) for at, df in enumerate(single_columns))
+    cells = (single_columns[at].toDF("value").withColumn("place", F.lit(at)) for at in places)
     rows = [F.col(f"rows_{at}") for at in places]
     held = F.array_compact(F.array(*(F.when(rows[at] > 0, at) for at in places)))
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.columns import columns
+from tallydock.functions.columns import column, columns
 from tallydock.functions.records import field_text, split_record, strict_cast
 from tallydock.sources.schemas import Schema, as_schema
 
@@ -38,9 +38,7 @@ def judge_records(lines: DataFrame, schema: Schema) -> DataFrame:
     )
     # Filters cannot be pushed through a generator. Without it, each would repeat the whole parse.
     judged = parsed.select(*kept, F.inline(F.array(record)))
-    return judged.withColumns(
-        {name: F.when(is_loaded(), value) for name, value in zip(schema.names, columns(schema.names))}
-    )
+    return judged.withColumns({name: F.when(is_loaded(), column(name)) for name in schema.names})
 
 
 def is_loaded() -> Column:

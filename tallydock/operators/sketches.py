@@ -118,7 +118,8 @@ def absent_keys(df: DataFrame, key: str, blocks: DataFrame, block_count: int) ->
     """The keys of ``df`` that are certainly not in :func:`bloom_blocks`, with their ``n`` rows."""
     value = _hashed(df, key)
     is_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bloom_bits(value).items())
-    may_be_present = reduce(operator.and_, is_set, F.pmod(value, F.lit(block_count)) == blocks.block)
+    in_block = F.pmod(value, F.lit(block_count)) == blocks["block"]
+    may_be_present = reduce(operator.and_, is_set, in_block)
     return (
         df.where(column(key).isNotNull())
         .groupBy(column(key))
@@ -138,4 +139,5 @@ def _bloom_bits(hashed: Column) -> dict[str, Column]:
     """For each word of a block, the bit that six bits of a second hash select."""
     second, one = F.xxhash64(hashed), F.lit(1).cast("long")
     places = (F.shiftright(second, 6 * at).bitwiseAND(63).cast("int") for at in range(_BLOCK_WORDS))
-    return {f"word_{at}": F.call_function("shiftleft", one, place) for at, place in enumerate(places)}
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    return {f"word_{at}": bit for at, bit in enumerate(bits)}

@@ -146,12 +146,13 @@ class Lookup:
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Emit each row as often as its ``times`` column says, sharing large counts between tasks."""
     count, first = column(times), F.col("_first")
+    last = F.least(count, first + _REPEAT_CHUNK - 1)
     chunks = df.where(count > 0).withColumn(
         "_first", F.explode(F.sequence(F.lit(1), count, F.lit(_REPEAT_CHUNK)))
     )
     return (
         chunks.repartition(shuffle_partitions(df.sparkSession))
-        .withColumn("_copy", F.explode(F.sequence(first, F.least(count, first + _REPEAT_CHUNK - 1))))
+        .withColumn("_copy", F.explode(F.sequence(first, last)))
         .drop(times, "_first", "_copy")
     )
 
@@ -159,7 +160,8 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
 def _bytes(value: Column, kind: T.DataType) -> Column:
     """A generous measure of the memory that a value takes in a broadcast."""
     if isinstance(kind, T.StructType):
-        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(_FIELD_BYTES))
+        parts = (_bytes(value[field.name], field.dataType) for field in kind)
+        return sum(parts, F.lit(_FIELD_BYTES))
     if isinstance(kind, T.NumericType | T.BooleanType):
         return F.lit(_FIELD_BYTES)
     return F.zeroifnull(F.octet_length(value.cast("string"))) + _FIELD_BYTES

@@ -99,7 +99,7 @@ def extend_history(
 def extend_dimension(
     dimension: DataFrame | None, exports: DataFrame, layout: Exports, latest: date | None
 ) -> DataFrame:
-    """One row per key ever exported, with its latest attributes and when it was first and last seen.
+    """One row per key ever exported, with its latest attributes and its first and last date.
 
     ``is_active`` marks the keys of the export dated ``latest``. Exports may come in any order.
     """

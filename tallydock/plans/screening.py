@@ -48,7 +48,8 @@ def screen(
     spark = df.sparkSession
     foreign = {name: rule for name, rule in rules.items() if isinstance(rule, ForeignKey)}
     flags = {name: f"_orphan_{index}" for index, name in enumerate(foreign)}
-    lookups = together(spark, *(partial(_orphans, df, foreign[name], flags[name]) for name in flags))
+    searches = (partial(_orphans, df, rule, flags[name]) for name, rule in foreign.items())
+    lookups = together(spark, *searches)
 
     flagged, broken = df, dict(rules)
     for (name, rule), lookup in zip(foreign.items(), lookups):

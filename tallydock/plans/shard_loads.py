@@ -25,7 +25,8 @@ def append_clean_folders(lines: DataFrame, schema: Schema, table: Table) -> Data
     """
     lines = lines.withColumn("folder", F.regexp_extract("file_path", r"(?s)\A(.*)/", 1))
     invalid = judge_records(lines, schema).where(~is_loaded())
-    refused = Lookup.of(invalid.groupBy("folder").agg(F.count("*").alias("bad_records")), ["folder"])
+    bad_folders = invalid.groupBy("folder").agg(F.count("*").alias("bad_records"))
+    refused = Lookup.of(bad_folders, ["folder"])
     clean = refused.attach(lines).where(F.col("bad_records").isNull())
     table.append(valid_records(clean, schema))
     for folder, bad_records in refused.rows.toLocalIterator():

@@ -86,7 +86,8 @@ FROM (
 def near_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts with one birth date whose names are at most one typing error apart."""
     members = read_source(spark, data_dir, "dw_members")
-    pairs = identity.near_duplicates(members, "dw_member_id", fold(F.col("full_name")), "birth_date")
+    name = fold(F.col("full_name"))
+    pairs = identity.near_duplicates(members, "dw_member_id", name, "birth_date")
     return pairs.toDF("left_member_id", "right_member_id", "distance")
 
 

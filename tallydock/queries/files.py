@@ -58,7 +58,8 @@ CSV_EXPORT_SHARDED_SQL = f"SELECT * EXCLUDE (trip_date) FROM {DATED_TRIPS}"
 
 def csv_load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the station exports, load the earliest, then replace it with the latest, twice over."""
-    exports, root = read_source(spark, data_dir, "station_exports"), scratch_folder(spark, "exports")
+    exports = read_source(spark, data_dir, "station_exports")
+    root = scratch_folder(spark, "exports")
     csv_files.export_dated(exports, root, "export_date")
     table = Table(spark, f"{scratch_namespace(spark, 'raw')}.stations")
     earliest, latest = exports.agg(F.min("export_date"), F.max("export_date")).first()
@@ -75,7 +76,7 @@ WHERE export_date = (SELECT max(export_date) FROM station_exports)
 
 
 def dated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a CSV copy of the stations per run date, retake the latest, and read them as a history."""
+    """Keep a CSV copy of the stations per run date, retake the latest, and read the history."""
     exports, root = read_source(spark, data_dir, "station_exports"), scratch_folder(spark, "copies")
     csv_files.export_dated(exports.withColumnRenamed("export_date", SNAPSHOT_DATE), root)
     latest = exports.agg(F.max("export_date")).first()[0]

@@ -104,7 +104,9 @@ def landing_reconcile(
     """The trips that were lost, repeated or altered between the source and its landed shards."""
     trips = extract_days(read_source(spark, data_dir, "trips"), "start_date", run_dates)
     # The shards cannot tell empty text from null.
-    texts = {name: null_if_empty(F.col(name)) for name in ("start_station_id", "start_station_name")}
+    texts = {
+        name: null_if_empty(F.col(name)) for name in ("start_station_id", "start_station_name")
+    }
     landed = valid_records(read_source(spark, data_dir, "trip_lines"), TRIP_RECORD)
     return reconcile(conform(trips, TRIP_RECORD).withColumns(texts), landed)
 
@@ -123,7 +125,7 @@ FROM (
 
 
 def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sound trips, quarantine the others, and list the rules that each of those breaks."""
+    """Store the sound trips, and quarantine the others with the rules that they break."""
     raw = scratch_namespace(spark, "raw")
     quarantine = Table(spark, f"{raw}.rejected_trips")
     rules = trip_rules(read_source(spark, data_dir, "stations"))

@@ -57,11 +57,13 @@ def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the newer queue of account pairs with a model of the clerks' earlier verdicts."""
     sides = ("left_member_id", "right_member_id")
-    queue, members = (read_source(spark, data_dir, name) for name in ("member_reviews", "dw_members"))
+    queue = read_source(spark, data_dir, "member_reviews")
+    members = read_source(spark, data_dir, "dw_members")
     compared = materialize(compare_accounts(queue, members, *sides), "evidence")
     is_new = F.col("queued_at") >= FIRST_UNSEEN_PAIR
     model = MatchModel.fit(compared.where(~is_new), "same_person")
-    return model.score(compared.where(is_new)).select("review_id", *sides, "match_score", "is_match")
+    scored = model.score(compared.where(is_new))
+    return scored.select("review_id", *sides, "match_score", "is_match")
 
 
 def load_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

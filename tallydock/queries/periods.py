@@ -19,7 +19,8 @@ MEMBER_PERIODS = Periods(["dw_member_id"])
 
 def next_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validity period with the start of its member's next one."""
-    return periods.with_next_start(read_source(spark, data_dir, "dw_member_history"), MEMBER_PERIODS)
+    history = read_source(spark, data_dir, "dw_member_history")
+    return periods.with_next_start(history, MEMBER_PERIODS)
 
 
 NEXT_START_SQL = f"SELECT * FROM {NEXT_STARTS}"

@@ -49,7 +49,7 @@ JUDGED_LINES = r"""(
     ), typed AS (
         SELECT *,
                if(regexp_full_match(f[1], '-?\d+'), try_cast(f[1] AS BIGINT), NULL) AS trip_id,
-               if(regexp_full_match(f[2], '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?')
+               if(regexp_full_match(f[2], '\d{4}(-\d\d){2} ([01]\d|2[0-3])(:\d\d){2}(\.\d{1,6})?')
                   AND f[2] >= '0001', try_cast(f[2] AS TIMESTAMP), NULL) AS start_date,
                f[3] AS start_station_id, f[4] AS start_station_name,
                if(regexp_full_match(f[5], '-?\d+'), try_cast(f[5] AS BIGINT), NULL) AS duration_sec

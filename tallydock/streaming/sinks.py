@@ -1,4 +1,4 @@
-"""Stream sinks that keep a table current and give the same table when a batch is delivered twice."""
+"""Starting streams, and sinks that leave the same table when a batch is delivered twice."""
 
 from __future__ import annotations
 

@@ -52,7 +52,7 @@ _STATIONS = ["1", "2", "3", "4", "5", "6", "7", "10", "42", "42", "42", "042", "
 _REGIONS = ["1", "1", "1", "2", "3", "03", "3 ", "n/a", "", "9", "-4"]
 _MIDNIGHTS = [datetime(2018, 1, 1, tzinfo=UTC) + timedelta(days=n) for n in (-9, 0, 1, 2, 6, 15)]
 _INSTANTS = [
-    *(midnight + shift for midnight in _MIDNIGHTS for shift in (-TICK, 0 * TICK, timedelta(hours=9))),
+    *(day + shift for day in _MIDNIGHTS for shift in (-TICK, 0 * TICK, timedelta(hours=9))),
     datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=UTC),
 ]
 _ARRIVALS = [
@@ -68,7 +68,7 @@ _BOUNDS = [
 ]
 _MEMBERS = [*[1] * 15, *range(2, 32), -1]
 _BATCHES = ["b20171231", "b20180102", "b20180105", "B20180105", ""]
-_PEOPLE = ["Ada Lo", " ADA LO ", "Ada Lob", "Ado Lo", "Ada  Lo", "Adá Lo", "Ada L🚲", "daA Lo", "A", " "]
+_PEOPLE = "Ada Lo| ADA LO |Ada Lob|Ado Lo|Ada  Lo|Adá Lo|Ada L🚲|daA Lo|A| ".split("|")
 _GOOD_FIELDS = (
     ["1", "2", "-3", "007", '"4"', "", '""', "9223372036854775807"],
     ["2018-01-01 00:00:00", "2018-01-01 23:59:59.999999", '"2018-01-02 09:00:00.5"', ""],
@@ -148,7 +148,9 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         "bike_trips_daily": draw(30, days, [0, 5, 7], ["a", "A", "b", ""]),
         "load_signals": draw(24, _SIGNALS, _ARRIVALS, filled=[0, 1]),
         "dw_members": draw(50, range(1, 40), _PEOPLE, emails, phones, births, [*range(44), None]),
-        "dw_member_history": draw(160, _MEMBERS, range(5), range(2), _BOUNDS, _BOUNDS, sources, _BATCHES),
+        "dw_member_history": draw(
+            160, _MEMBERS, range(5), range(2), _BOUNDS, _BOUNDS, sources, _BATCHES
+        ),
         "dw_charges": draw(200, ids, *keys, range(200), _BOUNDS, [-50, 100], sources, _BATCHES),
         "member_reviews": [(number, *pair) for number, pair in enumerate(pairs)],
     }

@@ -43,12 +43,13 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for table in SCHEMAS:
         path = Path(folder) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 
 def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
-    """Check that ``df`` has the columns, types and rows of ``sql`` over the tables in ``folder``."""
+    """Check that ``df`` has the columns, types and rows of ``sql`` over the folder's tables."""
     with connect(folder) as connection:
         expected = _comparable(pa.table(connection.sql(sql)))
     actual = _comparable(df.toArrow())
@@ -71,7 +72,7 @@ class Crash(Exception):
 
 @contextmanager
 def crash_in(owner: object, name: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
-    """Raise :class:`Crash` at the given call of a function, before or after it has done its work."""
+    """Raise :class:`Crash` at the given call of a function, before or after it does its work."""
     original, calls = getattr(owner, name), itertools.count(1)
 
     def interrupted(*args: object, **kwargs: object) -> object:
@@ -103,7 +104,9 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 
 def _comparable(table: pa.Table) -> pa.Table:
     """Drop nullability, and show instants as UTC wall-clock times."""
-    kinds = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    kinds = [
+        pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types
+    ]
     return table.cast(pa.schema(zip(table.column_names, kinds)))
 
 

@@ -71,7 +71,7 @@ def test_a_text_key_is_compared_with_a_numeric_one_as_text(spark, tables):
     found = integrity.audit_keys(main, tables["check"])
     assert {row.key_value for row in found.collect()} == {"01", "n/a"}
     coverage = integrity.key_coverage({"main": main, "check": tables["check"]})
-    assert {row.main_table: row.orphan_keys for row in coverage.collect()} == {"main": 2, "check": 1}
+    assert dict(coverage.select("main_table", "orphan_keys").collect()) == {"main": 2, "check": 1}
 
 
 def test_warehouse_keys_are_found_by_name(spark):
@@ -112,7 +112,7 @@ def test_requests_get_verdicts_and_a_refusal_stops_no_other(spark, tables):
     results = run_audits(spark, requests, tables.__getitem__)
     assert [result.total for result in results] == [3, None, 0, 8]
     assert [result.verdict for result in results] == ["issues", "refused", "clean", "issues"]
-    assert [str(result) for result in results[2:]] == ["clean: no orphans", "issues: 6 overlaps, 2 gaps"]
+    assert list(map(str, results[2:])) == ["clean: no orphans", "issues: 6 overlaps, 2 gaps"]
     assert results[0].findings.count() == 3
 
 

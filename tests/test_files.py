@@ -48,7 +48,7 @@ def test_every_value_survives_an_export(spark, tmp_path):
     typed = (moment.replace(tzinfo=UTC), moment, ONE, 0.1 + 0.2, Decimal("1.50"), True)
     df = spark.createDataFrame(
         [(text, *typed, text) for text in [*TEXTS, "\0", "\r\n"]] + [(None,) * 8] * 2,
-        "a string, t timestamp, w timestamp_ntz, d date, f double, n decimal(5,2), b boolean, z string",
+        "a string, t timestamp, w timestamp_ntz, d date, f double, n dec(5,2), b boolean, z string",
     )
     csv_files.export_csv(df, str(tmp_path), shard_rows=2)
     assert bag(csv_files.read_csv(spark, str(tmp_path), df.schema)) == bag(df)
@@ -95,7 +95,8 @@ def test_loads_take_wildcards_and_other_dialects(spark, namespace, tmp_path):
     for _ in range(2):
         csv_files.load_csv(f"{root}/*.csv", REGION_FIELDS, table, "append")
     assert bag(table.read()) == {(1, "a"): 2, (2, "b"): 2}
-    csv_files.load_csv(f"{root}/2.txt", REGION_FIELDS, table, "replace", header=True, lineSep="\r\n")
+    dialect = {"header": True, "lineSep": "\r\n"}
+    csv_files.load_csv(f"{root}/2.txt", REGION_FIELDS, table, "replace", **dialect)
     assert bag(table.read()) == {(3, "c"): 1}
 
 
@@ -136,7 +137,8 @@ def test_landed_shards_load_by_folder_or_by_record(spark, namespace, tmp_path):
     assert bag(append_clean_folders(lines, REGION_FIELDS, whole)) == {("b", 1): 1}
     assert bag(whole.read()) == {(1, "x"): 2}
     load_with_quarantine(lines, REGION_FIELDS, raw, quarantine)
-    assert set(bag(raw.read())) == {("a/0.csv", 1, "x"), ("a/1+ é.csv", 1, "x"), ("b/0.csv", 2, "y")}
+    loaded = {("a/0.csv", 1, "x"), ("a/1+ é.csv", 1, "x"), ("b/0.csv", 2, "y")}
+    assert set(bag(raw.read())) == loaded
     assert bag(quarantine.read()) == {("b/0.csv", "three,z", "bad_region_id"): 1}
 
 

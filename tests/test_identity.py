@@ -15,7 +15,8 @@ from tests.support import bag
 
 def test_folding_strips_only_spaces_and_lowers_all_scripts(spark):
     names = [" ÉVA  Lo ", "\tTAB", "İLK", "ΟΔΟΣ", "ẞ", " "]
-    folded = spark.createDataFrame([(name,) for name in names], ["name"]).select(fold(F.col("name")))
+    df = spark.createDataFrame([(name,) for name in names], ["name"])
+    folded = df.select(fold(F.col("name")))
     assert bag(folded) == Counter((name.strip(" ").lower(),) for name in names)
 
 

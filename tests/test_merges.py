@@ -52,7 +52,8 @@ def test_an_upsert_keeps_the_newer_version_and_rewrites_only_its_blocks(spark, n
     untouched = files_of(table, 1)
     for _ in range(2):
         upsert(1, (1, 1, "older"), (2, 1, "new"), (None, 1, "keyless"))
-    assert set(bag(table.read().drop(merges.KEY_BLOCK))) == {(1, 2, None), (2, 1, "new"), (far, 1, "far")}
+    stored = table.read().drop(merges.KEY_BLOCK)
+    assert bag(stored) == {(1, 2, None): 1, (2, 1, "new"): 1, (far, 1, "far"): 1}
     assert bag(quarantine.read()) == {(None, 1, "keyless", 1): 1}
     assert files_of(table, 1) == untouched
 
@@ -61,7 +62,7 @@ def test_exports_merge_alike_in_other_batches(spark, namespace, awkward_dir):
     exports = read_source(spark, awkward_dir, "station_exports")
     cutoffs = [date(2017, 1, 1), date(2017, 12, 31), ONE, date(2018, 1, 5)]
     batches = split_at(exports, "export_date", cutoffs)
-    history, dimension = Table(spark, f"{namespace}.history"), Table(spark, f"{namespace}.dimension")
+    history, dimension = (Table(spark, f"{namespace}.{name}") for name in ("history", "dimension"))
     for in_order, in_reverse in zip(batches, reversed(batches)):
         merges.merge_history(in_order, jobs.STATION_EXPORTS, history)
         merges.merge_dimension(in_reverse, jobs.STATION_EXPORTS, dimension)
@@ -78,13 +79,15 @@ def test_a_cleanup_that_stops_loses_no_row_and_skips_clean_days(spark, namespace
     with crash_in(Table, "_overwrite"), pytest.raises(Crash):
         remove_copies(table, "arrival")
     table.drop_partitions([TWO])
-    assert set(bag(remove_copies(table, "arrival"))) == {(ONE, 1, 1, 5), (TWO, 2, 2, 8), (None, 1, 1, 3)}
+    report = remove_copies(table, "arrival")
+    assert set(bag(report)) == {(ONE, 1, 1, 5), (TWO, 2, 2, 8), (None, 1, 1, 3)}
     assert files_of(table, ONE) == untouched
 
 
 @pytest.mark.usefixtures("either_size")
 def test_a_repair_accounts_for_every_row_and_needs_no_second(spark, namespace, awkward_dir):
-    history, layout = read_source(spark, awkward_dir, "dw_member_history"), Periods(["dw_member_id"])
+    history = read_source(spark, awkward_dir, "dw_member_history")
+    layout = Periods(["dw_member_id"])
     table, quarantine = Table(spark, f"{namespace}.history"), Table(spark, f"{namespace}.set_aside")
     repair_history(history, layout, ["dw_plan_id"], table, quarantine)
     originals = table.read().withColumn("end_dttm", F.col("old_end_dttm")).select(*history.columns)

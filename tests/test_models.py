@@ -56,7 +56,8 @@ def test_imputation_beats_the_median_and_never_sees_the_answer(spark, tmp_path):
     ).iloc[0]
     assert len(found) == returned
     timed = found[found.duration_sec > 0]
-    errors = [np.log(guess / timed.duration_sec).abs().mean() for guess in (timed.predicted_sec, median)]
+    guesses = (timed.predicted_sec, median)
+    errors = [np.log(guess / timed.duration_sec).abs().mean() for guess in guesses]
     assert errors[0] < 0.7 * errors[1]
 
     blind = altered(
@@ -91,7 +92,8 @@ def test_matching_agrees_with_clerks_and_ignores_sides_and_later_verdicts(spark,
         tmp_path,
         dw_members="FROM dw_members UNION ALL FROM dw_members",
         member_reviews="""
-            SELECT r.* REPLACE (r.right_member_id AS left_member_id, r.left_member_id AS right_member_id,
+            SELECT r.* REPLACE (r.right_member_id AS left_member_id,
+                                r.left_member_id AS right_member_id,
                                 r.same_person = (queued_at < '2018-01-08') AS same_person)
             FROM member_reviews r""",
     )

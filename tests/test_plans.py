@@ -32,7 +32,8 @@ def test_the_run_date_reaches_the_scan_as_a_range(explain):
 
 def test_the_fact_reads_four_columns(explain):
     read = re.search(r"ReadSchema: struct<(.*)>", explain("daily_fact"))[1]
-    assert re.findall(r"(\w+):", read) == ["trip_id", "start_date", "start_station_id", "duration_sec"]
+    names = re.findall(r"(\w+):", read)
+    assert names == ["trip_id", "start_date", "start_station_id", "duration_sec"]
 
 
 def test_a_day_check_prunes_partitions_and_reads_no_column(spark, namespace, explain):

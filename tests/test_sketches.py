@@ -26,7 +26,8 @@ def values(folder, table, name):
 def test_distinct_estimates(spark, folder):
     groups = defaultdict(list)
     for key in profiles.CHARGE_KEYS:
-        for batch, value in zip(*(values(folder, "dw_charges", name) for name in ("batch_id", key))):
+        batches, keys = (values(folder, "dw_charges", name) for name in ("batch_id", key))
+        for batch, value in zip(batches, keys):
             groups[key, "batch", batch].append(value)
             groups[key, "table", None].append(value)
     found = profiles.approx_key_uniqueness(spark, folder).collect()
@@ -76,12 +77,14 @@ def test_duration_quantiles(spark, folder):
 def test_a_full_key_filter_raises_no_false_alarm_and_misses_few_orphans(spark, namespace):
     table = Table(spark, f"{namespace}.filter")
     store_key_filter(spark.range(200_000).select(F.col("id").cast("int")), "id", table)
-    lowest, found = screen_keys(spark.range(400_000), "id", table).agg(F.min("id"), F.count("*")).first()
+    orphans = screen_keys(spark.range(400_000), "id", table)
+    lowest, found = orphans.agg(F.min("id"), F.count("*")).first()
     assert lowest >= 200_000 and found > 0.999 * 200_000
 
 
 def test_frequent_values_survive_the_merging_of_many_full_sketches(spark):
-    value = F.when(F.col("id") % 200 == 0, -1).when(F.col("id") % 400 == 1, -2).otherwise(F.col("id"))
+    number = F.col("id")
+    value = F.when(number % 200 == 0, -1).when(number % 400 == 1, -2).otherwise(number)
     df = spark.range(1_000_000, numPartitions=40).select(value.alias("key"))
     (found,) = sketches.frequent_values(df, ["key"], share=0.004, error=0.0005).collect()
     assert found.key_value == -1 and abs(found.rows_estimate - 5_000) <= 500

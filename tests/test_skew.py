@@ -75,7 +75,8 @@ def test_a_sliced_scan_equals_a_plain_window(spark, seed):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
-    left = spark.createDataFrame([(key, n) for n in range(30) for key in (1, 2, None, n)], "k int, n int")
+    rows = [(key, n) for n in range(30) for key in (1, 2, None, n)]
+    left = spark.createDataFrame(rows, "k int, n int")
     right = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (7, "d")], "k int, s string")
     with configured(spark, EVERYTHING_IS_LARGE):
         hot = hot_keys(left, ["k"])

@@ -119,7 +119,7 @@ def test_a_rewrite_that_loses_partitions_is_finished_before_the_next_write(spark
 def test_day_tables_are_typed_and_take_each_row_to_its_day(spark, namespace):
     table = day_table(spark, f"{namespace}.events")
     late = datetime(2018, 1, 1, 23, 59, 59, 999_999, tzinfo=UTC)
-    events = spark.createDataFrame([(late, 7, "x"), (None, 8, "y")], "at timestamp, n int, s string")
+    events = spark.createDataFrame([(late, 7, 0), (None, 8, 0)], "at timestamp, n int, other int")
     with pytest.raises(AnalysisException):
         insert_partitioned(events, table, "at")
     create_partitioned(events, table, "at timestamp, n bigint", "at")
