@@ -33,14 +33,17 @@ _LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "warehouse" in args and not _run_dates(args):
+        parser.error("the last run date is before the first")
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:27} {query.summary}")
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark = spark or build_session(conf=_LASTING_CATALOG if "warehouse" in args else None)
-    return args.run(spark, args)
+    uses_catalog = "warehouse" in args or not (args.data or args.database)
+    return args.run(spark or build_session(conf=_LASTING_CATALOG if uses_catalog else None), args)
 
 
 def _parser() -> argparse.ArgumentParser:

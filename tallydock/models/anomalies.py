@@ -26,12 +26,8 @@ _RATES = {"nulls": "incomplete_rows", "repeats": "repeated_rows", "lateness": "l
 _MIN_LOG_SPREAD = 0.1
 
 
-def station_day_measures(trips: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """Counts and log-duration moments per station day.
-
-    A run date without trips between a station's first and last gets a row of zeros, because a
-    missing day is the most suspicious of all.
-    """
+def station_day_measures(trips: DataFrame) -> DataFrame:
+    """Row counts and the moments of the log duration for each station day with trips."""
     log_duration = F.log(F.when(F.col("duration_sec") > 0, F.col("duration_sec")))
     is_complete = all_present(["trip_id", "start_station_name", log_duration])
     per_trip = (
@@ -48,27 +44,17 @@ def station_day_measures(trips: DataFrame, run_dates: Sequence[date]) -> DataFra
         )
         .drop("trip_id")
     )
-    totals = [F.zeroifnull(F.sum(n)).alias(n) for n in per_trip.columns if n not in FACT_KEYS]
-    observed = materialize(per_trip.groupBy(*FACT_KEYS).agg(*totals), "station-days")
-    in_run = on_days(observed, "trip_date", run_dates)
-    expected = (
-        observed.where(in_run)
-        .groupBy("start_station_id")
-        .agg(F.sequence(F.min("trip_date"), F.max("trip_date")).alias("open_days"))
-        .select(F.explode("open_days").alias("trip_date"), "start_station_id")
-        .where(in_run)
-    )
-    # A station has at most two rows per day here. The scores reuse this partitioning.
-    by_station = observed.unionByName(expected, allowMissingColumns=True)
-    return by_station.repartition("start_station_id").groupBy(*FACT_KEYS).agg(*totals)
+    return _added_up(per_trip)
 
 
-def anomaly_scores(measures: DataFrame) -> DataFrame:
+def anomaly_scores(measures: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Give each station day a deviation per signal and their joint size, ``anomaly_score``.
 
     ``main_signal`` names the largest deviation, and ``day_rank`` is 1 for a day's most suspicious
-    station. A rate below the network's is no anomaly.
+    station. A rate below the network's is no anomaly. A run date without trips between a station's
+    first and last is scored too, because a missing day is the most suspicious of all.
     """
+    measures = materialize(measures, "station-days")
     rows, timed, log_sum = F.col("trip_rows"), F.col("timed_rows"), F.col("log_sum")
     mean_log = F.try_divide(log_sum, timed)
     within_day_variance = F.try_divide(
@@ -94,7 +80,8 @@ def anomaly_scores(measures: DataFrame) -> DataFrame:
         *(F.struct(F.abs(z[name]).alias("size"), F.lit(name).alias("name")) for name in z)
     )
     scored = materialize(
-        measures.withColumn("expected_rows", F.median(rows).over(alike))
+        _with_silent_days(measures, run_dates)
+        .withColumn("expected_rows", F.median(rows).over(alike))
         .withColumns({f"{name}_z": deviation for name, deviation in deviations.items()})
         .select(*FACT_KEYS, "trip_rows", "expected_rows", *z.values())
         .withColumn("anomaly_score", F.sqrt(sum(value * value for value in z.values())))
@@ -105,6 +92,25 @@ def anomaly_scores(measures: DataFrame) -> DataFrame:
     return order.scan(scored, day_rank=running_sum(F.lit(1)))
 
 
+def _with_silent_days(measures: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    in_run = on_days(measures, "trip_date", run_dates)
+    expected = (
+        measures.where(in_run)
+        .groupBy("start_station_id")
+        .agg(F.sequence(F.min("trip_date"), F.max("trip_date")).alias("open_days"))
+        .select(F.explode("open_days").alias("trip_date"), "start_station_id")
+        .where(in_run)
+    )
+    # A station has at most two rows per day here. The windows that follow reuse this shuffle.
+    every_day = measures.unionByName(expected, allowMissingColumns=True)
+    return _added_up(every_day.repartition("start_station_id"))
+
+
+def _added_up(df: DataFrame) -> DataFrame:
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in df.columns if name not in FACT_KEYS)
+    return df.groupBy(*FACT_KEYS).agg(*totals)
+
+
 def _count_deviation(observed: Column, expected: Column) -> Column:
     """The Anscombe residual, which has about unit variance for Poisson counts of any size."""
     return 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(expected + 3 / 8))

@@ -1,6 +1,6 @@
 """Duplicate audits and de-duplication. Nulls equal each other and text compares exactly.
 
-Everything here is an aggregate, so the copies of a hot key collapse before the shuffle.
+Keys are counted by aggregates, so the copies of a hot key collapse before the shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.columns import Field, all_present, column, columns, names_where, row_hash
+from tallydock.functions.columns import Field, column, columns, names_where, row_hash
+from tallydock.operators.skew import Lookup
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[Field]) -> DataFrame:
@@ -35,8 +36,11 @@ def duplicate_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         return partly_null | (F.min(value) != F.max(value))
 
     differing = names_where({name: differs(name) for name in df.columns if name not in keys})
+    # Most keys occur once, so the repeated ones are found before any whole row is moved.
+    repeated = Lookup.of(duplicate_groups(df, keys, count="_n_rows"), keys)
     return (
-        df.where(all_present(keys))
+        repeated.attach(df)
+        .where(F.col("_n_rows").isNotNull())
         .groupBy(*columns(df.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*columns(keys))
@@ -45,7 +49,6 @@ def duplicate_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.count("*").alias("n_versions"),
             differing.alias("differing_columns"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 

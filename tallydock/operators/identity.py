@@ -112,13 +112,12 @@ def near_duplicates(df: DataFrame, key: str, name: Field, block: Field) -> DataF
 def _bundles(entries: DataFrame) -> DataFrame:
     """The ``keys`` of each block and name in arrays of bounded size, under a ``spelling`` hash."""
     spelt = ["block", "name"]
-    entries = entries.distinct()
     sizes = entries.groupBy(*spelt).agg(F.ceil(F.count("*") / _BUNDLE_KEYS).alias("bundles"))
     crowded = sizes.where(F.col("bundles") > 1)
     return (
         salted_join(entries, crowded, spelt, "left", hot_keys(entries, spelt))
         .groupBy(*spelt, F.pmod(F.xxhash64("key"), "bundles"))
-        .agg(F.collect_list("key").alias("keys"))
+        .agg(F.collect_set("key").alias("keys"))
         .select(F.xxhash64(*spelt).alias("spelling"), *spelt, "keys")
     )
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallydock.functions.columns import column, columns, names_where
+from tallydock.functions.columns import column, columns
+from tallydock.operators.skew import annotate, hot_keys
+from tallydock.parallel import together
 from tallydock.session import shuffle_partitions
+from tallydock.sources.folders import materialize
 from tallydock.sources.literals import literal_rows
 
 
@@ -29,28 +32,33 @@ def candidate_keys(df: DataFrame, max_columns: int = 3) -> DataFrame:
 
     ``duplicate_values`` counts the value combinations that several rows share, and
     ``surplus_rows`` the rows beyond one per combination. Both are 0 for a key.
+
+    A set is led by its most varied column. All sets with one leader share a shuffle by that
+    column, so the rows are moved once per column and not once per set.
     """
-    spark, names = df.sparkSession, sorted(df.columns)
+    spark = df.sparkSession
+    different = materialize(df.distinct(), "different-rows")
+    total, *varieties = different.agg(
+        F.count("*"), *(F.approx_count_distinct(value, 0.2) for value in columns(df.columns))
+    ).first()
+    names = [name for _, name in sorted(zip(varieties, df.columns), reverse=True)]
     sets = [chosen for size in range(max_columns) for chosen in combinations(names, size + 1)]
-    # Each row is about to be copied once per set, so the partitions must not be coalesced.
-    different = df.distinct().repartition(shuffle_partitions(spark), *columns(df.columns))
-    groups = different.groupingSets([columns(chosen) for chosen in sets], *columns(names)).agg(
-        F.grouping_id().alias("_left_out"), F.count("*").alias("_rows")
-    )
-    in_set = {
-        name: F.bit_get("_left_out", F.lit(len(names) - 1 - at)) == 0
-        for at, name in enumerate(names)
-    }
-    repeats = (
-        groups.where(F.col("_rows") > 1)
-        .groupBy("_left_out")
-        .agg(
-            F.count("*").alias("duplicate_values"), F.sum(F.col("_rows") - 1).alias("surplus_rows")
-        )
-        .select(names_where(in_set).alias("key_columns"), "duplicate_values", "surplus_rows")
+    hot = together(spark, *(partial(hot_keys, different, [name], total) for name in names))
+    repeats = [
+        _repeated_values(rows, sets)
+        for at in range(len(names))
+        for rows in _by_leader(different.select(*columns(names[at:])), hot[at])
+    ]
+    # A group of one changes no count, and gives a set without repeats its row.
+    every_set = literal_rows(spark, [(at, 1) for at in range(len(sets))], "_set int, _rows bigint")
+    label = F.get(F.lit([",".join(sorted(chosen)) for chosen in sets]), "_set")
+    rows = F.col("_rows")
+    return (
+        reduce(DataFrame.union, repeats, every_set)
+        .groupBy("_set")
+        .agg(F.count_if(rows > 1).alias("duplicate_values"), F.sum(rows - 1).alias("surplus_rows"))
+        .select(label.alias("key_columns"), "duplicate_values", "surplus_rows")
     )
-    every_set = literal_rows(spark, [(",".join(chosen),) for chosen in sets], "key_columns string")
-    return every_set.join(repeats, "key_columns", "left").fillna(0)
 
 
 def foreign_key_candidates(
@@ -100,6 +108,39 @@ def foreign_key_candidates(
     )
 
 
+def _by_leader(rows: DataFrame, hot: DataFrame | None) -> Iterator[DataFrame]:
+    """Divide rows by their first column, less those whose value in it is theirs alone.
+
+    The rows of ``hot`` values stay where they are, to be counted by an ordinary aggregate.
+    """
+    leader = column(rows.columns[0])
+    if hot is not None:
+        marked = annotate(rows, hot, rows.columns[:1])
+        yield marked.where(F.col("_ways").isNotNull()).drop("_ways")
+        rows = marked.where(F.col("_ways").isNull()).drop("_ways")
+    # Each row is about to be copied once per set, so the partitions must not be coalesced.
+    gathered = rows.repartition(shuffle_partitions(rows.sparkSession), leader)
+    peers = F.count("*").over(Window.partitionBy(leader))
+    yield gathered.withColumn("_peers", peers).where(F.col("_peers") > 1).drop("_peers")
+
+
+def _repeated_values(rows: DataFrame, sets: Sequence[Sequence[str]]) -> DataFrame:
+    """``_set, _rows`` for each repeated combination in the sets that the first column leads."""
+    leader, *others = rows.columns
+    led = [at for at, chosen in enumerate(sets) if chosen[0] == leader]
+    values = (
+        F.when(F.col("_set").isin([at for at in led if name in sets[at]]), column(name))
+        for name in others
+    )
+    return (
+        rows.withColumn("_set", F.explode(F.lit(led)))
+        .groupBy("_set", column(leader), *values)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .select("_set", "_rows")
+    )
+
+
 def _holder_sets(single_columns: Sequence[DataFrame]) -> DataFrame:
     """For each set of ``places``: the ``values`` in exactly those columns, and their ``rows``."""
     places = range(len(single_columns))

@@ -25,17 +25,17 @@ class Exports:
     keys: Sequence[str]
     attributes: Sequence[str]
     prefer: Sequence[str] = ()
-    date: str = "export_date"
+    day: str = "export_date"
 
 
 def export_dates(exports: DataFrame, layout: Exports) -> list[date]:
     """The dates that have an export, in order."""
-    return sorted(row[0] for row in exports.select(column(layout.date)).distinct().collect())
+    return sorted(row[0] for row in exports.select(column(layout.day)).distinct().collect())
 
 
 def keyed_rows(exports: DataFrame, layout: Exports) -> DataFrame:
     """The date, key and attributes of the exported rows that have a key."""
-    names = [layout.date, *layout.keys, *layout.attributes]
+    names = [layout.day, *layout.keys, *layout.attributes]
     return exports.where(all_present(layout.keys)).select(*columns(names))
 
 
@@ -50,7 +50,7 @@ def change_feed(exports: DataFrame, layout: Exports) -> DataFrame:
     is_new = ~F.col("_was_there") & F.col("_previous_export").isNotNull()
     is_gone = ~F.col("_stays") & F.col("_next_export").isNotNull()
     arrival = F.struct(
-        column(layout.date).alias("_date"),
+        column(layout.day).alias("_date"),
         F.when(is_new, "added").when(changed_columns.isNotNull(), "changed").alias("change_type"),
         changed_columns.alias("changed_columns"),
     )
@@ -63,7 +63,7 @@ def change_feed(exports: DataFrame, layout: Exports) -> DataFrame:
     return (
         steps.select(*keys, F.inline(F.array(arrival, departure)))
         .where(F.col("change_type").isNotNull())
-        .select(F.col("_date").alias(layout.date), *keys, "change_type", "changed_columns")
+        .select(F.col("_date").alias(layout.day), *keys, "change_type", "changed_columns")
     )
 
 
@@ -76,16 +76,16 @@ def extend_history(
     last date that went into it. A period ends at the first export that no longer agrees with it.
     """
     rows = _versions(exports, layout).withColumn(
-        "start_dttm", column(layout.date).cast("timestamp_ntz")
+        "start_dttm", column(layout.day).cast("timestamp_ntz")
     )
     is_open = F.col("end_dttm").isNull()
     if history is not None:
         # The open periods say all that the last merged export said.
-        last_export = history.where(is_open).withColumn(layout.date, F.lit(dates[0]))
+        last_export = history.where(is_open).withColumn(layout.day, F.lit(dates[0]))
         rows = rows.unionByName(last_export.drop("end_dttm"))
     unchanged = F.col("_was_there") & (F.col("_before") == F.struct(*columns(layout.attributes)))
     run_start = F.max(F.when(~unchanged, F.col("start_dttm"))).over(_by_date(layout))
-    run_end = F.max_by("_next_export", column(layout.date)).cast("timestamp_ntz")
+    run_end = F.max_by("_next_export", column(layout.day)).cast("timestamp_ntz")
     runs = (
         _with_neighbours(rows, layout, dates)
         .withColumn("start_dttm", run_start)
@@ -105,8 +105,8 @@ def extend_dimension(
     """
     sightings = (
         keyed_rows(exports, layout)
-        .withColumn("first_seen", column(layout.date))
-        .withColumnRenamed(layout.date, "last_seen")
+        .withColumn("first_seen", column(layout.day))
+        .withColumnRenamed(layout.day, "last_seen")
     )
     if dimension is not None:
         sightings = sightings.unionByName(dimension.drop("is_active"))
@@ -122,11 +122,11 @@ def extend_dimension(
 
 
 def _versions(exports: DataFrame, layout: Exports) -> DataFrame:
-    return keep_greatest(keyed_rows(exports, layout), [layout.date, *layout.keys], layout.prefer)
+    return keep_greatest(keyed_rows(exports, layout), [layout.day, *layout.keys], layout.prefer)
 
 
 def _by_date(layout: Exports) -> WindowSpec:
-    return Window.partitionBy(*columns(layout.keys)).orderBy(column(layout.date))
+    return Window.partitionBy(*columns(layout.keys)).orderBy(column(layout.day))
 
 
 def _with_neighbours(rows: DataFrame, layout: Exports, dates: Sequence[date]) -> DataFrame:
@@ -136,7 +136,7 @@ def _with_neighbours(rows: DataFrame, layout: Exports, dates: Sequence[date]) ->
         list(zip(dates, [None, *dates], [*dates[1:], None])),
         "_export date, _previous_export date, _next_export date",
     )
-    day, by_date = column(layout.date), _by_date(layout)
+    day, by_date = column(layout.day), _by_date(layout)
     seen_before, seen_next = F.lag(day).over(by_date), F.lead(day).over(by_date)
     return rows.join(F.broadcast(schedule), day == F.col("_export")).withColumns(
         {

@@ -146,7 +146,7 @@ def merge_history(exports: DataFrame, layout: Exports, table: Table) -> None:
         log.info("%s already reaches %s; exports up to then are skipped", table.name, merged_until)
     if stored is not None and not dates:
         return
-    newer = extract_days(exports, layout.date, dates)
+    newer = extract_days(exports, layout.day, dates)
     if merged_until is None:
         history = extend_history(None, newer, layout, dates)
     else:

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from tallydock.sources.day_tables import day_table
-from tallydock.sources.folders import scratch_folder
+from tallydock.sources.folders import qualified, scratch_folder
 from tallydock.sources.signals import Signals
 from tallydock.sources.tables import Table, create_namespace
 
@@ -21,7 +21,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
-        self.spark, self.root, self.prefix = spark, root.rstrip("/"), prefix
+        self.spark, self.root, self.prefix = spark, qualified(spark, root), prefix
         staging, raw, dwh, mart = (prefix + layer for layer in LAYERS)
 
         self.staged_trips = day_table(spark, f"{staging}.trips")

@@ -69,4 +69,4 @@ def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's stations by how abnormal their volume, durations and data quality are."""
     trips = read_source(spark, data_dir, "trips")
-    return anomalies.anomaly_scores(anomalies.station_day_measures(trips, BUSINESS_DAYS))
+    return anomalies.anomaly_scores(anomalies.station_day_measures(trips), BUSINESS_DAYS)

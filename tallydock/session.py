@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No key with fewer rows than this is treated as hot.
 MIN_TASK_ROWS = "spark.tallydock.minTaskRows"
 
@@ -39,4 +42,20 @@ def setting(spark: SparkSession, name: str) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that a shuffle produces before any are coalesced."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -23,6 +23,7 @@ from tallydock.sources.schemas import Schema, as_schema, require_values, require
 from tallydock.sources.tables import Table
 
 SNAPSHOT_DATE = "snapshot_date"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A file whose values may hold line breaks is read by a single task, so shards are kept small.
 SHARD_ROWS = 1_000_000
@@ -30,6 +31,8 @@ _MIN_SHARD_ROWS = 10_000
 
 _DIALECT = {
     "escape": '"',
+    # By default this is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
@@ -161,6 +164,8 @@ def _writer(df: DataFrame, fields: Sequence[str], shard_rows: int) -> DataFrameW
         df = require_values(df, fields)
     return df.write.mode("overwrite").options(
         **_DIALECT,
+        # A record that starts with this character is quoted, so that no reader strips it.
+        comment=BYTE_ORDER_MARK,
         timestampFormat=_TIME_FORMAT,
         timestampNTZFormat=_TIME_FORMAT,
         maxRecordsPerFile=shard_rows,

@@ -26,11 +26,16 @@ def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
-def folder_uri(spark: SparkSession, folder: str) -> str:
-    """The absolute address of ``folder``, as the addresses of the files in it begin."""
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` as an absolute path that names its file system."""
     file_system, path = _resolve(spark, folder)
-    _, absolute = _resolve(spark, file_system.makeQualified(path).toString())
-    return absolute.toUri().toString().rstrip("/")
+    return file_system.makeQualified(path).toString()
+
+
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The escaped address of ``folder``, with which the addresses of its files begin."""
+    _, path = _resolve(spark, qualified(spark, folder))
+    return path.toUri().toString().rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -8,8 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.sources.csv_files import BYTE_ORDER_MARK
 from tallydock.sources.folders import count_entries, folder_uri
 
+# The first character of an unpacked shard's name says how its lines are written.
+_PLAIN, _ESCAPED = "/", "~"
+
 
 def read_shards(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """Read the lines of every ``.csv`` file below ``root``; ``file_path`` is relative to it."""
@@ -23,9 +27,16 @@ def read_shards(spark: SparkSession, root: str, streaming: bool = False) -> Data
 
 
 def unpack_lines(lines: DataFrame, root: str) -> None:
-    """Add shards that are kept as rows to ``root`` as text files, one folder per shard."""
-    # The leading slash keeps an empty path from being taken for a null partition.
-    named = lines.select(F.concat(F.lit("/"), "file_path").alias("shard"), "line_text")
+    """Add shards that are kept as rows to ``root`` as text files, one folder per shard.
+
+    A record that would not survive as a line of text goes to a folder of its own, escaped.
+    """
+    text = F.col("line_text")
+    is_plain = ~(text.contains("\n") | text.startswith(BYTE_ORDER_MARK))
+    named = lines.select(
+        F.concat(F.when(is_plain, _PLAIN).otherwise(_ESCAPED), "file_path").alias("shard"),
+        F.when(is_plain, text).otherwise(F.url_encode(text)).alias("line_text"),
+    )
     named.hint("rebalance", "shard").write.mode("append").partitionBy("shard").text(root)
 
 
@@ -36,4 +47,8 @@ def read_unpacked(spark: SparkSession, root: str, streaming: bool = False) -> Da
     if not streaming and not count_entries(spark, root, "shard=*"):
         # Without any folder, the text source would look for the shard in the lines, and fail.
         lines = lines.limit(0)
-    return lines.select(F.substr("shard", F.lit(2)).alias("file_path"), "line_text")
+    shard, text = F.col("shard"), F.col("line_text")
+    return lines.select(
+        F.substr(shard, F.lit(2)).alias("file_path"),
+        F.when(shard.startswith(_PLAIN), text).otherwise(F.url_decode(text)).alias("line_text"),
+    )

@@ -22,6 +22,7 @@ from tallydock.sources.folders import scratch_folder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OVERWRITE_OPTION = "partitionOverwriteMode"
 _OVERWRITE_SETTING = "spark.sql.sources.partitionOverwriteMode"
+_CATALOG_SETTING = "spark.sql.catalogImplementation"
 _COVERED_PARTITIONS = "tallydock.coveredPartitions"
 
 # Up to this many files per task cost less than a shuffle.
@@ -122,7 +123,7 @@ class Table:
             raise
         if self.exists():
             self._rename(predecessor)
-        successor._rename(self)
+        self._take_over(successor)
         predecessor._drop()
 
     def replace_partitions(self, df: DataFrame, values: Iterable[object] | None = None) -> None:
@@ -164,7 +165,7 @@ class Table:
             if self.exists():
                 predecessor._drop()
             else:
-                predecessor._rename(self)
+                self._take_over(predecessor)
         if self.partition_by and self._pending.exists():
             self._apply_pending()
 
@@ -241,9 +242,12 @@ class Table:
 
     def _rename(self, target: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self._sql_name} RENAME TO {target._sql_name}")
-        if self.partition_by:
-            # Spark's built-in catalog leaves the partitions pointing at the old folder.
-            self.spark.sql(f"REPAIR TABLE {target._sql_name} SYNC PARTITIONS")
+
+    def _take_over(self, sibling: Table) -> None:
+        sibling._rename(self)
+        if self.partition_by and self.spark.conf.get(_CATALOG_SETTING) == "in-memory":
+            # That catalog leaves the partitions of a renamed table pointing at the old folder.
+            self.spark.sql(f"REPAIR TABLE {self._sql_name} SYNC PARTITIONS")
 
     def _drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")

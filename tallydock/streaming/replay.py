@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallydock.parallel import together
+from tallydock.session import shuffle_partitions
 from tallydock.sources.folders import scratch_folder
 from tallydock.sources.shards import read_unpacked, unpack_lines
 from tallydock.streaming.sinks import drain
 
+_STATE_PARTITION_ROWS = 1_000_000
+
 
 class Feed:
     """Batches of rows that arrive one after the other as Parquet files in a scratch folder."""
@@ -46,6 +49,16 @@ def replay(job: Callable[..., DataStreamWriter], *feeds: Feed) -> None:
     """Give ``job`` a stream for each feed. It stops after each batch and resumes for the next."""
     spark = feeds[0].spark
     checkpoint, writer = scratch_folder(spark, "progress"), job(*(feed.stream() for feed in feeds))
+    state_partitions = _state_partitions(spark, feeds)
     for batches in zip(*(feed.batches for feed in feeds), strict=True):
         together(spark, *(partial(feed.deliver, batch) for feed, batch in zip(feeds, batches)))
-        drain(spark, writer, checkpoint)
+        drain(spark, writer, checkpoint, state_partitions)
+
+
+def _state_partitions(spark: SparkSession, feeds: Sequence[Feed]) -> int:
+    """As many as the rows need. Unlike a shuffle's, each costs a commit per batch even if empty."""
+    most, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    if most <= cores:
+        return most
+    rows = sum(together(spark, *(batch.count for feed in feeds for batch in feed.batches)))
+    return min(most, max(cores, rows // _STATE_PARTITION_ROWS))

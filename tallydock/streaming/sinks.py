@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallydock.functions.columns import column, columns
 from tallydock.plans.merges import merge_partitions
+from tallydock.session import SHUFFLE_PARTITIONS, configured
 from tallydock.sources.folders import scratch_folder
 from tallydock.sources.tables import Table
 
@@ -22,6 +24,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 class Upserter:
     """Applies batches that hold the whole new row of each changed key to a partitioned table.
@@ -58,19 +62,29 @@ def upsert_into(
     return writer.foreachBatch(lambda changes, batch_no: upserter.apply(changes))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a stream, or resume it from ``checkpoint``, with its state on disk by default."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        # The stream takes its own copy of the settings as it starts.
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a stream, or resume it from ``checkpoint``, with its state on disk by default.
+
+    The first start fixes ``state_partitions`` for good; the default is the session's shuffle width.
+    """
+    settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
+    if state_partitions:
+        settings[SHUFFLE_PARTITIONS] = str(state_partitions)
+    # The stream takes its own copy of the settings as it starts.
+    with _STARTING, configured(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Resume a stream from ``checkpoint``, process all that has arrived, and stop."""
-    start(spark, writer.trigger(availableNow=True), checkpoint).awaitTermination()
+def drain(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    state_partitions: int | None = None,
+) -> None:
+    """Like :func:`start`, but process all that has arrived and then stop."""
+    start(spark, writer.trigger(availableNow=True), checkpoint, state_partitions).awaitTermination()

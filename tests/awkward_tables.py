@@ -174,10 +174,10 @@ def _lines(chance: random.Random) -> list[tuple]:
 
     bad = [record({at: text}) for at, texts in enumerate(_BAD_FIELDS) for text in texts]
     files = {
-        "trips/20180101/0.csv": [",,,,"],
+        "trips/20180101/0.csv": [",,,,", '5,,,"two\nlines + 100%",'],
         "trips/20180101/a b+c%20=.csv": [],
         "trips/20180102/0.csv": [*bad, "", "1,2", "trip_id,start_date,station,name,duration_sec"],
-        "trips/20180102/1.csv": [],
+        "trips/20180102/1.csv": ["\ufeff1,,,,"],
         "trips/20180102/redo/0.csv": [],
         "trips/20180104/_0.csv": [],
         "loose.csv": [],

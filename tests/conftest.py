@@ -7,10 +7,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallydock.session import build_session
+from tallydock.session import build_session, configured
 from tallydock.sources.tables import scratch_namespace
 from tests.awkward_tables import write_awkward_tables
-from tests.support import EVERYTHING_IS_LARGE, configured
+from tests.support import EVERYTHING_IS_LARGE
 
 
 @pytest.fixture(scope="session")

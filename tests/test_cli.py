@@ -40,3 +40,9 @@ def test_load_and_publish_fail_for_a_day_without_trips(spark, tmp_path, capsys):
     assert main([*load, "--dates", "changed", "2017-12-24"], spark) == 0
     assert main(["publish", *where, "2017-12-24", "2017-12-25"], spark) == 1
     assert "Published 1 of 2" in capsys.readouterr().out
+
+
+def test_a_reversed_range_of_dates_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["publish", "--warehouse", "unused", "2018-01-03", "2018-01-01"])
+    assert "before the first" in capsys.readouterr().err

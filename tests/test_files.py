@@ -3,6 +3,7 @@
 import csv
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -47,10 +48,18 @@ def test_every_value_survives_an_export(spark, tmp_path):
     moment = datetime(2024, 1, 1, 1, 2, 3, 123_456)
     typed = (moment.replace(tzinfo=UTC), moment, ONE, 0.1 + 0.2, Decimal("1.50"), True)
     df = spark.createDataFrame(
-        [(text, *typed, text) for text in [*TEXTS, "\0", "\r\n"]] + [(None,) * 8] * 2,
+        [(text, *typed, text) for text in [*TEXTS, "\ufeffa"]] + [(None,) * 8] * 2,
         "a string, t timestamp, w timestamp_ntz, d date, f double, n dec(5,2), b boolean, z string",
     )
-    csv_files.export_csv(df, str(tmp_path), shard_rows=2)
+    csv_files.export_csv(df, str(tmp_path), shard_rows=1)
+    assert bag(csv_files.read_csv(spark, str(tmp_path), df.schema)) == bag(df)
+
+
+def test_any_mix_of_special_characters_survives_an_export(spark, tmp_path):
+    special = 'a ",\\\r\n\0'
+    texts = ["".join(chosen) for size in range(6) for chosen in product(special, repeat=size)]
+    df = spark.createDataFrame(list(zip(texts, reversed(texts))), "first string, last string")
+    csv_files.export_csv(df, str(tmp_path))
     assert bag(csv_files.read_csv(spark, str(tmp_path), df.schema)) == bag(df)
 
 

@@ -8,9 +8,10 @@ import pytest
 
 from tallydock.operators.counts import day_count_check
 from tallydock.queries.catalog import QUERIES
+from tallydock.session import configured
 from tallydock.sources.folders import scratch_folder
 from tallydock.sources.tables import Table
-from tests.support import configured, data_dir
+from tests.support import data_dir
 
 
 @pytest.fixture

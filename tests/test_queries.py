@@ -8,8 +8,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tallydock.queries.catalog import QUERIES, Query
+from tallydock.session import configured
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import EVERYTHING_IS_LARGE, assert_matches_sql, configured, data_dir
+from tests.support import EVERYTHING_IS_LARGE, assert_matches_sql, data_dir
 
 SETTINGS = {
     "sample": {},

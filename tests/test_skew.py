@@ -10,8 +10,8 @@ from tallydock.operators.ordered import KeyOrder
 from tallydock.operators.periods import Periods, with_next_start
 from tallydock.operators.skew import hot_keys, repeat_rows, salted_join
 from tallydock.operators.temporal import as_of_join
-from tallydock.session import MIN_TASK_ROWS
-from tests.support import EVERYTHING_IS_LARGE, bag, configured
+from tallydock.session import MIN_TASK_ROWS, configured
+from tests.support import EVERYTHING_IS_LARGE, bag
 
 ROWS = 600_000
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallydock.session import configured
 from tallydock.sources.day_tables import create_partitioned, day_table, insert_partitioned
 from tallydock.sources.tables import Table
-from tests.support import Crash, bag, configured, crash_in
+from tests.support import Crash, bag, crash_in
 
 ONE, TWO, THREE = (date(2018, 1, day) for day in (1, 2, 3))
 
