@@ -123,7 +123,7 @@ class Table:
             raise
         if self.exists():
             self._rename(predecessor)
-        self._take_over(successor)
+        successor._rename(self)
         predecessor._drop()
 
     def replace_partitions(self, df: DataFrame, values: Iterable[object] | None = None) -> None:
@@ -165,7 +165,7 @@ class Table:
             if self.exists():
                 predecessor._drop()
             else:
-                self._take_over(predecessor)
+                predecessor._rename(self)
         if self.partition_by and self._pending.exists():
             self._apply_pending()
 
@@ -242,12 +242,10 @@ class Table:
 
     def _rename(self, target: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self._sql_name} RENAME TO {target._sql_name}")
-
-    def _take_over(self, sibling: Table) -> None:
-        sibling._rename(self)
         if self.partition_by and self.spark.conf.get(_CATALOG_SETTING) == "in-memory":
-            # That catalog leaves the partitions of a renamed table pointing at the old folder.
-            self.spark.sql(f"REPAIR TABLE {self._sql_name} SYNC PARTITIONS")
+            # That catalog can leave the partitions pointing at the old folder. They would read as
+            # empty, and dropping them would delete the files of the next table to be stored there.
+            self.spark.sql(f"REPAIR TABLE {target._sql_name} SYNC PARTITIONS")
 
     def _drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")

@@ -53,8 +53,9 @@ def test_replace_leaves_nothing_of_the_old_table(spark, daily):
 
 
 def test_replace_may_read_the_table_it_replaces(daily):
-    daily.replace(daily.read().where("n > 1"))
-    assert set(bag(daily.read())) == {(2, TWO), (3, None)}
+    for _ in range(3):
+        daily.replace(daily.read().where("n > 1"))
+        assert set(bag(daily.read())) == {(2, TWO), (3, None)}
 
 
 @pytest.mark.parametrize("write", ["append", "replace", "replace_partitions", "rewrite_partitions"])
