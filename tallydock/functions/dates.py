@@ -55,6 +55,13 @@ def day_of(df: DataFrame, name: str) -> Column:
     return column(name).cast("date")
 
 
+def later_by(time: Column, kind: DataType, length: timedelta) -> Column:
+    """``time``, of type ``kind``, moved on by ``length``; a change of clocks adds no hour."""
+    if isinstance(kind, TimestampType):
+        return F.timestamp_micros(F.unix_micros(time) + length // timedelta(microseconds=1))
+    return time.cast("timestamp_ntz") + F.lit(length)
+
+
 def on_days(df: DataFrame, name: str, days: Iterable[date]) -> Column:
     """True where the column falls on one of ``days``.
 

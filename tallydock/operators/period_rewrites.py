@@ -41,7 +41,7 @@ def coverage_spans(history: DataFrame, periods: Periods) -> DataFrame:
         order,
         start,
         weight=F.col("_rows"),
-        breaks=ends & periods.is_gap(reach, F.col("_next_start")),
+        breaks=ends & periods.is_gap(history, reach, F.col("_next_start")),
         _reach=running_max("_end"),
         _endless=running_max("_open"),
     )
@@ -60,7 +60,7 @@ def compact_periods(history: DataFrame, periods: Periods, tracked: Sequence[str]
     sound = history.where(periods.is_sound(allow_empty=True))
     order = KeyOrder.fit(sound, periods.keys, [start, end, *tracked])
     different = order.group(sound, start, end, *tracked).agg(F.lit(1).alias("_one"))
-    seamless = end.isNotNull() & (end <= next_start) & ~periods.is_gap(end, next_start)
+    seamless = end.isNotNull() & (end <= next_start) & ~periods.is_gap(history, end, next_start)
     runs = _last_of_each_run(
         different,
         order,
@@ -102,7 +102,7 @@ def repair_periods(
         F.when(next_start.isNull(), "none")
         .when(end.isNull(), "closed")
         .when(end > next_start, "trimmed")
-        .when(periods.is_gap(end, next_start), "extended")
+        .when(periods.is_gap(history, end, next_start), "extended")
         .otherwise("none")
     )
     corrections = {

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.columns import all_present, column, columns
-from tallydock.functions.dates import day_of
+from tallydock.functions.dates import day_of, later_by
 from tallydock.operators.duplicates import keep_greatest
 from tallydock.operators.ordered import KeyOrder, following, running_sum
 from tallydock.operators.skew import hot_keys, repeat_rows, salted_join
@@ -42,9 +42,9 @@ class Periods:
         forwards = end >= start if allow_empty else end > start
         return all_present([*self.keys, self.start]) & (end.isNull() | forwards)
 
-    def is_gap(self, end: Column, next_start: Column) -> Column:
-        """True where more than the tolerance lies between ``end`` and ``next_start``."""
-        return end + F.lit(self.tolerance) < next_start
+    def is_gap(self, history: DataFrame, end: Column, next_start: Column) -> Column:
+        """True where more than the tolerance lies between two bounds taken from ``history``."""
+        return later_by(end, history.schema[self.end].dataType, self.tolerance) < next_start
 
 
 def with_next_start(history: DataFrame, periods: Periods) -> DataFrame:
@@ -63,7 +63,8 @@ def with_next_start(history: DataFrame, periods: Periods) -> DataFrame:
 def with_issue(history: DataFrame, periods: Periods) -> DataFrame:
     """:func:`with_next_start` and ``issue``, which is ``overlap``, ``gap`` or null."""
     end, next_start = column(periods.end), F.col(NEXT_START)
-    issue = F.when(end > next_start, "overlap").when(periods.is_gap(end, next_start), "gap")
+    is_gap = periods.is_gap(history, end, next_start)
+    issue = F.when(end > next_start, "overlap").when(is_gap, "gap")
     return with_next_start(history, periods).withColumn("issue", issue)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallydock.functions.columns import column, columns
+from tallydock.operators.skew import hot_keys, with_salt
 
 # 2**14 registers give a standard error of 0.8% in about 8 KB.
 _DISTINCT_PRECISION = 14
@@ -19,8 +20,12 @@ _DISTINCT_PRECISION = 14
 # A frequent-items sketch that tracks m values miscounts by at most this many m-ths of the rows.
 _FREQUENCY_ERROR_FACTOR = 3.5
 
-# The sketches of all tasks are first merged into this many, so that no task receives them all.
-_SKETCH_MERGERS = 1_024
+# The sketches of this many tasks are merged first, so that no one task receives those of all.
+_TASKS_PER_MERGER = 1_024
+
+# A KLL sketch of this size is exact for as many values, and beyond that misplaces a quantile by
+# less than 0.15% of the values 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 2_048
 
 # A Bloom block has eight 64-bit words and a key sets one bit in each. With 24 keys per block,
 # or 21 bits per key, about one absent key in 5,000 passes for present.
@@ -38,15 +43,19 @@ def key_sketches(df: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
         )
         for key in keys
     )
-    per_batch = df.groupBy(column(batch)).agg(F.array(*summaries).alias("_summaries"))
-    return per_batch.select(column(batch), F.inline("_summaries"))
+    return (
+        _with_merger(df)
+        .groupBy(column(batch), "_merger")
+        .agg(F.array(*summaries).alias("_summaries"))
+        .select(column(batch), F.inline("_summaries"))
+        .groupBy(column(batch), "key_column")
+        .agg(*_merged_key_sketches())
+    )
 
 
 def distinct_estimates(sketches: DataFrame, batch: str) -> DataFrame:
     """Estimate the distinct keys of each batch and of the table from :func:`key_sketches`."""
-    whole = sketches.groupBy("key_column").agg(
-        F.sum("key_rows").alias("key_rows"), F.hll_union_agg("sketch").alias("sketch")
-    )
+    whole = sketches.groupBy("key_column").agg(*_merged_key_sketches())
     estimate = F.least(F.hll_sketch_estimate("sketch"), "key_rows").alias("distinct_estimate")
     return (
         sketches.withColumn("grain", F.lit("batch"))
@@ -71,10 +80,8 @@ def frequent_values(df: DataFrame, keys: Sequence[str], share: float, error: flo
 
     def of_column(key: str) -> DataFrame:
         return (
-            df.select(column(key).alias("value"))
-            .where(F.col("value").isNotNull())
-            .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
-            .groupBy("merger")
+            _with_merger(df.select(column(key).alias("value")).where(F.col("value").isNotNull()))
+            .groupBy("_merger")
             .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
             .groupBy(F.lit(key).alias("key_column"))
             .agg(merged.alias("sketch"), F.sum("rows").alias("rows"))
@@ -88,17 +95,24 @@ def frequent_values(df: DataFrame, keys: Sequence[str], share: float, error: flo
 
 
 def quantiles(
-    df: DataFrame, keys: Sequence[str], measure: str, levels: Mapping[str, float], error: float
+    df: DataFrame, keys: Sequence[str], measure: str, levels: Mapping[str, float]
 ) -> DataFrame:
-    """Per key: ``n`` non-null measures, and each named quantile to within ``error`` of its rank."""
-    estimates = F.percentile_approx(column(measure), list(levels.values()), math.ceil(1 / error))
-    return (
-        df.where(column(measure).isNotNull())
-        .groupBy(*columns(keys))
-        .agg(F.count("*").alias("n"), estimates.alias("_estimates"))
-        .withColumns({name: F.get("_estimates", at) for at, name in enumerate(levels)})
-        .drop("_estimates")
+    """Per key: the number ``n`` of non-null integer measures, and an estimate of each quantile."""
+    rows = df.where(column(measure).isNotNull()).select(*columns([*keys, measure]))
+    sketch = F.kll_sketch_agg_bigint(column(measure), _QUANTILE_SKETCH_SIZE).alias("_sketch")
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        sketched = rows.groupBy(*columns(keys)).agg(sketch)
+    else:
+        shares = with_salt(rows, keys, hot).groupBy(*columns(keys), "_salt").agg(sketch)
+        merged = F.kll_merge_agg_bigint("_sketch", _QUANTILE_SKETCH_SIZE).alias("_sketch")
+        sketched = shares.groupBy(*columns(keys)).agg(merged)
+    estimates = (
+        F.kll_sketch_get_quantile_bigint("_sketch", F.lit(level)).alias(name)
+        for name, level in levels.items()
     )
+    n = F.kll_sketch_get_n_bigint("_sketch").alias("n")
+    return sketched.select(*columns(keys), n, *estimates)
 
 
 def bloom_block_count(key_count: int) -> int:
@@ -128,6 +142,14 @@ def absent_keys(df: DataFrame, key: str, blocks: DataFrame, block_count: int) ->
     )
 
 
+def _with_merger(df: DataFrame) -> DataFrame:
+    return df.withColumn("_merger", F.floor(F.spark_partition_id() / _TASKS_PER_MERGER))
+
+
+def _merged_key_sketches() -> list[Column]:
+    return [F.sum("key_rows").alias("key_rows"), F.hll_union_agg("sketch").alias("sketch")]
+
+
 def _hashed(df: DataFrame, key: str) -> Column:
     """A 64-bit hash that is null for null and the same for equal integers of any width."""
     is_integer = isinstance(df.schema[key].dataType, IntegralType)

@@ -93,6 +93,11 @@ def hot_keys(df: DataFrame, keys: Sequence[str], row_count: int | None = None) -
     return pin(shares.where(F.col("_ways") > SHARES_PER_TASK))
 
 
+def with_salt(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``_salt``, which divides the rows of each ``hot`` key into its shares; else it is 0."""
+    return annotate(df, hot, keys).withColumn("_salt", F.pmod(scatter(df), _ways())).drop("_ways")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
@@ -103,10 +108,8 @@ def salted_join(
     """
     if hot is None:
         return left.join(right, list(keys), how)
-    ways = F.coalesce(F.col("_ways"), F.lit(1))
-    spread = annotate(left, hot, keys).withColumn("_salt", F.pmod(scatter(left), ways))
-    copied = annotate(right, hot, keys).withColumn("_salt", _each_salt(ways))
-    return spread.drop("_ways").join(copied.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+    copied = annotate(right, hot, keys).withColumn("_salt", _each_salt(_ways())).drop("_ways")
+    return with_salt(left, keys, hot).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -167,5 +170,9 @@ def _bytes(value: Column, kind: T.DataType) -> Column:
     return F.zeroifnull(F.octet_length(value.cast("string"))) + _FIELD_BYTES
 
 
+def _ways() -> Column:
+    return F.coalesce(F.col("_ways"), F.lit(1))
+
+
 def _each_salt(ways: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), ways - 1))

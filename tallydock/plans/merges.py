@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,15 +25,33 @@ log = logging.getLogger(__name__)
 KEY_BLOCK = "key_block"
 LOAD_BATCH = "load_batch"
 
-# Consecutive ids share a partition, so a batch of recent rows touches few of them.
-BLOCK_SPAN = 1 << 24
-_BLOCK_COUNT = 256
-
+_KEY_BLOCKS = "tallydock.keyBlocks"
 _LATEST_EXPORT = "tallydock.latestExport"
 
 
+@dataclass(frozen=True)
+class KeyBlocks:
+    """A division of a table's keys into ``count`` partitions.
+
+    Each run of ``span`` integers shares a partition, so a batch of recent ids touches few of them.
+    For a large table, let ``span * count`` cover all its ids. Other keys are hashed.
+    """
+
+    key: str
+    span: int = 1 << 24
+    count: int = 256
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add the partition column of a :func:`keyed_table`."""
+        if isinstance(df.schema[self.key].dataType, IntegralType):
+            position = F.call_function("div", column(self.key).cast("long"), F.lit(self.span))
+        else:
+            position = F.xxhash64(column(self.key))
+        return df.withColumn(KEY_BLOCK, F.pmod(F.zeroifnull(position), F.lit(self.count)))
+
+
 def keyed_table(spark: SparkSession, name: str) -> Table:
-    """The table of this name, partitioned by :func:`with_key_block`."""
+    """The table of this name, partitioned by :class:`KeyBlocks`."""
     return Table(spark, name, (KEY_BLOCK,))
 
 
@@ -46,15 +65,6 @@ def with_batch(df: DataFrame, batch_no: int) -> DataFrame:
     return df.withColumn(LOAD_BATCH, F.lit(batch_no).cast("long"))
 
 
-def with_key_block(df: DataFrame, key: str) -> DataFrame:
-    """Add the partition of each key: a range of an integer key, or a hash of any other."""
-    if isinstance(df.schema[key].dataType, IntegralType):
-        position = F.call_function("div", column(key).cast("long"), F.lit(BLOCK_SPAN))
-    else:
-        position = F.xxhash64(column(key))
-    return df.withColumn(KEY_BLOCK, F.pmod(F.zeroifnull(position), F.lit(_BLOCK_COUNT)))
-
-
 def merge_partitions(
     table: Table,
     changes: DataFrame,
@@ -81,7 +91,7 @@ def merge_partitions(
 def upsert_latest(
     batch: DataFrame,
     batch_no: int,
-    key: str,
+    blocks: KeyBlocks,
     ranked_by: Sequence[str],
     table: Table,
     quarantine: Table,
@@ -90,11 +100,15 @@ def upsert_latest(
 
     The order of batches does not matter. Rows without a key go to a :func:`batch_table`.
     """
-    has_key = column(key).isNotNull()
-    versions = with_key_block(batch.where(has_key), key)
+    has_key = column(blocks.key).isNotNull()
+    versions = blocks.assign(batch.where(has_key))
+    layout = f"{blocks.count} blocks of {blocks.span} by {blocks.key}"
+    table.prepare(versions.schema, {_KEY_BLOCKS: layout})
+    if table.properties().get(_KEY_BLOCKS) != layout:
+        raise ValueError(f"{table.name} is not laid out in {layout}")
 
     def latest(rows: DataFrame, is_incoming: Column) -> DataFrame:
-        return keep_greatest(rows.drop(is_incoming), [key], ranked_by)
+        return keep_greatest(rows.drop(is_incoming), [blocks.key], ranked_by)
 
     together(
         table.spark,

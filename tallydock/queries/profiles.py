@@ -118,4 +118,4 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail durations per station, which a few very long trips cannot distort."""
     levels = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
     trips = read_source(spark, data_dir, "trips")
-    return sketches.quantiles(trips, ["start_station_id"], "duration_sec", levels, error=0.001)
+    return sketches.quantiles(trips, ["start_station_id"], "duration_sec", levels)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,13 +27,31 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine a folder is listed faster than a job is started, and even a small shuffle is worth
+# sharing between the cores.
+_LOCAL_DEFAULTS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.hive.gatherFastStats": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. No result depends on them."""
     builder = SparkSession.builder.appName("tallydock")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        for name, value in {SHUFFLE_PARTITIONS: cores, **_LOCAL_DEFAULTS}.items():
+            spark.conf.set(name, spark.conf.get(name, None) or value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all of Spark runs in one process on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def setting(spark: SparkSession, name: str) -> int:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydock.session import is_local
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -62,7 +63,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallydock-"))
     return context.getCheckpointDir()

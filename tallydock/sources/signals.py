@@ -9,9 +9,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, TimestampType
 
-from tallydock.functions.dates import on_days, run_start
+from tallydock.functions.dates import later_by, on_days, run_start
 from tallydock.functions.records import strict_cast
 from tallydock.sources.tables import Table
 
@@ -65,8 +65,7 @@ def signalled_in_time(
     signals: DataFrame, run_dates: Iterable[date], timeout: timedelta = SIGNAL_TIMEOUT
 ) -> set[date]:
     """Those of ``run_dates`` with a logged signal at most ``timeout`` after their run starts."""
-    waited = F.unix_micros("written_at") - F.unix_micros(run_start(F.col("run_date")))
-    timely = signals.where(
-        on_days(signals, "run_date", run_dates) & (waited <= timeout // timedelta(microseconds=1))
-    )
+    deadline = later_by(run_start(F.col("run_date")), TimestampType(), timeout)
+    requested = signals.where(on_days(signals, "run_date", run_dates))
+    timely = requested.where(F.col("written_at") <= deadline)
     return {row.run_date for row in timely.select("run_date").distinct().collect()}

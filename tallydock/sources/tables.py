@@ -1,7 +1,7 @@
 """Parquet catalog tables whose writes can be rerun after a failure.
 
 A table has one writer at a time. Writes that take several steps keep their progress in sibling
-tables named ``<table>__next``, ``<table>__previous`` and ``<table>__pending``.
+tables named ``<table>__next_*``, ``<table>__previous`` and ``<table>__pending``.
 """
 
 from __future__ import annotations
@@ -96,11 +96,11 @@ class Table:
             return {}
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._sql_name}").collect())
 
-    def prepare(self, schema: StructType) -> None:
+    def prepare(self, schema: StructType, properties: Mapping[str, str] | None = None) -> None:
         """Settle any interrupted write, then create the table if it is absent."""
         self.recover()
         if not self.exists():
-            self._create(schema, {})
+            self._create(schema, properties or {})
 
     def append(self, df: DataFrame) -> None:
         """Add the rows of ``df``, matching columns by name. Nothing is merged or removed."""
@@ -113,8 +113,10 @@ class Table:
         The new table is written aside and then renamed, so a failed job leaves the old one whole.
         """
         self.recover()
-        successor, predecessor = self._sibling("next"), self._sibling("previous")
-        successor._drop()
+        self._drop_abandoned_successors()
+        # The name is new each time, so a straggler of an earlier job cannot be in its folder.
+        successor = self._sibling(f"next_{uuid.uuid4().hex[:8]}")
+        predecessor = self._sibling("previous")
         successor._create(df.schema, properties or {})
         try:
             successor._insert(df, overwrite=False)
@@ -219,11 +221,13 @@ class Table:
     def _overwrite(self, df: DataFrame, covered: set[str | None]) -> None:
         self._require_partition_overwrite()
         stale = covered & self.partitions() if covered else set()
-        if stale:
-            stale -= self.partitions_of(df)
-        self._insert(df, overwrite=True)
-        if stale:
-            self.drop_partitions(stale)
+        if not stale:
+            self._insert(df, overwrite=True)
+            return
+        filled = self.partitions_of(df)
+        if filled:
+            self._insert(df, overwrite=True)
+        self.drop_partitions(stale - filled)
 
     def _require_partition_overwrite(self) -> None:
         """Refuse a table on which an overwrite would also wipe the partitions it does not write."""
@@ -247,6 +251,15 @@ class Table:
             # empty, and dropping them would delete the files of the next table to be stored there.
             self.spark.sql(f"REPAIR TABLE {target._sql_name} SYNC PARTITIONS")
 
+    def _drop_abandoned_successors(self) -> None:
+        namespace, _, name = self.name.rpartition(".")
+        if namespace and not self.spark.catalog.databaseExists(_identifier(namespace)):
+            return
+        place = f"IN {_identifier(namespace)}" if namespace else ""
+        listed = self.spark.sql(f"SHOW TABLES {place} LIKE {_literal(f'{name}__next_*')}")
+        for row in listed.collect():
+            self._sibling(row.tableName.rpartition("__")[2])._drop()
+
     def _drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")
 

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallydock.functions.columns import column, columns, sort_key
 from tallydock.operators.duplicates import duplicate_groups
 from tallydock.operators.periods import Periods, issues_per_key
-from tallydock.operators.skew import hot_keys, salted_join
-from tallydock.plans.merges import with_batch, with_key_block
+from tallydock.operators.skew import Lookup
+from tallydock.plans.merges import KeyBlocks, with_batch
 from tallydock.sources.tables import Table
 from tallydock.streaming.sinks import Upserter, upsert_into
 
@@ -26,7 +26,7 @@ def watch_duplicates(
 ) -> DataStreamWriter:
     """Report a key, with ``n_rows`` and ``measures``, from the batch in which it first repeats."""
     duplicates = duplicate_groups(rows, keys, *measures)
-    return upsert_into(with_key_block(duplicates, keys[0]), findings, keys)
+    return upsert_into(KeyBlocks(keys[0]).assign(duplicates), findings, keys)
 
 
 def watch_orphans(
@@ -50,7 +50,7 @@ def watch_orphans(
         .withColumn("n", open_rows)
         .drop("_known")
     )
-    return upsert_into(with_key_block(wanted, key), findings, [key], keep=F.col("n").isNotNull())
+    return upsert_into(KeyBlocks(key).assign(wanted), findings, [key], keep=F.col("n").isNotNull())
 
 
 def watch_periods(
@@ -60,22 +60,21 @@ def watch_periods(
 
     A late period can fall anywhere among its key's others, so all are kept. They go to the batch
     table ``received``, because keyed state would put a hot key in one task. Only the keys that a
-    batch touches are shuffled and audited again.
+    batch touches are audited again.
     """
     keys = periods.keys
     upserter = Upserter(findings, keys, keep=F.col("n_overlaps") + F.col("n_gaps") > 0)
 
     def audited(rows: DataFrame) -> DataFrame:
-        return with_key_block(issues_per_key(rows, periods), keys[0])
+        return KeyBlocks(keys[0]).assign(issues_per_key(rows, periods))
 
     def update(batch: DataFrame, batch_no: int) -> None:
         received.unshuffled().replace_partitions(with_batch(batch, batch_no))
         # Inside a struct, null keys are equal.
         key = sort_key(keys).alias("_key")
-        stored = received.read().select("*", key)
-        touched = received.read_partitions([batch_no]).select(key).distinct()
-        affected = salted_join(stored, touched, ["_key"], "inner", hot_keys(stored, ["_key"]))
-        upserter.apply(audited(affected))
+        arrived = received.read_partitions([batch_no]).select(key, F.lit(True).alias("_touched"))
+        marked = Lookup.of(arrived.distinct(), ["_key"]).attach(received.read().select("*", key))
+        upserter.apply(audited(marked.where("_touched")))
 
     bounds = history.select(*columns(periods.names))
     received.prepare(with_batch(bounds, 0).schema)

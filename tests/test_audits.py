@@ -1,7 +1,7 @@
 """The duplicate, integrity and period audits on hand-made cases, and requests to run them."""
 
 from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tallydock.operators import integrity, periods
 from tallydock.operators.duplicates import duplicate_keys
 from tallydock.operators.periods import Periods
 from tallydock.plans.audits import Audit, AuditRequest, RefusedRequest, run_audit, run_audits
+from tallydock.session import configured
 from tests.support import bag
 
 
@@ -102,6 +103,21 @@ def test_periods_may_be_dates_with_another_tolerance(spark):
         assert periods.gaps(history, layout).count() == expected
 
 
+def test_a_change_of_clocks_makes_no_gap(spark):
+    ends, starts = (datetime(2018, 3, day, 12, tzinfo=UTC) for day in (10, 11))
+    history = spark.createDataFrame([(1, ends, ends), (1, starts, None)], Periods(["id"]).names)
+    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert periods.gaps(history, Periods(["id"])).isEmpty()
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_collated_key_ignores_case(spark):
+    rows = [("aA"[day % 2], jan(day), jan(day, 12)) for day in range(1, 31)]
+    exact = spark.createDataFrame(rows, Periods(["id"]).names)
+    folded = exact.withColumn("id", F.collate("id", "UNICODE_CI"))
+    assert [periods.gaps(df, Periods(["id"])).count() for df in (exact, folded)] == [28, 0]
+
+
 def test_requests_get_verdicts_and_a_refusal_stops_no_other(spark, tables):
     requests = [
         AuditRequest(Audit.DUPLICATES, "codes", [F.lower("code")]),

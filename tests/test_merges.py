@@ -42,11 +42,12 @@ def test_a_fact_merge_retried_after_a_failure_counts_once(spark, namespace):
 def test_an_upsert_keeps_the_newer_version_and_rewrites_only_its_blocks(spark, namespace):
     table = merges.keyed_table(spark, f"{namespace}.latest")
     quarantine = merges.batch_table(spark, f"{namespace}.keyless")
-    far = merges.BLOCK_SPAN
+    far = 10
 
-    def upsert(batch_no, *rows):
+    def upsert(batch_no, *rows, span=far):
         batch = spark.createDataFrame(list(rows), "id bigint, version int, note string")
-        merges.upsert_latest(batch, batch_no, "id", ["version"], table, quarantine)
+        blocks = merges.KeyBlocks("id", span)
+        merges.upsert_latest(batch, batch_no, blocks, ["version"], table, quarantine)
 
     upsert(2, (1, 2, None), (far, 1, "far"))
     untouched = files_of(table, 1)
@@ -56,6 +57,8 @@ def test_an_upsert_keeps_the_newer_version_and_rewrites_only_its_blocks(spark, n
     assert bag(stored) == {(1, 2, None): 1, (2, 1, "new"): 1, (far, 1, "far"): 1}
     assert bag(quarantine.read()) == {(None, 1, "keyless", 1): 1}
     assert files_of(table, 1) == untouched
+    with pytest.raises(ValueError, match="not laid out"):
+        upsert(3, span=5)
 
 
 def test_exports_merge_alike_in_other_batches(spark, namespace, awkward_dir):

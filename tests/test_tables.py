@@ -100,13 +100,15 @@ def test_a_table_made_elsewhere_is_not_wiped(spark, namespace):
     assert set(bag(table.read())) == {(10, ONE), (2, TWO)}
 
 
-def test_a_replace_that_stops_between_its_renames_is_undone(spark, daily):
+def test_a_replace_that_stops_between_its_renames_is_undone(spark, namespace, daily):
     before = bag(daily.read())
     with crash_in(Table, "_rename", call=2), pytest.raises(Crash):
         daily.replace(rows(spark, (7, THREE)))
     assert not daily.exists()
     daily.recover()
     assert bag(daily.read()) == before
+    daily.replace(rows(spark, (7, THREE)))
+    assert [table.name for table in spark.catalog.listTables(namespace)] == ["daily"]
 
 
 def test_a_rewrite_that_loses_partitions_is_finished_before_the_next_write(spark, daily):
