@@ -38,9 +38,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if "warehouse" in args and not _run_dates(args):
         parser.error("the last run date is before the first")
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:27} {query.summary}")
-        return 0
+        return _list(args.name)
     logging.basicConfig(format="%(levelname)s %(message)s")
     uses_catalog = "warehouse" in args or not (args.data or args.database)
     return args.run(spark or build_session(conf=_LASTING_CATALOG if uses_catalog else None), args)
@@ -64,7 +62,9 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tallydock", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the ready-made jobs")
+
+    listing = commands.add_parser("list", help="list the ready-made jobs, or describe one")
+    listing.add_argument("name", choices=QUERIES, metavar="name", nargs="?")
 
     query = commands.add_parser("query", parents=[output], help="run a ready-made job")
     query.add_argument("name", choices=QUERIES, metavar="name")
@@ -97,6 +97,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _list(chosen: str | None) -> int:
+    if chosen:
+        print(QUERIES[chosen].description)
+    else:
+        for name, query in QUERIES.items():
+            print(f"{name:27} {query.description.splitlines()[0]}")
+    return 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     _present(QUERIES[args.name].run(spark, args.data), args)
     return 0

@@ -43,15 +43,19 @@ _MODULES = (
 
 @dataclass(frozen=True)
 class Query:
-    """A job, the first line of its description, and the SQL that states its result, if any."""
+    """A job, and the SQL that states its result, if any."""
 
     run: Callable[[SparkSession, str], DataFrame]
-    summary: str
     sql: str | None
 
+    @property
+    def description(self) -> str:
+        """What the job does and why. The first line can stand alone."""
+        return inspect.getdoc(self.run)
+
 
 QUERIES = {
-    name: Query(job, job.__doc__.splitlines()[0], getattr(module, f"{name.upper()}_SQL", None))
+    name: Query(job, getattr(module, f"{name.upper()}_SQL", None))
     for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")

@@ -22,7 +22,10 @@ from tallydock.sources.tables import scratch_namespace
 def duplicate_keys(
     spark: SparkSession, data_dir: str, table: str = "trips", fields: Sequence[Field] = ("trip_id",)
 ) -> DataFrame:
-    """The duplicate audit: each value of the fields that occurs more than once in the table."""
+    """The duplicate audit: each value of the fields that several rows of the table have.
+
+    Nulls count as equal. The verdict is logged, and a clean table gives no rows.
+    """
     request = AuditRequest(Audit.DUPLICATES, table, fields)
     return run_audit(request, partial(discover_source, spark, data_dir)).findings
 
@@ -31,7 +34,10 @@ DUPLICATE_KEYS_SQL = "SELECT trip_id FROM trips GROUP BY trip_id HAVING count(*)
 
 
 def duplicate_keys_folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Member rows with one birth date whose names differ at most in case or padding."""
+    """The names and birth dates that several member rows share, ignoring case and padding.
+
+    ``n_members`` tells one repeated account from several accounts of one person.
+    """
     return duplicates.duplicate_groups(
         read_source(spark, data_dir, "dw_members"),
         [fold(F.col("full_name")).alias("name_key"), "birth_date"],
@@ -47,7 +53,11 @@ FROM dw_members GROUP BY ALL HAVING n_rows > 1
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell harmless copies of a charge from conflicting versions, and name what conflicts."""
+    """For each repeated charge id, whether its rows agree and where they do not.
+
+    With one version the extra rows can simply be dropped. Otherwise ``differing_columns`` shows
+    what someone has to decide.
+    """
     charges = read_source(spark, data_dir, "dw_charges")
     return duplicates.duplicate_conflicts(charges, ["dw_charge_id"])
 
@@ -67,7 +77,11 @@ FROM dw_charges c WHERE dw_charge_id IS NOT NULL GROUP BY dw_charge_id HAVING n_
 
 
 def duplicate_row_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store raw trips by day, remove repeated deliveries in place, and report on each day."""
+    """Store raw trips by day, then remove from that table the rows delivered more than once.
+
+    Rows that differ only in ``loaded_at`` are copies, and the earliest stays. The result counts
+    each day's rows before and after.
+    """
     raw = day_table(spark, f"{scratch_namespace(spark, 'raw')}.trips")
     raw.append(with_partition_date(read_source(spark, data_dir, "trips"), "start_date"))
     return remove_copies(raw, "loaded_at")
@@ -84,7 +98,10 @@ FROM (
 
 
 def near_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts with one birth date whose names are at most one typing error apart."""
+    """All pairs of accounts with one birth date and names at most one character apart.
+
+    Case and padding are ignored. ``distance`` is 0 for equal names and 1 for a typing error.
+    """
     members = read_source(spark, data_dir, "dw_members")
     name = fold(F.col("full_name"))
     pairs = identity.near_duplicates(members, "dw_member_id", name, "birth_date")
@@ -109,7 +126,11 @@ WHERE left(x, i) = left(y, i) AND right(x, n - i - 1) = right(y, n - i - 1) GROU
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts that any chain of shared emails or phone numbers connects."""
+    """Give each account the cluster that shared emails and phone numbers tie it into.
+
+    Links count through any number of accounts. A cluster is named after its lowest account, and an
+    account without links is a cluster of one.
+    """
     contacts = [null_if_empty(fold(F.col("email"))), null_if_empty(digits(F.col("phone")))]
     members = read_source(spark, data_dir, "dw_members")
     return identity.linked_clusters(members, "dw_member_id", contacts)
@@ -133,7 +154,11 @@ FROM reached GROUP BY id
 
 
 def merged_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow account merges to the surviving key, exposing chains that dangle or run in circles."""
+    """Trace each account through its merges to the account that is left.
+
+    The ``outcome`` is ``resolved``, ``dangling`` if the chain leads to an unknown id, or ``cycle``
+    if it has no end. ``hops`` counts the merges on the way.
+    """
     members = read_source(spark, data_dir, "dw_members")
     return identity.resolve_merges(members, "dw_member_id", "merged_into_id")
 
@@ -155,7 +180,10 @@ FROM accounts LEFT JOIN ends USING (id)
 
 
 def charge_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move every charge of a merged account to the account that survived."""
+    """All charges, with those of merged accounts moved to the account that is left.
+
+    ``old_dw_member_id`` keeps the original. A charge whose chain of merges is broken stays put.
+    """
     charges = read_source(spark, data_dir, "dw_charges")
     return identity.rekey(charges, "dw_member_id", merged_key_resolution(spark, data_dir))
 

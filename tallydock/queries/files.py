@@ -33,7 +33,8 @@ def jdbc_export_csv(
 ) -> DataFrame:
     """Land a query on the operational station table as CSV, and read the files back.
 
-    Without a ``database``, the folder's copy of that table is exported.
+    The read is divided by ``split_column`` over several connections. Without a ``database``, the
+    folder's copy of the table is exported.
     """
     folder = scratch_folder(spark, "stations")
     if database is None:
@@ -47,7 +48,11 @@ JDBC_EXPORT_CSV_SQL = "SELECT station_id, name, region_id, capacity FROM station
 
 
 def csv_export_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all trips as headerless CSV shards, and read them back unchanged."""
+    """Export all trips as headerless CSV shards, and read them back.
+
+    The result equals the source, down to microseconds, line breaks and the difference between null
+    and empty text.
+    """
     trips, folder = read_source(spark, data_dir, "trips"), scratch_folder(spark, "trips")
     csv_files.export_csv(trips, folder, shard_rows=csv_files.balanced_shard_rows(trips))
     return csv_files.read_csv(spark, folder, TRIPS)
@@ -57,7 +62,11 @@ CSV_EXPORT_SHARDED_SQL = f"SELECT * EXCLUDE (trip_date) FROM {DATED_TRIPS}"
 
 
 def csv_load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the station exports, load the earliest, then replace it with the latest, twice over."""
+    """Load station exports from CSV so that each load takes the place of the last.
+
+    Every export is landed. The earliest is loaded, then the latest, then the latest again, all
+    under a JSON field list. The returned table holds the latest export once.
+    """
     exports = read_source(spark, data_dir, "station_exports")
     root = scratch_folder(spark, "exports")
     csv_files.export_dated(exports, root, "export_date")
@@ -76,7 +85,11 @@ WHERE export_date = (SELECT max(export_date) FROM station_exports)
 
 
 def dated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a CSV copy of the stations per run date, retake the latest, and read the history."""
+    """Keep a CSV copy of the stations for each run date, and read all copies as one table.
+
+    The latest copy is taken a second time, which must leave the others alone. ``snapshot_date``
+    comes from the name of a row's folder.
+    """
     exports, root = read_source(spark, data_dir, "station_exports"), scratch_folder(spark, "copies")
     csv_files.export_dated(exports.withColumnRenamed("export_date", SNAPSHOT_DATE), root)
     latest = exports.agg(F.max("export_date")).first()[0]
@@ -93,7 +106,11 @@ SELECT export_date AS snapshot_date, station_id, name, region_id, capacity FROM
 
 
 def csv_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the landed trip shards to raw trips, refusing whole any folder with a bad record."""
+    """Append the landed trip shards to a raw table, a whole folder or nothing of it.
+
+    One invalid record refuses its folder, which is logged, and the other folders still load.
+    Returns the stored table, repeats included.
+    """
     root = scratch_folder(spark, "shards")
     shards.unpack_lines(read_source(spark, data_dir, "trip_lines"), root)
     table = Table(spark, f"{scratch_namespace(spark, 'raw')}.trips")
@@ -108,7 +125,11 @@ QUALIFY bool_and(verdict = 'loaded') OVER (PARTITION BY regexp_extract(file_path
 
 
 def csv_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed trip shards record by record, and account for every line."""
+    """Load the valid lines of the trip shards and set the others aside.
+
+    The result accounts for every line by file and number. Its ``verdict`` is ``loaded``, with the
+    typed fields, or names the first thing wrong with it.
+    """
     namespace = scratch_namespace(spark, "raw")
     raw, quarantine = Table(spark, f"{namespace}.trips"), Table(spark, f"{namespace}.bad_lines")
     load_with_quarantine(read_source(spark, data_dir, "trip_lines"), TRIP_RECORD, raw, quarantine)

@@ -25,7 +25,11 @@ row_number() OVER (PARTITION BY dw_member_id, start_dttm
 
 
 def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's spans of unbroken coverage, which show the gaps that no period covers."""
+    """The spans of time for which each member is covered without a hole of over a day.
+
+    The real gaps lie between one ``span_end`` and its ``next_span_start``. The period audit also
+    reports holes that a longer period bridges.
+    """
     return coverage_spans(read_source(spark, data_dir, "dw_member_history"), MEMBER_PERIODS)
 
 
@@ -47,7 +51,10 @@ FROM numbered GROUP BY dw_member_id, span
 
 
 def period_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with consecutive periods on the same plan merged into one."""
+    """The history with each unbroken run of periods on one plan as a single period.
+
+    A gap or an overlap ends a run, so compacting hides neither.
+    """
     history = read_source(spark, data_dir, "dw_member_history")
     return compact_periods(history, MEMBER_PERIODS, ["dw_plan_id"])
 
@@ -73,7 +80,11 @@ FROM numbered GROUP BY ALL
 
 
 def period_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the history so that it passes the period audit, and record each correction."""
+    """Store a history without gaps or overlaps, and return it with its corrections.
+
+    Each faulty end moves to the next start, as ``repair`` and ``old_end_dttm`` record. Rows that
+    cannot be placed are quarantined, and the stored table is audited again.
+    """
     dwh = scratch_namespace(spark, "dwh")
     repaired, set_aside = Table(spark, f"{dwh}.history"), Table(spark, f"{dwh}.history_set_aside")
     history = read_source(spark, data_dir, "dw_member_history")
@@ -99,7 +110,11 @@ FROM judged
 
 
 def temporal_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charges made at a time when their member had no valid period, and why."""
+    """The charges that fall outside all of their member's periods.
+
+    The member may well exist, so the integrity audit passes them. The ``reason`` is ``no_history``,
+    ``before_first``, ``in_gap`` or ``after_last``.
+    """
     charges = read_source(spark, data_dir, "dw_charges")
     history = read_source(spark, data_dir, "dw_member_history")
     shown = charges.select("dw_charge_id", "dw_member_id", "charge_dttm")
@@ -124,7 +139,11 @@ WHERE c.dw_member_id IS NOT NULL AND charge_dttm IS NOT NULL
 
 
 def charges_as_of_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every charge, once, with the plan that its member's history had in force at the time."""
+    """Every charge, once, with the plan that its member was on at the time.
+
+    That is the plan of the last period to have started. ``valid_from`` and ``valid_plan_id`` are
+    null if there is none or it had ended.
+    """
     shown = ["dw_charge_id", "dw_member_id", "charge_dttm", "amount_cents"]
     charges = read_source(spark, data_dir, "dw_charges").select(*shown)
     history = read_source(spark, data_dir, "dw_member_history")

@@ -39,7 +39,10 @@ _KEY_VALUES = """(
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member ids that charges name but the members table lacks, with the rows affected."""
+    """The member ids that charges name but the members table lacks.
+
+    ``n`` counts the charges affected. A null id names nobody and is not reported.
+    """
     charges, members = (read_source(spark, data_dir, name) for name in ("dw_charges", "dw_members"))
     return integrity.orphan_keys(charges, members, "dw_member_id")
 
@@ -57,7 +60,11 @@ def key_audit(
     check: str = "dw_member_history",
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """The integrity audit: the orphans of every warehouse key that two tables share."""
+    """The integrity audit: the orphans of every warehouse key that two tables share.
+
+    The keys are the columns named ``dw...id`` in both tables, or those of them in ``keys``. The
+    verdict is logged.
+    """
     request = AuditRequest(Audit.INTEGRITY, main, keys, check)
     return run_audit(request, partial(discover_source, spark, data_dir)).findings
 
@@ -73,7 +80,11 @@ WHERE table_name = 'dw_charges' AND value IS NOT NULL
 def catalog_key_coverage(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = WAREHOUSE_TABLES
 ) -> DataFrame:
-    """How well each warehouse table covers the keys it shares with each of the others."""
+    """An overview of integrity: a row for each table, other table and key that they share.
+
+    It counts the main table's different keys, those that the check table lacks, the rows that hold
+    those, and the rows without a key.
+    """
     return integrity.key_coverage({name: discover_source(spark, data_dir, name) for name in tables})
 
 
@@ -96,7 +107,10 @@ GROUP BY ALL
 
 
 def orphan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the charges whose four foreign keys all hold, and return the quarantined rest."""
+    """Store the charges whose member, card, plan and trip all exist, and return the rest.
+
+    ``broken_keys`` lists the keys that lead nowhere. A null key is not broken.
+    """
     parents = {
         "dw_member_id": "dw_members",
         "dw_card_id": "dw_member_history",
@@ -130,7 +144,11 @@ SELECT * FROM (
 def audit_run(
     spark: SparkSession, data_dir: str, requests: Sequence[AuditRequest] = AUDIT_REQUESTS
 ) -> DataFrame:
-    """Validate and run a list of audit requests, and give the verdict on each."""
+    """Run a list of audit requests, and give the verdict and number of findings of each.
+
+    A request that names an unknown audit or does not fit its tables is ``refused``, and the others
+    still run. :func:`tallydock.plans.audits.run_audits` also returns the findings.
+    """
     return verdicts(spark, run_audits(spark, requests, partial(discover_source, spark, data_dir)))
 
 

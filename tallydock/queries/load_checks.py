@@ -32,7 +32,7 @@ from tallydock.sources.tables import Table, scratch_namespace
 def day_count_check(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = BUSINESS_DAYS
 ) -> DataFrame:
-    """Whether the daily fact has rows for each run date."""
+    """Whether the daily fact has rows for each run date, and how many."""
     return counts.day_count_check(star.daily_fact(spark, data_dir), "trip_date", run_dates)
 
 
@@ -43,7 +43,7 @@ FROM {BUSINESS_CALENDAR} LEFT JOIN {FACT} ON trip_date = run_date GROUP BY run_d
 
 
 def table_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the station dimension has any rows."""
+    """Whether the station dimension has any rows, and how many."""
     return counts.table_count_check(star.dimension_join(spark, data_dir))
 
 
@@ -53,7 +53,11 @@ TABLE_COUNT_CHECK_SQL = f"SELECT count(*) AS row_count, row_count > 0 AS passed
 def daily_volume_check(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = BUSINESS_DAYS
 ) -> DataFrame:
-    """Catch partly loaded and doubled days by comparing each with the week before it."""
+    """Judge each run date's number of trips against the median of the week before.
+
+    A day that was half loaded or loaded twice has rows, and so passes ``day_count_check``. Here it
+    is ``low`` or ``high``.
+    """
     return counts.volume_check(read_source(spark, data_dir, "trips"), "start_date", run_dates)
 
 
@@ -75,7 +79,11 @@ FROM compared
 def fleet_report_audit(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = BUSINESS_DAYS
 ) -> DataFrame:
-    """Audit the mart's input: the days that a fleet skipped, repeated or reported differently."""
+    """The days for which a fleet did not report exactly one figure.
+
+    The mart publishes reports as they come, so a ``missing``, ``repeated`` or ``conflicting`` one,
+    or one with ``no_figure``, would go straight to its readers.
+    """
     reports = read_source(spark, data_dir, "bike_trips_daily")
     return counts.reporting_issues(
         reports, "fleet_code", "trip_date", "number_of_trips_daily", run_dates
@@ -101,7 +109,11 @@ GROUP BY fleet_code, run_date HAVING issue IS NOT NULL
 def landing_reconcile(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = LANDED_DAYS
 ) -> DataFrame:
-    """The trips that were lost, repeated or altered between the source and its landed shards."""
+    """The trips that the source and its landed shards do not hold equally often.
+
+    A lost trip has no ``landed_rows`` and a repeated one too many. An altered trip shows twice,
+    once for each side. Invalid lines are left out.
+    """
     trips = extract_days(read_source(spark, data_dir, "trips"), "start_date", run_dates)
     # The shards cannot tell empty text from null.
     texts = {
@@ -125,7 +137,11 @@ FROM (
 
 
 def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sound trips, and quarantine the others with the rules that they break."""
+    """Store the trips that are fit for the fact, and return the quarantined rest.
+
+    A trip needs an id, a start, a positive duration and a known station. ``failed_rules`` lists all
+    that it lacks.
+    """
     raw = scratch_namespace(spark, "raw")
     quarantine = Table(spark, f"{raw}.rejected_trips")
     rules = trip_rules(read_source(spark, data_dir, "stations"))
@@ -148,7 +164,11 @@ WHERE failed_rules <> ''
 
 
 def dimension_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations whose trips a report would lose or count more than once, and why."""
+    """The start stations that do not have exactly one row in the dimension.
+
+    A report that joins the two would drop or multiply their ``trip_rows``. The ``reason`` is
+    ``unknown_station``, ``no_region`` or ``multiplied``.
+    """
     trips, stations = (read_source(spark, data_dir, name) for name in ("trips", "stations"))
     return dimensions.dimension_losses(trips, stations, star.dimension_join(spark, data_dir))
 
@@ -168,7 +188,10 @@ FROM (
 
 
 def station_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station ids that trips carry under several names, with the name to standardise on."""
+    """The stations whose trips disagree on the station's name.
+
+    ``usual_name`` is the most common spelling, and ``other_rows`` the trips that differ from it.
+    """
     trips = read_source(spark, data_dir, "trips")
     return dimensions.name_conflicts(trips, "start_station_id", "start_station_name")
 

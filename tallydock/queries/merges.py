@@ -37,7 +37,11 @@ numbered AS (
 
 
 def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge batches of trips, one of them replayed, into a table of each trip's latest version."""
+    """Maintain a raw table with one row per trip, its most recently loaded version.
+
+    Trips are merged in three batches, and the second is then offered again to no effect. Rows
+    without an id are quarantined. Returns the stored table.
+    """
     raw = scratch_namespace(spark, "raw")
     table = merges.keyed_table(spark, f"{raw}.trips")
     quarantine = merges.batch_table(spark, f"{raw}.trips_without_id")
@@ -58,7 +62,11 @@ QUALIFY row_number() OVER (PARTITION BY trip_id
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add batches of trips, one of them replayed, to the stored fact without recomputing it."""
+    """Grow the stored fact batch by batch, never reading a trip twice.
+
+    The second of three batches is offered again and skipped. The result equals the fact of all
+    trips, with ``last_batch``, the latest batch that changed each row.
+    """
     dwh = scratch_namespace(spark, "dwh")
     fact = Table(spark, f"{dwh}.facts_trips_daily", ("trip_date",))
     applied = merges.batch_table(spark, f"{dwh}.applied_batches")
@@ -77,7 +85,10 @@ FROM {DATED_TRIPS} WHERE trip_date IS NOT NULL GROUP BY ALL
 
 
 def station_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full daily station exports as a feed of added, removed and changed stations."""
+    """What each daily station export changed against the export before it.
+
+    A station is ``added``, ``removed`` or ``changed``, the last with the columns that differ.
+    """
     return change_feed(read_source(spark, data_dir, "station_exports"), STATION_EXPORTS)
 
 
@@ -102,7 +113,11 @@ WHERE export_date > (SELECT min(export_date) FROM numbered)
 
 
 def station_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the exports into a dimension that keeps closed stations for the old fact rows."""
+    """Maintain a dimension from which no station is ever deleted, and return it.
+
+    Old fact rows keep their station that way. Each row has the latest attributes, the dates first
+    and last seen, and ``is_active`` if the latest export lists it.
+    """
     dimension = Table(spark, f"{scratch_namespace(spark, 'dwh')}.dim_stations")
     for exports in _export_deliveries(spark, data_dir):
         merges.merge_dimension(exports, STATION_EXPORTS, dimension)
@@ -119,7 +134,11 @@ QUALIFY export_date = max(export_date) OVER station
 
 
 def station_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain validity periods of each station from the exports, in the form the audits check."""
+    """Maintain a validity period for each state that a station has been in, and return them.
+
+    The history of the earlier exports is stored, and continued from the later ones alone. Its
+    ``start_dttm`` and ``end_dttm`` suit the period audits.
+    """
     history = Table(spark, f"{scratch_namespace(spark, 'dwh')}.station_history")
     for exports in _export_deliveries(spark, data_dir):
         merges.merge_history(exports, STATION_EXPORTS, history)

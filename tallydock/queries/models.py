@@ -25,7 +25,10 @@ FIRST_UNSEEN_PAIR = datetime(2018, 1, 8, tzinfo=UTC)
 
 
 def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each station's departures for the last week, next to what really happened."""
+    """Forecast each station's departures for the last week from the five weeks before.
+
+    ``actual_trips`` stands beside ``forecast_trips``, so the forecast can be judged.
+    """
     totals = daily_totals(read_source(spark, data_dir, "trips")).select(*FACT_KEYS, "total_trips")
     fact = materialize(totals, "fact")
     past = [day for day in BUSINESS_DAYS if day < FIRST_UNSEEN_DAY]
@@ -39,7 +42,10 @@ def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_duration_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the durations that are missing or impossible, and all those of the last week."""
+    """Predict the durations that are missing or not positive, and all of the last week.
+
+    The model has not seen that week, so its known durations show how good ``predicted_sec`` is.
+    """
     trips = read_source(spark, data_dir, "trips").where(F.col("start_date").isNotNull())
     is_known = (day_of(trips, "start_date") < FIRST_UNSEEN_DAY) & (F.zeroifnull("duration_sec") > 0)
     predicted = DurationModel.fit(trips.where(is_known)).predict(trips.where(~is_known))
@@ -49,13 +55,19 @@ def trip_duration_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the stations with at least 50 trips into four usage types by their hours of use."""
+    """Sort the stations with at least 50 trips into four types by their busy hours.
+
+    ``distance`` is how far a station's hourly shares lie from the mean of its type.
+    """
     profiles = usage.hourly_profiles(read_source(spark, data_dir, "trips"), min_rows=50)
     return usage.usage_types(profiles, types=4)
 
 
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the newer queue of account pairs with a model of the clerks' earlier verdicts."""
+    """Score the newer queue of account pairs with a model of the clerks' earlier verdicts.
+
+    ``match_score`` is the estimated chance that the two accounts are one person.
+    """
     sides = ("left_member_id", "right_member_id")
     queue = read_source(spark, data_dir, "member_reviews")
     members = read_source(spark, data_dir, "dw_members")
@@ -67,6 +79,10 @@ def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each day's stations by how abnormal their volume, durations and data quality are."""
+    """Rank each day's stations by how abnormal their trips look.
+
+    A row has a deviation for volume, duration, nulls, repeats and lateness, their joint
+    ``anomaly_score``, and the ``main_signal`` to look at first.
+    """
     trips = read_source(spark, data_dir, "trips")
     return anomalies.anomaly_scores(anomalies.station_day_measures(trips), BUSINESS_DAYS)

@@ -18,7 +18,7 @@ MEMBER_PERIODS = Periods(["dw_member_id"])
 
 
 def next_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each validity period with the start of its member's next one."""
+    """Each validity period with the start of its member's next one, null for the last."""
     history = read_source(spark, data_dir, "dw_member_history")
     return periods.with_next_start(history, MEMBER_PERIODS)
 
@@ -27,7 +27,7 @@ NEXT_START_SQL = f"SELECT * FROM {NEXT_STARTS}"
 
 
 def period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods that end after the next one of the same member and card starts."""
+    """The periods that are still running when the next of the same member and card starts."""
     history = read_source(spark, data_dir, "dw_member_history")
     return periods.overlaps(history, Periods(["dw_member_id", "dw_card_id"]))
 
@@ -44,7 +44,7 @@ FROM dw_member_history QUALIFY {IS_OVERLAP}
 def period_gaps(
     spark: SparkSession, data_dir: str, tolerance: timedelta = timedelta(hours=24)
 ) -> DataFrame:
-    """The periods whose successor starts more than the tolerance after they end."""
+    """The periods after which a member's next one takes longer than the tolerance to start."""
     history = read_source(spark, data_dir, "dw_member_history")
     return periods.gaps(history, Periods(["dw_member_id"], tolerance=tolerance))
 
@@ -58,7 +58,11 @@ def period_report(
     table: str = "dw_member_history",
     keys: Sequence[str] = ("dw_member_id",),
 ) -> DataFrame:
-    """The period audit: the overlaps and gaps between each key's consecutive periods."""
+    """The period audit: the overlaps and gaps between each key's consecutive periods.
+
+    A finding shows the earlier period and the next start as dates. The counts of both kinds are
+    logged.
+    """
     request = AuditRequest(Audit.PERIODS, table, keys)
     return run_audit(request, partial(discover_source, spark, data_dir)).findings
 
@@ -73,7 +77,11 @@ FROM {NEXT_STARTS} WHERE {IS_OVERLAP} OR {IS_GAP}
 
 
 def period_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods without a key or start, with reversed bounds, or wrongly left open."""
+    """The faults of single periods, which comparing neighbours does not reveal.
+
+    A row is reported once for each ``defect``: ``no_key``, ``no_start``, ``reversed``,
+    ``open_not_last`` or ``several_open``.
+    """
     return periods.period_defects(read_source(spark, data_dir, "dw_member_history"), MEMBER_PERIODS)
 
 
@@ -97,7 +105,10 @@ SELECT * FROM (
 
 
 def period_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each overlapped period, the number of all its member's periods that overlap it."""
+    """How many of its member's other periods each overlapped period shares time with.
+
+    The period audit reports a long period once, however many it covers. This shows the extent.
+    """
     return periods.overlap_counts(read_source(spark, data_dir, "dw_member_history"), MEMBER_PERIODS)
 
 
@@ -116,7 +127,10 @@ GROUP BY ALL HAVING n_overlapping > 0
 
 
 def bike_trip_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bikes recorded on two rides at once, judged by the latest version of each trip."""
+    """The rides that had not ended when the same bike began its next.
+
+    Only the latest version of each trip is used, so a correction is not taken for a second ride.
+    """
     return periods.double_bookings(
         read_source(spark, data_dir, "trips"),
         Periods(["bike_id"], "start_date", "end_date"),

@@ -16,7 +16,10 @@ LINKED_TABLES = ("trips", "dw_members", "dw_member_history", "dw_charges", "memb
 
 
 def table_profile(spark: SparkSession, data_dir: str, table: str = "trips") -> DataFrame:
-    """Nulls, repeats and skew in every column of a table, to decide which ones to audit."""
+    """Exact counts of nulls, different values and repeats for every column of a table.
+
+    ``top_rows``, the size of the largest group, exposes placeholders and hot keys.
+    """
     return profiling.profile_columns(discover_source(spark, data_dir, table))
 
 
@@ -37,7 +40,10 @@ FROM counted GROUP BY ALL
 def candidate_key_search(
     spark: SparkSession, data_dir: str, table: str = "dw_member_history"
 ) -> DataFrame:
-    """How close each set of up to three columns comes to identifying a row of the table."""
+    """How close each set of up to three columns comes to being a key of the table.
+
+    Exact copies of a row are disregarded. A set without ``surplus_rows`` is a key.
+    """
     return profiling.candidate_keys(discover_source(spark, data_dir, table))
 
 
@@ -64,7 +70,11 @@ FROM sets LEFT JOIN counted USING (key_columns) GROUP BY ALL
 def foreign_key_discovery(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = LINKED_TABLES
 ) -> DataFrame:
-    """Find likely foreign keys from the values, including those that are not named like one."""
+    """The pairs of integer columns whose values suggest a foreign key.
+
+    The integrity audit finds keys by name, and so misses those such as ``merged_into_id``. Of a
+    column's possible parents, the likeliest has the highest ``fit``.
+    """
     found = {name: discover_source(spark, data_dir, name) for name in tables}
     return profiling.foreign_key_candidates(found)
 
@@ -94,7 +104,11 @@ GROUP BY 1, 2, 3, 4, 5, 6 HAVING shared_values / child_values >= 0.9
 
 
 def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct keys per load batch and overall from stored sketches: a test for doubled loads."""
+    """Estimate the different values of each charge key, per load batch and overall.
+
+    Far more ``key_rows`` than different charge ids points to a batch loaded twice. The overall
+    estimates come from the stored sketches of the batches.
+    """
     stored = Table(spark, f"{scratch_namespace(spark, 'dwh')}.charge_key_sketches")
     charges = read_source(spark, data_dir, "dw_charges")
     stored.replace(sketches.key_sketches(charges, CHARGE_KEYS, "batch_id"))
@@ -102,20 +116,31 @@ def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most repeated values of each key of the charges, such as placeholders."""
+    """Estimate which values fill at least 0.4% of each key column of the charges.
+
+    Such values are usually placeholders or shared accounts. A count is off by at most 0.05% of the
+    column's non-null rows.
+    """
     charges = read_source(spark, data_dir, "dw_charges")
     return sketches.frequent_values(charges, [*CHARGE_KEYS, "trip_id"], share=0.004, error=0.0005)
 
 
 def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip ids of charges that a stored Bloom filter of all trips rules out."""
+    """The trip ids of charges that a stored Bloom filter of all trips rules out.
+
+    Each is certainly an orphan, and about one orphan in 5,000 is missed. Screening does not read
+    the trips.
+    """
     stored = Table(spark, f"{scratch_namespace(spark, 'dwh')}.trip_id_filter")
     store_key_filter(read_source(spark, data_dir, "trips"), "trip_id", stored)
     return screen_keys(read_source(spark, data_dir, "dw_charges"), "trip_id", stored)
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail durations per station, which a few very long trips cannot distort."""
+    """Estimate each station's median, 90th and 99th percentile of trip duration.
+
+    Unlike the fact's mean, these are not moved by a bike that was kept for days.
+    """
     levels = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
     trips = read_source(spark, data_dir, "trips")
     return sketches.quantiles(trips, ["start_station_id"], "duration_sec", levels)

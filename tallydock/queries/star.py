@@ -21,7 +21,7 @@ from tallydock.sources.tables import Table, scratch_namespace
 
 
 def extract_day(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The trips that start on the run date, with all their columns."""
+    """The trips that start on the run date, by UTC, with all their columns."""
     return extracts.extract_day(read_source(spark, data_dir, "trips"), "start_date", run_date)
 
 
@@ -31,7 +31,7 @@ SELECT * EXCLUDE (trip_date) FROM {DATED_TRIPS} WHERE trip_date = DATE '2018-01-
 
 
 def mart_slice(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The daily trip figures that fleets reported for the run date, one row per report."""
+    """The trip figures that fleets reported for the run date, one row per report."""
     figures = read_source(spark, data_dir, "bike_trips_daily")
     published = ["trip_date", "number_of_trips_daily"]
     return extracts.mart_slice(figures, "trip_date", published, run_date)
@@ -43,7 +43,11 @@ SELECT trip_date, number_of_trips_daily FROM bike_trips_daily WHERE trip_date =
 
 
 def dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station dimension: each station with the name of its region."""
+    """The station dimension: each station with the name of its region.
+
+    Region ids are compared as text. A station without a match is dropped and a repeated id
+    multiplies it; ``dimension_loss_audit`` shows what that costs.
+    """
     return dimensions.station_dimension(
         read_source(spark, data_dir, "stations"), read_source(spark, data_dir, "regions")
     )
@@ -53,7 +57,11 @@ DIMENSION_JOIN_SQL = f"SELECT * FROM {DIMENSION}"
 
 
 def daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip count, total and mean duration for every day and start station."""
+    """Trip count, total and mean duration for every day and start station.
+
+    The count is of rows with a trip id, the sum and mean of rows with a duration, so the mean need
+    not be the sum over the count.
+    """
     return facts.daily_fact(read_source(spark, data_dir, "trips"))
 
 
@@ -61,7 +69,10 @@ DAILY_FACT_SQL = f"SELECT * FROM {FACT}"
 
 
 def late_trip_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows that changed after their daily run, which shows the days to run again."""
+    """The station days that gained trips after their 05:00 run, and so need a rerun.
+
+    ``published_trips`` is what the run could count, and ``restated_trips`` what it should have.
+    """
     return facts.restatements(read_source(spark, data_dir, "trips"))
 
 
@@ -75,7 +86,11 @@ FROM {DATED_TRIPS} GROUP BY ALL HAVING late_rows > 0
 
 
 def region_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish trips and durations by day and region, with subtotals that all add up alike."""
+    """Store and return trips and durations by day and region, with subtotals.
+
+    ``grain`` says which of the two a row is grouped by. Each station counts towards one region, or
+    towards a null one, so all grains have the same total.
+    """
     totals = facts.daily_totals(read_source(spark, data_dir, "trips"))
     mart = Table(spark, f"{scratch_namespace(spark, 'mart')}.region_daily")
     mart.replace(marts.region_rollup(totals, dimension_join(spark, data_dir)))
@@ -91,7 +106,10 @@ WHERE trip_date IS NOT NULL GROUP BY CUBE (trip_date, region_name) HAVING count(
 
 
 def top_stations_by_region(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
-    """The busiest start stations of each region and day."""
+    """The start stations with the most trips in each region on each day.
+
+    Ranks are not shared: of two stations with equal counts, the lower id comes first.
+    """
     return marts.top_stations(daily_fact(spark, data_dir), dimension_join(spark, data_dir), places)
 
 
@@ -106,7 +124,11 @@ WHERE total_trips > 0 AND region_name IS NOT NULL QUALIFY station_rank <= 5
 
 
 def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily departures against the number of docks it had on that day."""
+    """Trips per dock for each station and day.
+
+    Capacity changes over time, so it is taken from the latest export, up to that day, that lists
+    the station.
+    """
     exports = read_source(spark, data_dir, "station_exports")
     return marts.utilization(daily_fact(spark, data_dir), exports)
 

@@ -31,7 +31,11 @@ from tallydock.streaming.replay import Feed, ShardFeed, replay
 
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest trip shards into the raw table as they land, each file exactly once."""
+    """Stream the trip shards into a raw table by day, and return that table.
+
+    Each record keeps its ``file_path``. Invalid lines are quarantined without holding up their
+    file, and no restart loads a file twice.
+    """
     namespace = scratch_namespace(spark, "raw")
     raw = loads.ingest_table(spark, f"{namespace}.trips")
     quarantine = batch_table(spark, f"{namespace}.bad_lines")
@@ -48,7 +52,10 @@ FROM {JUDGED_LINES} WHERE verdict = 'loaded'
 
 
 def stream_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily fact current from a stream of trips, so that late trips need no rerun."""
+    """Maintain the daily fact from a stream of trips, and return it.
+
+    A late trip updates its own day, so the result equals ``daily_fact`` without any rerun.
+    """
     fact = Table(spark, f"{scratch_namespace(spark, 'dwh')}.facts_trips_daily", ("trip_date",))
     arrivals = _trip_feed(spark, data_dir, "start_date", "start_station_id", "duration_sec")
     replay(lambda trips: loads.maintain_daily_fact(trips, fact), arrivals)
@@ -59,7 +66,10 @@ STREAM_DAILY_FACT_SQL = f"SELECT * FROM {FACT}"
 
 
 def stream_region_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count distinct departures per region and hour from a trip stream that repeats rows."""
+    """Maintain the departures per hour and region from a stream of trips, and return them.
+
+    A trip that is sent again with the same start and station counts once, however much later.
+    """
     table = day_table(spark, f"{scratch_namespace(spark, 'mart')}.region_hourly")
     dimension = star.dimension_join(spark, data_dir)
     arrivals = _trip_feed(spark, data_dir, "start_date", "start_station_id")
@@ -76,7 +86,11 @@ WHERE trip_id IS NOT NULL AND start_date IS NOT NULL GROUP BY ALL
 
 
 def stream_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a day's trip total whenever its completion signal arrives, instead of polling."""
+    """Publish daily trip totals from a stream of completion signals, and return the mart.
+
+    A day's total counts the trips loaded by its latest signal, so a newer signal restates it and an
+    older one changes nothing.
+    """
     namespace = scratch_namespace(spark, "mart")
     mart = Table(spark, f"{namespace}.sum_total_trips_daily", ("trip_date",))
     published = Signals(spark, f"{namespace}.completed_refreshes")
@@ -101,7 +115,10 @@ WHERE s.trip_date >= DATE '0001-01-01' GROUP BY ALL
 
 
 def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the duplicate audit continuously, reporting a charge id when it arrives a second time."""
+    """Maintain the duplicate audit of charge ids on a stream, and return its findings.
+
+    A finding also names the first and last load batch that delivered the id.
+    """
     findings = keyed_table(spark, f"{scratch_namespace(spark, 'audit')}.duplicate_charges")
     seen_in = (F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"))
     charges = read_source(spark, data_dir, "dw_charges").select("dw_charge_id", "batch_id")
@@ -120,7 +137,11 @@ FROM dw_charges GROUP BY ALL HAVING n_rows > 1
 
 
 def stream_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit a charge stream against a trip stream, clearing an orphan when its trip arrives."""
+    """Maintain the integrity audit of charges against trips as both arrive.
+
+    A finding is withdrawn when its trip turns up. Returns those still open at the end, with their
+    charges and the amount at stake.
+    """
     findings = keyed_table(spark, f"{scratch_namespace(spark, 'audit')}.orphaned_charges")
     amount = F.sum("amount_cents").alias("amount_cents")
     batches = by_load_batch(read_source(spark, data_dir, "dw_charges"))
@@ -139,7 +160,11 @@ FROM dw_charges ANTI JOIN trips USING (trip_id) WHERE trip_id IS NOT NULL GROUP
 
 
 def stream_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep gap and overlap findings current while history rows arrive out of order."""
+    """Maintain each member's count of gaps and overlaps on a stream of periods.
+
+    A late period can close a gap as well as cause an overlap. Returns the members who have either
+    at the end.
+    """
     namespace = scratch_namespace(spark, "audit")
     received = batch_table(spark, f"{namespace}.received_periods")
     findings = keyed_table(spark, f"{namespace}.period_issues")

@@ -23,7 +23,11 @@ from tallydock.sources.signals import logged_signals, signalled_in_time
 def warehouse_load(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES
 ) -> DataFrame:
-    """Run the daily load from the sources through CSV to its signals; return the stored fact."""
+    """Run the daily load into a new warehouse and return the fact that it stored.
+
+    Stations, regions and each day's trips pass through CSV into raw tables, from which the fact and
+    the dimension are built. A date is signalled last, and only if both have rows.
+    """
     load = DailyLoad.from_folder(Warehouse.scratch(spark), data_dir)
     load.run(run_dates)
     return load.warehouse.fact.read().select(*FACT_COLUMNS)
@@ -35,7 +39,11 @@ WAREHOUSE_LOAD_SQL = f"SELECT * FROM {FACT} WHERE trip_date BETWEEN '2018-01-01'
 def warehouse_backfill(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = BUSINESS_DAYS
 ) -> DataFrame:
-    """Load a range of run dates in one pass, and report which of them completed."""
+    """Load many run dates in one pass and report on each.
+
+    A row gives the date's stored ``raw_rows`` and ``fact_rows``, the ``dim_rows``, and whether it
+    is ``complete``. A date without trips is listed but gets no signal.
+    """
     load = DailyLoad.from_folder(Warehouse.scratch(spark), data_dir, through_csv=False)
     return load.run(run_dates)
 
@@ -51,7 +59,12 @@ SELECT *, fact_rows > 0 AND dim_rows > 0 AS complete FROM (
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: stop a rerun after its raw write, resume, and set raw beside fact."""
+    """Rehearse recovery from a load that dies between its raw write and its fact.
+
+    The second date is loaded without its late trips, rerun and abandoned. Resuming must redo it,
+    load the third and leave the first alone. The result sets each station day's ``raw_rows`` beside
+    its fact, where any loss or doubling would show.
+    """
     first, second, _ = RUN_DATES
     house = Warehouse.scratch(spark)
     load = DailyLoad.from_folder(house, data_dir, through_csv=False)
@@ -82,7 +95,11 @@ FROM {DATED_TRIPS} WHERE trip_date BETWEEN '2018-01-01' AND '2018-01-03' GROUP B
 def warehouse_catch_up(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = BUSINESS_DAYS
 ) -> DataFrame:
-    """Load the trips known at one time, then reload only the days that later arrivals changed."""
+    """Bring a warehouse up to date with its source, reloading no day that is still right.
+
+    The warehouse starts with the trips that had arrived by the morning of the run date. The result
+    is the load report of the dates that then turn out to be missing or changed.
+    """
     load = DailyLoad.from_folder(Warehouse.scratch(spark), data_dir, through_csv=False)
     replace(load, trips=by_arrival(load.trips)[0]).run([day for day in run_dates if day < RUN_DATE])
     return load.catch_up(run_dates)
@@ -98,7 +115,11 @@ WHERE NOT complete OR run_date >= '2018-01-02'
 def mart_refresh(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES
 ) -> DataFrame:
-    """Publish the fleets' figures for the run dates that the signal log shows complete in time."""
+    """Publish the fleets' figures for the run dates that the signal log shows complete.
+
+    A signal counts until seven days after its date's run starts. Figures are published as they were
+    reported, not summed. Returns the stored mart.
+    """
     house = Warehouse.scratch(spark)
     signals = logged_signals(read_source(spark, data_dir, "load_signals"))
     figures = read_source(spark, data_dir, "bike_trips_daily")
@@ -118,7 +139,11 @@ WHERE trip_date BETWEEN '2018-01-01' AND '2018-01-03'
 def warehouse_to_mart(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = BUSINESS_DAYS
 ) -> DataFrame:
-    """Run the load and then the mart refresh, linked only by signals; return the daily totals."""
+    """Run the load and then the mart refresh, and return the published daily totals.
+
+    The mart learns only from the load's signals which dates it may publish, so a date that fails
+    its checks has no row.
+    """
     house = Warehouse.scratch(spark)
     DailyLoad.from_folder(house, data_dir, through_csv=False).run(run_dates)
     refresh_mart(house, run_dates)

@@ -20,7 +20,11 @@ DEPARTURES = "start_date timestamp, start_station_name string"
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append three extracts to a new staging table; two hold the run date, and both copies stay."""
+    """Append three extracts of the trips to a new staging table, and return the table.
+
+    They cover the days before the run date, that date, and the days from it on. An append merges
+    nothing, so the run date's trips are there twice.
+    """
     trips = conform(read_source(spark, data_dir, "trips"), TRIP_RECORD)
     staging = Table(spark, f"{scratch_namespace(spark, 'staging')}.trips")
     day = day_of(trips, "start_date")
@@ -38,7 +42,10 @@ SELECT {RECORD_FIELDS} FROM {DATED_TRIPS} WHERE trip_date = DATE '2018-01-02'
 
 
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact of all days, then replace the whole table with the fact of the run date."""
+    """Store the fact of all days, then replace the whole table with that of the run date.
+
+    Returns the table, in which nothing of the first write is left.
+    """
     trips = read_source(spark, data_dir, "trips")
     fact = Table(spark, f"{scratch_namespace(spark, 'dwh')}.facts_trips_daily")
     fact.replace(daily_fact(trips))
@@ -50,7 +57,11 @@ TABLE_REPLACE_SQL = f"SELECT * FROM {FACT} WHERE trip_date = DATE '2018-01-02'"
 
 
 def partitioned_ctas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the day-partitioned table of departures, then create it again in its own place."""
+    """Create the day-partitioned table of departures, then create it again in its own place.
+
+    It holds the start time and station name of every trip once. Trips without a start go to the
+    null partition.
+    """
     trips = read_source(spark, data_dir, "trips")
     departures = day_table(spark, f"{scratch_namespace(spark, 'staging')}.departures")
     create_partitioned(trips, departures, DEPARTURES, "start_date")
@@ -64,7 +75,11 @@ SELECT start_date, start_station_name, trip_date AS partition_date FROM {DATED_T
 
 
 def partitioned_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the departures from the first arrivals, then insert all trips on top of them."""
+    """Create the departures from the first batch of trips, then insert all trips into them.
+
+    An insert adds to existing days and opens new ones, so the returned table has the first batch
+    twice.
+    """
     trips = read_source(spark, data_dir, "trips")
     departures = day_table(spark, f"{scratch_namespace(spark, 'staging')}.departures")
     create_partitioned(by_arrival(trips)[0], departures, DEPARTURES, "start_date")
@@ -78,7 +93,11 @@ PARTITIONED_INSERT_SQL = f"""
 
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact of on-time trips by day, restate the run date, and clear the day after it."""
+    """Store the fact by day, then change two of its days and no others.
+
+    The table is first written from on-time trips. The run date is then restated with its late
+    trips, and the next day is replaced by an empty result, which clears it.
+    """
     trips = read_source(spark, data_dir, "trips")
     fact = Table(spark, f"{scratch_namespace(spark, 'dwh')}.facts_trips_daily", ("trip_date",))
     restated = daily_fact(trips, run_date=RUN_DATE)

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallydock.functions.columns import column, columns, quote
-from tallydock.sources.folders import scratch_folder
+from tallydock.sources.folders import folder_exists, scratch_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OVERWRITE_OPTION = "partitionOverwriteMode"
@@ -119,6 +120,7 @@ class Table:
         predecessor = self._sibling("previous")
         successor._create(df.schema, properties or {})
         try:
+            self._require_room_for(successor)
             successor._insert(df, overwrite=False)
         except Exception:
             successor._drop()
@@ -229,9 +231,22 @@ class Table:
             self._insert(df, overwrite=True)
         self.drop_partitions(stale - filled)
 
+    def _describe(self) -> dict[str, Any]:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name} AS JSON").first()[0])
+
+    def _require_room_for(self, successor: Table) -> None:
+        """Refuse a replacement that would be renamed onto files which the catalog does not own."""
+        if self.exists():
+            if self._describe()["type"] != "MANAGED":
+                raise ValueError(f"{self.name} is not a managed table, so it cannot be replaced")
+            return
+        folder = successor._describe()["location"].rpartition("__next_")[0]
+        if folder_exists(self.spark, folder):
+            raise FileExistsError(f"{folder} exists, but the catalog has no table {self.name}")
+
     def _require_partition_overwrite(self) -> None:
         """Refuse a table on which an overwrite would also wipe the partitions it does not write."""
-        about = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name} AS JSON").first()[0])
+        about = self._describe()
         actual = tuple(about.get("partition_columns", ()))
         if not actual or actual != self.partition_by:
             raise ValueError(f"{self.name} is partitioned by {actual}, not {self.partition_by}")

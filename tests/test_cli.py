@@ -9,6 +9,8 @@ from tests.support import data_dir
 def test_list_describes_every_job(capsys):
     assert main(["list"]) == 0
     assert "daily_fact" in capsys.readouterr().out
+    assert main(["list", "period_defects"]) == 0
+    assert "open_not_last" in capsys.readouterr().out
 
 
 def test_a_job_writes_its_whole_result(spark, tmp_path):

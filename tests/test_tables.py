@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallydock.session import configured
 from tallydock.sources.day_tables import create_partitioned, day_table, insert_partitioned
-from tallydock.sources.tables import Table
+from tallydock.sources.tables import Table, create_namespace
 from tests.support import Crash, bag, crash_in
 
 ONE, TWO, THREE = (date(2018, 1, day) for day in (1, 2, 3))
@@ -100,6 +100,18 @@ def test_a_table_made_elsewhere_is_not_wiped(spark, namespace):
     assert set(bag(table.read())) == {(10, ONE), (2, TWO)}
 
 
+def test_files_that_the_catalog_does_not_own_are_not_replaced(spark, tmp_path):
+    create_namespace(spark, "adopted", str(tmp_path / "a place"))
+    table, folder = Table(spark, "adopted.numbers"), str(tmp_path / "a place" / "numbers")
+    rows(spark, (1, ONE)).write.parquet(folder)
+    with pytest.raises(FileExistsError):
+        table.replace(rows(spark, (2, TWO)))
+    spark.catalog.createTable(table.name, folder)
+    with pytest.raises(ValueError, match="not a managed table"):
+        table.replace(rows(spark, (2, TWO)))
+    assert bag(table.read()) == {(1, ONE): 1}
+
+
 def test_a_replace_that_stops_between_its_renames_is_undone(spark, namespace, daily):
     before = bag(daily.read())
     with crash_in(Table, "_rename", call=2), pytest.raises(Crash):
