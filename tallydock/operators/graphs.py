@@ -6,8 +6,6 @@ part of one pass.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,22 +39,19 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     ``dangling`` at an id that is no node, or a ``cycle``. Each pass doubles the distance covered.
     """
     pointers = materialize(pointers, "pointers")
-    is_end, is_open = F.col("target").isNull(), F.col("outcome").isNull()
-    finished: list[DataFrame] = []
     walks, open_before = _first_steps(pointers), None
+    is_open = F.col("outcome").isNull()
     while True:
         walks = materialize(walks, "chains")
-        finished.append(walks.where(~is_open))
-        walking = walks.where(is_open)
-        open_count = walking.count()
+        walk_count, open_count = walks.agg(F.count("*"), F.count_if(is_open)).first()
         # A pass finishes at least one walk of every chain that ends, so the rest never will.
         if open_count in (0, open_before):
             break
-        walks = _jump(walking, reduce(DataFrame.union, finished, walking), open_count)
-        open_before = open_count
-    unmoved = pointers.where(is_end).select("node", F.lit("resolved"), "node", F.lit(0))
-    cycles = walking.select("node", F.lit("cycle"), F.lit(None), F.lit(None))
-    return reduce(DataFrame.union, [*finished, unmoved, cycles])
+        walks, open_before = _jump(walks, walk_count), open_count
+    ends = (F.when(~is_open, F.col(name)).alias(name) for name in ("final", "hops"))
+    moved = walks.select("node", F.coalesce("outcome", F.lit("cycle")).alias("outcome"), *ends)
+    unmoved = pointers.where(F.col("target").isNull())
+    return moved.union(unmoved.select("node", F.lit("resolved"), "node", F.lit(0)))
 
 
 def _first_steps(pointers: DataFrame) -> DataFrame:
@@ -69,15 +64,18 @@ def _first_steps(pointers: DataFrame) -> DataFrame:
     )
 
 
-def _jump(walking: DataFrame, walks: DataFrame, open_count: int) -> DataFrame:
+def _jump(walks: DataFrame, walk_count: int) -> DataFrame:
     """Extend each open walk by the walk of the node it has reached."""
-    onward = walks.select(
-        F.col("node").alias("final"), F.struct("outcome", "final", "hops").alias("onward")
+    is_open = F.col("outcome").isNull()
+    # A finished walk continues as itself, no hops from its start.
+    so_far = walks.select(
+        "node",
+        F.when(is_open, F.col("final")).otherwise(F.col("node")).alias("via"),
+        F.when(is_open, F.col("hops")).otherwise(0).alias("hops_so_far"),
     )
-    hot = hot_keys(walking, ["final"], open_count)
-    hops = F.col("hops") + F.col("onward.hops")
-    return salted_join(walking, onward, ["final"], "inner", hot).select(
-        "node", "onward.outcome", "onward.final", hops.alias("hops")
+    onward, hot = walks.withColumnRenamed("node", "via"), hot_keys(so_far, ["via"], walk_count)
+    return salted_join(so_far, onward, ["via"], "inner", hot).select(
+        "node", "outcome", "final", (F.col("hops_so_far") + F.col("hops")).alias("hops")
     )
 
 

@@ -30,6 +30,7 @@ def test_components_of_long_chains_stars_and_rings(spark):
     assert bag(found) == Counter(item for item in expected.items() if item[0] != item[1])
 
 
+@pytest.mark.usefixtures("either_size")
 def test_pointers_are_followed_to_any_depth(spark):
     targets = {
         **{node: node + 1 for node in range(70)},
@@ -38,6 +39,7 @@ def test_pointers_are_followed_to_any_depth(spark):
         **{node: 200 + (node + 1) % 7 for node in range(200, 207)},
         **{node: node - 1 for node in range(207, 300)},
         400: 400,
+        **dict.fromkeys(range(500, 700), 3),
     }
 
     def walk(start):
