@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.columns import all_present, column, quote
+from tallydock.operators.duplicates import keep_greatest
 
 
 def build_dimension(
@@ -67,6 +68,32 @@ def dimension_losses(trips: DataFrame, stations: DataFrame, dimension: DataFrame
     )
 
 
+def lossless_dimension(trips: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
+    """A dimension with exactly one row for every station that is listed or that a trip starts at.
+
+    A listed station keeps its row with the most docks. Any other ``is_inferred``, under the name
+    that most of its trips carry.
+    """
+    name = F.col("name")
+    inferred = (
+        trips.select("start_station_id", "start_station_name")
+        .toDF("station_id", "name")
+        .groupBy("station_id", name)
+        .agg(F.count(name).alias("rows"))
+        .groupBy("station_id")
+        .agg(F.min_by(name, F.struct(-F.col("rows"), name)).alias("name"))
+    )
+    listed = stations.select("station_id", name, "capacity", F.lit(True).alias("is_listed"))
+    known = listed.unionByName(inferred, allowMissingColumns=True).dropna(subset="station_id")
+    placed = station_regions(station_dimension(stations, regions)).toDF("station_id", "region_name")
+    return (
+        keep_greatest(known, ["station_id"], ["is_listed", "capacity"])
+        .join(placed, "station_id", "left")
+        .withColumn("is_inferred", F.col("is_listed").isNull())
+        .select("station_id", name.alias("station_name"), "region_name", "capacity", "is_inferred")
+    )
+
+
 def name_conflicts(df: DataFrame, key: str, name: str) -> DataFrame:
     """The keys that occur under several names, with the most used name; ties go to the least."""
     spellings = (

@@ -92,6 +92,31 @@ def key_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
+def missing_ranges(df: DataFrame, key: str) -> DataFrame:
+    """The runs of a serial number that no row has, between the least and greatest that occur.
+
+    Nothing is sorted as a whole. Holes are found within blocks of 65,536 numbers, then between
+    those blocks within each 65,536 of them, and so on up to all 64 bits.
+    """
+    number = column(key).cast("long")
+    spans = df.where(number.isNotNull()).select(number.alias("low"), number.alias("high"))
+    neighbours = []
+    for bits in (16, 32, 48, 64):
+        block = [F.shiftright("low", bits)] if bits < 64 else []
+        blocks = spans.groupBy(*block).agg(
+            *(F.sort_array(F.collect_set(end)).alias(end) for end in spans.columns)
+        )
+        next_low = F.slice("low", 2, F.size("low")).alias("next_low")
+        neighbours.append(blocks.select(F.inline(F.arrays_zip("high", next_low))))
+        spans = blocks.select(F.array_min("low").alias("low"), F.array_max("high").alias("high"))
+    high, before_next = F.col("high"), F.col("next_low") - 1
+    return (
+        reduce(DataFrame.union, neighbours)
+        .where(before_next > high)
+        .select((high + 1).alias("first_missing"), before_next.alias("last_missing"))
+    )
+
+
 def _coverage_of(
     key: str, pairs: Sequence[tuple[str, str]], tables: Mapping[str, DataFrame]
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from tallydock.functions.text import null_if_empty
 from tallydock.operators import counts, dimensions
 from tallydock.operators.duplicates import reconcile
 from tallydock.operators.extracts import extract_days
+from tallydock.operators.integrity import missing_ranges
 from tallydock.operators.records import valid_records
 from tallydock.plans.screening import screen, trip_rules
 from tallydock.queries import star
@@ -136,6 +137,21 @@ FROM (
 """
 
 
+def trip_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of ride numbers that never arrived.
+
+    Rides are numbered in sequence, so this finds lost deliveries without a source to compare with.
+    """
+    return missing_ranges(read_source(spark, data_dir, "trips"), "trip_id")
+
+
+TRIP_ID_GAPS_SQL = """
+SELECT trip_id + 1 AS first_missing, successor - 1 AS last_missing
+FROM (SELECT trip_id, lead(trip_id) OVER (ORDER BY trip_id) AS successor FROM trips)
+WHERE successor - 1 > trip_id
+"""
+
+
 def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips that are fit for the fact, and return the quarantined rest.
 

@@ -56,6 +56,30 @@ def dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
 DIMENSION_JOIN_SQL = f"SELECT * FROM {DIMENSION}"
 
 
+def lossless_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A station dimension to which the fact can be joined without losing or doubling a trip.
+
+    It repairs what ``dimension_loss_audit`` finds: repeats are resolved, stations without a region
+    stay, and a station that only trips know gets an inferred row.
+    """
+    tables = (read_source(spark, data_dir, name) for name in ("trips", "stations", "regions"))
+    return dimensions.lossless_dimension(*tables)
+
+
+LOSSLESS_DIMENSION_SQL = f"""
+SELECT station_id, name AS station_name, region_name, capacity, false AS is_inferred
+FROM stations LEFT JOIN {STATION_REGIONS} ON start_station_id = station_id
+WHERE station_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY capacity DESC, name DESC) = 1
+UNION ALL
+SELECT start_station_id, start_station_name, NULL, NULL, true
+FROM trips ANTI JOIN stations ON start_station_id = station_id
+WHERE start_station_id IS NOT NULL GROUP BY start_station_id, start_station_name
+QUALIFY row_number() OVER (PARTITION BY start_station_id
+                           ORDER BY count(start_station_name) DESC, start_station_name) = 1
+"""
+
+
 def daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count, total and mean duration for every day and start station.
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,14 @@ def test_a_text_key_is_compared_with_a_numeric_one_as_text(spark, tables):
     assert dict(coverage.select("main_table", "orphan_keys").collect()) == {"main": 2, "check": 1}
 
 
+def test_missing_ranges_are_found_across_all_block_boundaries(spark):
+    edges = [sign * 2**bits for sign in (-1, 1) for bits in (0, 16, 17, 32, 48)]
+    numbers = sorted({-(2**63), 2**63 - 1, *(edge + step for edge in edges for step in (-1, 0, 2))})
+    df = spark.createDataFrame([(number,) for number in [*numbers, None] * 2], "id bigint")
+    expected = [(low + 1, high - 1) for low, high in pairwise(numbers) if high - low > 1]
+    assert bag(integrity.missing_ranges(df, "id")) == Counter(expected)
+
+
 def test_warehouse_keys_are_found_by_name(spark):
     names = ["dw_item_id", "DW_site_id", "dwid", "dwell_grid", "dw_dock_ID", "item_id", "dw_code"]
     main, check = (
