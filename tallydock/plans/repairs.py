@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.columns import column, columns, row_hash
-from tallydock.operators.duplicates import first_deliveries
+from tallydock.operators.duplicates import duplicate_groups, first_deliveries
 from tallydock.operators.period_rewrites import repair_periods
 from tallydock.operators.periods import Periods, period_report
+from tallydock.operators.skew import Lookup
+from tallydock.parallel import together
 from tallydock.sources.folders import materialize
 from tallydock.sources.tables import Table
 
@@ -18,22 +20,22 @@ from tallydock.sources.tables import Table
 def remove_copies(table: Table, arrival: str) -> DataFrame:
     """Keep only the first delivery of rows that differ in nothing but ``arrival``.
 
-    ``table`` is partitioned by its content, not by arrival, so copies share a partition, and
-    partitions without copies are not rewritten. The job can stop at any point and be run again.
-    Returns ``rows_before``, ``rows_after`` and the latest kept arrival for each partition.
+    ``table`` is partitioned by its content, not by arrival, so copies share a partition. The job
+    can stop at any point and be run again. Returns ``rows_before``, ``rows_after`` and the latest
+    kept arrival for each partition.
     """
     table.recover()
     stored, partition = table.read(), columns(table.partition_by)
-    # Only a hash of each row is shuffled here. A collision costs a needless rewrite, never a row.
-    content = row_hash(name for name in stored.columns if name != arrival)
-    sizes = stored.groupBy(*partition).agg(
-        F.count("*").alias("rows_before"), F.count_distinct(content).alias("_different")
+    content = row_hash(name for name in stored.columns if name != arrival).alias("_content")
+    # Hashes only choose the rows to compare, so a collision costs a comparison and never a row.
+    repeated = duplicate_groups(stored, [F.struct(*partition).alias("_partition"), content])
+    sizes = stored.groupBy(*partition).agg(F.count("*").alias("rows_before"))
+    suspects, before = together(
+        table.spark,
+        lambda: Lookup.of(repeated.select("_content", "_partition"), ["_content"]),
+        lambda: materialize(sizes, "partition-sizes"),
     )
-    before = materialize(sizes, "partition-sizes")
-    dirty = table.partitions_of(before.where(F.col("_different") < F.col("rows_before")))
-    if dirty:
-        cleaned = first_deliveries(table.read_partitions(dirty), arrival)
-        table.rewrite_partitions(cleaned, dirty, may_empty=False)
+    _rewrite_without_copies(table, arrival, content, suspects)
     kept = table.read().select(*partition, column(arrival), F.lit(1).alias("_kept"))
     return (
         kept.unionByName(before, allowMissingColumns=True)
@@ -56,3 +58,21 @@ def repair_history(
     table.replace(repaired)
     if not period_report(table.read(), periods).isEmpty():
         raise RuntimeError(f"{table.name} still has gaps or overlaps after its repair")
+
+
+def _rewrite_without_copies(table: Table, arrival: str, content: Column, suspects: Lookup) -> None:
+    dirty, every = table.partitions_of(suspects.rows.select("_partition.*")), table.partitions()
+    if not dirty:
+        return
+    if 2 * len(dirty) > len(every):
+        # A whole table is written once, where single partitions are written twice.
+        dirty = every
+    rows = table.read_partitions(dirty)
+    if not suspects.small:
+        table.rewrite_partitions(first_deliveries(rows, arrival), dirty, may_empty=False)
+        return
+    marked, is_suspect = suspects.attach(rows.select("*", content)), F.col("_partition").isNotNull()
+    single = marked.where(~is_suspect).select(*columns(rows.columns))
+    copies = marked.where(is_suspect).select(*columns(rows.columns))
+    firsts = first_deliveries(copies, arrival).hint("rebalance", *columns(table.partition_by))
+    table.unshuffled().rewrite_partitions(single.union(firsts), dirty, may_empty=False)

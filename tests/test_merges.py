@@ -15,7 +15,7 @@ from tallydock.sources.bikeshare import read_source
 from tallydock.sources.tables import Table
 from tests.support import Crash, assert_matches_sql, bag, crash_in, files_of
 
-ONE, TWO = date(2018, 1, 1), date(2018, 1, 2)
+ONE, TWO, THREE = (date(2018, 1, day) for day in (1, 2, 3))
 
 
 def trips(spark, *days_and_durations):
@@ -74,19 +74,33 @@ def test_exports_merge_alike_in_other_batches(spark, namespace, awkward_dir):
     assert overlaps(history.read(), Periods(["station_id"])).isEmpty()
 
 
-def test_a_cleanup_that_stops_loses_no_row_and_skips_clean_days(spark, namespace):
+def deliveries(spark, namespace, *rows):
     table = Table(spark, f"{namespace}.raw", ("day",))
-    rows = [(1, 5, ONE), (1, 6, TWO), (1, 7, TWO), (2, 8, TWO), (None, 9, None), (None, 3, None)]
-    table.append(spark.createDataFrame(rows, "id bigint, arrival bigint, day date"))
+    copies = [(1, 6, TWO), (1, 7, TWO), (2, 8, TWO), (None, 9, None), (None, 3, None)]
+    table.append(spark.createDataFrame([*copies, *rows], "id bigint, arrival bigint, day date"))
+    return table
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_cleanup_of_some_days_that_stops_loses_no_row_and_skips_clean_days(spark, namespace):
+    table = deliveries(spark, namespace, (1, 5, ONE), (1, 5, THREE))
     untouched = files_of(table, ONE)
     with crash_in(Table, "_overwrite"), pytest.raises(Crash):
         remove_copies(table, "arrival")
     table.drop_partitions([TWO])
     report = remove_copies(table, "arrival")
-    assert set(bag(report)) == {(ONE, 1, 1, 5), (TWO, 2, 2, 8), (None, 1, 1, 3)}
+    assert set(bag(report)) == {(ONE, 1, 1, 5), (TWO, 2, 2, 8), (THREE, 1, 1, 5), (None, 1, 1, 3)}
     assert files_of(table, ONE) == untouched
 
 
+def test_a_cleanup_of_most_days_that_stops_loses_no_row(spark, namespace):
+    table = deliveries(spark, namespace, (1, 5, ONE))
+    with crash_in(Table, "_rename", call=2), pytest.raises(Crash):
+        remove_copies(table, "arrival")
+    report = remove_copies(table, "arrival")
+    assert set(bag(report)) == {(ONE, 1, 1, 5), (TWO, 3, 2, 8), (None, 2, 1, 3)}
+
+
 @pytest.mark.usefixtures("either_size")
 def test_a_repair_accounts_for_every_row_and_needs_no_second(spark, namespace, awkward_dir):
     history = read_source(spark, awkward_dir, "dw_member_history")
