@@ -6,11 +6,14 @@ part of one pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.skew import hot_keys, salted_join
-from tallydock.sources.folders import materialize
+from tallydock.sources.folders import Spool, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,8 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = pairs.select(
         F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")
     )
+    spools = _alternating_spools(edges, "components")
     while True:
-        links = materialize(links.distinct(), "components")
+        links = next(spools).hold(links.distinct())
         link_count, unsettled = _progress(links)
         if not unsettled:
             return links
@@ -40,9 +44,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """
     pointers = materialize(pointers, "pointers")
     walks, open_before = _first_steps(pointers), None
-    is_open = F.col("outcome").isNull()
+    is_open, spools = F.col("outcome").isNull(), _alternating_spools(pointers, "chains")
     while True:
-        walks = materialize(walks, "chains")
+        walks = next(spools).hold(walks)
         walk_count, open_count = walks.agg(F.count("*"), F.count_if(is_open)).first()
         # A pass finishes at least one walk of every chain that ends, so the rest never will.
         if open_count in (0, open_before):
@@ -54,6 +58,11 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     return moved.union(unmoved.select("node", F.lit("resolved"), "node", F.lit(0)))
 
 
+def _alternating_spools(df: DataFrame, purpose: str) -> Iterator[Spool]:
+    """A pass reads only the one before it, so two folders serve any number of passes."""
+    return cycle([Spool(df.sparkSession, purpose) for _ in range(2)])
+
+
 def _first_steps(pointers: DataFrame) -> DataFrame:
     """A walk of one hop from each node with a target. It is open if that target has one too."""
     steps = pointers.where(F.col("target").isNotNull()).withColumnRenamed("target", "final")

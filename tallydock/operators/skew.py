@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tallydock.functions.columns import column, columns
 from tallydock.session import MAX_BROADCAST_BYTES, MIN_TASK_ROWS, setting, shuffle_partitions
-from tallydock.sources.folders import materialize
+from tallydock.sources.folders import Spool
 
 # A key is hot if it holds more rows than an average task, and is then divided into shares of which
 # this many make up a task.
@@ -121,9 +121,9 @@ class Lookup:
     small: bool
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str]) -> Lookup:
+    def of(cls, df: DataFrame, keys: Sequence[str], spool: Spool | None = None) -> Lookup:
         """Compute ``df`` and check whether it is small enough to broadcast."""
-        rows = materialize(df, "lookup")
+        rows = (spool or Spool(df.sparkSession, "lookup")).hold(df)
         row_bytes = sum(_bytes(column(field.name), field.dataType) for field in rows.schema)
         size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
         return cls(rows, keys, size <= setting(df.sparkSession, MAX_BROADCAST_BYTES))

@@ -19,6 +19,7 @@ from tallydock.operators.periods import Periods, period_report
 from tallydock.parallel import together
 from tallydock.sources.folders import materialize
 from tallydock.sources.literals import literal_rows
+from tallydock.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -76,16 +77,23 @@ class RefusedRequest(ValueError):
     """A request that names an unknown audit or does not fit its tables."""
 
 
-def run_audit(request: AuditRequest, open_table: OpenTable) -> AuditResult:
+def run_audit(
+    request: AuditRequest, open_table: OpenTable, keep_in: Table | None = None
+) -> AuditResult:
     """Run one audit. ``open_table`` turns a name into a DataFrame, as ``spark.table`` does.
 
-    Raises :class:`RefusedRequest` if the request does not fit the schemas of its tables.
+    The findings replace the table ``keep_in``, or else go to scratch space. Raises
+    :class:`RefusedRequest` if the request does not fit the schemas of its tables.
     """
     try:
         findings, kinds = _plan(request, open_table)
     except (ValueError, AnalysisException) as error:
         raise RefusedRequest(str(error).splitlines()[0]) from error
-    findings = materialize(findings, "findings")
+    if keep_in is None:
+        findings = materialize(findings, "findings")
+    else:
+        keep_in.replace(findings)
+        findings = keep_in.read()
     counts = findings.agg(*(F.count_if(is_kind).alias(kind) for kind, is_kind in kinds.items()))
     result = AuditResult(findings, counts.first().asDict())
     log.info("%s audit of %s: %s", Audit(request.choice).name.title(), request.table, result)
@@ -93,18 +101,25 @@ def run_audit(request: AuditRequest, open_table: OpenTable) -> AuditResult:
 
 
 def run_audits(
-    spark: SparkSession, requests: Sequence[AuditRequest], open_table: OpenTable
+    spark: SparkSession,
+    requests: Sequence[AuditRequest],
+    open_table: OpenTable,
+    namespace: str | None = None,
 ) -> list[AuditResult]:
-    """Run the requests side by side. A refused request gets a result and stops no other."""
+    """Run the requests side by side. A refused request gets a result and stops no other.
 
-    def attempt(request: AuditRequest) -> AuditResult:
+    With a ``namespace``, the findings are kept in its tables ``request_1``, ``request_2`` and on.
+    """
+
+    def attempt(number: int, request: AuditRequest) -> AuditResult:
+        keep_in = Table(spark, f"{namespace}.request_{number}") if namespace else None
         try:
-            return run_audit(request, open_table)
+            return run_audit(request, open_table, keep_in)
         except RefusedRequest as refusal:
             log.warning("Refused an audit of %s: %s", request.table, refusal)
             return AuditResult(refusal=str(refusal))
 
-    return together(spark, *(partial(attempt, request) for request in requests))
+    return together(spark, *(partial(attempt, *numbered) for numbered in enumerate(requests, 1)))
 
 
 def verdicts(spark: SparkSession, results: Sequence[AuditResult]) -> DataFrame:

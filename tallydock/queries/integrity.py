@@ -142,14 +142,19 @@ SELECT * FROM (
 
 
 def audit_run(
-    spark: SparkSession, data_dir: str, requests: Sequence[AuditRequest] = AUDIT_REQUESTS
+    spark: SparkSession,
+    data_dir: str,
+    requests: Sequence[AuditRequest] = AUDIT_REQUESTS,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Run a list of audit requests, and give the verdict and number of findings of each.
 
     A request that names an unknown audit or does not fit its tables is ``refused``, and the others
-    still run. :func:`tallydock.plans.audits.run_audits` also returns the findings.
+    still run. The findings themselves are kept in ``<namespace>.request_<number>``.
     """
-    return verdicts(spark, run_audits(spark, requests, partial(discover_source, spark, data_dir)))
+    namespace = namespace or scratch_namespace(spark, "audit")
+    results = run_audits(spark, requests, partial(discover_source, spark, data_dir), namespace)
+    return verdicts(spark, results)
 
 
 AUDIT_RUN_SQL = f"""

@@ -73,6 +73,7 @@ def read_csv(
     strict = {
         "multiLine": True,
         "mode": "FAILFAST",
+        "unescapedQuoteHandling": "RAISE_ERROR",
         # With a null marker that no file contains, only an unquoted empty field reads as null.
         "nullValue": uuid.uuid4().hex,
     }

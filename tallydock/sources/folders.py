@@ -48,14 +48,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once into scratch Parquet and return a scan of it.
+class Spool:
+    """A scratch folder that holds one DataFrame at a time, for loops and streams to reuse."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._folder = spark, scratch_folder(spark, purpose)
+
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` into Parquet, in place of what was held before, and return a scan of it.
 
-    The result has no lineage, survives the loss of any executor and has a size the planner knows.
-    """
-    folder = scratch_folder(df.sparkSession, purpose)
-    df.write.mode("append").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+        The scan has no lineage, survives the loss of any executor and has a size the planner knows.
+        """
+        df.write.mode("overwrite").parquet(self._folder)
+        return self._spark.read.schema(df.schema).parquet(self._folder)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once, into a :class:`Spool` of its own."""
+    return Spool(df.sparkSession, purpose).hold(df)
 
 
 def _shared_root(spark: SparkSession) -> str:

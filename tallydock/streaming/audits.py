@@ -17,6 +17,7 @@ from tallydock.operators.duplicates import duplicate_groups
 from tallydock.operators.periods import Periods, issues_per_key
 from tallydock.operators.skew import Lookup
 from tallydock.plans.merges import KeyBlocks, with_batch
+from tallydock.sources.folders import Spool
 from tallydock.sources.tables import Table
 from tallydock.streaming.sinks import Upserter, upsert_into
 
@@ -62,7 +63,7 @@ def watch_periods(
     table ``received``, because keyed state would put a hot key in one task. Only the keys that a
     batch touches are audited again.
     """
-    keys = periods.keys
+    keys, spool = periods.keys, Spool(received.spark, "touched-keys")
     upserter = Upserter(findings, keys, keep=F.col("n_overlaps") + F.col("n_gaps") > 0)
 
     def audited(rows: DataFrame) -> DataFrame:
@@ -73,8 +74,8 @@ def watch_periods(
         # Inside a struct, null keys are equal.
         key = sort_key(keys).alias("_key")
         arrived = received.read_partitions([batch_no]).select(key, F.lit(True).alias("_touched"))
-        marked = Lookup.of(arrived.distinct(), ["_key"]).attach(received.read().select("*", key))
-        upserter.apply(audited(marked.where("_touched")))
+        touched = Lookup.of(arrived.distinct(), ["_key"], spool)
+        upserter.apply(audited(touched.attach(received.read().select("*", key)).where("_touched")))
 
     bounds = history.select(*columns(periods.names))
     received.prepare(with_batch(bounds, 0).schema)

@@ -6,6 +6,9 @@ entry per key for good.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -85,26 +88,28 @@ def publish_on_signal(
     """Publish a day's trip total, as of its latest signal, whenever the log shows one for it."""
 
     def publish(signals: DataFrame, batch_no: int) -> None:
-        # A batch has one row per signalled date.
+        # A batch has one row per signalled date, with the time of its latest signal so far.
         latest = dict(signals.collect())
-        if not latest:
-            return
-        published.withdraw(latest)
-        mart.unshuffled().replace_partitions(_totals_as_signalled(trips, list(latest.items())))
-        published.send(calendar(mart.spark, latest))
+        known = published.dates() & set(latest)
+        if known:
+            stored = mart.read_partitions(known).select("trip_date", F.unix_micros("signalled_at"))
+            latest = dict(latest.items() - set(stored.collect()))
+        if latest:
+            published.withdraw(latest)
+            mart.unshuffled().replace_partitions(_totals_as_signalled(trips, latest))
+            published.send(calendar(mart.spark, latest))
 
     mart.prepare(as_schema(SIGNALLED_TOTALS))
     signals = logged_signals(log).groupBy("run_date").agg(F.max(F.unix_micros("written_at")))
     return signals.writeStream.outputMode("update").foreachBatch(publish)
 
 
-def _totals_as_signalled(trips: DataFrame, signals: list[tuple]) -> DataFrame:
-    """Count each day's trips loaded by its signal, given as a date and epoch microseconds."""
-    cutoffs = literal_rows(trips.sparkSession, signals, "trip_date date, micros bigint").select(
-        "trip_date", F.timestamp_micros("micros").alias("signalled_at")
-    )
+def _totals_as_signalled(trips: DataFrame, signals: Mapping[date, int]) -> DataFrame:
+    """Count each day's trips loaded by its signal, which is given in epoch microseconds."""
+    times = literal_rows(trips.sparkSession, list(signals.items()), "trip_date date, micros bigint")
+    cutoffs = times.select("trip_date", F.timestamp_micros("micros").alias("signalled_at"))
     loaded = (
-        extract_days(trips, "start_date", [day for day, _ in signals])
+        extract_days(trips, "start_date", signals)
         .select(utc_date(F.col("start_date")).alias("trip_date"), "trip_id", "loaded_at")
         .join(F.broadcast(cutoffs), "trip_date")
         .where(F.col("loaded_at") <= F.col("signalled_at"))

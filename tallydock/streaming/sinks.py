@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallydock.functions.columns import column, columns
 from tallydock.plans.merges import merge_partitions
 from tallydock.session import SHUFFLE_PARTITIONS, configured
-from tallydock.sources.folders import scratch_folder
+from tallydock.sources.folders import Spool
 from tallydock.sources.tables import Table
 
 # State grows with the number of keys, and Spark's default store holds all of it on the heap.
@@ -35,13 +35,12 @@ class Upserter:
 
     def __init__(self, table: Table, keys: Sequence[str], keep: Column | None = None) -> None:
         self._table, self._keys, self._keep = table, keys, keep
-        self._spool = scratch_folder(table.spark, "micro-batch")
+        self._spool = Spool(table.spark, "micro-batch")
 
     def apply(self, changes: DataFrame) -> None:
         """Merge one batch into the partitions that it touches."""
         # The merge reads the batch twice, and a stateful batch may be computed only once.
-        changes.write.mode("overwrite").parquet(self._spool)
-        spooled = self._table.spark.read.schema(changes.schema).parquet(self._spool)
+        spooled = self._spool.hold(changes)
         merge_partitions(self._table, spooled, self._newest, may_delete=self._keep is not None)
 
     def _newest(self, rows: DataFrame, is_incoming: Column) -> DataFrame:

@@ -87,7 +87,7 @@ def test_a_lone_null_is_refused_rather_than_lost(spark, tmp_path):
 
 
 # These records are corrupted on purpose.
-@pytest.mark.parametrize("bad", ["region_id,name", "2", "2,South,extra", ",No id", "2.5,South"])
+@pytest.mark.parametrize("bad", ["region_id,name", "2", "2,a,b", ",No id", "2.5,a", '2,"a"b'])
 @pytest.mark.parametrize("mode", ["replace", "append"])
 def test_one_bad_record_refuses_the_load(spark, namespace, tmp_path, bad, mode):
     root = land(tmp_path, {"old/0.csv": "1,03\n", "new/0.csv": "3,West\n", "new/1.csv": bad})

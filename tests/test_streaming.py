@@ -12,7 +12,7 @@ from tallydock.sources.tables import Table
 from tallydock.streaming import audits, loads
 from tallydock.streaming.replay import Feed, ShardFeed, replay
 from tallydock.streaming.sinks import Upserter, drain
-from tests.support import bag, crash_in
+from tests.support import bag, crash_in, files_of
 
 
 def feed(spark, schema, *batches):
@@ -106,5 +106,7 @@ def test_only_a_newer_signal_changes_a_published_day(spark, namespace, tmp_path)
     writes = ([("signals/warehouse_load/20180101/_SUCCESS", at(day))] for day in (3, 2, 4))
     log = feed(spark, "object_name string, written_at timestamp", *writes)
     writer = loads.publish_on_signal(log.stream(), trips, mart, published)
-    assert [total for ((_, total, _),) in states(spark, writer, tmp_path, mart, log)] == [2, 2, 3]
+    after = states(spark, writer, tmp_path, mart, log)
+    first, older, newer = [(total, files_of(mart, day)) for ((_, total, day),) in after]
+    assert (first[0], newer[0]) == (2, 3) and older == first
     assert published.dates() == {date(2018, 1, 1)}
