@@ -23,6 +23,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding lets timestamp filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load has more stages than the default cache holds, and repeats them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "4096",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
