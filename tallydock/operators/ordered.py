@@ -119,23 +119,27 @@ class KeyOrder:
             df = df.repartition(*columns(self.keys))
         return df.groupBy(*columns([*self.keys, *fields]))
 
-    def scan(self, df: DataFrame, **wanted: Running) -> DataFrame:
-        """Add the ``wanted`` columns to ``df``."""
+    def scan(self, df: DataFrame, has_values: Column | None = None, **wanted: Running) -> DataFrame:
+        """Add the ``wanted`` columns to ``df``.
+
+        If only the rows where ``has_values`` contribute to them, no others are summarised.
+        """
         if self.cuts is None:
             window = self._window(self.keys)
             return df.withColumns({name: spec.local(window) for name, spec in wanted.items()})
         slice_keys = [*self.keys, "_slice"]
-        with_cuts, window = annotate(df, self.cuts, self.keys), self._window(slice_keys)
+        window = self._window(slice_keys)
+        sources = df if has_values is None else df.where(has_values)
         carried = {name: f"_carried_{index}" for index, name in enumerate(wanted)}
-        carries = self._carries(with_cuts, {carried[name]: spec for name, spec in wanted.items()})
+        carries = self._carries(sources, {carried[name]: spec for name, spec in wanted.items()})
         stitched = {
             name: spec.stitch(spec.local(window), F.col(carried[name]), window)
             for name, spec in wanted.items()
         }
         # Joining after the shuffle keeps the carried columns out of it.
-        shuffled = self._sliced(with_cuts).repartition(*columns(slice_keys))
+        sliced = self._sliced(annotate(df, self.cuts, self.keys))
         return (
-            annotate(shuffled, carries, slice_keys)
+            annotate(sliced.repartition(*columns(slice_keys)), carries, slice_keys)
             .withColumns(stitched)
             .drop("_slice", *carried.values())
         )
@@ -160,11 +164,11 @@ class KeyOrder:
             df = df.withColumn("_slice", F.when(passed, found + step).otherwise(found))
         return df.drop("_cuts", "_position")
 
-    def _carries(self, with_cuts: DataFrame, wanted: dict[str, Running]) -> DataFrame:
+    def _carries(self, df: DataFrame, wanted: dict[str, Running]) -> DataFrame:
         """One row for every slice, empty ones too, with what it needs from the other slices."""
         keys, position = columns(self.keys), sort_key(self.order)
         summaries = (
-            self._sliced(with_cuts.where(F.col("_cuts").isNotNull()))
+            self._sliced(annotate(df, self.cuts, self.keys).where(F.col("_cuts").isNotNull()))
             .groupBy(*keys, "_slice")
             .agg(*(spec.summary(position).alias(name) for name, spec in wanted.items()))
         )

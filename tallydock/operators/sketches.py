@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from tallydock.functions.columns import column, columns
 from tallydock.operators.skew import hot_keys, with_salt
+from tallydock.sources.literals import literal_rows
 
 # 2**14 registers give a standard error of 0.8% in about 8 KB.
 _DISTINCT_PRECISION = 14
@@ -53,9 +54,14 @@ def key_sketches(df: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
     )
 
 
-def distinct_estimates(sketches: DataFrame, batch: str) -> DataFrame:
+def distinct_estimates(sketches: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
     """Estimate the distinct keys of each batch and of the table from :func:`key_sketches`."""
-    whole = sketches.groupBy("key_column").agg(*_merged_key_sketches())
+    # These give each key its row for the table even if there is no batch.
+    zeros = literal_rows(
+        sketches.sparkSession, [(key, 0) for key in keys], "key_column string, key_rows bigint"
+    )
+    parts = sketches.unionByName(zeros, allowMissingColumns=True)
+    whole = parts.groupBy("key_column").agg(*_merged_key_sketches())
     estimate = F.least(F.hll_sketch_estimate("sketch"), "key_rows").alias("distinct_estimate")
     return (
         sketches.withColumn("grain", F.lit("batch"))

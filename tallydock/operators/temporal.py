@@ -88,7 +88,7 @@ def _look_back(
         timeline = probes.unionByName(merged, allowMissingColumns=True)
     seen = {f"_seen{name}": running(name) for name, (running, _) in wanted.items()}
     return (
-        order.scan(timeline, **seen)
+        order.scan(timeline, has_values=F.col("_turn").isNull(), **seen)
         .where(F.col("_turn").isNotNull())
         .select(*columns(events.columns), *(F.col(f"_seen{name}").alias(name) for name in wanted))
     )

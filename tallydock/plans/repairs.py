@@ -51,7 +51,7 @@ def remove_copies(table: Table, arrival: str) -> DataFrame:
 def repair_history(
     history: DataFrame, periods: Periods, prefer: Sequence[str], table: Table, quarantine: Table
 ) -> None:
-    """Write the repaired history and the rows set aside, then audit what was written."""
+    """Replace the two tables with the repaired and the set-aside rows, then audit the first."""
     repaired, set_aside = repair_periods(history, periods, prefer)
     # The quarantine goes first, because ``table`` may be where ``history`` is read from.
     quarantine.replace(set_aside)

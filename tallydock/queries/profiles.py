@@ -112,7 +112,7 @@ def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = Table(spark, f"{scratch_namespace(spark, 'dwh')}.charge_key_sketches")
     charges = read_source(spark, data_dir, "dw_charges")
     stored.replace(sketches.key_sketches(charges, CHARGE_KEYS, "batch_id"))
-    return sketches.distinct_estimates(stored.read(), "batch_id")
+    return sketches.distinct_estimates(stored.read(), CHARGE_KEYS, "batch_id")
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

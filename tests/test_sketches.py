@@ -11,7 +11,8 @@ from tallydock.operators import sketches
 from tallydock.plans.key_filters import screen_keys, store_key_filter
 from tallydock.queries import profiles
 from tallydock.sources.tables import Table
-from tests.support import data_dir
+from tests.awkward_tables import write_empty_tables
+from tests.support import bag, data_dir
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -38,6 +39,12 @@ def test_distinct_estimates(spark, folder):
         assert row.distinct_estimate == pytest.approx(len(set(present)), rel=0.05, abs=2)
 
 
+def test_an_empty_table_has_no_distinct_keys(spark, tmp_path):
+    write_empty_tables(tmp_path)
+    found = profiles.approx_key_uniqueness(spark, str(tmp_path))
+    assert bag(found) == Counter((key, "table", None, 0, 0) for key in profiles.CHARGE_KEYS)
+
+
 def test_hot_keys(spark, folder):
     found = profiles.approx_hot_keys(spark, folder).collect()
     for key in (*profiles.CHARGE_KEYS, "trip_id"):
