@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.columns import columns, sort_key
 from tallydock.functions.dates import is_weekend, utc_date
-from tallydock.operators.skew import Lookup
+from tallydock.skew import Lookup
 from tallydock.sources.folders import materialize
 
 # Training durations are held within these seconds, so a bike kept for days moves no mean far.

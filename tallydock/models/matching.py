@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.text import digits, fold, null_if_empty
-from tallydock.operators.skew import Lookup
+from tallydock.skew import Lookup
 
 # Forms record this birth date when none was given.
 _DEFAULT_BIRTH_DATE = "1970-01-01"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.columns import Field, column, columns, names_where, row_hash
-from tallydock.operators.skew import Lookup
+from tallydock.skew import Lookup
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[Field]) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.operators.skew import hot_keys, salted_join
+from tallydock.skew import hot_keys, salted_join
 from tallydock.sources.folders import Spool, materialize
 
 

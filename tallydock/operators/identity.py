@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.columns import Field, all_present, column, columns
 from tallydock.operators.graphs import connected_components, follow_pointers
-from tallydock.operators.skew import Lookup, hot_keys, salted_join
 from tallydock.session import shuffle_partitions
+from tallydock.skew import Lookup, hot_keys, salted_join
 from tallydock.sources.folders import materialize
 
 # The keys that share one name are paired in bundles of about this many, a task for each two.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallydock.functions.columns import Field, column, columns, sort_key
-from tallydock.operators.skew import SHARES_PER_TASK, annotate, pin, sample_work
+from tallydock.skew import SHARES_PER_TASK, annotate, pin, sample_work
 from tallydock.sources.folders import materialize
 
 

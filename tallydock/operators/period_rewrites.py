@@ -18,7 +18,7 @@ from tallydock.operators.ordered import (
     running_sum,
 )
 from tallydock.operators.periods import Periods
-from tallydock.operators.skew import repeat_rows
+from tallydock.skew import repeat_rows
 from tallydock.sources.folders import materialize
 
 

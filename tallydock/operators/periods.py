@@ -17,7 +17,7 @@ from tallydock.functions.columns import all_present, column, columns
 from tallydock.functions.dates import day_of, later_by
 from tallydock.operators.duplicates import keep_greatest
 from tallydock.operators.ordered import KeyOrder, following, running_sum
-from tallydock.operators.skew import hot_keys, repeat_rows, salted_join
+from tallydock.skew import hot_keys, repeat_rows, salted_join
 
 NEXT_START = "next_start_date"
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallydock.functions.columns import column, columns
-from tallydock.operators.skew import annotate, hot_keys
 from tallydock.parallel import together
 from tallydock.session import shuffle_partitions
+from tallydock.skew import annotate, hot_keys
 from tallydock.sources.folders import materialize
 from tallydock.sources.literals import literal_rows
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallydock.functions.columns import column, columns
-from tallydock.operators.skew import hot_keys, with_salt
+from tallydock.skew import hot_keys, with_salt
 from tallydock.sources.literals import literal_rows
 
 # 2**14 registers give a standard error of 0.8% in about 8 KB.

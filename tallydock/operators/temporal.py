@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.columns import all_present, column, columns
 from tallydock.operators.ordered import KeyOrder, Running, overall_max, running_max
 from tallydock.operators.periods import Periods
-from tallydock.operators.skew import scatter
+from tallydock.skew import scatter
 
 
 def as_of_join(

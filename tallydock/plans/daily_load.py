@@ -148,10 +148,10 @@ class DailyLoad:
     def _load_trips(self, run_dates: Sequence[date]) -> None:
         house, trips = self.warehouse, self._extract(run_dates)
         if not self.through_csv:
-            house.raw_trips.replace_partitions(trips, run_dates)
+            house.raw_trips.salted().replace_partitions(trips, run_dates)
             return
         # Staging groups the trips by day, so none of the later copies needs a shuffle.
-        house.staged_trips.replace_partitions(trips, run_dates)
+        house.staged_trips.salted().replace_partitions(trips, run_dates)
         root, staged = house.landing("trips"), house.staged_trips.read_partitions(run_dates)
         csv_files.export_dated(staged, root, PARTITION_DATE, run_dates, rebalance=False)
         landed = csv_files.read_dated(house.spark, root, bikeshare.TRIPS, PARTITION_DATE, run_dates)

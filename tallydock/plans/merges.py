@@ -76,11 +76,8 @@ def merge_partitions(
     ``resolve`` gets their stored rows together with the changes, and a column that is true for
     the changes. It returns the new rows of those partitions.
     """
-    table.recover()
     rows, is_incoming = changes.withColumn("_incoming", F.lit(True)), F.col("_incoming")
-    if not table.partitions():
-        table.replace_partitions(resolve(rows, is_incoming).drop("_incoming"))
-        return
+    table.prepare(resolve(rows, is_incoming).drop("_incoming").schema)
     touched = table.partitions_of(changes)
     if touched:
         stored = table.read_partitions(touched).select(*columns(changes.columns), F.lit(False))

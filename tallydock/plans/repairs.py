@@ -11,8 +11,8 @@ from tallydock.functions.columns import column, columns, row_hash
 from tallydock.operators.duplicates import duplicate_groups, first_deliveries
 from tallydock.operators.period_rewrites import repair_periods
 from tallydock.operators.periods import Periods, period_report
-from tallydock.operators.skew import Lookup
 from tallydock.parallel import together
+from tallydock.skew import Lookup
 from tallydock.sources.folders import materialize
 from tallydock.sources.tables import Table
 

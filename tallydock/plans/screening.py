@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.columns import column, columns, names_where
 from tallydock.operators.integrity import orphan_keys
-from tallydock.operators.skew import Lookup
 from tallydock.parallel import together
+from tallydock.skew import Lookup
 from tallydock.sources.folders import materialize
 from tallydock.sources.tables import Table
 

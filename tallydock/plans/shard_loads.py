@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.columns import columns
 from tallydock.operators.records import is_loaded, judge_records, valid_records
-from tallydock.operators.skew import Lookup
 from tallydock.parallel import together
+from tallydock.skew import Lookup
 from tallydock.sources.schemas import Schema
 from tallydock.sources.tables import Table
 

@@ -83,7 +83,7 @@ def duplicate_row_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     each day's rows before and after.
     """
     raw = day_table(spark, f"{scratch_namespace(spark, 'raw')}.trips")
-    raw.append(with_partition_date(read_source(spark, data_dir, "trips"), "start_date"))
+    raw.salted().append(with_partition_date(read_source(spark, data_dir, "trips"), "start_date"))
     return remove_copies(raw, "loaded_at")
 
 

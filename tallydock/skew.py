@@ -1,4 +1,4 @@
-"""Joins and expansions that stay balanced when one key holds a large share of the rows.
+"""Joins, writes and expansions that stay balanced when one key holds a large share of the rows.
 
 Hot keys are found from a sample. The sample decides only where rows are processed, never which
 rows come out. What it finds is fixed before the main job starts, so a retried task sends every
@@ -112,6 +112,17 @@ def salted_join(
     return with_salt(left, keys, hot).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def salted_rebalance(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together for a write, but divide those of a hot key between tasks.
+
+    Adaptive execution alone can miss a hot key, because wide shuffles report average block sizes.
+    """
+    hot = hot_keys(df, keys)
+    if hot is None:
+        return df.hint("rebalance", *columns(keys))
+    return with_salt(df, keys, hot).hint("rebalance", *columns([*keys, "_salt"])).drop("_salt")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A narrow table with one row per key, measured once to decide how it is joined."""

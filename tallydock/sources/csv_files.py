@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tallydock.functions.columns import column
 from tallydock.functions.dates import on_days
+from tallydock.skew import salted_rebalance
 from tallydock.sources.folders import count_entries, folder_exists
 from tallydock.sources.schemas import Schema, as_schema, require_values, required_fields
 from tallydock.sources.tables import Table
@@ -121,7 +122,7 @@ def export_dated(
         emptied -= {row[0] for row in df.select(column(date_column)).distinct().collect()}
     fields = [name for name in df.columns if name != date_column]
     if rebalance:
-        df = df.hint("rebalance", column(date_column))
+        df = salted_rebalance(df, [date_column])
     writer = _writer(df, fields, SHARD_ROWS)
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(date_column).csv(root)
     for day in emptied:

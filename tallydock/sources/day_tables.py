@@ -24,10 +24,11 @@ def with_partition_date(df: DataFrame, time_column: str) -> DataFrame:
 
 def create_partitioned(df: DataFrame, table: Table, schema: Schema, time_column: str) -> None:
     """Create or replace ``table`` as the projection of ``df`` onto the declared columns."""
-    table.replace(with_partition_date(conform(df, schema), time_column))
+    table.salted().replace(with_partition_date(conform(df, schema), time_column))
 
 
 def insert_partitioned(df: DataFrame, table: Table, time_column: str) -> None:
     """Add the columns of ``df`` that the existing ``table`` holds, each row to its own day."""
     table.recover()
-    table.append(with_partition_date(df, time_column).select(*columns(table.read().columns)))
+    rows = with_partition_date(df, time_column).select(*columns(table.read().columns))
+    table.salted().append(rows)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.skew import salted_rebalance
 from tallydock.sources.csv_files import BYTE_ORDER_MARK
 from tallydock.sources.folders import count_entries, folder_uri
 
@@ -37,7 +38,7 @@ def unpack_lines(lines: DataFrame, root: str) -> None:
         F.concat(F.when(is_plain, _PLAIN).otherwise(_ESCAPED), "file_path").alias("shard"),
         F.when(is_plain, text).otherwise(F.url_encode(text)).alias("line_text"),
     )
-    named.hint("rebalance", "shard").write.mode("append").partitionBy("shard").text(root)
+    salted_rebalance(named, ["shard"]).write.mode("append").partitionBy("shard").text(root)
 
 
 def read_unpacked(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, Literal
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallydock.functions.columns import column, columns, quote
+from tallydock.skew import salted_rebalance
 from tallydock.sources.folders import folder_exists, scratch_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -51,17 +52,21 @@ class Table:
     They return the values as text, with ``None`` for the partition of nulls.
 
     Rows are shuffled before a partitioned write, so that a small partition becomes one file and a
-    large one is shared by many tasks. :meth:`unshuffled` saves that where it gains nothing.
+    large one is shared by many tasks. :meth:`unshuffled` and :meth:`salted` change how.
     """
 
     spark: SparkSession
     name: str
     partition_by: tuple[str, ...] = ()
-    rebalance: bool = True
+    shuffle: Literal["adaptive", "salted", "none"] = "adaptive"
 
     def unshuffled(self) -> Table:
         """The same table, for writing rows of which each task holds only a few partitions."""
-        return replace(self, rebalance=False)
+        return replace(self, shuffle="none")
+
+    def salted(self) -> Table:
+        """The same table, for writing rows that are cheap to sample and may crowd one partition."""
+        return replace(self, shuffle="salted")
 
     def exists(self) -> bool:
         """Tell whether the catalog has the table."""
@@ -153,14 +158,16 @@ class Table:
         a row saves a pass with ``may_empty=False``.
         """
         self.prepare(df.schema)
-        covered = _texts(values)
+        covered, existing = _texts(values), self.partitions()
         writer = self.unshuffled() if len(covered) <= _FEW_PARTITIONS else self
-        if covered >= self.partitions():
+        if not covered & existing:
+            writer._overwrite(df, set())
+        elif covered >= existing:
             writer.replace(df, self.properties())
-            return
-        to_clear = list(covered) if may_empty else []
-        self._pending.replace(df, {_COVERED_PARTITIONS: json.dumps(to_clear)})
-        writer._apply_pending()
+        else:
+            to_clear = list(covered) if may_empty else []
+            self._pending.replace(df, {_COVERED_PARTITIONS: json.dumps(to_clear)})
+            writer._apply_pending()
 
     def recover(self) -> None:
         """Undo a half-done :meth:`replace` and finish a half-done :meth:`rewrite_partitions`."""
@@ -216,7 +223,9 @@ class Table:
         if sorted(stored) != sorted(df.columns):
             raise ValueError(f"{self.name} has the columns {stored}, not {df.columns}")
         rows = df.select(*columns(stored))
-        if self.partition_by and self.rebalance:
+        if self.partition_by and self.shuffle == "salted":
+            rows = salted_rebalance(rows, self.partition_by)
+        elif self.partition_by and self.shuffle == "adaptive":
             rows = rows.hint("rebalance", *columns(self.partition_by))
         rows.write.insertInto(self._sql_name, overwrite=overwrite)
 

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallydock.functions.columns import column, columns, sort_key
 from tallydock.operators.duplicates import duplicate_groups
 from tallydock.operators.periods import Periods, issues_per_key
-from tallydock.operators.skew import Lookup
 from tallydock.plans.merges import KeyBlocks, with_batch
+from tallydock.skew import Lookup
 from tallydock.sources.folders import Spool
 from tallydock.sources.tables import Table
 from tallydock.streaming.sinks import Upserter, upsert_into

@@ -18,10 +18,10 @@ from tallydock.functions.dates import utc_date, utc_hour_start
 from tallydock.operators.dimensions import station_regions
 from tallydock.operators.extracts import extract_days
 from tallydock.operators.facts import FACT_KEYS, daily_fact
-from tallydock.operators.skew import Lookup
 from tallydock.parallel import together
 from tallydock.plans.merges import LOAD_BATCH, with_batch
 from tallydock.plans.shard_loads import divide_records
+from tallydock.skew import Lookup
 from tallydock.sources.bikeshare import TRIP_RECORD
 from tallydock.sources.day_tables import PARTITION_DATE, with_partition_date
 from tallydock.sources.literals import calendar, literal_rows
@@ -52,7 +52,8 @@ def ingest_trips(lines: DataFrame, raw: Table, quarantine: Table) -> DataStreamW
         valid, invalid = divide(batch, batch_no)
         together(
             raw.spark,
-            lambda: raw.replace_partitions(valid),
+            # A shard holds few days, so its records need no shuffle.
+            lambda: raw.unshuffled().replace_partitions(valid),
             lambda: quarantine.replace_partitions(invalid),
         )
 

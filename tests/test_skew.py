@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallydock.operators import ordered
 from tallydock.operators.ordered import KeyOrder
 from tallydock.operators.periods import Periods, with_next_start
-from tallydock.operators.skew import hot_keys, repeat_rows, salted_join
 from tallydock.operators.temporal import as_of_join
 from tallydock.session import MIN_TASK_ROWS, configured
+from tallydock.skew import hot_keys, repeat_rows, salted_join, salted_rebalance
 from tests.support import EVERYTHING_IS_LARGE, bag
 
 ROWS = 600_000
@@ -105,3 +105,6 @@ class TestAThirdOfAllRowsInOneKey:
         rows = skewed(spark, hot_key, copies)
         sizes = rows.groupBy("key").count()
         assert_balanced(salted_join(rows, sizes, ["key"], "left", hot_keys(rows, ["key"])))
+
+    def test_partitioned_write(self, spark, hot_key, copies):
+        assert_balanced(salted_rebalance(skewed(spark, hot_key, copies), ["key"]))
