@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.session import is_local
+from tallydock.session import configured, is_local
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def folder_exists(spark: SparkSession, folder: str) -> bool:
@@ -39,6 +41,13 @@ def folder_uri(spark: SparkSession, folder: str) -> str:
     return path.toUri().toString().rstrip("/")
 
 
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small ``file`` on any file system that Spark can write. It must not exist yet."""
+    file_system, path = _resolve(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach and that lasts until the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/tallydock-{purpose}-{uuid.uuid4().hex}"
@@ -62,6 +71,45 @@ class Spool:
         df.write.mode("overwrite").parquet(self._folder)
         return self._spark.read.schema(df.schema).parquet(self._folder)
 
+    def release(self) -> None:
+        """Free the space of what is held. Scans of it must not be used again."""
+        file_system, path = _resolve(self._spark, self._folder)
+        file_system.delete(path, True)
+
+
+class Workspace:
+    """Scratch space for the steps of one job, freed when its ``with`` block ends.
+
+    The shuffle files of a step go as soon as the step is stored, so the job needs disk for its
+    largest step and not for the sum of them.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._purpose = spark, purpose
+        self._spools: list[Spool] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for spool in self._spools:
+            spool.release()
+
+    def spool(self) -> Spool:
+        """A spool that is released with the workspace."""
+        self._spools.append(Spool(self._spark, self._purpose))
+        return self._spools[-1]
+
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Compute a step that is needed only inside the block."""
+        with configured(self._spark, _FREE_SHUFFLES):
+            return self.spool().hold(df)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Compute a result that outlives the block."""
+        with configured(self._spark, _FREE_SHUFFLES):
+            return materialize(df, self._purpose)
+
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once, into a :class:`Spool` of its own."""
