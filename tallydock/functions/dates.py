@@ -23,6 +23,13 @@ def date_range(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def date_runs(days: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last date of each unbroken run of ``days``, in order."""
+    days, step = set(days), timedelta(days=1)
+    firsts = sorted(day for day in days if day - step not in days)
+    return list(zip(firsts, sorted(day for day in days if day + step not in days)))
+
+
 def utc_date(instant: Column) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))

@@ -6,9 +6,10 @@ export date. Dates without an export are skipped, not read as empty.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -67,33 +68,35 @@ def change_feed(exports: DataFrame, layout: Exports) -> DataFrame:
     )
 
 
-def extend_history(
-    history: DataFrame | None, exports: DataFrame, layout: Exports, dates: Sequence[date]
+def splice_history(
+    history: DataFrame | None,
+    exports: DataFrame,
+    layout: Exports,
+    offered: Collection[date],
+    merged: Collection[date],
 ) -> DataFrame:
     """One period per key and run of consecutive exports in which its attributes stay the same.
 
-    ``dates`` are those of ``exports``, preceded, if there is a ``history`` to continue, by the
-    last date that went into it. A period ends at the first export that no longer agrees with it.
+    ``offered`` are the dates of ``exports``, and ``merged`` those that went into ``history``. An
+    export speaks for the time until the next one of either kind. That time is cut out of the stored
+    periods and filled from the export, so it may be early, late or delivered again.
     """
-    rows = _versions(exports, layout).withColumn(
-        "start_dttm", column(layout.day).cast("timestamp_ntz")
+    dates = sorted({*offered, *merged})
+    start, end = F.col("start_dttm"), F.col("end_dttm")
+    keys, attributes = columns(layout.keys), columns(layout.attributes)
+    pieces = _with_schedule(_versions(exports, layout), layout, dates).select(
+        *keys,
+        column(layout.day).cast("timestamp_ntz").alias("start_dttm"),
+        F.col("_next_export").cast("timestamp_ntz").alias("end_dttm"),
+        *attributes,
     )
-    is_open = F.col("end_dttm").isNull()
-    if history is not None:
-        # The open periods say all that the last merged export said.
-        last_export = history.where(is_open).withColumn(layout.day, F.lit(dates[0]))
-        rows = rows.unionByName(last_export.drop("end_dttm"))
-    unchanged = F.col("_was_there") & (F.col("_before") == F.struct(*columns(layout.attributes)))
-    run_start = F.max(F.when(~unchanged, F.col("start_dttm"))).over(_by_date(layout))
-    run_end = F.max_by("_next_export", column(layout.day)).cast("timestamp_ntz")
-    runs = (
-        _with_neighbours(rows, layout, dates)
-        .withColumn("start_dttm", run_start)
-        .groupBy(*columns([*layout.keys, "start_dttm", *layout.attributes]))
-        .agg(run_end.alias("end_dttm"))
-        .select(*columns([*layout.keys, "start_dttm", "end_dttm", *layout.attributes]))
-    )
-    return runs if history is None else runs.unionByName(history.where(~is_open))
+    if history is None:
+        return _joined_up(pieces, layout)
+    if not offered:
+        return history
+    is_touched = end.isNull() | (end >= F.lit(min(offered)).cast("timestamp_ntz"))
+    remains = _outside(history.where(is_touched), dates, set(offered))
+    return _joined_up(pieces.unionByName(remains), layout).unionByName(history.where(~is_touched))
 
 
 def extend_dimension(
@@ -129,16 +132,53 @@ def _by_date(layout: Exports) -> WindowSpec:
     return Window.partitionBy(*columns(layout.keys)).orderBy(column(layout.day))
 
 
-def _with_neighbours(rows: DataFrame, layout: Exports, dates: Sequence[date]) -> DataFrame:
-    """Add the adjacent export dates, whether they hold the key, and its previous attributes."""
+def _outside(periods: DataFrame, dates: Sequence[date], offered: set[date]) -> DataFrame:
+    """The parts of ``periods`` that no offered export speaks for."""
+    turns = [next(run) for _, run in groupby(dates, offered.__contains__)]
+    spans = [span for span in pairwise([*turns, None]) if span[0] not in offered]
+    since, until = (
+        F.lit([span[side] for span in spans]).cast("array<timestamp_ntz>") for side in (0, 1)
+    )
+    clipped = periods.select("*", F.inline(F.arrays_zip(since, until)).alias("_since", "_until"))
+    bounds = {
+        "start_dttm": F.greatest("start_dttm", "_since"),
+        "end_dttm": F.least("end_dttm", "_until"),
+    }
+    lasts = F.coalesce(F.col("start_dttm") < F.col("end_dttm"), F.lit(True))
+    return clipped.withColumns(bounds).where(lasts).drop("_since", "_until")
+
+
+def _joined_up(pieces: DataFrame, layout: Exports) -> DataFrame:
+    """Merge the periods of a key that touch and have the same attributes."""
+    keys, state = columns(layout.keys), F.struct(*columns(layout.attributes))
+    in_time = Window.partitionBy(*keys).orderBy("start_dttm")
+    touches = F.lag("end_dttm").over(in_time).eqNullSafe(F.col("start_dttm"))
+    opens = ~(touches & F.lag(state).over(in_time).eqNullSafe(state))
+    return (
+        pieces.withColumn("_opened", F.when(opens, F.col("start_dttm")))
+        .withColumn("_opened", F.max("_opened").over(in_time))
+        .groupBy(*keys, "_opened", *columns(layout.attributes))
+        .agg(F.max_by("end_dttm", "start_dttm").alias("end_dttm"))
+        .withColumnRenamed("_opened", "start_dttm")
+        .select(*keys, "start_dttm", "end_dttm", *columns(layout.attributes))
+    )
+
+
+def _with_schedule(rows: DataFrame, layout: Exports, dates: Sequence[date]) -> DataFrame:
+    """Add the dates of the exports before and after a row's own."""
     schedule = literal_rows(
         rows.sparkSession,
         list(zip(dates, [None, *dates], [*dates[1:], None])),
         "_export date, _previous_export date, _next_export date",
     )
+    return rows.join(F.broadcast(schedule), column(layout.day) == F.col("_export"))
+
+
+def _with_neighbours(rows: DataFrame, layout: Exports, dates: Sequence[date]) -> DataFrame:
+    """Add the adjacent export dates, whether they hold the key, and its previous attributes."""
     day, by_date = column(layout.day), _by_date(layout)
     seen_before, seen_next = F.lag(day).over(by_date), F.lead(day).over(by_date)
-    return rows.join(F.broadcast(schedule), day == F.col("_export")).withColumns(
+    return _with_schedule(rows, layout, dates).withColumns(
         {
             "_before": F.lag(F.struct(*columns(layout.attributes))).over(by_date),
             "_was_there": F.coalesce(seen_before == F.col("_previous_export"), F.lit(False)),

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallydock.functions.columns import column, columns
+from tallydock.functions.dates import date_range, date_runs
 from tallydock.operators.duplicates import keep_greatest
-from tallydock.operators.extracts import extract_days
 from tallydock.operators.facts import FACT_KEYS, TOTALS, daily_totals, with_mean_duration
-from tallydock.operators.snapshots import Exports, export_dates, extend_dimension, extend_history
+from tallydock.operators.snapshots import Exports, export_dates, extend_dimension, splice_history
 from tallydock.parallel import together
 from tallydock.sources.literals import literal_rows
 from tallydock.sources.tables import Table
@@ -26,7 +26,7 @@ KEY_BLOCK = "key_block"
 LOAD_BATCH = "load_batch"
 
 _KEY_BLOCKS = "tallydock.keyBlocks"
-_LATEST_EXPORT = "tallydock.latestExport"
+_MERGED_EXPORTS = "tallydock.mergedExports"
 
 
 @dataclass(frozen=True)
@@ -143,36 +143,31 @@ def merge_fact(trips: DataFrame, batch_no: int, fact: Table, applied: Table) ->
 
 def merge_dimension(exports: DataFrame, layout: Exports, table: Table) -> None:
     """Upsert exports, in any order, into a dimension that keeps closed keys as inactive."""
-    stored, merged_until = _merge_state(table)
-    latest = max(filter(None, [merged_until, *export_dates(exports, layout)]), default=None)
-    table.replace(extend_dimension(stored, exports, layout, latest), _progress(latest))
+    stored, merged = _merge_state(table)
+    dates = [*merged, *export_dates(exports, layout)]
+    latest = max(dates, default=None)
+    table.replace(extend_dimension(stored, exports, layout, latest), _progress(dates))
 
 
 def merge_history(exports: DataFrame, layout: Exports, table: Table) -> None:
-    """Close and open the periods of a stored history from the exports that are newer than it."""
-    stored, merged_until = _merge_state(table)
+    """Merge whole exports, in any order, into a stored history without reading earlier ones.
+
+    An export that is delivered again takes the place of its first delivery.
+    """
+    stored, merged = _merge_state(table)
     offered = export_dates(exports, layout)
-    dates = [day for day in offered if merged_until is None or day > merged_until]
-    if len(dates) < len(offered):
-        log.info("%s already reaches %s; exports up to then are skipped", table.name, merged_until)
-    if stored is not None and not dates:
-        return
-    newer = extract_days(exports, layout.day, dates)
-    if merged_until is None:
-        history = extend_history(None, newer, layout, dates)
-    else:
-        history = extend_history(stored, newer, layout, [merged_until, *dates])
-    table.replace(history, _progress(max(dates, default=None)))
+    history = splice_history(stored, exports, layout, offered, merged)
+    table.replace(history, _progress([*merged, *offered]))
 
 
-def _merge_state(table: Table) -> tuple[DataFrame | None, date | None]:
-    """The stored rows and the latest export in them, which are always replaced together."""
+def _merge_state(table: Table) -> tuple[DataFrame | None, list[date]]:
+    """The stored rows and the dates of the exports in them, which are always replaced together."""
     table.recover()
     if not table.exists():
-        return None, None
-    latest = table.properties().get(_LATEST_EXPORT)
-    return table.read(), date.fromisoformat(latest) if latest else None
+        return None, []
+    runs = (run.split("/") for run in table.properties()[_MERGED_EXPORTS].split())
+    return table.read(), [day for run in runs for day in date_range(*map(date.fromisoformat, run))]
 
 
-def _progress(latest: date | None) -> dict[str, str]:
-    return {_LATEST_EXPORT: latest.isoformat()} if latest else {}
+def _progress(dates: Sequence[date]) -> dict[str, str]:
+    return {_MERGED_EXPORTS: " ".join(f"{first}/{last}" for first, last in date_runs(dates))}

@@ -74,6 +74,15 @@ def test_exports_merge_alike_in_other_batches(spark, namespace, awkward_dir):
     assert overlaps(history.read(), Periods(["station_id"])).isEmpty()
 
 
+def test_a_history_is_the_same_for_any_order_of_exports(spark, namespace, awkward_dir):
+    exports = read_source(spark, awkward_dir, "station_exports")
+    history, day = Table(spark, f"{namespace}.history"), F.dayofmonth("export_date")
+    misreported = exports.where(day % 3 == 0).withColumn("name", F.lit("to be corrected"))
+    for batch in (misreported, *(exports.where(day % 3 == rest) for rest in (2, 0, 1))):
+        merges.merge_history(batch, jobs.STATION_EXPORTS, history)
+    assert_matches_sql(history.read(), jobs.STATION_HISTORY_MERGE_SQL, awkward_dir)
+
+
 def deliveries(spark, namespace, *rows):
     table = Table(spark, f"{namespace}.raw", ("day",))
     copies = [(1, 6, TWO), (1, 7, TWO), (2, 8, TWO), (None, 9, None), (None, 3, None)]
