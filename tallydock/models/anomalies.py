@@ -51,8 +51,8 @@ def anomaly_scores(measures: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Give each station day a deviation per signal and their joint size, ``anomaly_score``.
 
     ``main_signal`` names the largest deviation, and ``day_rank`` is 1 for a day's most suspicious
-    station. A rate below the network's is no anomaly. A run date without trips between a station's
-    first and last is scored too, because a missing day is the most suspicious of all.
+    station. A rate below the network's is no anomaly. Every run date since a station's first trip
+    is scored, because a missing day is the most suspicious of all.
     """
     measures = materialize(measures, "station-days")
     rows, timed, log_sum = F.col("trip_rows"), F.col("timed_rows"), F.col("log_sum")
@@ -94,10 +94,11 @@ def anomaly_scores(measures: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 
 def _with_silent_days(measures: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     in_run = on_days(measures, "trip_date", run_dates)
+    first, last = (F.lit(pick(run_dates, default=None)).cast("date") for pick in (min, max))
     expected = (
-        measures.where(in_run)
+        measures.where(F.col("trip_date") <= last)
         .groupBy("start_station_id")
-        .agg(F.sequence(F.min("trip_date"), F.max("trip_date")).alias("open_days"))
+        .agg(F.sequence(F.greatest(F.min("trip_date"), first), last).alias("open_days"))
         .select(F.explode("open_days").alias("trip_date"), "start_station_id")
         .where(in_run)
     )

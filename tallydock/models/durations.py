@@ -18,9 +18,6 @@ from tallydock.functions.dates import is_weekend, utc_date
 from tallydock.skew import Lookup
 from tallydock.sources.folders import materialize
 
-# Training durations are held within these seconds, so a bike kept for days moves no mean far.
-_SHORTEST, _LONGEST = 30, 6 * 3_600
-
 # An effect is shrunk as if this many more rows had shown none.
 _PRIOR_ROWS = 2.0
 
@@ -38,13 +35,12 @@ class DurationModel:
     @classmethod
     def fit(cls, trips: DataFrame) -> DurationModel:
         """Learn from the trips with a positive duration, reading them once."""
-        clipped = F.least(F.greatest("duration_sec", F.lit(_SHORTEST)), F.lit(_LONGEST))
         rows, log_sum = F.col("rows"), F.col("log_sum")
         cells = materialize(
             trips.where(F.col("duration_sec") > 0)
             .withColumns(_factors())
             .groupBy(*_factors())
-            .agg(F.count("*").alias("rows"), F.sum(F.log(clipped)).alias("log_sum")),
+            .agg(F.count("*").alias("rows"), F.sum(F.log("duration_sec")).alias("log_sum")),
             "duration-cells",
         )
         mean = cells.agg(F.sum(log_sum) / F.sum(rows)).first()[0]

@@ -68,13 +68,16 @@ def reporting_issues(
 ) -> DataFrame:
     """The run dates for which a reporter has not sent exactly one figure.
 
-    ``issue`` is ``missing`` for a date between the reporter's first and last, ``no_figure`` if
-    its reports are all null, ``conflicting`` if their figures differ, or else ``repeated``.
+    ``issue`` is ``missing`` for any date after the reporter's first report ever, ``no_figure`` if
+    its reports are all null, ``conflicting`` if their figures differ, or else ``repeated``. Reports
+    that name nobody are ``no_reporter``. A date's rows do not depend on the other run dates.
     """
     who, day, n_reports = column(reporter), column(date_column), F.col("n_reports")
+    first, last = (F.lit(pick(run_dates, default=None)).cast("date") for pick in (min, max))
     sent = (
-        extract_days(reports, date_column, run_dates)
-        .where(who.isNotNull())
+        reports.where(day <= last)
+        # Earlier reports only show that the reporter exists, so they count as those of one day.
+        .withColumn(date_column, F.greatest(day, F.date_sub(first, 1)))
         .groupBy(who, day)
         .agg(
             F.count("*").alias("n_reports"),
@@ -84,15 +87,17 @@ def reporting_issues(
     )
     # A reporter has one row per date here, and each row also stands for the silence after it.
     next_day = F.lead(day).over(Window.partitionBy(who).orderBy(day))
+    silent_until = F.when(who.isNull(), day).otherwise(F.coalesce(F.date_sub(next_day, 1), last))
     was_sent = F.col("_day") == day
     issue = (
-        F.when(n_reports == 0, "missing")
+        F.when(who.isNull(), "no_reporter")
+        .when(n_reports == 0, "missing")
         .when(F.col("lowest").isNull(), "no_figure")
         .when(F.col("lowest") != F.col("highest"), "conflicting")
         .when(n_reports > 1, "repeated")
     )
     every_day = (
-        sent.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
+        sent.withColumn("_until", silent_until)
         .withColumn("_day", F.explode(F.sequence(day, "_until")))
         .select(
             who,

@@ -83,7 +83,8 @@ def fleet_report_audit(
     """The days for which a fleet did not report exactly one figure.
 
     The mart publishes reports as they come, so a ``missing``, ``repeated`` or ``conflicting`` one,
-    or one with ``no_figure``, would go straight to its readers.
+    or one with ``no_figure`` or ``no_reporter``, would go straight to its readers. A fleet is
+    expected on every day from its first report on.
     """
     reports = read_source(spark, data_dir, "bike_trips_daily")
     return counts.reporting_issues(
@@ -92,18 +93,19 @@ def fleet_report_audit(
 
 
 FLEET_REPORT_AUDIT_SQL = f"""
-WITH reports AS (SELECT * FROM bike_trips_daily JOIN {BUSINESS_CALENDAR} ON trip_date = run_date),
-expected AS (
-    SELECT fleet_code, run_date
-    FROM (SELECT fleet_code, min(run_date) AS since, max(run_date) AS till FROM reports GROUP BY 1)
-    JOIN {BUSINESS_CALENDAR} ON run_date BETWEEN since AND till WHERE fleet_code IS NOT NULL
+WITH expected AS (
+    SELECT fleet_code AS fleet, run_date
+    FROM (SELECT fleet_code, min(trip_date) AS since FROM bike_trips_daily GROUP BY 1)
+    JOIN {BUSINESS_CALENDAR} ON run_date >= since
 )
-SELECT fleet_code, run_date AS trip_date, count(reports.trip_date) AS n_reports,
+SELECT fleet AS fleet_code, run_date AS trip_date, count(reports.trip_date) AS n_reports,
        min(number_of_trips_daily) AS lowest, max(number_of_trips_daily) AS highest,
-       CASE WHEN n_reports = 0 THEN 'missing' WHEN lowest IS NULL THEN 'no_figure'
+       CASE WHEN fleet IS NULL THEN if(n_reports > 0, 'no_reporter', NULL)
+            WHEN n_reports = 0 THEN 'missing' WHEN lowest IS NULL THEN 'no_figure'
             WHEN lowest < highest THEN 'conflicting' WHEN n_reports > 1 THEN 'repeated' END AS issue
-FROM expected LEFT JOIN reports USING (fleet_code, run_date)
-GROUP BY fleet_code, run_date HAVING issue IS NOT NULL
+FROM expected LEFT JOIN bike_trips_daily reports
+    ON reports.fleet_code IS NOT DISTINCT FROM fleet AND reports.trip_date = run_date
+GROUP BY fleet, run_date HAVING issue IS NOT NULL
 """
 
 

@@ -113,12 +113,13 @@ def test_each_kind_of_planted_fault_tops_its_day(spark, tmp_path):
                 CASE day WHEN '01-03' THEN duration_sec * 5 WHEN '01-04' THEN NULL
                          ELSE duration_sec END AS duration_sec,
                 if(day = '01-05', loaded_at + INTERVAL 3 DAY, loaded_at) AS loaded_at)
-            FROM (FROM marked WHERE day <> '01-08' UNION ALL FROM marked WHERE day = '01-09')""",
+            FROM (FROM marked WHERE day NOT IN ('01-08', '01-21')
+                  UNION ALL FROM marked WHERE day = '01-09')""",
     )
     scores = models.load_anomaly_scores(spark, faulty)
     leaders = scores.where("day_rank = 1 AND start_station_id = '42'")
     signals = dict(leaders.select("trip_date", "main_signal").collect())
-    planted = {3: "duration", 4: "nulls", 5: "lateness", 8: "volume", 9: "repeats"}
+    planted = {3: "duration", 4: "nulls", 5: "lateness", 8: "volume", 9: "repeats", 21: "volume"}
     assert {day: signals.get(date(2018, 1, day)) for day in planted} == planted
     assert scores.where("anomaly_score > 5").count() < 0.01 * scores.count()
 
