@@ -12,7 +12,7 @@ from tallydock.operators.duplicates import duplicate_groups, first_deliveries
 from tallydock.operators.period_rewrites import repair_periods
 from tallydock.operators.periods import Periods, period_report
 from tallydock.parallel import together
-from tallydock.skew import Lookup
+from tallydock.skew import Lookup, salted_rebalance
 from tallydock.sources.folders import materialize
 from tallydock.sources.tables import Table
 
@@ -61,12 +61,10 @@ def repair_history(
 
 
 def _rewrite_without_copies(table: Table, arrival: str, content: Column, suspects: Lookup) -> None:
-    dirty, every = table.partitions_of(suspects.rows.select("_partition.*")), table.partitions()
+    places = suspects.rows.select("_partition.*")
+    dirty = table.partitions_of(places)
     if not dirty:
         return
-    if 2 * len(dirty) > len(every):
-        # A whole table is written once, where single partitions are written twice.
-        dirty = every
     rows = table.read_partitions(dirty)
     if not suspects.small:
         table.rewrite_partitions(first_deliveries(rows, arrival), dirty, may_empty=False)
@@ -74,5 +72,5 @@ def _rewrite_without_copies(table: Table, arrival: str, content: Column, suspect
     marked, is_suspect = suspects.attach(rows.select("*", content)), F.col("_partition").isNotNull()
     single = marked.where(~is_suspect).select(*columns(rows.columns))
     copies = marked.where(is_suspect).select(*columns(rows.columns))
-    firsts = first_deliveries(copies, arrival).hint("rebalance", *columns(table.partition_by))
+    firsts = salted_rebalance(first_deliveries(copies, arrival), table.partition_by, places)
     table.unshuffled().rewrite_partitions(single.union(firsts), dirty, may_empty=False)

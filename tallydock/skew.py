@@ -45,10 +45,8 @@ class WorkSample:
 
 def sample_work(df: DataFrame, row_count: int | None = None) -> WorkSample | None:
     """Sample ``df``, or return ``None`` if the whole of it is work for a single task."""
-    spark = df.sparkSession
     total = df.count() if row_count is None else row_count
-    tasks = min(_MAX_TASKS, shuffle_partitions(spark))
-    task_rows = max(setting(spark, MIN_TASK_ROWS), total / tasks)
+    task_rows = _task_rows(df.sparkSession, total)
     if total <= task_rows:
         return None
     share_rows = math.ceil(task_rows / SHARES_PER_TASK)
@@ -112,14 +110,23 @@ def salted_join(
     return with_salt(left, keys, hot).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def salted_rebalance(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring each key's rows together for a write, but divide those of a hot key between tasks.
+def salted_rebalance(
+    df: DataFrame, keys: Sequence[str], keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """Bring each partition's rows together for a write, but divide a hot one between tasks.
 
     Adaptive execution alone can miss a hot key, because wide shuffles report average block sizes.
+    A write has few partitions, so one count of ``df``, or of ``keyed_like``, sizes them all.
     """
-    hot = hot_keys(df, keys)
-    if hot is None:
+    spark = df.sparkSession
+    sizes = (keyed_like or df).groupBy(*columns(keys)).agg(F.count("*").alias("_ways"))
+    counted = sizes.toArrow()
+    rows = counted["_ways"].to_numpy()
+    task_rows = _task_rows(spark, int(rows.sum()))
+    if not (rows > task_rows).any():
         return df.hint("rebalance", *columns(keys))
+    hot = spark.createDataFrame(counted.filter(rows > task_rows), sizes.schema)
+    hot = hot.withColumn("_ways", F.ceil(F.col("_ways") * SHARES_PER_TASK / task_rows))
     return with_salt(df, keys, hot).hint("rebalance", *columns([*keys, "_salt"])).drop("_salt")
 
 
@@ -171,6 +178,10 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     )
 
 
+def _task_rows(spark: SparkSession, total: int) -> float:
+    return max(setting(spark, MIN_TASK_ROWS), total / min(_MAX_TASKS, shuffle_partitions(spark)))
+
+
 def _bytes(value: Column, kind: T.DataType) -> Column:
     """A generous measure of the memory that a value takes in a broadcast."""
     if isinstance(kind, T.StructType):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any, Literal
 from urllib.parse import unquote
@@ -149,25 +149,29 @@ class Table:
             self._overwrite(df.where(self._within(df, covered)), covered)
 
     def rewrite_partitions(
-        self, df: DataFrame, values: Iterable[object], may_empty: bool = True
+        self,
+        df: DataFrame,
+        values: Iterable[object],
+        may_empty: bool = True,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Replace the partitions ``values`` with ``df``, which reads those of them that exist.
 
         Such rows have no other source, so they are saved before the table is touched, and
         :meth:`recover` can finish the work. A caller who knows that each of the partitions keeps
-        a row saves a pass with ``may_empty=False``.
+        a row saves a check with ``may_empty=False``. ``arrange`` deals the saved rows to the
+        writing tasks, in place of the usual shuffle.
         """
         self.prepare(df.schema)
-        covered, existing = _texts(values), self.partitions()
-        writer = self.unshuffled() if len(covered) <= _FEW_PARTITIONS else self
-        if not covered & existing:
-            writer._overwrite(df, set())
-        elif covered >= existing:
-            writer.replace(df, self.properties())
-        else:
+        self._require_partition_overwrite()
+        covered = _texts(values)
+        writer = self.unshuffled() if arrange or len(covered) <= _FEW_PARTITIONS else self
+        if covered & self.partitions():
             to_clear = list(covered) if may_empty else []
             self._pending.replace(df, {_COVERED_PARTITIONS: json.dumps(to_clear)})
-            writer._apply_pending()
+            writer._apply_pending(arrange)
+        else:
+            writer._overwrite(arrange(df) if arrange else df, set())
 
     def recover(self) -> None:
         """Undo a half-done :meth:`replace` and finish a half-done :meth:`rewrite_partitions`."""
@@ -232,13 +236,20 @@ class Table:
     def _overwrite(self, df: DataFrame, covered: set[str | None]) -> None:
         self._require_partition_overwrite()
         stale = covered & self.partitions() if covered else set()
-        if not stale:
-            self._insert(df, overwrite=True)
-            return
-        filled = self.partitions_of(df)
-        if filled:
-            self._insert(df, overwrite=True)
-        self.drop_partitions(stale - filled)
+        before = self._first_files(stale)
+        self._insert(df, overwrite=True)
+        # Every write names its files anew, so a partition that keeps its files has got no rows.
+        after = self._first_files(stale)
+        if unfilled := [value for value in stale if before.get(value) == after.get(value)]:
+            self.drop_partitions(unfilled)
+
+    def _first_files(self, values: set[str | None]) -> dict[str | None, str]:
+        """The least file name in each of these partitions. No column is read for it."""
+        if not values:
+            return {}
+        by_partition = self.read_partitions(values).groupBy(column(self.partition_by[0]))
+        files = by_partition.agg(F.min("_metadata.file_name"))
+        return dict(files.select(files[0].cast("string"), files[1]).collect())
 
     def _describe(self) -> dict[str, Any]:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name} AS JSON").first()[0])
@@ -263,9 +274,10 @@ class Table:
         if (mode or self.spark.conf.get(_OVERWRITE_SETTING)).lower() != "dynamic":
             raise ValueError(f"Set {_OVERWRITE_SETTING} to dynamic to replace parts of {self.name}")
 
-    def _apply_pending(self) -> None:
+    def _apply_pending(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
         covered = json.loads(self._pending.properties()[_COVERED_PARTITIONS])
-        self._overwrite(self._pending.read(), set(covered))
+        saved = self._pending.read()
+        self._overwrite(arrange(saved) if arrange else saved, set(covered))
         self._pending._drop()
 
     def _rename(self, target: Table) -> None:

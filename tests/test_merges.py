@@ -104,10 +104,22 @@ def test_a_cleanup_of_some_days_that_stops_loses_no_row_and_skips_clean_days(spa
 
 def test_a_cleanup_of_most_days_that_stops_loses_no_row(spark, namespace):
     table = deliveries(spark, namespace, (1, 5, ONE))
-    with crash_in(Table, "_rename", call=2), pytest.raises(Crash):
+    untouched = files_of(table, ONE)
+    with crash_in(Table, "_rename"), pytest.raises(Crash):
         remove_copies(table, "arrival")
     report = remove_copies(table, "arrival")
     assert set(bag(report)) == {(ONE, 1, 1, 5), (TWO, 3, 2, 8), (None, 2, 1, 3)}
+    assert files_of(table, ONE) == untouched
+
+
+def test_an_external_table_is_cleaned_even_if_every_day_is_dirty(spark, namespace, tmp_path):
+    spark.sql(
+        f"CREATE TABLE {namespace}.raw (id bigint, arrival bigint, day date) USING parquet "
+        f"OPTIONS (partitionOverwriteMode = 'dynamic') PARTITIONED BY (day) LOCATION '{tmp_path}'"
+    )
+    report = remove_copies(deliveries(spark, namespace), "arrival")
+    assert set(bag(report)) == {(TWO, 3, 2, 8), (None, 2, 1, 3)}
+    assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
 @pytest.mark.usefixtures("either_size")
