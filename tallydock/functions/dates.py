@@ -69,21 +69,29 @@ def later_by(time: Column, kind: DataType, length: timedelta) -> Column:
     return time.cast("timestamp_ntz") + F.lit(length)
 
 
+def day_start(df: DataFrame, name: str, day: date) -> Column:
+    """The first value of the column that falls on ``day``. A comparison with it is pushed down."""
+    return _midnight(_date_literal(day), df.schema[name].dataType)
+
+
 def on_days(df: DataFrame, name: str, days: Iterable[date]) -> Column:
     """True where the column falls on one of ``days``.
 
-    The test is a range on the bare column, so files, row groups and partitions can be skipped.
+    The test is a range on the bare column for each run of days, so the files, row groups and
+    partitions around and between them can be skipped.
     """
-    days = sorted(set(days))
-    if not days:
-        return F.lit(False)
-    kind = df.schema[name].dataType
-    opening = _midnight(_date_literal(days[0]), kind)
-    closing = _midnight(F.date_add(_date_literal(days[-1]), 1), kind)
-    in_range = (column(name) >= opening) & (column(name) < closing)
-    if len(days) == (days[-1] - days[0]).days + 1:
-        return in_range
-    return in_range & day_of(df, name).isin([_date_literal(day) for day in days])
+    value, step = column(name), timedelta(days=1)
+    ranges = [
+        (value >= day_start(df, name, first)) & (value < day_start(df, name, last + step))
+        for first, last in date_runs(days)
+    ]
+    return _any_of(ranges) if ranges else F.lit(False)
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced disjunction, which stays shallow however many conditions it has."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
 
 
 def _date_literal(day: date) -> Column:

@@ -12,6 +12,7 @@ from tallydock.functions.text import null_if_empty
 from tallydock.operators import counts, dimensions
 from tallydock.operators.duplicates import reconcile
 from tallydock.operators.extracts import extract_days
+from tallydock.operators.facts import daily_fact
 from tallydock.operators.integrity import missing_ranges
 from tallydock.operators.records import valid_records
 from tallydock.plans.screening import screen, trip_rules
@@ -34,7 +35,8 @@ def day_count_check(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = BUSINESS_DAYS
 ) -> DataFrame:
     """Whether the daily fact has rows for each run date, and how many."""
-    return counts.day_count_check(star.daily_fact(spark, data_dir), "trip_date", run_dates)
+    trips = extract_days(read_source(spark, data_dir, "trips"), "start_date", run_dates)
+    return counts.day_count_check(daily_fact(trips), "trip_date", run_dates)
 
 
 DAY_COUNT_CHECK_SQL = f"""

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.functions.dates import day_of
+from tallydock.functions.dates import day_start
 from tallydock.operators.extracts import extract_day
 from tallydock.operators.facts import FACT_COLUMNS, arrived_late, daily_fact
 from tallydock.queries.schedule import RUN_DATE, by_arrival
@@ -27,10 +27,10 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trips = conform(read_source(spark, data_dir, "trips"), TRIP_RECORD)
     staging = Table(spark, f"{scratch_namespace(spark, 'staging')}.trips")
-    day = day_of(trips, "start_date")
-    staging.append(trips.where(day < RUN_DATE))
+    midnight = day_start(trips, "start_date", RUN_DATE)
+    staging.append(trips.where(trips["start_date"] < midnight))
     staging.append(extract_day(trips, "start_date", RUN_DATE))
-    staging.append(trips.where(day >= RUN_DATE))
+    staging.append(trips.where(trips["start_date"] >= midnight))
     return staging.read()
 
 
@@ -102,7 +102,7 @@ def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = Table(spark, f"{scratch_namespace(spark, 'dwh')}.facts_trips_daily", ("trip_date",))
     restated = daily_fact(trips, run_date=RUN_DATE)
     fact.replace(daily_fact(trips.where(~arrived_late())))
-    fact.replace_partitions(daily_fact(trips), [RUN_DATE])
+    fact.replace_partitions(restated, [RUN_DATE])
     # The run date's fact has no row for the next day, so that day is left empty.
     fact.replace_partitions(restated, [RUN_DATE + timedelta(days=1)])
     return fact.read().select(*FACT_COLUMNS)

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -26,9 +27,29 @@ def explain(spark, capsys):
         yield plan_of
 
 
-def test_the_run_date_reaches_the_scan_as_a_range(explain):
-    plan = explain("extract_day")
-    assert "GreaterThanOrEqual(start_date," in plan and "LessThan(start_date," in plan
+def pushed_bounds(plan):
+    return re.findall(r"(GreaterThanOrEqual|LessThan)\(start_date,", plan)
+
+
+@pytest.mark.parametrize("job", ["extract_day", "day_count_check"])
+def test_the_run_date_reaches_the_scan_as_a_range(explain, job):
+    assert pushed_bounds(explain(job)) == ["GreaterThanOrEqual", "LessThan"]
+
+
+def test_distant_run_dates_reach_the_scan_as_separate_ranges(spark, explain):
+    days = [date(2017, 12, 11), date(2017, 12, 12), date(2018, 1, 21)]
+    plan = explain(QUERIES["day_count_check"].run(spark, data_dir("sf0.001"), days))
+    assert pushed_bounds(plan) == ["GreaterThanOrEqual", "LessThan"] * 2
+
+
+@pytest.mark.parametrize(
+    "job, write, bounds",
+    [("table_append", "append", [1, 2, 1]), ("partitioned_write", "replace_partitions", [2, 2])],
+)
+def test_writes_of_some_days_scan_only_those_days(spark, explain, job, write, bounds):
+    with mock.patch.object(Table, write, autospec=True, side_effect=getattr(Table, write)) as spy:
+        QUERIES[job].run(spark, data_dir("sf0.001"))
+    assert [len(pushed_bounds(explain(call.args[1]))) for call in spy.call_args_list] == bounds
 
 
 def test_the_fact_reads_four_columns(explain):
