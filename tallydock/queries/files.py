@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallydock.operators.extracts import extract_day
 from tallydock.operators.records import LOADED
@@ -34,14 +35,18 @@ def jdbc_export_csv(
     """Land a query on the operational station table as CSV, and read the files back.
 
     The read is divided by ``split_column`` over several connections. Without a ``database``, the
-    folder's copy of the table is exported.
+    query runs over the folder's copy of the table.
     """
-    folder = scratch_folder(spark, "stations")
     if database is None:
-        csv_files.export_csv(read_source(spark, data_dir, "stations"), folder)
+        copies = {"stations": read_source(spark, data_dir, "stations")}
+        result = jdbc.query_copies(spark, query, copies)
     else:
-        jdbc.export_query(spark, database, query, folder, split_column)
-    return csv_files.read_csv(spark, folder, STATIONS)
+        result = jdbc.read_query(spark, database, query, split_column)
+    folder = scratch_folder(spark, "stations")
+    csv_files.export_csv(result, folder)
+    declared = {field.name: field for field in as_schema(STATIONS)}
+    schema = StructType([declared.get(field.name.lower(), field) for field in result.schema])
+    return csv_files.read_export(spark, folder, schema)
 
 
 JDBC_EXPORT_CSV_SQL = "SELECT station_id, name, region_id, capacity FROM stations"
@@ -55,7 +60,7 @@ def csv_export_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trips, folder = read_source(spark, data_dir, "trips"), scratch_folder(spark, "trips")
     csv_files.export_csv(trips, folder, shard_rows=csv_files.balanced_shard_rows(trips))
-    return csv_files.read_csv(spark, folder, TRIPS)
+    return csv_files.read_export(spark, folder, TRIPS)
 
 
 CSV_EXPORT_SHARDED_SQL = f"SELECT * EXCLUDE (trip_date) FROM {DATED_TRIPS}"

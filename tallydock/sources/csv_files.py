@@ -19,7 +19,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tallydock.functions.columns import column
 from tallydock.functions.dates import on_days
 from tallydock.skew import salted_rebalance
-from tallydock.sources.folders import count_entries, folder_exists
+from tallydock.sources.csv_checks import line_ending
+from tallydock.sources.folders import Workspace, count_entries, folder_exists
 from tallydock.sources.schemas import Schema, as_schema, require_values, required_fields
 from tallydock.sources.tables import Table
 
@@ -49,11 +50,15 @@ def export_csv(
     """Write ``df`` as shards of whole records, in place of any earlier export in ``folder``.
 
     Raises ``FileExistsError`` if the folder holds anything else, so a wrong path destroys nothing.
+    An earlier export stays until all new rows are stored aside, so a failing source cannot cost it.
     """
     spark = df.sparkSession
-    if count_entries(spark, folder, "*") > count_entries(spark, folder, _EXPORT_ENTRIES):
+    earlier = count_entries(spark, folder, _EXPORT_ENTRIES)
+    if count_entries(spark, folder, "*") > earlier:
         raise FileExistsError(f"{folder} holds something other than an earlier export")
-    _writer(df, df.columns, shard_rows).csv(folder, header=header)
+    rows = _exportable(df, df.columns)
+    with Workspace(spark, "export") as workspace:
+        _writer(workspace.hold(rows) if earlier else rows, shard_rows).csv(folder, header=header)
 
 
 def balanced_shard_rows(df: DataFrame) -> int:
@@ -65,11 +70,22 @@ def balanced_shard_rows(df: DataFrame) -> int:
 def read_csv(
     spark: SparkSession, paths: str | Sequence[str], schema: Schema, **options: str | bool
 ) -> DataFrame:
-    """Read files, folders or wildcards under a declared schema.
+    """Read files, folders or wildcards from outside under a declared schema.
 
-    A malformed record or a null in a required field fails the job that reads it. ``options`` go
-    to Spark's CSV reader, for files with a header or another dialect.
+    Their quoting is checked at once, and their records may all end in LF or all in CRLF. Any other
+    malformed record, or a null in a required field, fails the job that reads it. ``options`` go to
+    Spark's CSV reader, for files with a header or another separator.
     """
+    paths = [paths] if isinstance(paths, str) else paths
+    separator = options.get("sep", options.get("delimiter", ","))
+    ending = line_ending(spark, paths, separator, options.get("quote", '"'))
+    return read_export(spark, paths, schema, **{"lineSep": ending, **options})
+
+
+def read_export(
+    spark: SparkSession, paths: str | Sequence[str], schema: Schema, **options: str | bool
+) -> DataFrame:
+    """Like :func:`read_csv` for files that this module wrote, whose quoting needs no check."""
     schema = as_schema(schema)
     strict = {
         "multiLine": True,
@@ -123,7 +139,7 @@ def export_dated(
     fields = [name for name in df.columns if name != date_column]
     if rebalance:
         df = salted_rebalance(df, [date_column])
-    writer = _writer(df, fields, SHARD_ROWS)
+    writer = _writer(_exportable(df, fields), SHARD_ROWS)
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(date_column).csv(root)
     for day in emptied:
         export_csv(df.drop(date_column).limit(0), dated_folder(root, day, date_column))
@@ -146,10 +162,10 @@ def read_dated(
     """Read all dated folders, or only those of ``days``, with each row's date from its folder."""
     dated = StructType([*as_schema(schema), StructField(date_column, DateType())])
     if days is None:
-        return read_csv(spark, root, dated)
+        return read_export(spark, root, dated)
     exported = _exported(spark, root, date_column, days)
     folders = [dated_folder(root, day, date_column) for day in exported]
-    return read_csv(spark, folders, dated, basePath=root)
+    return read_export(spark, folders, dated, basePath=root)
 
 
 def _exported(spark: SparkSession, root: str, date_column: str, days: Iterable[date]) -> list[date]:
@@ -160,10 +176,12 @@ def _exported(spark: SparkSession, root: str, date_column: str, days: Iterable[d
     ]
 
 
-def _writer(df: DataFrame, fields: Sequence[str], shard_rows: int) -> DataFrameWriter:
-    if len(fields) == 1:
-        # A record of a single null would be a blank line, which readers skip.
-        df = require_values(df, fields)
+def _exportable(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A record of a single null would be a blank line, which readers skip, and is refused."""
+    return require_values(df, fields) if len(fields) == 1 else df
+
+
+def _writer(df: DataFrame, shard_rows: int) -> DataFrameWriter:
     return df.write.mode("overwrite").options(
         **_DIALECT,
         # A record that starts with this character is quoted, so that no reader strips it.

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
+from tallydock.functions.columns import quote
 from tallydock.sources.csv_files import export_csv
 
 
@@ -57,6 +58,14 @@ def read_query(
     return read_table(spark, database, f"({query.strip().rstrip(';')}) q", split_column)
 
 
+def query_copies(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run a SELECT in Spark, over copies of its ``tables``, where no database can be reached."""
+    named = ", ".join(f"{quote(name)} AS (FROM {{table_{at}}})" for at, name in enumerate(tables))
+    select = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    copies = {f"table_{at}": table for at, table in enumerate(tables.values())}
+    return spark.sql(f"WITH {named} SELECT * FROM ({select}\n)", **copies)
+
+
 def export_query(
     spark: SparkSession,
     database: Database,

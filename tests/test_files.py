@@ -87,13 +87,19 @@ def test_a_lone_null_is_refused_rather_than_lost(spark, tmp_path):
 
 
 # These records are corrupted on purpose.
-@pytest.mark.parametrize("bad", ["region_id,name", "2", "2,a,b", ",No id", "2.5,a", '2,"a"b'])
+@pytest.mark.parametrize(
+    "bad",
+    [
+        *("region_id,name", "2", "2,a,b", ",No id", "2.5,a", '2,"a"b'),
+        *('3,North\n4,"East\n5,South\n6,West\n', '2,"1', '1,5"\n2,"', "1,a\r\n2,b\n3,c\r\n"),
+    ],
+)
 @pytest.mark.parametrize("mode", ["replace", "append"])
 def test_one_bad_record_refuses_the_load(spark, namespace, tmp_path, bad, mode):
     root = land(tmp_path, {"old/0.csv": "1,03\n", "new/0.csv": "3,West\n", "new/1.csv": bad})
     table = Table(spark, f"{namespace}.regions")
     csv_files.load_csv(f"{root}/old", REGION_FIELDS, table, mode)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|Required field region_id"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|Required field region_id|new/1.csv"):
         csv_files.load_csv(f"{root}/new", REGION_FIELDS, table, mode)
     assert bag(table.read()) == {(1, "03"): 1}
 
@@ -109,6 +115,26 @@ def test_loads_take_wildcards_and_other_dialects(spark, namespace, tmp_path):
     assert bag(table.read()) == {(3, "c"): 1}
 
 
+def test_a_line_ending_never_leaks_into_a_value(spark, tmp_path):
+    root = land(tmp_path, {"0.csv": '1,North\r\n2,\r\n3,"a\r\nb\n""c"""\r\n4,last', "1.csv": "5,x"})
+    rows = csv_files.read_csv(spark, root, REGION_FIELDS)
+    assert dict(rows.collect()) == {1: "North", 2: None, 3: 'a\r\nb\n"c"', 4: "last", 5: "x"}
+
+
+def test_a_failed_export_keeps_the_earlier_one(spark, tmp_path):
+    csv_files.export_csv(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="source is down"):
+        failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('source is down')) AS id")
+        csv_files.export_csv(failing, str(tmp_path))
+    assert bag(csv_files.read_export(spark, str(tmp_path), "id bigint")) == {(0,): 1, (1,): 1}
+
+
+def test_an_export_follows_its_query_without_a_database(spark):
+    query = "SELECT name, capacity FROM stations WHERE capacity > 30 AND name <> '{x}';"
+    folder = data_dir("sf0.01")
+    assert_matches_sql(jdbc_export_csv(spark, folder, query=query), query, folder)
+
+
 def test_a_snapshot_replaces_only_its_own_date(spark, tmp_path):
     root, schema = str(tmp_path), "id bigint, name string"
 
