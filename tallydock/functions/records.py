@@ -22,8 +22,13 @@ _DATE_TIME = _DATE + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6
 def split_record(line: Column) -> Column:
     """The fields of a record as written, quotes included; null if the quoting is invalid."""
     well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"') | well_quoted, split_valid_record(line))
+
+
+def split_valid_record(line: Column) -> Column:
+    """Like :func:`split_record`, for a record whose quoting is known to be valid."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).otherwise(quoted_fields)
 
 
 def field_text(field: Column) -> Column:
@@ -38,11 +43,15 @@ def strict_cast(text: Column, kind: T.DataType) -> Column:
         text = _matching(text, _INTEGER)
     elif isinstance(kind, T.DateType):
         text = _matching(text, _DATE)
-    elif isinstance(kind, T.TimestampNTZType):
+    elif isinstance(kind, T.TimestampNTZType | T.TimestampType):
         text = _matching(text, _DATE_TIME)
-    elif isinstance(kind, T.TimestampType):
-        text = F.concat(_matching(text, _DATE_TIME), F.lit("Z"))
-    return text.try_cast(kind)
+    return cast_valid(text, kind)
+
+
+def cast_valid(text: Column, kind: T.DataType) -> Column:
+    """Like :func:`strict_cast`, for text whose spelling is known to be valid."""
+    in_utc = F.concat(text, F.lit("Z")) if isinstance(kind, T.TimestampType) else text
+    return in_utc.try_cast(kind)
 
 
 def _matching(text: Column, pattern: str) -> Column:

@@ -87,7 +87,7 @@ def repair_periods(
     Of the rows that share a key and start, the one with the latest end and then the greatest
     ``prefer`` values is kept. Its end moves to the next start if it is open (``closed``), overlaps
     (``trimmed``) or leaves a gap (``extended``); ``repair`` says which, and ``old_<end>`` keeps
-    the original. Every other row is returned whole, with a ``reason``.
+    the original. Both outlast later repairs. Every other row is returned whole, with a ``reason``.
     """
     start, end, next_start = column(periods.start), column(periods.end), F.col("_next_start")
     whole, is_sound = columns(history.columns), periods.is_sound(allow_empty=True)
@@ -105,11 +105,17 @@ def repair_periods(
         .when(periods.is_gap(history, end, next_start), "extended")
         .otherwise("none")
     )
+    old_end = f"old_{periods.end}"
     corrections = {
         periods.end: F.when(repair == "none", end).otherwise(next_start),
-        f"old_{periods.end}": end,
+        old_end: end,
         "repair": repair,
     }
+    if corrections.keys() <= set(history.columns):
+        was_repaired = F.coalesce(F.col("repair") != "none", F.lit(False))
+        corrections[old_end] = F.when(was_repaired, column(old_end)).otherwise(end)
+        stands = was_repaired & (repair == "none")
+        corrections["repair"] = F.when(stands, F.col("repair")).otherwise(repair)
     repaired = ranked.where(is_kept).select(*whole, next_start).withColumns(corrections)
 
     surplus = ranked.select(*whole, (F.col("_copies") - is_kept.cast("int")).alias("_surplus"))

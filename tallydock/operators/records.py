@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.columns import column, columns
-from tallydock.functions.records import field_text, split_record, strict_cast
+from tallydock.functions.records import (
+    cast_valid,
+    field_text,
+    split_record,
+    split_valid_record,
+    strict_cast,
+)
 from tallydock.sources.schemas import Schema, as_schema
 
 LOADED = "loaded"
@@ -50,3 +56,13 @@ def valid_records(lines: DataFrame, schema: Schema) -> DataFrame:
     """The typed fields of the lines that fit ``schema``."""
     schema = as_schema(schema)
     return judge_records(lines, schema).where(is_loaded()).select(*columns(schema.names))
+
+
+def typed_records(lines: DataFrame, schema: Schema) -> DataFrame:
+    """The typed fields of lines that are known to fit ``schema``, without judging them again."""
+    fields = lines.select(split_valid_record(F.col("line_text")).alias("fields"))
+    values = (
+        cast_valid(field_text(F.get("fields", at)), field.dataType).alias(field.name)
+        for at, field in enumerate(as_schema(schema))
+    )
+    return fields.select(*values)

@@ -51,8 +51,19 @@ def remove_copies(table: Table, arrival: str) -> DataFrame:
 def repair_history(
     history: DataFrame, periods: Periods, prefer: Sequence[str], table: Table, quarantine: Table
 ) -> None:
-    """Replace the two tables with the repaired and the set-aside rows, then audit the first."""
+    """Replace ``table`` with the repaired rows and audit it, and add the rest to ``quarantine``.
+
+    A quarantined row names its ``repair_run``, a checksum of that run's input. A retry thus takes
+    the place of its own rows, and those of earlier repairs stay.
+    """
     repaired, set_aside = repair_periods(history, periods, prefer)
+    checksum = F.sum(row_hash(history.columns).cast("decimal(38, 0)"))
+    run = history.agg(F.hex(F.xxhash64(F.count("*"), checksum))).first()[0]
+    set_aside = set_aside.withColumn("repair_run", F.lit(run))
+    quarantine.recover()
+    if quarantine.exists():
+        earlier = quarantine.read().where(F.col("repair_run") != run)
+        set_aside = earlier.unionByName(set_aside, allowMissingColumns=True)
     # The quarantine goes first, because ``table`` may be where ``history`` is read from.
     quarantine.replace(set_aside)
     table.replace(repaired)

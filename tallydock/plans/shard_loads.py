@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.columns import columns
-from tallydock.operators.records import is_loaded, judge_records, valid_records
+from tallydock.operators.records import is_loaded, judge_records, typed_records
 from tallydock.parallel import together
+from tallydock.plans.merges import with_batch
 from tallydock.skew import Lookup
 from tallydock.sources.schemas import Schema
 from tallydock.sources.tables import Table
@@ -28,7 +29,7 @@ def append_clean_folders(lines: DataFrame, schema: Schema, table: Table) -> Data
     bad_folders = invalid.groupBy("folder").agg(F.count("*").alias("bad_records"))
     refused = Lookup.of(bad_folders, ["folder"])
     clean = refused.attach(lines).where(F.col("bad_records").isNull())
-    table.append(valid_records(clean, schema))
+    table.append(typed_records(clean, schema))
     for folder, bad_records in refused.rows.toLocalIterator():
         log.warning("Refused the folder %s, which has %d bad records", folder, bad_records)
     return refused.rows
@@ -41,7 +42,16 @@ def divide_records(lines: DataFrame, schema: Schema) -> tuple[DataFrame, DataFra
     return valid, judged.where(~is_loaded()).select(*columns(lines.columns), "verdict")
 
 
-def load_with_quarantine(lines: DataFrame, schema: Schema, raw: Table, quarantine: Table) -> None:
-    """Append each line to exactly one table: typed to ``raw``, or as it was to ``quarantine``."""
-    valid, invalid = divide_records(lines, schema)
-    together(lines.sparkSession, lambda: raw.append(valid), lambda: quarantine.append(invalid))
+def load_with_quarantine(
+    lines: DataFrame, batch_no: int, schema: Schema, raw: Table, quarantine: Table
+) -> None:
+    """Store each line in exactly one table: typed in ``raw``, or as it was in ``quarantine``.
+
+    Both are batch tables, so a retry after a failure of either write stores no line twice.
+    """
+    valid, invalid = divide_records(with_batch(lines, batch_no), schema)
+    together(
+        lines.sparkSession,
+        lambda: raw.unshuffled().replace_partitions(valid, [batch_no]),
+        lambda: quarantine.unshuffled().replace_partitions(invalid, [batch_no]),
+    )

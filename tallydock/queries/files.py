@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallydock.operators.extracts import extract_day
 from tallydock.operators.records import LOADED
+from tallydock.plans.merges import batch_table
 from tallydock.plans.shard_loads import append_clean_folders, load_with_quarantine
 from tallydock.queries.shared_sql import DATED_TRIPS, JUDGED_LINES, RECORD_FIELDS
 from tallydock.sources import csv_files, jdbc, shards
@@ -136,8 +137,9 @@ def csv_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     typed fields, or names the first thing wrong with it.
     """
     namespace = scratch_namespace(spark, "raw")
-    raw, quarantine = Table(spark, f"{namespace}.trips"), Table(spark, f"{namespace}.bad_lines")
-    load_with_quarantine(read_source(spark, data_dir, "trip_lines"), TRIP_RECORD, raw, quarantine)
+    raw, quarantine = (batch_table(spark, f"{namespace}.{name}") for name in ("trips", "bad_lines"))
+    lines = read_source(spark, data_dir, "trip_lines")
+    load_with_quarantine(lines, 1, TRIP_RECORD, raw, quarantine)
     return (
         raw.read()
         .withColumn("verdict", F.lit(LOADED))

@@ -8,6 +8,7 @@ from itertools import product
 import pytest
 
 from tallydock.operators.records import judge_records
+from tallydock.plans.merges import batch_table
 from tallydock.plans.shard_loads import append_clean_folders, load_with_quarantine
 from tallydock.queries.files import JDBC_EXPORT_CSV_SQL, jdbc_export_csv
 from tallydock.sources import csv_files, jdbc
@@ -16,7 +17,7 @@ from tallydock.sources.schemas import as_schema
 from tallydock.sources.shards import read_shards
 from tallydock.sources.tables import Table
 from tests.awkward_tables import TEXTS
-from tests.support import assert_matches_sql, bag, data_dir
+from tests.support import Crash, assert_matches_sql, bag, crash_in, data_dir
 
 ONE, TWO = date(2018, 1, 1), date(2018, 1, 2)
 REGION_FIELDS = [
@@ -168,13 +169,16 @@ def test_records_get_the_first_verdict_that_applies(spark):
 def test_landed_shards_load_by_folder_or_by_record(spark, namespace, tmp_path):
     files = {"a/0.csv": "1,x\r\n", "a/1+ é.csv": "1,x", "b/0.csv": "2,y\nthree,z\n", "b/note": "?"}
     lines = read_shards(spark, land(tmp_path / "landing zone", files))
-    whole, raw, quarantine = (Table(spark, f"{namespace}.{name}") for name in ("a", "b", "c"))
+    whole = Table(spark, f"{namespace}.whole")
+    raw, quarantine = (batch_table(spark, f"{namespace}.{name}") for name in ("raw", "bad"))
     assert bag(append_clean_folders(lines, REGION_FIELDS, whole)) == {("b", 1): 1}
     assert bag(whole.read()) == {(1, "x"): 2}
-    load_with_quarantine(lines, REGION_FIELDS, raw, quarantine)
-    loaded = {("a/0.csv", 1, "x"), ("a/1+ é.csv", 1, "x"), ("b/0.csv", 2, "y")}
-    assert set(bag(raw.read())) == loaded
-    assert bag(quarantine.read()) == {("b/0.csv", "three,z", "bad_region_id"): 1}
+    with crash_in(Table, "_insert", call=2), pytest.raises(Crash):
+        load_with_quarantine(lines, 7, REGION_FIELDS, raw, quarantine)
+    load_with_quarantine(lines, 7, REGION_FIELDS, raw, quarantine)
+    loaded = [("a/0.csv", 1, "x", 7), ("a/1+ é.csv", 1, "x", 7), ("b/0.csv", 2, "y", 7)]
+    assert bag(raw.read()) == dict.fromkeys(loaded, 1)
+    assert bag(quarantine.read()) == {("b/0.csv", "three,z", "bad_region_id", 7): 1}
 
 
 @pytest.fixture(scope="module")

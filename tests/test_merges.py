@@ -129,11 +129,13 @@ def test_a_repair_accounts_for_every_row_and_needs_no_second(spark, namespace, a
     table, quarantine = Table(spark, f"{namespace}.history"), Table(spark, f"{namespace}.set_aside")
     repair_history(history, layout, ["dw_plan_id"], table, quarantine)
     originals = table.read().withColumn("end_dttm", F.col("old_end_dttm")).select(*history.columns)
-    assert bag(originals) + bag(quarantine.read().drop("reason")) == bag(history)
+    assert bag(originals) + bag(quarantine.read().select(*history.columns)) == bag(history)
 
-    repaired = bag(table.read().select(*history.columns))
+    repaired, set_aside = bag(table.read()), bag(quarantine.read())
+    repair_history(history, layout, ["dw_plan_id"], table, quarantine)
     repair_history(table.read(), layout, ["dw_plan_id"], table, quarantine)
-    assert bag(table.read().where("repair = 'none'").select(*history.columns)) == repaired
+    assert bag(table.read()) == repaired
+    assert set_aside and bag(quarantine.read().drop("old_end_dttm", "repair")) == set_aside
 
 
 @pytest.mark.usefixtures("either_size")
