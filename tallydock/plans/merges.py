@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
 from tallydock.functions.columns import column, columns
 from tallydock.functions.dates import date_range, date_runs
@@ -25,29 +27,55 @@ log = logging.getLogger(__name__)
 KEY_BLOCK = "key_block"
 LOAD_BATCH = "load_batch"
 
+_MIN_BLOCKS = 16
 _KEY_BLOCKS = "tallydock.keyBlocks"
 _MERGED_EXPORTS = "tallydock.mergedExports"
 
 
 @dataclass(frozen=True)
 class KeyBlocks:
-    """A division of a table's keys into ``count`` partitions.
+    """A division of a table's keys into partitions, so that a batch opens only those it touches.
 
-    Each run of ``span`` integers shares a partition, so a batch of recent ids touches few of them.
-    For a large table, let ``span * count`` cover all its ids. Other keys are hashed.
+    With a ``span``, each run of that many integers is a partition. Recent serial ids then touch few
+    of them, and new ids never reach old ones. Otherwise keys are hashed onto ``count`` partitions.
     """
 
     key: str
-    span: int = 1 << 24
-    count: int = 256
+    span: int | None = None
+    count: int = _MIN_BLOCKS
+
+    @classmethod
+    def fit(cls, df: DataFrame, key: str, block_rows: int = 4_000_000) -> KeyBlocks:
+        """Size the blocks for a new table whose keys will be like those of ``df``."""
+        count = max(_MIN_BLOCKS, math.ceil(df.count() / block_rows))
+        if not isinstance(df.schema[key].dataType, IntegralType):
+            return cls(key, count=count)
+        # Placeholders and mistyped ids lie far out, and would stretch the blocks of all others.
+        keys = df.select(column(key)).distinct()
+        middle = keys.agg(F.percentile_approx(column(key), [0.25, 0.75])).first()[0]
+        if not middle or middle[0] == middle[1]:
+            return cls(key, count=count)
+        return cls(key, span=math.ceil(2 * (middle[1] - middle[0]) / count))
+
+    @classmethod
+    def of(cls, table: Table) -> KeyBlocks | None:
+        """The layout that ``table`` was created with, if any."""
+        stored = table.properties().get(_KEY_BLOCKS)
+        return cls(**json.loads(stored)) if stored else None
+
+    def prepare(self, table: Table, schema: StructType) -> None:
+        """Create a :func:`keyed_table` with this layout, or refuse one that has another."""
+        table.prepare(schema, {_KEY_BLOCKS: json.dumps(asdict(self))})
+        if self.of(table) != self:
+            raise ValueError(f"{table.name} is not laid out in {self}")
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the partition column of a :func:`keyed_table`."""
-        if isinstance(df.schema[self.key].dataType, IntegralType):
-            position = F.call_function("div", column(self.key).cast("long"), F.lit(self.span))
+        if self.span:
+            block = F.call_function("div", column(self.key).cast("long"), F.lit(self.span))
         else:
-            position = F.xxhash64(column(self.key))
-        return df.withColumn(KEY_BLOCK, F.pmod(F.zeroifnull(position), F.lit(self.count)))
+            block = F.pmod(F.xxhash64(column(self.key)), F.lit(self.count))
+        return df.withColumn(KEY_BLOCK, F.zeroifnull(block))
 
 
 def keyed_table(spark: SparkSession, name: str) -> Table:
@@ -99,10 +127,8 @@ def upsert_latest(
     """
     has_key = column(blocks.key).isNotNull()
     versions = blocks.assign(batch.where(has_key))
-    layout = f"{blocks.count} blocks of {blocks.span} by {blocks.key}"
-    table.prepare(versions.schema, {_KEY_BLOCKS: layout})
-    if table.properties().get(_KEY_BLOCKS) != layout:
-        raise ValueError(f"{table.name} is not laid out in {layout}")
+    keyless = with_batch(batch.where(~has_key), batch_no)
+    blocks.prepare(table, versions.schema)
 
     def latest(rows: DataFrame, is_incoming: Column) -> DataFrame:
         return keep_greatest(rows.drop(is_incoming), [blocks.key], ranked_by)
@@ -110,7 +136,7 @@ def upsert_latest(
     together(
         table.spark,
         lambda: merge_partitions(table, versions, latest),
-        lambda: quarantine.replace_partitions(with_batch(batch.where(~has_key), batch_no)),
+        lambda: quarantine.unshuffled().replace_partitions(keyless),
     )
 
 

@@ -47,7 +47,7 @@ def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = merges.batch_table(spark, f"{raw}.trips_without_id")
     trips = conform(read_source(spark, data_dir, "trips"), f"{TRIP_RECORD}, loaded_at timestamp")
     newest = ["loaded_at", "duration_sec", "start_date", "start_station_id", "start_station_name"]
-    batches, blocks = by_arrival(trips), merges.KeyBlocks("trip_id")
+    batches, blocks = by_arrival(trips), merges.KeyBlocks.fit(trips, "trip_id")
     for number in _DELIVERIES:
         merges.upsert_latest(batches[number - 1], number, blocks, newest, table, quarantine)
     return table.read().select(*trips.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.extracts import split_at
 from tallydock.operators.facts import FACT_COLUMNS
-from tallydock.plans.merges import KEY_BLOCK, batch_table, keyed_table
+from tallydock.plans.merges import KEY_BLOCK, KeyBlocks, batch_table, keyed_table
 from tallydock.queries import star
 from tallydock.queries.periods import MEMBER_PERIODS
 from tallydock.queries.schedule import RUN_STARTS, by_arrival, by_load_batch
@@ -122,8 +122,9 @@ def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = keyed_table(spark, f"{scratch_namespace(spark, 'audit')}.duplicate_charges")
     seen_in = (F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"))
     charges = read_source(spark, data_dir, "dw_charges").select("dw_charge_id", "batch_id")
+    blocks = KeyBlocks.fit(charges, "dw_charge_id")
     replay(
-        lambda rows: audits.watch_duplicates(rows, ["dw_charge_id"], findings, *seen_in),
+        lambda rows: audits.watch_duplicates(rows, ["dw_charge_id"], findings, blocks, *seen_in),
         Feed(by_load_batch(charges)),
     )
     return findings.read().drop(KEY_BLOCK)
@@ -145,8 +146,9 @@ def stream_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = keyed_table(spark, f"{scratch_namespace(spark, 'audit')}.orphaned_charges")
     amount = F.sum("amount_cents").alias("amount_cents")
     batches = by_load_batch(read_source(spark, data_dir, "dw_charges"))
+    blocks = KeyBlocks.fit(read_source(spark, data_dir, "trips"), "trip_id")
     replay(
-        lambda charges, trips: audits.watch_orphans(charges, trips, "trip_id", findings, amount),
+        lambda charges, trips: audits.watch_orphans(charges, trips, findings, blocks, amount),
         Feed([batch.select("trip_id", "amount_cents") for batch in batches]),
         _trip_feed(spark, data_dir),
     )
@@ -166,10 +168,14 @@ def stream_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     at the end.
     """
     namespace = scratch_namespace(spark, "audit")
-    received = batch_table(spark, f"{namespace}.received_periods")
+    received = keyed_table(spark, f"{namespace}.received_periods")
     findings = keyed_table(spark, f"{namespace}.period_issues")
-    history = Feed(by_load_batch(read_source(spark, data_dir, "dw_member_history")))
-    replay(lambda rows: audits.watch_periods(rows, MEMBER_PERIODS, received, findings), history)
+    history = read_source(spark, data_dir, "dw_member_history")
+    blocks = KeyBlocks.fit(history, "dw_member_id")
+    replay(
+        lambda rows: audits.watch_periods(rows, MEMBER_PERIODS, received, findings, blocks),
+        Feed(by_load_batch(history)),
+    )
     return findings.read().drop(KEY_BLOCK)
 
 

@@ -1,7 +1,8 @@
 """The three audits as streams. Each returns a writer for :func:`tallydock.streaming.sinks.start`.
 
 After every batch, the findings table equals the batch audit of all rows received so far. Findings
-tables are made with :func:`tallydock.plans.merges.keyed_table`.
+tables are made with :func:`tallydock.plans.merges.keyed_table`. They are laid out in ``blocks`` of
+one of the audited keys, and a batch neither reads nor writes a block that it has no key of.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallydock.functions.columns import column, columns, sort_key
 from tallydock.operators.duplicates import duplicate_groups
 from tallydock.operators.periods import Periods, issues_per_key
-from tallydock.plans.merges import KeyBlocks, with_batch
+from tallydock.plans.merges import KEY_BLOCK, LOAD_BATCH, KeyBlocks, merge_partitions, with_batch
 from tallydock.skew import Lookup
 from tallydock.sources.folders import Spool
 from tallydock.sources.tables import Table
@@ -23,21 +24,22 @@ from tallydock.streaming.sinks import Upserter, upsert_into
 
 
 def watch_duplicates(
-    rows: DataFrame, keys: Sequence[str], findings: Table, *measures: Column
+    rows: DataFrame, keys: Sequence[str], findings: Table, blocks: KeyBlocks, *measures: Column
 ) -> DataStreamWriter:
     """Report a key, with ``n_rows`` and ``measures``, from the batch in which it first repeats."""
-    duplicates = duplicate_groups(rows, keys, *measures)
-    return upsert_into(KeyBlocks(keys[0]).assign(duplicates), findings, keys)
+    duplicates = blocks.assign(duplicate_groups(rows, keys, *measures))
+    blocks.prepare(findings, duplicates.schema)
+    return upsert_into(duplicates, findings, keys)
 
 
 def watch_orphans(
-    main: DataFrame, check: DataFrame, key: str, findings: Table, *measures: Column
+    main: DataFrame, check: DataFrame, findings: Table, blocks: KeyBlocks, *measures: Column
 ) -> DataStreamWriter:
     """Report the keys of ``main``, with ``n`` and ``measures``, until ``check`` delivers them.
 
     Both streams feed one aggregate, which holds an entry per key where a join would hold each row.
     """
-    is_check = F.col("_is_check")
+    key, is_check = blocks.key, F.col("_is_check")
     sightings = main.withColumn("_is_check", F.lit(False)).unionByName(
         check.select(column(key), F.lit(True).alias("_is_check")), allowMissingColumns=True
     )
@@ -50,34 +52,40 @@ def watch_orphans(
         .where(F.col("n") > 0)
         .withColumn("n", open_rows)
         .drop("_known")
+        .transform(blocks.assign)
     )
-    return upsert_into(KeyBlocks(key).assign(wanted), findings, [key], keep=F.col("n").isNotNull())
+    blocks.prepare(findings, wanted.schema)
+    return upsert_into(wanted, findings, [key], keep=F.col("n").isNotNull())
 
 
 def watch_periods(
-    history: DataFrame, periods: Periods, received: Table, findings: Table
+    history: DataFrame, periods: Periods, received: Table, findings: Table, blocks: KeyBlocks
 ) -> DataStreamWriter:
     """Keep each key's count of gaps and overlaps current while periods arrive in any order.
 
-    A late period can fall anywhere among its key's others, so all are kept. They go to the batch
+    A late period can fall anywhere among its key's others, so all are kept. They go to the keyed
     table ``received``, because keyed state would put a hot key in one task. Only the keys that a
     batch touches are audited again.
     """
-    keys, spool = periods.keys, Spool(received.spark, "touched-keys")
-    upserter = Upserter(findings, keys, keep=F.col("n_overlaps") + F.col("n_gaps") > 0)
+    # Inside a struct, null keys are equal.
+    key = sort_key(periods.keys).alias("_key")
+    batch_spool, key_spool, period_spool = (Spool(received.spark, "periods") for _ in range(3))
+    upserter = Upserter(findings, periods.keys, keep=F.col("n_overlaps") + F.col("n_gaps") > 0)
 
     def audited(rows: DataFrame) -> DataFrame:
-        return KeyBlocks(keys[0]).assign(issues_per_key(rows, periods))
+        return blocks.assign(issues_per_key(rows, periods))
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        received.unshuffled().replace_partitions(with_batch(batch, batch_no))
-        # Inside a struct, null keys are equal.
-        key = sort_key(keys).alias("_key")
-        arrived = received.read_partitions([batch_no]).select(key, F.lit(True).alias("_touched"))
-        touched = Lookup.of(arrived.distinct(), ["_key"], spool)
-        upserter.apply(audited(touched.attach(received.read().select("*", key)).where("_touched")))
-
-    bounds = history.select(*columns(periods.names))
-    received.prepare(with_batch(bounds, 0).schema)
-    findings.prepare(audited(received.read().limit(0)).schema)
+        arrived = batch_spool.hold(with_batch(batch, batch_no))
+        # A batch that is redone takes the place of its first attempt.
+        is_other = F.col(LOAD_BATCH) != batch_no
+        merge_partitions(received, arrived, lambda rows, is_new: rows.where(is_new | is_other))
+        keys = arrived.select(key, F.lit(True).alias("_touched")).distinct()
+        nearby = received.read_partitions(received.partitions_of(arrived)).select("*", key)
+        touched = Lookup.of(keys, ["_key"], key_spool).attach(nearby).where("_touched")
+        upserter.apply(audited(period_spool.hold(touched.select(*columns(periods.names)))))
+
+    bounds = blocks.assign(history.select(*columns(periods.names)))
+    blocks.prepare(received, with_batch(bounds, 0).schema)
+    blocks.prepare(findings, audited(received.read().drop(KEY_BLOCK).limit(0)).schema)
     return bounds.writeStream.foreachBatch(update)

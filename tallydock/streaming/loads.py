@@ -54,7 +54,7 @@ def ingest_trips(lines: DataFrame, raw: Table, quarantine: Table) -> DataStreamW
             raw.spark,
             # A shard holds few days, so its records need no shuffle.
             lambda: raw.unshuffled().replace_partitions(valid),
-            lambda: quarantine.replace_partitions(invalid),
+            lambda: quarantine.unshuffled().replace_partitions(invalid),
         )
 
     for table, rows in zip((raw, quarantine), divide(lines, 0)):

@@ -5,10 +5,11 @@ from __future__ import annotations
 import itertools
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -29,7 +30,9 @@ EVERYTHING_IS_LARGE = {
 
 def data_dir(size: str) -> str:
     """The folder of sample tables of this size."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(root) / size)
 
 
 def bag(df: DataFrame) -> Counter:
@@ -66,6 +69,20 @@ def files_of(table: Table, partition: object) -> set[str]:
     return {row[0] for row in paths}
 
 
+@contextmanager
+def unreadable(tables: Iterable[Table], partitions: Iterable[object]) -> Iterator[None]:
+    """Damage the files of some partitions on purpose, so that a job which opens one fails."""
+    scans = (table.read_partitions(partitions).select("_metadata.file_path") for table in tables)
+    files = {Path(urlparse(row[0]).path) for scan in scans for row in scan.distinct().collect()}
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists(), f"{file} was replaced"
+        file.write_bytes(content)
+
+
 class Crash(Exception):
     """Stands for the death of the process that runs a job."""
 

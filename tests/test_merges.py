@@ -13,7 +13,7 @@ from tallydock.plans.screening import screen, trip_rules
 from tallydock.queries import merges as jobs
 from tallydock.sources.bikeshare import read_source
 from tallydock.sources.tables import Table
-from tests.support import Crash, assert_matches_sql, bag, crash_in, files_of
+from tests.support import Crash, assert_matches_sql, bag, crash_in, data_dir, files_of, unreadable
 
 ONE, TWO, THREE = (date(2018, 1, day) for day in (1, 2, 3))
 
@@ -61,6 +61,19 @@ def test_an_upsert_keeps_the_newer_version_and_rewrites_only_its_blocks(spark, n
         upsert(3, span=5)
 
 
+def test_fitted_blocks_keep_new_trips_away_from_old_ones(spark, namespace):
+    table = merges.keyed_table(spark, f"{namespace}.latest")
+    quarantine = merges.batch_table(spark, f"{namespace}.keyless")
+    rides = read_source(spark, data_dir("sf0.01"), "trips").select("trip_id", "loaded_at")
+    merges.upsert_latest(rides, 1, merges.KeyBlocks.fit(rides, "trip_id"), [], table, quarantine)
+    *older, _ = sorted(table.partitions(), key=int)
+    before, newest = table.read().count(), rides.orderBy(F.desc("trip_id")).limit(1)
+    batch = newest.union(newest.withColumn("trip_id", F.col("trip_id") + (1 << 32)))
+    with unreadable([table], older):
+        merges.upsert_latest(batch, 2, merges.KeyBlocks.of(table), [], table, quarantine)
+    assert len(older) >= 15 and table.read().count() == before + 1
+
+
 def test_exports_merge_alike_in_other_batches(spark, namespace, awkward_dir):
     exports = read_source(spark, awkward_dir, "station_exports")
     cutoffs = [date(2017, 1, 1), date(2017, 12, 31), ONE, date(2018, 1, 5)]

@@ -1,18 +1,19 @@
 """Stream jobs between batches, and when a batch is written but never marked as done."""
 
+from collections import Counter
 from datetime import UTC, date, datetime
 
 import pytest
 
 from tallydock.operators.periods import Periods
-from tallydock.plans.merges import KEY_BLOCK, batch_table, keyed_table
+from tallydock.plans.merges import KEY_BLOCK, KeyBlocks, batch_table, keyed_table
 from tallydock.sources.shards import read_shards
 from tallydock.sources.signals import Signals
 from tallydock.sources.tables import Table
 from tallydock.streaming import audits, loads
 from tallydock.streaming.replay import Feed, ShardFeed, replay
 from tallydock.streaming.sinks import Upserter, drain
-from tests.support import bag, crash_in, files_of
+from tests.support import bag, crash_in, files_of, unreadable
 
 
 def feed(spark, schema, *batches):
@@ -31,7 +32,7 @@ def states(spark, writer, checkpoint, table, *feeds):
 def test_a_duplicate_is_reported_in_the_batch_that_repeats_it(spark, namespace, tmp_path):
     findings = keyed_table(spark, f"{namespace}.findings")
     keys = feed(spark, "key string", [("a",), (None,)], [("a",), ("b",)], [(None,), ("a",)])
-    writer = audits.watch_duplicates(keys.stream(), ["key"], findings)
+    writer = audits.watch_duplicates(keys.stream(), ["key"], findings, KeyBlocks("key"))
     after = states(spark, writer, tmp_path, findings, keys)
     assert list(after) == [[], [("a", 2)], [("a", 3), (None, 2)]]
 
@@ -40,7 +41,7 @@ def test_an_orphan_is_withdrawn_when_its_parent_arrives(spark, namespace, tmp_pa
     findings = keyed_table(spark, f"{namespace}.findings")
     main = feed(spark, "id bigint", [(1,), (1,), (None,)], [(2,)])
     check = feed(spark, "id bigint", [(2,)], [(1,)])
-    writer = audits.watch_orphans(main.stream(), check.stream(), "id", findings)
+    writer = audits.watch_orphans(main.stream(), check.stream(), findings, KeyBlocks("id", 1))
     assert list(states(spark, writer, tmp_path, findings, main, check)) == [[(1, 2)], []]
 
 
@@ -49,14 +50,36 @@ def test_a_late_period_closes_a_gap_or_makes_an_overlap(spark, namespace, tmp_pa
         return None, date(2018, 1, first), date(2018, 1, last)
 
     findings = keyed_table(spark, f"{namespace}.findings")
-    received = batch_table(spark, f"{namespace}.received")
+    received = keyed_table(spark, f"{namespace}.received")
     batches = [period(1, 5), period(20, 25)], [period(5, 20)], [period(24, 26)]
     history = feed(spark, "id bigint, start_dttm date, end_dttm date", *batches)
-    writer = audits.watch_periods(history.stream(), Periods(["id"]), received, findings)
+    layout = Periods(["id"])
+    writer = audits.watch_periods(history.stream(), layout, received, findings, KeyBlocks("id", 9))
     after = states(spark, writer, tmp_path, findings, history)
     assert list(after) == [[(None, 2, 0, 1)], [], [(None, 4, 1, 0)]]
 
 
+@pytest.mark.parametrize("audit", ["duplicates", "orphans", "periods"])
+def test_a_small_batch_opens_no_block_but_its_own(spark, namespace, tmp_path, audit):
+    findings, received = (keyed_table(spark, f"{namespace}.{name}") for name in ("found", "kept"))
+    rows = [(key, date(2018, 1, 1), date(2018, 1, 9)) for key in range(1000, 1160)]
+    history = feed(spark, "id bigint, start_dttm date, end_dttm date", rows * 2, rows[-1:])
+    blocks, stream = KeyBlocks.fit(history.batches[0], "id"), history.stream()
+    layout = Periods(["id"])
+    writer = {
+        "duplicates": lambda: audits.watch_duplicates(stream, ["id"], findings, blocks),
+        "orphans": lambda: audits.watch_orphans(stream, stream.where("id < 0"), findings, blocks),
+        "periods": lambda: audits.watch_periods(stream, layout, received, findings, blocks),
+    }[audit]()
+    assert len(next(states(spark, writer, tmp_path, findings, history))) == 160
+    others = findings.partitions() - {str(1159 // blocks.span)}
+    assert len(others) >= 15
+    history.deliver(history.batches[1])
+    with unreadable([table for table in (findings, received) if table.exists()], others):
+        drain(spark, writer, str(tmp_path))
+    assert Counter(row[1] for row in findings.read().collect()) == {2: 159, 3: 1}
+
+
 def test_a_fact_batch_that_is_redone_counts_once(spark, namespace, tmp_path):
     fact = Table(spark, f"{namespace}.fact", ("trip_date",))
     schema = "trip_id bigint, start_date timestamp, start_station_id string, duration_sec bigint"
