@@ -88,16 +88,21 @@ def near_duplicates(df: DataFrame, key: str, name: Field, block: Field) -> DataF
     candidates = _one_edit_candidates(spellings).union(same).distinct()
 
     def side(label: str) -> DataFrame:
-        return bundles.select(
-            F.col("spelling").alias(label), F.struct("block", "name", "keys").alias(f"_{label}")
-        )
+        content = F.struct("block", "name", "keys")
+        return bundles.select("spelling", "part", content).toDF(label, f"{label}_part", f"_{label}")
+
+    parts = bundles.groupBy(F.col("spelling").alias("b")).agg(F.max("part").alias("last_part"))
 
     a, b = F.col("_a"), F.col("_b")
     # With a threshold, the distance is -1 beyond it and takes time linear in the names' length.
     distance = F.levenshtein(a["name"], b["name"], 1)
     return (
-        candidates.join(side("a"), "a")
-        .join(side("b"), "b")
+        candidates.join(parts, "b")
+        .join(side("a"), "a")
+        # The bundles of a crowded name are shared out before each is paired with all the others.
+        .repartition(shuffle_partitions(df.sparkSession), "a", "a_part")
+        .withColumn("b_part", F.explode(F.sequence(F.lit(0).cast("long"), "last_part")))
+        .join(side("b"), ["b", "b_part"])
         .where((a["block"] == b["block"]) & (distance >= 0))
         .select(a["keys"].alias("a"), b["keys"].alias("b"), distance.alias("distance"))
         .repartition(shuffle_partitions(df.sparkSession))
@@ -116,9 +121,9 @@ def _bundles(entries: DataFrame) -> DataFrame:
     crowded = sizes.where(F.col("bundles") > 1)
     return (
         salted_join(entries, crowded, spelt, "left", hot_keys(entries, spelt))
-        .groupBy(*spelt, F.pmod(F.xxhash64("key"), "bundles"))
+        .groupBy(*spelt, F.zeroifnull(F.pmod(F.xxhash64("key"), "bundles")).alias("part"))
         .agg(F.collect_set("key").alias("keys"))
-        .select(F.xxhash64(*spelt).alias("spelling"), *spelt, "keys")
+        .select(F.xxhash64(*spelt).alias("spelling"), *spelt, "part", "keys")
     )
 
 

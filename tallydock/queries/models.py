@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.dates import day_of
+from tallydock.functions.dates import day_start
 from tallydock.models import anomalies, usage
 from tallydock.models.demand import forecast_departures
 from tallydock.models.durations import DurationModel
@@ -47,7 +47,8 @@ def trip_duration_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     The model has not seen that week, so its known durations show how good ``predicted_sec`` is.
     """
     trips = read_source(spark, data_dir, "trips").where(F.col("start_date").isNotNull())
-    is_known = (day_of(trips, "start_date") < FIRST_UNSEEN_DAY) & (F.zeroifnull("duration_sec") > 0)
+    is_seen = F.col("start_date") < day_start(trips, "start_date", FIRST_UNSEEN_DAY)
+    is_known = is_seen & (F.zeroifnull("duration_sec") > 0)
     predicted = DurationModel.fit(trips.where(is_known)).predict(trips.where(~is_known))
     return predicted.select(
         "trip_id", "start_date", "start_station_id", "duration_sec", "predicted_sec"
