@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.columns import all_present, column, quote
 from tallydock.operators.duplicates import keep_greatest
+from tallydock.sources.literals import literal_rows
 
 
 def build_dimension(
@@ -72,7 +73,8 @@ def lossless_dimension(trips: DataFrame, stations: DataFrame, regions: DataFrame
     """A dimension with exactly one row for every station that is listed or that a trip starts at.
 
     A listed station keeps its row with the most docks. Any other ``is_inferred``, under the name
-    that most of its trips carry.
+    that most of its trips carry. One more row, with a null id, stands for the unknown station of
+    trips that name none, so a null-safe join keeps every trip.
     """
     name = F.col("name")
     inferred = (
@@ -86,11 +88,15 @@ def lossless_dimension(trips: DataFrame, stations: DataFrame, regions: DataFrame
     listed = stations.select("station_id", name, "capacity", F.lit(True).alias("is_listed"))
     known = listed.unionByName(inferred, allowMissingColumns=True).dropna(subset="station_id")
     placed = station_regions(station_dimension(stations, regions)).toDF("station_id", "region_name")
+    unknown = literal_rows(
+        trips.sparkSession, [("Unknown station", True)], "station_name string, is_inferred boolean"
+    )
     return (
         keep_greatest(known, ["station_id"], ["is_listed", "capacity"])
         .join(placed, "station_id", "left")
         .withColumn("is_inferred", F.col("is_listed").isNull())
         .select("station_id", name.alias("station_name"), "region_name", "capacity", "is_inferred")
+        .unionByName(unknown, allowMissingColumns=True)
     )
 
 

@@ -17,6 +17,9 @@ from tallydock.skew import annotate, hot_keys
 from tallydock.sources.folders import materialize
 from tallydock.sources.literals import literal_rows
 
+# Words that mark a column as a key without saying of what.
+_KEY_WORDS = ["dw", "id", "key"]
+
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: its nulls, its distinct and repeated values, and its largest group.
@@ -68,8 +71,11 @@ def foreign_key_candidates(
 
     At least ``min_contained`` of the child's different values occur in the parent, whose
     different values number at least ``min_unique`` of its non-null rows. Any long run of serial
-    numbers contains a shorter one, so ``fit``, the share of both columns' values that they have in
-    common, tells likely pairs from accidents.
+    numbers contains a shorter one, so that alone proves little.
+
+    ``score``, from 0 to 1, therefore discounts a dense parent unless the child's values are spread
+    all over it, as references are. A word that the two names share counts for a quarter. ``rank``
+    orders the parents of a child by score.
 
     One shuffle finds the set of columns that hold each value, and only those sets become pairs.
     """
@@ -87,27 +93,49 @@ def foreign_key_candidates(
     def own(measure: Column, side: Column) -> Column:
         return F.max(F.when(child == parent, measure)).over(Window.partitionBy(side))
 
-    labels = (
-        F.get(F.lit(list(parts)), side).alias(f"{side}_{part}")
+    labels = {
+        f"{side}_{part}": F.get(F.lit(list(parts)), side)
         for side in ("child", "parent")
         for part, parts in zip(("table", "column"), zip(*names))
-    )
+    }
+    measures = {
+        "shared_values": F.sum("values"),
+        "rows": F.sum(F.get("rows", parent)),
+        "mean": F.sum("total") / F.sum("values"),
+        "width": F.max("highest") - F.min("lowest") + 1,
+    }
+    of_parent = {f"parent_{name}": own(F.col(name), parent) for name in ("rows", "mean", "width")}
+    best_first = Window.partitionBy(child).orderBy(F.desc("score"), "parent_table", "parent_column")
     return (
         _holder_sets([tables[table].select(column(name)) for table, name in names])
         .withColumn("child", F.explode("places"))
         .withColumn("parent", F.explode("places"))
         .groupBy(child, parent)
-        .agg(F.sum("values").alias("shared_values"), F.sum(F.get("rows", parent)).alias("rows"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
         .withColumn("child_values", own(shared, child))
-        .withColumns({"parent_values": own(shared, parent), "rows": own(F.col("rows"), parent)})
+        .withColumns({"parent_values": own(shared, parent), **of_parent, **labels})
         .where(child != parent)
         .where(shared / child_values >= min_contained)
-        .where(parent_values / F.col("rows") >= min_unique)
-        .select(*labels, child_values, parent_values, shared)
-        .withColumn("fit", shared / (child_values + parent_values - shared))
+        .where(parent_values / F.col("parent_rows") >= min_unique)
+        .withColumn("score", _key_score())
+        .withColumn("rank", F.row_number().over(best_first))
+        .select(*labels, child_values, parent_values, shared, "score", "rank")
     )
 
 
+def _key_score() -> Column:
+    def words(name: str) -> Column:
+        return F.array_except(F.split(F.lower(name), "_"), F.lit(_KEY_WORDS))
+
+    width = F.col("parent_width").cast("double")
+    off_centre = 2 * F.abs(F.col("mean") - F.col("parent_mean")).cast("double") / width
+    spread = F.greatest(F.least(F.col("width") / width, 1 - off_centre), F.lit(0.0))
+    no_accident = 1 - F.col("parent_values") / width * (1 - spread)
+    alike = F.arrays_overlap(words("child_column"), words("parent_column")).cast("int")
+    contained = F.col("shared_values") / F.col("child_values")
+    return F.round(contained * (0.75 * no_accident + 0.25 * alike), 3)
+
+
 def _by_leader(rows: DataFrame, hot: DataFrame | None) -> Iterator[DataFrame]:
     """Divide rows by their first column, less those whose value in it is theirs alone.
 
@@ -146,6 +174,7 @@ def _holder_sets(single_columns: Sequence[DataFrame]) -> DataFrame:
     places = range(len(single_columns))
     cells = (single_columns[at].toDF("value").withColumn("place", F.lit(at)) for at in places)
     rows = [F.col(f"rows_{at}") for at in places]
+    exact = F.col("value").cast("decimal(22, 0)")
     held = F.array_compact(F.array(*(F.when(rows[at] > 0, at) for at in places)))
     return (
         reduce(DataFrame.union, cells)
@@ -153,7 +182,13 @@ def _holder_sets(single_columns: Sequence[DataFrame]) -> DataFrame:
         .groupBy("value")
         .agg(*(F.count_if(F.col("place") == at).alias(f"rows_{at}") for at in places))
         .groupBy(held.alias("places"))
-        .agg(F.count("*").alias("values"), F.array(*map(F.sum, rows)).alias("rows"))
+        .agg(
+            F.count("*").alias("values"),
+            F.array(*map(F.sum, rows)).alias("rows"),
+            F.sum(exact).alias("total"),
+            F.min(exact).alias("lowest"),
+            F.max(exact).alias("highest"),
+        )
     )
 
 

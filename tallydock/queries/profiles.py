@@ -73,7 +73,7 @@ def foreign_key_discovery(
     """The pairs of integer columns whose values suggest a foreign key.
 
     The integrity audit finds keys by name, and so misses those such as ``merged_into_id``. Of a
-    column's possible parents, the likeliest has the highest ``fit``.
+    column's possible parents, the likeliest has the highest ``score`` and ``rank`` 1.
     """
     found = {name: discover_source(spark, data_dir, name) for name in tables}
     return profiling.foreign_key_candidates(found)
@@ -90,16 +90,31 @@ WITH integers AS (
     SELECT 'dw_charges' AS table_name, COLUMNS('^dw.*id$'), trip_id, amount_cents FROM dw_charges
 ), counted AS (
     SELECT table_name, name, value, count(*) OVER whole AS n_values,
-           sum(count(*)) OVER whole AS n_rows
+           sum(count(*)) OVER whole AS n_rows, avg(value) OVER whole AS mean,
+           CAST(max(value) OVER whole AS HUGEINT) - min(value) OVER whole + 1 AS width
     FROM (UNPIVOT integers ON COLUMNS(* EXCLUDE table_name)) GROUP BY table_name, name, value
     WINDOW whole AS (PARTITION BY table_name, name)
+), pairs AS (
+    SELECT c.table_name AS child_table, c.name AS child_column, p.table_name AS parent_table,
+           p.name AS parent_column, c.n_values AS child_values, p.n_values AS parent_values,
+           p.width, count(*) AS shared_values,
+           greatest(0, least((CAST(max(value) AS HUGEINT) - min(value) + 1) / p.width,
+                             1 - 2 * abs(avg(value) - min(p.mean)) / p.width)) AS spread
+    FROM counted c JOIN counted p USING (value)
+    WHERE (c.table_name, c.name) <> (p.table_name, p.name) AND p.n_values / p.n_rows >= 0.9
+    GROUP BY 1, 2, 3, 4, 5, 6, 7 HAVING shared_values / child_values >= 0.9
+), scored AS (
+    SELECT * EXCLUDE (width, spread), round(shared_values / child_values * (
+        0.75 * (1 - parent_values / width * (1 - spread))
+        + if(list_has_all(['dw', 'id', 'key'], list_intersect(string_split(child_column, '_'),
+                                                             string_split(parent_column, '_'))),
+             0, 0.25)), 3) AS score
+    FROM pairs
+)
+SELECT *, CAST(row_number() OVER best_first AS INTEGER) AS rank FROM scored
+WINDOW best_first AS (
+    PARTITION BY child_table, child_column ORDER BY score DESC, parent_table, parent_column
 )
-SELECT c.table_name AS child_table, c.name AS child_column, p.table_name AS parent_table,
-       p.name AS parent_column, c.n_values AS child_values, p.n_values AS parent_values,
-       count(*) AS shared_values, shared_values / (c.n_values + p.n_values - shared_values) AS fit
-FROM counted c JOIN counted p USING (value)
-WHERE (c.table_name, c.name) <> (p.table_name, p.name) AND p.n_values / p.n_rows >= 0.9
-GROUP BY 1, 2, 3, 4, 5, 6 HAVING shared_values / child_values >= 0.9
 """
 
 

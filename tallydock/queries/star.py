@@ -60,7 +60,8 @@ def lossless_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """A station dimension to which the fact can be joined without losing or doubling a trip.
 
     It repairs what ``dimension_loss_audit`` finds: repeats are resolved, stations without a region
-    stay, and a station that only trips know gets an inferred row.
+    stay, and a station that only trips know gets an inferred row. Trips without a station find
+    the row with a null id, by a null-safe join.
     """
     tables = (read_source(spark, data_dir, name) for name in ("trips", "stations", "regions"))
     return dimensions.lossless_dimension(*tables)
@@ -77,6 +78,8 @@ FROM trips ANTI JOIN stations ON start_station_id = station_id
 WHERE start_station_id IS NOT NULL GROUP BY start_station_id, start_station_name
 QUALIFY row_number() OVER (PARTITION BY start_station_id
                            ORDER BY count(start_station_name) DESC, start_station_name) = 1
+UNION ALL
+SELECT NULL, 'Unknown station', NULL, NULL, true
 """
 
 

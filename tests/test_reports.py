@@ -3,8 +3,12 @@
 from datetime import date
 
 from tallydock.operators.counts import reporting_issues
+from tallydock.operators.dimensions import lossless_dimension
+from tallydock.queries import duplicates, profiles, star
+from tallydock.sources.bikeshare import REGIONS, STATIONS
 from tallydock.sources.literals import literal_rows
-from tests.support import bag
+from tests.awkward_tables import write_table
+from tests.support import bag, data_dir
 
 
 def jan(day):
@@ -40,3 +44,53 @@ def test_a_fleet_is_missed_on_every_day_since_its_first_report(spark):
     assert audit(1, 2, 3) == dict.fromkeys(expected, 1)
     assert audit(2) == {row: 1 for row in expected if row[1] == jan(2)}
     assert not audit()
+
+
+def test_the_dimension_has_one_row_for_each_kind_of_station(spark):
+    rides = [("1", "x"), ("7", "Pier"), ("7", "Pier"), ("7", "PIER"), (None, "Lost")]
+    stations = [("1", "Old", "3", 5), ("1", "New", "3", 9), ("2", "Far", "03", 4), (None,) * 4]
+    dimension = lossless_dimension(
+        literal_rows(spark, rides, "start_station_id string, start_station_name string"),
+        literal_rows(spark, stations, STATIONS),
+        literal_rows(spark, [(3, "North"), (3, "Uptown")], REGIONS),
+    )
+    expected = [
+        ("1", "New", "North", 9, False),
+        ("2", "Far", None, 4, False),
+        ("7", "Pier", None, None, True),
+        (None, "Unknown station", None, None, True),
+    ]
+    assert bag(dimension) == dict.fromkeys(expected, 1)
+
+
+def test_the_total_of_the_fact_survives_a_join_to_the_dimension(spark):
+    fact = star.daily_fact(spark, data_dir("sf0.01"))
+    dimension = star.lossless_dimension(spark, data_dir("sf0.01"))
+    joined = fact.join(dimension, fact["start_station_id"].eqNullSafe(dimension["station_id"]))
+    assert bag(joined.groupBy().sum("total_trips")) == bag(fact.groupBy().sum("total_trips"))
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_true_foreign_keys_rank_above_every_accident(spark, size):
+    found = profiles.foreign_key_discovery(spark, data_dir(size)).collect()
+    found.sort(key=lambda row: -row.score)
+    account = "dw_members", "dw_member_id"
+    assert {row[:4] for row in found[:6]} == {
+        ("dw_charges", "trip_id", "trips", "trip_id"),
+        ("dw_charges", "dw_member_id", *account),
+        ("dw_member_history", "dw_member_id", *account),
+        ("dw_members", "merged_into_id", *account),
+        ("member_reviews", "left_member_id", *account),
+        ("member_reviews", "right_member_id", *account),
+    }
+    assert {row.rank for row in found[:6]} == {1} and found[5].score > found[6].score + 0.1
+
+
+def test_charges_move_to_the_end_of_a_chain_but_not_into_a_dead_end(spark, tmp_path):
+    merges = {1: 2, 2: 3, 3: None, 4: 5, 5: 4, 6: 99}
+    write_table(tmp_path, "dw_members", [(key, *[None] * 4, to) for key, to in merges.items()])
+    owners = [1, 2, 3, 4, 6, 77, None]
+    write_table(tmp_path, "dw_charges", [(0, owner, *[None] * 7) for owner in owners])
+    rekeyed = duplicates.charge_rekey(spark, str(tmp_path))
+    moves = bag(rekeyed.select("old_dw_member_id", "dw_member_id"))
+    assert moves == dict.fromkeys(zip(owners, [3, 3, 3, 4, 6, 77, None]), 1)
