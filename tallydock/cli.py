@@ -6,7 +6,6 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -17,12 +16,13 @@ from pyspark.sql import functions as F
 from tallydock.functions.dates import date_range
 from tallydock.plans.audits import Audit, AuditRequest, OpenTable, run_audits
 from tallydock.plans.daily_load import DailyLoad
-from tallydock.plans.mart import refresh_mart
+from tallydock.plans.mart import due_dates, refresh_mart
 from tallydock.plans.warehouse import Warehouse
 from tallydock.queries.catalog import QUERIES
 from tallydock.session import build_session
 from tallydock.sources import jdbc
-from tallydock.sources.bikeshare import discover_source
+from tallydock.sources.bikeshare import SCHEMAS, discover_source
+from tallydock.sources.declared import Source
 
 _EXIT_CODES = {"clean": 0, "issues": 1, "refused": 2}
 _LOADS = {"all": DailyLoad.run, "missing": DailyLoad.resume, "changed": DailyLoad.catch_up}
@@ -35,8 +35,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit code."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if "warehouse" in args and not _run_dates(args):
+    if "warehouse" in args and args.first and not _run_dates(args):
         parser.error("the last run date is before the first")
+    if args.command == "load" and not args.first:
+        parser.error("a load needs a run date")
     if args.command == "list":
         return _list(args.name)
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -57,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = argparse.ArgumentParser(add_help=False)
     daily.add_argument("--warehouse", required=True, help="the warehouse's shared folder")
     daily.add_argument("--prefix", default="", help="prefix of the warehouse's namespaces")
-    daily.add_argument("first", type=date.fromisoformat, help="first run date")
+    daily.add_argument("first", type=date.fromisoformat, nargs="?", help="first run date")
     daily.add_argument("last", type=date.fromisoformat, nargs="?", help="last run date")
 
     parser = argparse.ArgumentParser(prog="tallydock", description=__doc__)
@@ -82,7 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     audit.set_defaults(run=_audit)
 
     load = commands.add_parser("load", parents=[daily, database], help="run the daily load")
-    load.add_argument("--data", required=True, help="folder of trips, stations and regions")
+    origin = load.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--data", help="folder of trips, stations and regions")
+    origin.add_argument("--sources", help="JSON file with the kind, location and schema of each")
     load.add_argument(
         "--dates",
         choices=_LOADS,
@@ -92,7 +96,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--direct", action="store_true", help="do not land the sources as CSV")
     load.set_defaults(run=_load)
 
-    publish = commands.add_parser("publish", parents=[daily], help="refresh the mart")
+    publish = commands.add_parser(
+        "publish", parents=[daily], help="refresh the mart; by default, all newly loaded dates"
+    )
     publish.set_defaults(run=_publish)
     return parser
 
@@ -123,9 +129,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse, args.prefix)
-    load = DailyLoad.from_folder(warehouse, args.data, through_csv=not args.direct)
-    if args.database:
-        load = replace(load, stations=jdbc.read_table(spark, args.database, "stations", "capacity"))
+    load = DailyLoad.from_sources(warehouse, _sources(args), through_csv=not args.direct)
     run_dates = _run_dates(args)
     report = _LOADS[args.dates](load, run_dates)
     report.show(len(run_dates))
@@ -133,12 +137,27 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
-    run_dates = _run_dates(args)
-    published = refresh_mart(Warehouse(spark, args.warehouse, args.prefix), run_dates)
+    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    run_dates = _run_dates(args) if args.first else due_dates(warehouse)
+    published = refresh_mart(warehouse, run_dates)
     print(f"Published {len(published)} of {len(run_dates)} run dates")
     return 0 if published == run_dates else 1
 
 
+def _sources(args: argparse.Namespace) -> dict[str, Source]:
+    if args.sources:
+        declared = json.loads(Path(args.sources).read_text(encoding="utf-8"))
+        return {name: Source(**about, database=args.database) for name, about in declared.items()}
+    sources = {
+        name: Source("parquet", f"{args.data}/{name}.parquet", SCHEMAS[name])
+        for name in ("trips", "stations", "regions")
+    }
+    if args.database:
+        query = "SELECT * FROM stations"
+        sources["stations"] = Source("query", query, SCHEMAS["stations"], args.database, "capacity")
+    return sources
+
+
 def _table_opener(spark: SparkSession, args: argparse.Namespace) -> OpenTable:
     if args.database:
         return partial(jdbc.read_table, spark, args.database, split_column=args.split)

@@ -7,7 +7,7 @@ does. Every step also replaces what it writes, so any date can be run again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,8 +23,8 @@ from tallydock.parallel import together
 from tallydock.plans.warehouse import Warehouse
 from tallydock.sources import bikeshare, csv_files
 from tallydock.sources.day_tables import PARTITION_DATE, with_partition_date
+from tallydock.sources.declared import Source
 from tallydock.sources.literals import literal_rows
-from tallydock.sources.schemas import conform
 from tallydock.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ _REPORT = "run_date date, raw_rows bigint, fact_rows bigint, dim_rows bigint, co
 
 @dataclass(frozen=True)
 class DailyLoad:
-    """A load of the three sources into ``warehouse``.
+    """A load of the three sources into ``warehouse``, whose raw tables get all their columns.
 
     With ``through_csv``, each source is first landed as CSV, which leaves a dated record of what
     was loaded. Without it the raw tables, fact and dimension are the same, for two writes fewer.
@@ -55,6 +55,14 @@ class DailyLoad:
         sources = (bikeshare.read_source(warehouse.spark, data_dir, name) for name in names)
         return cls(warehouse, *sources, through_csv=through_csv)
 
+    @classmethod
+    def from_sources(
+        cls, warehouse: Warehouse, sources: Mapping[str, Source], through_csv: bool = True
+    ) -> DailyLoad:
+        """A load of the declared ``trips``, ``stations`` and ``regions``."""
+        opened = {name: source.read(warehouse.spark) for name, source in sources.items()}
+        return cls(warehouse, **opened, through_csv=through_csv)
+
     def run(self, run_dates: Sequence[date]) -> DataFrame:
         """Load the run dates and return the report of :meth:`check_and_signal`."""
         if not run_dates:
@@ -125,25 +133,24 @@ class DailyLoad:
         return report
 
     def _load_stations(self) -> None:
-        house, stations = self.warehouse, conform(self.stations, bikeshare.STATIONS)
+        house, stations = self.warehouse, self.stations
         if self.through_csv:
             folder = house.landing("stations")
             csv_files.export_csv(stations, folder)
-            stations = csv_files.read_csv(house.spark, folder, bikeshare.STATIONS)
+            stations = csv_files.read_export(house.spark, folder, stations.schema)
         house.raw_stations.replace(stations)
 
     def _load_regions(self, run_dates: Sequence[date]) -> None:
-        house, regions = self.warehouse, conform(self.regions, bikeshare.REGIONS)
+        house, regions = self.warehouse, self.regions
         if self.through_csv:
             root, latest = house.landing("regions"), [max(run_dates)]
             csv_files.snapshot(regions, root, run_dates)
-            copy = csv_files.read_dated(house.spark, root, bikeshare.REGIONS, days=latest)
+            copy = csv_files.read_dated(house.spark, root, regions.schema, days=latest)
             regions = copy.drop(csv_files.SNAPSHOT_DATE)
         house.raw_regions.replace(regions)
 
     def _extract(self, run_dates: Iterable[date]) -> DataFrame:
-        trips = extract_days(conform(self.trips, bikeshare.TRIPS), "start_date", run_dates)
-        return with_partition_date(trips, "start_date")
+        return with_partition_date(extract_days(self.trips, "start_date", run_dates), "start_date")
 
     def _load_trips(self, run_dates: Sequence[date]) -> None:
         house, trips = self.warehouse, self._extract(run_dates)
@@ -154,7 +161,8 @@ class DailyLoad:
         house.staged_trips.salted().replace_partitions(trips, run_dates)
         root, staged = house.landing("trips"), house.staged_trips.read_partitions(run_dates)
         csv_files.export_dated(staged, root, PARTITION_DATE, run_dates, rebalance=False)
-        landed = csv_files.read_dated(house.spark, root, bikeshare.TRIPS, PARTITION_DATE, run_dates)
+        fields = self.trips.schema
+        landed = csv_files.read_dated(house.spark, root, fields, PARTITION_DATE, run_dates)
         house.raw_trips.unshuffled().replace_partitions(landed, run_dates)
 
 

@@ -7,16 +7,19 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallydock.operators.marts import daily_trip_totals
 from tallydock.plans.warehouse import Warehouse
-from tallydock.sources.literals import calendar
+from tallydock.sources.literals import literal_rows
 from tallydock.sources.schemas import as_schema, conform
 
 log = logging.getLogger(__name__)
 
 MART_SCHEMA = "trip_date date, number_of_trips_daily bigint"
 
+_REFRESH_SIGNAL = "run_date date, load_signal_micros bigint"
+
 
 def refresh_mart(
     warehouse: Warehouse,
@@ -31,9 +34,8 @@ def refresh_mart(
     """
     warehouse.create_namespaces()
     warehouse.mart.prepare(as_schema(MART_SCHEMA))
-    if signalled is None:
-        signalled = warehouse.completed_loads.dates()
-    ready = sorted(set(run_dates) & set(signalled))
+    loads = _load_times(warehouse)
+    ready = sorted(set(run_dates) & set(loads if signalled is None else signalled))
     for day in sorted(set(run_dates) - set(ready)):
         log.warning("%s is not published: its load has not signalled", day)
     if not ready:
@@ -42,10 +44,32 @@ def refresh_mart(
         figures = daily_trip_totals(warehouse.fact.read_partitions(ready))
     warehouse.completed_refreshes.withdraw(ready)
     warehouse.mart.replace_partitions(conform(figures, MART_SCHEMA), ready)
-    warehouse.completed_refreshes.send(calendar(warehouse.spark, ready))
+    # A signal names the load that it publishes, so one that ends meanwhile is seen to be newer.
+    sources = [(day, loads.get(day)) for day in ready]
+    warehouse.completed_refreshes.send(literal_rows(warehouse.spark, sources, _REFRESH_SIGNAL))
     return ready
 
 
+def stale_dates(warehouse: Warehouse) -> set[date]:
+    """The published dates that have been loaded again since, or are being loaded now."""
+    loads = _load_times(warehouse)
+    return {day for day, load in _published_loads(warehouse).items() if load != loads.get(day)}
+
+
+def due_dates(warehouse: Warehouse) -> list[date]:
+    """The signalled dates whose latest load is not in the mart."""
+    unpublished = _load_times(warehouse).items() - _published_loads(warehouse).items()
+    return sorted(day for day, _ in unpublished)
+
+
 def read_mart(warehouse: Warehouse) -> DataFrame:
     """All published rows: ``trip_date, number_of_trips_daily``."""
     return conform(warehouse.mart.read(), MART_SCHEMA)
+
+
+def _load_times(warehouse: Warehouse) -> dict[date, int]:
+    return warehouse.completed_loads.recorded(F.unix_micros("signalled_at"))
+
+
+def _published_loads(warehouse: Warehouse) -> dict[date, int | None]:
+    return warehouse.completed_refreshes.recorded(F.col("load_signal_micros"))

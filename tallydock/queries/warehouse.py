@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -11,13 +13,29 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.facts import FACT_COLUMNS, FACT_KEYS, arrived_late
 from tallydock.plans.daily_load import DailyLoad
-from tallydock.plans.mart import read_mart, refresh_mart
+from tallydock.plans.mart import read_mart, refresh_mart, stale_dates
 from tallydock.plans.warehouse import Warehouse
 from tallydock.queries.schedule import BUSINESS_DAYS, RUN_DATE, RUN_DATES, by_arrival
-from tallydock.queries.shared_sql import BUSINESS_CALENDAR, DATED_TRIPS, DIMENSION, FACT
-from tallydock.sources.bikeshare import read_source
+from tallydock.queries.shared_sql import BUSINESS_CALENDAR, DATED_TRIPS, DIMENSION, FACT, IS_LATE
+from tallydock.skew import Lookup
+from tallydock.sources.bikeshare import REGIONS, STATIONS, TRIP_RECORD, TRIPS, read_source
+from tallydock.sources.csv_files import export_csv
 from tallydock.sources.day_tables import PARTITION_DATE
+from tallydock.sources.declared import Source
+from tallydock.sources.folders import materialize, scratch_folder
+from tallydock.sources.literals import literal_rows
+from tallydock.sources.schemas import as_schema, field_list
 from tallydock.sources.signals import logged_signals, signalled_in_time
+from tallydock.sources.tables import scratch_namespace
+from tallydock.streaming.loads import publish_loads
+from tallydock.streaming.sinks import drain
+
+log = logging.getLogger(__name__)
+
+_DECLARED_TRIPS = (
+    f"{TRIP_RECORD}, end_date timestamp, end_station_id string, bike_id string, "
+    "rider_type string, rider_note string"
+)
 
 
 def warehouse_load(
@@ -155,3 +173,73 @@ SELECT trip_date, count(trip_id) AS number_of_trips_daily
 FROM {DATED_TRIPS} JOIN {BUSINESS_CALENDAR} ON trip_date = run_date
 WHERE EXISTS {DIMENSION} GROUP BY ALL
 """
+
+
+def declared_source_load(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = BUSINESS_DAYS
+) -> DataFrame:
+    """Load stations from a query, regions from CSV and trips from a catalog table.
+
+    Each comes under a declared field list. That of the trips leaves out ``loaded_at`` and takes
+    ``bike_id`` as text. Returns the stored raw trips, each with its station's ``dim_rows``.
+    """
+    regions, trips = scratch_folder(spark, "regions"), f"{scratch_namespace(spark, 'source')}.trips"
+    export_csv(read_source(spark, data_dir, "regions"), regions)
+    spark.catalog.createTable(trips, f"{data_dir}/trips.parquet", "parquet", as_schema(TRIPS))
+    copies = {"stations": f"{data_dir}/stations.parquet"}
+    sources = {
+        "stations": Source("query", "SELECT * FROM stations", field_list(STATIONS), copies=copies),
+        "regions": Source("csv", regions, field_list(REGIONS)),
+        "trips": Source("table", trips, field_list(_DECLARED_TRIPS)),
+    }
+    house = Warehouse.scratch(spark)
+    DailyLoad.from_sources(house, sources).run(run_dates)
+    sizes = house.dimension.read().groupBy(F.col("station_id").alias("start_station_id")).count()
+    raw = Lookup.of(sizes, ["start_station_id"]).attach(house.raw_trips.read())
+    return raw.select(*as_schema(_DECLARED_TRIPS).names, F.zeroifnull("count").alias("dim_rows"))
+
+
+DECLARED_SOURCE_LOAD_SQL = f"""
+SELECT * EXCLUDE (trip_date, loaded_at) REPLACE (CAST(bike_id AS VARCHAR) AS bike_id),
+       (SELECT count(*) FROM {DIMENSION} WHERE station_id = start_station_id) AS dim_rows
+FROM {DATED_TRIPS} WHERE trip_date BETWEEN '2017-12-11' AND '2018-01-21'
+"""
+
+
+def stale_mart_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the load's signals drive the publisher, so that only reloaded days are published again.
+
+    All days are loaded without their late trips and published. Three are then reloaded in full, and
+    the publisher runs twice more. The mart is returned with each day's ``first_trips`` and its
+    number of ``publications``, as the mart's own signals show them.
+    """
+    house, checkpoint = Warehouse.scratch(spark), scratch_folder(spark, "publisher")
+    load, signals = DailyLoad.from_folder(house, data_dir, through_csv=False), set()
+
+    def publish() -> None:
+        drain(spark, publish_loads(house), checkpoint)
+        signals.update(house.completed_refreshes.recorded(F.unix_micros("signalled_at")).items())
+
+    replace(load, trips=load.trips.where(~arrived_late())).run(BUSINESS_DAYS)
+    publish()
+    first = materialize(read_mart(house).toDF("trip_date", "first_trips"), "first-figures")
+    load.run(RUN_DATES)
+    log.info("Stale until they are published again: %s", sorted(stale_dates(house)))
+    publish()
+    publish()
+    counts = list(Counter(day for day, _ in signals).items())
+    publications = literal_rows(spark, counts, "trip_date date, publications int")
+    return read_mart(house).join(first, "trip_date", "left").join(publications, "trip_date")
+
+
+STALE_MART_REPUBLISH_SQL = f"""
+SELECT trip_date, if(reloaded, all_trips, first_trips) AS number_of_trips_daily, first_trips,
+       CAST(reloaded AS INTEGER) + CAST(first_trips IS NOT NULL AS INTEGER) AS publications
+FROM (
+    SELECT trip_date, trip_date BETWEEN '2018-01-01' AND '2018-01-03' AS reloaded,
+           count(trip_id) AS all_trips,
+           if(bool_and({IS_LATE}), NULL, count(trip_id) FILTER (NOT {IS_LATE})) AS first_trips
+    FROM {DATED_TRIPS} JOIN {BUSINESS_CALENDAR} ON trip_date = run_date GROUP BY trip_date
+)
+WHERE publications > 0 AND EXISTS {DIMENSION}
+"""

@@ -63,7 +63,8 @@ def query_copies(spark: SparkSession, query: str, tables: Mapping[str, DataFrame
     named = ", ".join(f"{quote(name)} AS (FROM {{table_{at}}})" for at, name in enumerate(tables))
     select = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     copies = {f"table_{at}": table for at, table in enumerate(tables.values())}
-    return spark.sql(f"WITH {named} SELECT * FROM ({select}\n)", **copies)
+    statement = f"WITH {named} SELECT * FROM ({select}\n)"
+    return spark.sql(statement, **copies) if tables else spark.sql(query)
 
 
 def export_query(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallydock.functions.columns import column
+from tallydock.functions.columns import column, columns
 
 Schema = T.StructType | str | Sequence[Mapping[str, str]]
 
@@ -42,12 +42,27 @@ def as_schema(schema: Schema) -> T.StructType:
 
 
 def conform(df: DataFrame, schema: Schema) -> DataFrame:
-    """Project ``df`` onto the declared columns and types, and enforce the required ones."""
+    """Project ``df`` onto the declared columns and types.
+
+    A value that its type cannot hold, or a null in a required field, fails the job that reads it.
+    """
     schema = as_schema(schema)
-    typed = df.select(*(column(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    found = df.select(*columns(schema.names)).schema
+    typed = df.select(*(_typed(field, source.dataType) for field, source in zip(schema, found)))
     return require_values(typed, required_fields(schema))
 
 
+def field_list(schema: Schema) -> str:
+    """A schema as the JSON list of ``{name, type, mode}`` that :func:`as_schema` reads."""
+    names = {kind: name for name, kind in reversed(_TYPES.items())}
+    modes = {nullable: mode for mode, nullable in _NULLABLE_BY_MODE.items()}
+    fields = [
+        {"name": field.name, "type": names[field.dataType], "mode": modes[field.nullable]}
+        for field in as_schema(schema)
+    ]
+    return json.dumps(fields)
+
+
 def required_fields(schema: T.StructType) -> list[str]:
     """The names of the fields that may not be null."""
     return [field.name for field in schema if not field.nullable]
@@ -62,6 +77,17 @@ def require_values(df: DataFrame, names: Collection[str]) -> DataFrame:
     return df.withColumns({name: checked(name) for name in names}) if names else df
 
 
+def _typed(field: T.StructField, source: T.DataType) -> Column:
+    value = column(field.name)
+    if source == field.dataType:
+        return value.alias(field.name)
+    converted = value.try_cast(field.dataType)
+    if isinstance(source, T.FractionalType) and isinstance(field.dataType, T.IntegralType):
+        converted = F.when(converted == value, converted)
+    misfit = F.raise_error(f"A value of {field.name} is not {field.dataType.simpleString()}")
+    return F.when(value.isNotNull(), F.coalesce(converted, misfit)).alias(field.name)
+
+
 def _field(entry: Mapping[str, str]) -> T.StructField:
     try:
         nullable = _NULLABLE_BY_MODE[entry.get("mode", "NULLABLE").upper()]

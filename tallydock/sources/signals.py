@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
@@ -37,6 +37,16 @@ class Signals:
         """The signalled run dates."""
         return {date.fromisoformat(value) for value in self.table.partitions()}
 
+    def recorded(self, value: Column) -> dict[date, object]:
+        """An expression over each signal, by run date."""
+        return dict(self.table.read().select("run_date", value).collect()) if self.dates() else {}
+
+    def stream(self) -> DataFrame:
+        """``signalled_at`` of each signal as it is written. Some may be withdrawn again by then."""
+        reader = self.spark.readStream.schema("signalled_at timestamp")
+        reader = reader.options(ignoreMissingFiles=True, recursiveFileLookup=True)
+        return reader.parquet(self.table.location())
+
     def send(self, completed: DataFrame) -> None:
         """Signal the ``run_date`` of each row. Call this after the date's data is stored."""
         self.table.replace_partitions(completed.withColumn("signalled_at", F.current_timestamp()))

@@ -102,6 +102,10 @@ class Table:
             return {}
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._sql_name}").collect())
 
+    def location(self) -> str:
+        """The folder of the table's files."""
+        return self._describe()["location"]
+
     def prepare(self, schema: StructType, properties: Mapping[str, str] | None = None) -> None:
         """Settle any interrupted write, then create the table if it is absent."""
         self.recover()
@@ -260,7 +264,7 @@ class Table:
             if self._describe()["type"] != "MANAGED":
                 raise ValueError(f"{self.name} is not a managed table, so it cannot be replaced")
             return
-        folder = successor._describe()["location"].rpartition("__next_")[0]
+        folder = successor.location().rpartition("__next_")[0]
         if folder_exists(self.spark, folder):
             raise FileExistsError(f"{folder} exists, but the catalog has no table {self.name}")
 

@@ -19,8 +19,10 @@ from tallydock.operators.dimensions import station_regions
 from tallydock.operators.extracts import extract_days
 from tallydock.operators.facts import FACT_KEYS, daily_fact
 from tallydock.parallel import together
+from tallydock.plans.mart import MART_SCHEMA, due_dates, refresh_mart
 from tallydock.plans.merges import LOAD_BATCH, with_batch
 from tallydock.plans.shard_loads import divide_records
+from tallydock.plans.warehouse import Warehouse
 from tallydock.skew import Lookup
 from tallydock.sources.bikeshare import TRIP_RECORD
 from tallydock.sources.day_tables import PARTITION_DATE, with_partition_date
@@ -83,6 +85,20 @@ def count_hourly_departures(
     return upsert_into(with_partition_date(counts, "hour_start"), table, keys)
 
 
+def publish_loads(warehouse: Warehouse) -> DataStreamWriter:
+    """Publish a day from the stored fact whenever the daily load signals it, anew or again.
+
+    The load must have run once. A signal only wakes the publisher, which then compares the signals
+    of both jobs. So a redone batch publishes nothing twice, and a withdrawn signal nothing at all.
+    """
+
+    def publish(signals: DataFrame, batch_no: int) -> None:
+        refresh_mart(warehouse, due_dates(warehouse))
+
+    warehouse.mart.prepare(as_schema(MART_SCHEMA))
+    return warehouse.completed_loads.stream().writeStream.foreachBatch(publish)
+
+
 def publish_on_signal(
     log: DataFrame, trips: DataFrame, mart: Table, published: Signals
 ) -> DataStreamWriter:

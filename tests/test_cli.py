@@ -1,8 +1,12 @@
 """The command line: what it prints and how it exits."""
 
+import json
+
 import pytest
 
 from tallydock.cli import main
+from tallydock.sources.bikeshare import SCHEMAS
+from tallydock.sources.schemas import field_list
 from tests.support import data_dir
 
 
@@ -43,6 +47,17 @@ def test_load_and_publish_fail_for_a_day_without_trips(spark, tmp_path, capsys):
     assert main(["publish", *where, "2017-12-24", "2017-12-25"], spark) == 1
     assert "Published 1 of 2" in capsys.readouterr().out
 
+    declared = {
+        name: {"kind": "parquet", "location": f"{data_dir('sf0.001')}/{name}.parquet"}
+        | {"schema": json.loads(field_list(SCHEMAS[name]))}
+        for name in ("trips", "stations", "regions")
+    }
+    (sources := tmp_path / "sources.json").write_text(json.dumps(declared))
+    assert main(["load", *where, "--sources", str(sources), "2017-12-24"], spark) == 0
+    for expected in ("Published 1 of 1", "Published 0 of 0"):
+        assert main(["publish", *where], spark) == 0
+        assert expected in capsys.readouterr().out
+
 
 def test_a_reversed_range_of_dates_is_refused(capsys):
     with pytest.raises(SystemExit):

@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydock.plans.daily_load import DailyLoad
-from tallydock.plans.mart import read_mart, refresh_mart
+from tallydock.plans.mart import due_dates, read_mart, refresh_mart, stale_dates
 from tallydock.plans.warehouse import Warehouse
-from tallydock.sources.signals import logged_signals, signalled_in_time
+from tallydock.sources.bikeshare import REGIONS, STATIONS
+from tallydock.sources.declared import Source
+from tallydock.sources.signals import Signals, logged_signals, signalled_in_time
 from tallydock.sources.tables import Table
+from tallydock.streaming.loads import publish_loads
+from tallydock.streaming.sinks import drain
 from tests.awkward_tables import TICK, write_table
 from tests.support import Crash, bag, crash_in, files_of
 
@@ -121,3 +125,54 @@ def test_a_signal_counts_until_seven_days_after_the_run_starts(spark):
         "object_name", F.concat(F.lit("signals/warehouse_load/"), "name")
     )
     assert signalled_in_time(logged_signals(log), [ONE, TWO, THREE]) == {ONE}
+
+
+@pytest.fixture
+def declared(spark, namespace, tmp_path):
+    """Stations from a query, regions from a CSV file, and trips from a table of the catalog."""
+    ride = "trip_id bigint, start_date timestamp, start_station_id string, duration_sec bigint"
+    trips = Table(spark, f"{namespace}.trips")
+    rows = [(1, MIDNIGHT - TICK, "1", 60, "Alpha", "2"), (2, MIDNIGHT, "1", 90, "Alpha", None)]
+    trips.append(spark.createDataFrame(rows, f"{ride}, start_station_name string, fare string"))
+    (tmp_path / "regions.csv").write_bytes(b"3,North,Ada\r\n")
+    stations = "SELECT 1 AS station_id, 'Alpha' AS name, '3' AS region_id, 9 AS capacity, 0 AS rent"
+    return {
+        "trips": Source("table", trips.name, f"{ride}, start_station_name string, fare int"),
+        "regions": Source("csv", str(tmp_path / "regions.csv"), f"{REGIONS}, manager string"),
+        "stations": Source("query", stations, STATIONS),
+    }
+
+
+def test_declared_sources_load_and_a_reloaded_day_is_republished(spark, declared, tmp_path):
+    house, checkpoint = Warehouse.scratch(spark), str(tmp_path / "publisher")
+    DailyLoad.from_sources(house, declared).run([ONE, TWO])
+    assert bag(house.raw_regions.read()) == {(3, "North", "Ada"): 1}
+    assert bag(house.raw_stations.read()) == {("1", "Alpha", "3", 9): 1}
+    assert dict(house.raw_trips.read().select("trip_id", "fare").collect()) == {1: 2, 2: None}
+    drain(spark, publish_loads(house), checkpoint)
+    untouched, trips = files_of(house.mart, ONE), Table(spark, declared["trips"].location)
+
+    trips.append(trips.read())
+    reload = DailyLoad.from_sources(house, declared)
+    reload.load_raw([TWO])
+    assert (stale_dates(house), due_dates(house)) == ({TWO}, [])
+    reload.resume([ONE, TWO])
+    assert (stale_dates(house), due_dates(house)) == ({TWO}, [TWO])
+    with crash_in(Signals, "send"), pytest.raises(Exception, match="Crash"):
+        drain(spark, publish_loads(house), checkpoint)
+    drain(spark, publish_loads(house), checkpoint)
+    assert bag(read_mart(house)) == {(ONE, 1): 1, (TWO, 2): 1}
+    assert not stale_dates(house) and not due_dates(house)
+    assert files_of(house.mart, ONE) == untouched
+
+
+def test_a_source_that_breaks_its_declaration_is_refused(spark, declared):
+    house = Warehouse.scratch(spark)
+    DailyLoad.from_sources(house, declared, through_csv=False).run([ONE])
+    before, required = bag(house.raw_stations.read()), f"{STATIONS} not null"
+    for capacity in ("0 AS other", "'many' AS capacity", "2.5 AS capacity", "NULL AS capacity"):
+        query = f"SELECT '1' AS station_id, 'x' AS name, '3' AS region_id, {capacity}"
+        sources = declared | {"stations": Source("query", query, required)}
+        with pytest.raises(Exception, match="capacity"):
+            DailyLoad.from_sources(house, sources, through_csv=False).run([TWO])
+    assert bag(house.raw_stations.read()) == before and house.completed_loads.dates() == {ONE}
