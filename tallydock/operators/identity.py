@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.columns import Field, all_present, column, columns
@@ -74,6 +74,40 @@ def rekey(df: DataFrame, key: str, resolution: DataFrame) -> DataFrame:
     return rekeyed.select(*columns([*df.columns, f"old_{key}"]))
 
 
+def survivors(df: DataFrame, key: str, merged_into: str) -> DataFrame:
+    """Every key with the ``survivor_id`` that its merges lead to, and the ``hops`` that takes.
+
+    A key whose chain leads to an unknown id, or never ends, is its own survivor.
+    """
+    keyed = df.where(column(key).isNotNull()).groupBy(column(key).alias("node"))
+    chains = follow_pointers(keyed.agg(F.min(column(merged_into)).alias("target")))
+    ends = F.col("outcome") == "resolved"
+    return chains.select(
+        F.col("node").alias(key),
+        F.when(ends, F.col("final")).otherwise(F.col("node")).alias("survivor_id"),
+        F.when(ends, F.col("hops")).otherwise(0).alias("hops"),
+    )
+
+
+def master_records(df: DataFrame, key: str, details: Sequence[str], links: DataFrame) -> DataFrame:
+    """One row per survivor of ``links``, with its ``details`` and the ``n_accounts`` it stands for.
+
+    Each detail is the value fewest merges away that is neither null nor blank; the least in a tie.
+    """
+
+    def nearest(name: str) -> Column:
+        offer = F.struct("hops", column(name).alias("value"))
+        return F.min(F.when(column(name).isNotNull(), offer))["value"].alias(name)
+
+    filled = (F.when(F.trim(column(name).cast("string")) != "", column(name)) for name in details)
+    own = df.groupBy(column(key)).agg(*map(F.min, filled)).toDF(key, *details)
+    return (
+        own.join(links, key)
+        .groupBy(F.col("survivor_id").alias(key))
+        .agg(*map(nearest, details), F.count("*").alias("n_accounts"))
+    )
+
+
 def near_duplicates(df: DataFrame, key: str, name: Field, block: Field) -> DataFrame:
     """Every pair of keys with the same ``block`` value and names at most one edit apart.
 

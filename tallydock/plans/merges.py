@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType, StructType
 from tallydock.functions.columns import column, columns
 from tallydock.functions.dates import date_range, date_runs
 from tallydock.operators.duplicates import keep_greatest
-from tallydock.operators.facts import FACT_KEYS, TOTALS, daily_totals, with_mean_duration
+from tallydock.operators.facts import TOTALS, daily_totals, with_mean_duration
 from tallydock.operators.snapshots import Exports, export_dates, extend_dimension, splice_history
 from tallydock.parallel import together
 from tallydock.sources.literals import literal_rows
@@ -140,7 +140,9 @@ def upsert_latest(
     )
 
 
-def merge_fact(trips: DataFrame, batch_no: int, fact: Table, applied: Table) -> None:
+def merge_fact(
+    trips: DataFrame, batch_no: int, fact: Table, applied: Table, station: str = "start_station_id"
+) -> None:
     """Add a batch of trips to a fact partitioned by ``trip_date``, without reading earlier trips.
 
     ``applied``, a :func:`batch_table`, lets a replay be skipped unread. Each fact row also lists
@@ -159,10 +161,11 @@ def merge_fact(trips: DataFrame, batch_no: int, fact: Table, applied: Table) ->
             for name in TOTALS
         )
         batches = F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches")
-        merged = with_mean_duration(rows.groupBy(*FACT_KEYS).agg(*totals, batches))
+        merged = with_mean_duration(rows.groupBy("trip_date", station).agg(*totals, batches))
         return merged.withColumn("last_batch", F.array_max("batches"))
 
-    merge_partitions(fact, daily_totals(trips).withColumn("batches", F.lit([batch_no])), add_once)
+    arrivals = daily_totals(trips, keys=[station]).withColumn("batches", F.lit([batch_no]))
+    merge_partitions(fact, arrivals, add_once)
     record = literal_rows(fact.spark, [(batch_no,)], f"{LOAD_BATCH} bigint")
     applied.unshuffled().replace_partitions(record.withColumn("applied_at", F.current_timestamp()))
 

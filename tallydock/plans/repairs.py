@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.columns import column, columns, row_hash
 from tallydock.operators.duplicates import duplicate_groups, first_deliveries
+from tallydock.operators.identity import master_records, survivors
 from tallydock.operators.period_rewrites import repair_periods
 from tallydock.operators.periods import Periods, period_report
 from tallydock.parallel import together
@@ -71,6 +72,16 @@ def repair_history(
         raise RuntimeError(f"{table.name} still has gaps or overlaps after its repair")
 
 
+def consolidate(
+    accounts: DataFrame, key: str, merged_into: str, masters: Table, links: Table, keyless: Table
+) -> None:
+    """Store a master record per surviving account, each account's survivor, and keyless rows."""
+    details = [name for name in accounts.columns if name not in (key, merged_into)]
+    keyless.replace(accounts.where(column(key).isNull()))
+    links.replace(survivors(accounts, key, merged_into))
+    masters.replace(master_records(accounts, key, details, links.read()))
+
+
 def _rewrite_without_copies(table: Table, arrival: str, content: Column, suspects: Lookup) -> None:
     places = suspects.rows.select("_partition.*")
     dirty = table.partitions_of(places)

@@ -12,11 +12,11 @@ from tallydock.functions.columns import Field
 from tallydock.functions.text import digits, fold, null_if_empty
 from tallydock.operators import duplicates, identity
 from tallydock.plans.audits import Audit, AuditRequest, run_audit
-from tallydock.plans.repairs import remove_copies
+from tallydock.plans.repairs import consolidate, remove_copies
 from tallydock.queries.shared_sql import DATED_TRIPS
 from tallydock.sources.bikeshare import discover_source, read_source
 from tallydock.sources.day_tables import day_table, with_partition_date
-from tallydock.sources.tables import scratch_namespace
+from tallydock.sources.tables import Table, scratch_namespace
 
 
 def duplicate_keys(
@@ -193,3 +193,35 @@ SELECT c.* REPLACE (if(outcome = 'resolved', final_id, c.dw_member_id) AS dw_mem
        c.dw_member_id AS old_dw_member_id
 FROM dw_charges c LEFT JOIN ({MERGED_KEY_RESOLUTION_SQL}) m ON m.dw_member_id = c.dw_member_id
 """
+
+
+def member_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one master record per surviving account, completed from the accounts it absorbed.
+
+    A cross-reference from every account to its survivor is stored too, and rows without an account
+    are quarantined. Returns the master records.
+    """
+    dwh, members = scratch_namespace(spark, "dwh"), read_source(spark, data_dir, "dw_members")
+    masters, *others = (Table(spark, f"{dwh}.{name}") for name in ("masters", "links", "keyless"))
+    consolidate(members, "dw_member_id", "merged_into_id", masters, *others)
+    return masters.read()
+
+
+MEMBER_CONSOLIDATION_SQL = """
+WITH RECURSIVE accounts AS (
+    SELECT dw_member_id AS id, min(merged_into_id) AS target
+    FROM dw_members WHERE dw_member_id IS NOT NULL GROUP BY 1
+), absorbed AS (
+    SELECT id, id AS survivor, 0 AS hops FROM accounts WHERE target IS NULL
+    UNION ALL
+    SELECT accounts.id, survivor, hops + 1 FROM accounts JOIN absorbed ON target = absorbed.id
+)
+SELECT coalesce(survivor, m.dw_member_id) AS dw_member_id,
+       first(full_name ORDER BY hops, full_name) FILTER (trim(full_name, ' ') <> '') AS full_name,
+       first(email ORDER BY hops, email) FILTER (trim(email, ' ') <> '') AS email,
+       first(phone ORDER BY hops, phone) FILTER (trim(phone, ' ') <> '') AS phone,
+       first(birth_date ORDER BY hops, birth_date) FILTER (birth_date IS NOT NULL) AS birth_date,
+       count(DISTINCT m.dw_member_id) AS n_accounts
+FROM dw_members m LEFT JOIN absorbed ON id = m.dw_member_id
+WHERE m.dw_member_id IS NOT NULL GROUP BY 1
+"""

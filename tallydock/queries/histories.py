@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.operators.balances import daily_membership
 from tallydock.operators.period_rewrites import compact_periods, coverage_spans
 from tallydock.operators.temporal import as_of_join, uncovered_events
 from tallydock.plans.repairs import repair_history
@@ -162,3 +165,42 @@ FROM dw_charges c
 ASOF LEFT JOIN (SELECT * FROM dw_member_history QUALIFY {_IS_PREFERRED}) h
     ON c.dw_member_id = h.dw_member_id AND charge_dttm >= start_dttm
 """
+
+
+def plan_membership_daily(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2016, 1, 1),
+    last: date = date(2018, 1, 22),
+) -> DataFrame:
+    """Store how many members each plan has at every midnight, and how many came and went.
+
+    A member is on the plan of their newest period while that lasts, so overlapping periods count
+    nobody twice. Returns the stored snapshots.
+    """
+    history = read_source(spark, data_dir, "dw_member_history")
+    snapshots = Table(spark, f"{scratch_namespace(spark, 'dwh')}.plan_membership")
+    snapshots.replace(daily_membership(history, MEMBER_PERIODS, "dw_plan_id", first, last))
+    return snapshots.read()
+
+
+PLAN_MEMBERSHIP_DAILY_SQL = """
+WITH chosen AS (
+    SELECT *, lead(start_dttm) OVER (
+        PARTITION BY dw_member_id ORDER BY start_dttm, end_dttm NULLS LAST, dw_plan_id NULLS FIRST
+    ) AS superseded
+    FROM dw_member_history WHERE dw_member_id IS NOT NULL AND start_dttm IS NOT NULL
+), present AS (
+    SELECT dw_member_id, dw_plan_id, CAST(midnight AS DATE) AS day
+    FROM chosen
+    JOIN generate_series(TIMESTAMP '2015-12-31', TIMESTAMP '2018-01-22', INTERVAL 1 DAY) t(midnight)
+        ON midnight >= start_dttm AND midnight < coalesce(superseded, 'infinity')
+    WHERE midnight <= coalesce(end_dttm, 'infinity')
+), compared AS (
+    SELECT day + ago AS snapshot_date, dw_plan_id, min(ago) = 0 AS now, max(ago) = 1 AS before
+    FROM present, (VALUES (0), (1)) t(ago) GROUP BY 1, 2, dw_member_id
+)
+SELECT snapshot_date, dw_plan_id, count(*) FILTER (now) AS members,
+       count(*) FILTER (NOT before) AS members_in, count(*) FILTER (NOT now) AS members_out
+FROM compared WHERE snapshot_date BETWEEN '2016-01-01' AND '2018-01-22' GROUP BY ALL
+"""

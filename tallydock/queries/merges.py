@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallydock.functions.dates import day_of, day_start
 from tallydock.operators.extracts import split_at
 from tallydock.operators.facts import FACT_COLUMNS
 from tallydock.operators.snapshots import Exports, change_feed
 from tallydock.plans import merges
+from tallydock.plans.compaction import append_apart, compact, partition_files
+from tallydock.plans.surrogate_keys import SurrogateKeys
 from tallydock.queries.schedule import RUN_DATES, by_arrival
 from tallydock.queries.shared_sql import DATED_TRIPS, FACT_MEASURES, RECORD_FIELDS
 from tallydock.sources.bikeshare import TRIP_RECORD, read_source
+from tallydock.sources.day_tables import PARTITION_DATE, day_table, with_partition_date
 from tallydock.sources.schemas import conform
 from tallydock.sources.tables import Table, scratch_namespace
 
@@ -163,3 +168,67 @@ def _export_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     exports = read_source(spark, data_dir, "station_exports")
     earlier, later = split_at(exports, "export_date", RUN_DATES[:1])
     return [earlier, later, later]
+
+
+def surrogate_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give stations serial keys that never change, and store the daily fact under them.
+
+    What came before the first run date is one load and the rest another, which is then replayed to
+    no effect. After an audit of both tables, each key is returned with its ``total_trips``.
+    """
+    dwh = scratch_namespace(spark, "dwh")
+    keys = SurrogateKeys(Table(spark, f"{dwh}.station_keys"), "station_id", "dw_station_id")
+    fact = Table(spark, f"{dwh}.facts_trips_daily", ("trip_date",))
+    applied = merges.batch_table(spark, f"{dwh}.applied_loads")
+    exports, trips = (read_source(spark, data_dir, name) for name in ("station_exports", "trips"))
+    export_loads = split_at(exports, "export_date", RUN_DATES[:1])
+    trip_loads = split_at(trips, "loaded_at", [day_start(trips, "loaded_at", RUN_DATES[0])])
+    for number in (1, 2, 2):
+        listed, rides = export_loads[number - 1].select("station_id"), trip_loads[number - 1]
+        keys.extend(listed.union(rides.select("start_station_id")), number)
+        keyed = keys.substitute(rides, "start_station_id")
+        merges.merge_fact(keyed, number, fact, applied, keys.key)
+    keys.verify(fact.read())
+    totals = fact.read().groupBy(keys.key).agg(F.sum("total_trips").alias("total_trips"))
+    stored = keys.table.read()
+    return stored.join(totals, keys.key, "left").select(
+        *stored.columns, F.zeroifnull("total_trips").alias("total_trips")
+    )
+
+
+SURROGATE_KEY_LOAD_SQL = f"""
+WITH sightings AS (
+    SELECT start_station_id AS station_id, if(loaded_at < '2018-01-01', 1, 2) AS load,
+           trip_id IS NOT NULL AND start_date IS NOT NULL AS counts
+    FROM {DATED_TRIPS}
+    UNION ALL SELECT station_id, if(export_date < '2018-01-01', 1, 2), false FROM station_exports
+    UNION ALL SELECT NULL, 0, false
+)
+SELECT station_id, row_number() OVER (ORDER BY min(load), station_id) - 1 AS dw_station_id,
+       min(load) AS first_load, count(*) FILTER (counts) AS total_trips
+FROM sightings GROUP BY station_id
+"""
+
+
+def raw_file_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = 128 << 20
+) -> DataFrame:
+    """Merge the small files that daily appends leave in the raw trips, changing no row.
+
+    The table is stored with separate files for each day of arrival, and then compacted. The result
+    gives each day's files before and after, and totals of its rows as they are now stored.
+    """
+    raw = day_table(spark, f"{scratch_namespace(spark, 'raw')}.trips")
+    trips = with_partition_date(read_source(spark, data_dir, "trips"), "start_date")
+    append_apart(raw, trips, day_of(trips, "loaded_at"))
+    before = compact(raw, target_bytes).toDF(PARTITION_DATE, "files_before", "bytes_before")
+    after = partition_files(raw).select(PARTITION_DATE, F.col("files").alias("files_after"))
+    content = raw.read().groupBy(PARTITION_DATE).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("trip_id").alias("n_trip_ids"),
+        F.sum("duration_sec").alias("sum_duration_sec"),
+    )
+    # Unlike a join, a union and an aggregate keep the partition of nulls.
+    parts = before.unionByName(after, True).unionByName(content, True)
+    measures = (F.max(name).alias(name) for name in parts.columns[1:])
+    return parts.groupBy(PARTITION_DATE).agg(*measures)

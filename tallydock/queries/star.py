@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.operators import dimensions, extracts, facts, marts
+from tallydock.operators import balances, dimensions, extracts, facts, marts
+from tallydock.operators.duplicates import keep_greatest
 from tallydock.queries.schedule import RUN_DATE
 from tallydock.queries.shared_sql import (
     DATED_TRIPS,
@@ -168,3 +169,36 @@ FROM {FACT} ASOF LEFT JOIN (
 ) ON start_station_id = station_id AND trip_date >= export_date
 WHERE start_station_id IS NOT NULL
 """
+
+
+def station_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes and free docks that each station needs to get through a day without restocking.
+
+    The latest version of each trip is a departure from one station and an arrival at another.
+    """
+    newest = ["loaded_at", "end_date", "start_date", "start_station_id", "end_station_id"]
+    trips = read_source(spark, data_dir, "trips").select("trip_id", *newest)
+    return balances.flow_balance(keep_greatest(trips.dropna(subset="trip_id"), ["trip_id"], newest))
+
+
+STATION_FLOW_BALANCE_SQL = f"""
+WITH kept AS (
+    SELECT * FROM {DATED_TRIPS} WHERE trip_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trip_id
+                               ORDER BY loaded_at DESC, end_date DESC, start_date DESC,
+                                        start_station_id DESC, end_station_id DESC) = 1
+), events AS (
+    SELECT CAST(moment AS DATE) AS flow_date, station_id, step,
+           sum(step) OVER (PARTITION BY flow_date, station_id ORDER BY moment) AS balance
+    FROM (
+        SELECT start_station_id AS station_id, start_date AS moment, -1 AS step FROM kept
+        UNION ALL SELECT end_station_id, end_date, 1 FROM kept
+    )
+    WHERE station_id IS NOT NULL AND moment IS NOT NULL
+)
+SELECT flow_date, station_id, count(*) FILTER (step < 0) AS departures,
+       count(*) FILTER (step > 0) AS arrivals,
+       CAST(greatest(-min(balance), 0) AS BIGINT) AS bikes_needed,
+       CAST(greatest(max(balance), 0) AS BIGINT) AS docks_needed
+FROM events GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallydock.operators.extracts import split_at
 from tallydock.operators.periods import Periods, overlaps
 from tallydock.plans import merges
+from tallydock.plans.compaction import append_apart, compact, partition_files
 from tallydock.plans.repairs import remove_copies, repair_history
 from tallydock.plans.screening import screen, trip_rules
 from tallydock.queries import merges as jobs
@@ -158,3 +159,18 @@ def test_screening_puts_each_row_in_exactly_one_table(spark, namespace, awkward_
     screen(rides, trip_rules(stations), accepted, quarantine)
     assert not accepted.read().isEmpty()
     assert bag(accepted.read()) + bag(quarantine.read().drop("failed_rules")) == bag(rides)
+
+
+def test_a_compaction_that_stops_keeps_every_row_and_skips_tidy_days(spark, namespace):
+    table, target = Table(spark, f"{namespace}.raw", ("day",)), 100_000
+    day = F.when(F.col("id") == 0, ONE).when(F.col("id") > 100, TWO)
+    rows = spark.range(30_000).select(F.xxhash64("id").alias("noise"), day.alias("day"))
+    append_apart(table, rows, F.pmod("noise", F.lit(12)))
+    before = {day: (files, size) for day, files, size in partition_files(table).collect()}
+    untouched = files_of(table, ONE)
+    with crash_in(Table, "_overwrite"), pytest.raises(Crash):
+        compact(table, target)
+    compact(table, target)
+    after = {day: files for day, files, _ in partition_files(table).collect()}
+    assert before[TWO][0] >= 12 and after == {ONE: 1, None: 1, TWO: -(-before[TWO][1] // target)}
+    assert bag(table.read()) == bag(rows) and files_of(table, ONE) == untouched
