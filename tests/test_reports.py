@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from tallydock.operators.counts import reporting_issues
 from tallydock.operators.dimensions import lossless_dimension
 from tallydock.queries import duplicates, profiles, star
