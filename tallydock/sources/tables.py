@@ -252,7 +252,7 @@ class Table:
         if not values:
             return {}
         by_partition = self.read_partitions(values).groupBy(column(self.partition_by[0]))
-        files = by_partition.agg(F.min("_metadata.file_name"))
+        files = by_partition.agg(F.min("_metadata.file_name").alias("_file"))
         return dict(files.select(files[0].cast("string"), files[1]).collect())
 
     def _describe(self) -> dict[str, Any]:
