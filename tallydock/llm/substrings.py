@@ -27,10 +27,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.arrays import expand_ranges, is_first, run_bounds
+from tallydock.llm.arrays import expand_ranges, is_first, run_bounds, struct_lists
 from tallydock.llm.hashing import GOLDEN, hash_windows, mix, scale_down
 from tallydock.llm.tasks import (
     Columns,
@@ -174,35 +174,35 @@ def _exchange(
     select: Callable[[_Places], np.ndarray],
     tasks: int,
 ) -> DataFrame:
-    """Bring equal keys together, and return ``doc_id, positions`` of the selected places.
+    """Bring equal keys together, and send the selected places on to the task of their document.
 
     ``propose`` gives the places of a shard that ``select`` must judge, and those selected already.
     """
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def homeward(places: _Places) -> Iterator[tuple]:
+        places = places[np.argsort(places.doc_ids)]
+        return _pack(places, scale_down(mix(places.doc_ids), tasks), with_keys=False)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in text_slices(batches, _SHARD_BYTES):
             asked, settled = propose(shard)
-            settled = settled[np.argsort(settled.doc_ids, kind="stable")]
-            parcels = [
-                *_pack(asked, scale_down(asked.routes, tasks), with_keys=True),
-                *_pack(settled, scale_down(mix(settled.doc_ids), tasks), with_keys=False),
-            ]
-            if parcels:
+            routes = scale_down(asked.routes, tasks)
+            if parcels := [*_pack(asked, routes, with_keys=True), *homeward(settled)]:
                 yield map(list, zip(*parcels))
 
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        asked, settled = [], []
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        asked = []
         for batch in batches:
-            for parcel in batch.to_pylist():
-                (asked if parcel["keys"] else settled).append(parcel)
-        if settled:
-            yield _by_document(_unpack(settled))
+            is_settled = pc.equal(batch["keys"], b"")
+            asked += batch.filter(pc.invert(is_settled)).to_pylist()
+            yield batch.filter(is_settled).columns
         if asked:
             places = _unpack(asked)
-            yield _by_document(places[select(places)])
+            if parcels := list(homeward(places[select(places)])):
+                yield map(list, zip(*parcels))
 
-    parcels = map_partitions(texts, send, _PARCEL).repartitionById(tasks, "task")
-    return map_partitions(parcels, receive, "doc_id long, positions array<int>")
+    questions = map_partitions(texts, ask, _PARCEL).repartitionById(tasks, "task")
+    return map_partitions(questions, answer, _PARCEL).repartitionById(tasks, "task")
 
 
 def _pack(places: _Places, tasks: np.ndarray, with_keys: bool) -> Iterator[tuple]:
@@ -239,29 +239,22 @@ def _unpack(parcels: list[dict]) -> _Places:
     return _Places(*map(np.concatenate, (keys, doc_ids, positions)))
 
 
-def _by_document(places: _Places) -> Columns:
-    places = places[np.argsort(places.doc_ids)]
-    bounds = run_bounds(places.doc_ids)
-    return places.doc_ids[bounds[:-1]], pa.LargeListArray.from_arrays(bounds, places.positions)
-
-
-def _spans(places: DataFrame, before: int, after: int) -> DataFrame:
+def _spans(parcels: DataFrame, before: int, after: int) -> DataFrame:
     """Widen each position to a span, and merge the spans of a document that overlap or touch."""
-    gathered = F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions")
-    positions = F.col("positions")
-
-    def apart(position: Column, neighbour: Column) -> Column:
-        distance = F.abs(position - F.get(positions, neighbour))
-        return F.coalesce(distance > before + after, F.lit(True))
-
-    def span(first: Column, last: Column) -> Column:
-        start, end = F.greatest(first - before, F.lit(0)), last + after
-        return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
 
-    firsts = F.filter(positions, lambda position, index: apart(position, index - 1))
-    lasts = F.filter(positions, lambda position, index: apart(position, index + 1))
-    spans = F.zip_with(firsts, lasts, span).alias("spans")
-    return places.groupBy("doc_id").agg(gathered).select("doc_id", spans)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if not (received := [parcel for batch in batches for parcel in batch.to_pylist()]):
+            return
+        places = _unpack(received)
+        doc_ids, owners = np.unique(places.doc_ids, return_inverse=True)
+        # On one line with all documents far apart, a long step is the start of a span.
+        line = np.sort(owners << 32 | places.positions)
+        opens = np.append(True, np.diff(line) > before + after)
+        owners, firsts = np.divmod(line[opens], 1 << 32)
+        starts, ends = np.maximum(firsts - before, 0), line[np.roll(opens, -1)] % (1 << 32) + after
+        yield doc_ids, struct_lists(owners, len(doc_ids), start=starts, end=ends)
+
+    return map_partitions(parcels, merge, "doc_id long, spans array<struct<start long, end long>>")
 
 
 def _flat_spans(spans: pa.Array, limits: np.ndarray) -> tuple[np.ndarray, ...]:
