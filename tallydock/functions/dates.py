@@ -25,9 +25,10 @@ def date_range(first: date, last: date) -> list[date]:
 
 def date_runs(days: Iterable[date]) -> list[tuple[date, date]]:
     """The first and last date of each unbroken run of ``days``, in order."""
-    days, step = set(days), timedelta(days=1)
-    firsts = sorted(day for day in days if day - step not in days)
-    return list(zip(firsts, sorted(day for day in days if day + step not in days)))
+    by_number = {day.toordinal(): day for day in sorted(days)}
+    firsts = [day for number, day in by_number.items() if number - 1 not in by_number]
+    lasts = [day for number, day in by_number.items() if number + 1 not in by_number]
+    return list(zip(firsts, lasts))
 
 
 def utc_date(instant: Column) -> Column:
@@ -80,9 +81,10 @@ def on_days(df: DataFrame, name: str, days: Iterable[date]) -> Column:
     The test is a range on the bare column for each run of days, so the files, row groups and
     partitions around and between them can be skipped.
     """
-    value, step = column(name), timedelta(days=1)
+    value, kind = column(name), df.schema[name].dataType
     ranges = [
-        (value >= day_start(df, name, first)) & (value < day_start(df, name, last + step))
+        (value >= _midnight(_date_literal(first), kind))
+        & (value < _midnight(F.date_add(_date_literal(last), 1), kind))
         for first, last in date_runs(days)
     ]
     return _any_of(ranges) if ranges else F.lit(False)

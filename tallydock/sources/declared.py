@@ -17,8 +17,8 @@ from tallydock.sources.schemas import Schema, conform
 class Source:
     """``location`` is a SELECT, a path of headerless CSV or of Parquet, or a catalog table's name.
 
-    A query runs on ``database``, divided by ``split_column``. Without one it runs in Spark, over the
-    catalog and over ``copies``, which gives the Parquet path of each table by its name.
+    A query runs on ``database``, divided by ``split_column``. Without one it runs in Spark, over
+    the catalog and over ``copies``, which gives the Parquet path of each table by its name.
     """
 
     kind: Literal["query", "csv", "parquet", "table"]
