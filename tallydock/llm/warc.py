@@ -77,7 +77,7 @@ def write_warc(
 def archive_pages(
     pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 1000
 ) -> None:
-    """Write a record for each row (``page_id, url, html``), with ``html`` in UTF-8 as payload.
+    """Write a record for each row (``page_id, url, html``), whose payload is its UTF-8 html.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     the ``response``, and the others are a ``revisit`` of it. Only digests are shuffled to find them.
