@@ -77,10 +77,10 @@ def write_warc(
 def archive_pages(
     pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 1000
 ) -> None:
-    """Write a record for each row (``page_id, url, html``), whose payload is its UTF-8 html.
+    """Write a record for each row (``page_id, url, html``), with its html in UTF-8.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
-    the ``response``, and the others are a ``revisit`` of it. Only digests are shuffled to find them.
+    the ``response``, and the others are a ``revisit`` of it. Digests are shuffled to find them.
 
     A null ``html`` is an empty payload. A null or empty ``url`` becomes ``about:blank``, and spaces
     and control characters in one are percent-encoded. A page without an id is always a response. A
