@@ -121,9 +121,9 @@ class Table:
         """Replace the table's rows, columns and properties; ``df`` may read the table itself.
 
         The new table is written aside and then renamed, so a failed job leaves the old one whole.
+        What a killed process has written aside stays, since only its name would mark it as such.
         """
         self.recover()
-        self._drop_abandoned_successors()
         # The name is new each time, so a straggler of an earlier job cannot be in its folder.
         successor = self._sibling(f"next_{uuid.uuid4().hex[:8]}")
         predecessor = self._sibling("previous")
@@ -131,12 +131,12 @@ class Table:
         try:
             self._require_room_for(successor)
             successor._insert(df, overwrite=False)
+            if self.exists():
+                self._rename(predecessor)
+            successor._rename(self)
         except Exception:
             successor._drop()
             raise
-        if self.exists():
-            self._rename(predecessor)
-        successor._rename(self)
         predecessor._drop()
 
     def replace_partitions(self, df: DataFrame, values: Iterable[object] | None = None) -> None:
@@ -291,15 +291,6 @@ class Table:
             # empty, and dropping them would delete the files of the next table to be stored there.
             self.spark.sql(f"REPAIR TABLE {target._sql_name} SYNC PARTITIONS")
 
-    def _drop_abandoned_successors(self) -> None:
-        namespace, _, name = self.name.rpartition(".")
-        if namespace and not self.spark.catalog.databaseExists(_identifier(namespace)):
-            return
-        place = f"IN {_identifier(namespace)}" if namespace else ""
-        listed = self.spark.sql(f"SHOW TABLES {place} LIKE {_literal(f'{name}__next_*')}")
-        for row in listed.collect():
-            self._sibling(row.tableName.rpartition("__")[2])._drop()
-
     def _drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")
 

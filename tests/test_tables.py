@@ -112,6 +112,13 @@ def test_files_that_the_catalog_does_not_own_are_not_replaced(spark, tmp_path):
     assert bag(table.read()) == {(1, ONE): 1}
 
 
+def test_replace_spares_a_table_whose_name_looks_like_its_own(spark, daily):
+    neighbour = Table(spark, f"{daily.name}__next_year")
+    neighbour.append(rows(spark, (1, ONE)))
+    daily.replace(rows(spark, (7, THREE)))
+    assert bag(neighbour.read()) == {(1, ONE): 1}
+
+
 def test_a_replace_that_stops_between_its_renames_is_undone(spark, namespace, daily):
     before = bag(daily.read())
     with crash_in(Table, "_rename", call=2), pytest.raises(Crash):
