@@ -12,6 +12,7 @@ from tallydock.operators.records import is_loaded, judge_records, typed_records
 from tallydock.parallel import together
 from tallydock.plans.merges import with_batch
 from tallydock.skew import Lookup
+from tallydock.sources.folders import Spool, Workspace
 from tallydock.sources.schemas import Schema
 from tallydock.sources.tables import Table
 
@@ -35,9 +36,17 @@ def append_clean_folders(lines: DataFrame, schema: Schema, table: Table) -> Data
     return refused.rows
 
 
-def divide_records(lines: DataFrame, schema: Schema) -> tuple[DataFrame, DataFrame]:
-    """The valid lines as typed records, and the others with their text and ``verdict``."""
+def divide_records(
+    lines: DataFrame, schema: Schema, spool: Spool | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The valid lines as typed records, and the others with their text and ``verdict``.
+
+    With a ``spool``, the lines are read and parsed once for both parts.
+    """
     judged = judge_records(lines, schema)
+    if spool:
+        needed_text = F.when(~is_loaded(), F.col("line_text"))
+        judged = spool.hold(judged.withColumn("line_text", needed_text))
     valid = judged.where(is_loaded()).drop("line_text", "verdict")
     return valid, judged.where(~is_loaded()).select(*columns(lines.columns), "verdict")
 
@@ -49,9 +58,10 @@ def load_with_quarantine(
 
     Both are batch tables, so a retry after a failure of either write stores no line twice.
     """
-    valid, invalid = divide_records(with_batch(lines, batch_no), schema)
-    together(
-        lines.sparkSession,
-        lambda: raw.unshuffled().replace_partitions(valid, [batch_no]),
-        lambda: quarantine.unshuffled().replace_partitions(invalid, [batch_no]),
-    )
+    with Workspace(lines.sparkSession, "judged") as workspace:
+        valid, invalid = divide_records(with_batch(lines, batch_no), schema, workspace.spool())
+        together(
+            lines.sparkSession,
+            lambda: raw.unshuffled().replace_partitions(valid, [batch_no]),
+            lambda: quarantine.unshuffled().replace_partitions(invalid, [batch_no]),
+        )

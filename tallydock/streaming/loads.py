@@ -26,6 +26,7 @@ from tallydock.plans.warehouse import Warehouse
 from tallydock.skew import Lookup
 from tallydock.sources.bikeshare import TRIP_RECORD
 from tallydock.sources.day_tables import PARTITION_DATE, with_partition_date
+from tallydock.sources.folders import Spool, Workspace
 from tallydock.sources.literals import calendar, literal_rows
 from tallydock.sources.schemas import as_schema
 from tallydock.sources.signals import Signals, logged_signals
@@ -46,20 +47,21 @@ def ingest_trips(lines: DataFrame, raw: Table, quarantine: Table) -> DataStreamW
     A batch writes only its own partitions, so each file counts once even if its batch is redone.
     """
 
-    def divide(batch: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
-        valid, invalid = divide_records(with_batch(batch, batch_no), TRIP_RECORD)
+    def divide(batch: DataFrame, batch_no: int, spool: Spool | None) -> tuple[DataFrame, DataFrame]:
+        valid, invalid = divide_records(with_batch(batch, batch_no), TRIP_RECORD, spool)
         return with_partition_date(valid, "start_date"), invalid
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        valid, invalid = divide(batch, batch_no)
-        together(
-            raw.spark,
-            # A shard holds few days, so its records need no shuffle.
-            lambda: raw.unshuffled().replace_partitions(valid),
-            lambda: quarantine.unshuffled().replace_partitions(invalid),
-        )
-
-    for table, rows in zip((raw, quarantine), divide(lines, 0)):
+        with Workspace(raw.spark, "judged") as workspace:
+            valid, invalid = divide(batch, batch_no, workspace.spool())
+            together(
+                raw.spark,
+                # A shard holds few days, so its records need no shuffle.
+                lambda: raw.unshuffled().replace_partitions(valid),
+                lambda: quarantine.unshuffled().replace_partitions(invalid),
+            )
+
+    for table, rows in zip((raw, quarantine), divide(lines, 0, spool=None)):
         table.prepare(rows.schema)
     return lines.writeStream.foreachBatch(store)
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallydock.operators.records import judge_records
 from tallydock.plans.merges import batch_table
@@ -181,6 +182,16 @@ def test_landed_shards_load_by_folder_or_by_record(spark, namespace, tmp_path):
     assert bag(quarantine.read()) == {("b/0.csv", "three,z", "bad_region_id", 7): 1}
 
 
+def test_a_quarantine_load_reads_each_line_once(spark, namespace):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    texts = spark.createDataFrame([("1,x",), ("two,y",)], "text string").coalesce(1)
+    lines = texts.select(counted("text").alias("line_text"))
+    raw, quarantine = (batch_table(spark, f"{namespace}.{name}") for name in ("raw", "bad"))
+    load_with_quarantine(lines, 1, REGION_FIELDS, raw, quarantine)
+    assert (raw.read().count(), quarantine.read().count(), reads.value) == (1, 1, 2)
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     """The sample stations in Derby, which runs inside Spark's JVM and opens no port."""
