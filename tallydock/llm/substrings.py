@@ -14,6 +14,9 @@ The index is divided between tasks by hash and never broadcast. Probes travel in
 about seven bytes each. A shard of text settles its own repeats and sends each key once, so no key
 is hot. Anchors have short fingerprints, since a false hit only causes work. Windows are equal if
 they agree in a 64-bit hash and in the task that a second hash sends them to.
+
+With very many tasks, a shard has only a few probes for each. It then packs them by group of tasks,
+and a relay in each group repacks what many shards send. That changes no result.
 """
 
 from __future__ import annotations
@@ -50,7 +53,13 @@ _SHARD_BYTES = 4 << 20
 # One task compares the probes of about this much text.
 _TASK_BYTES = 8 << 20
 
-_PARCEL = "task int, size int, keys binary, doc_ids binary, counts binary, positions binary"
+# Beyond this many tasks, nearly empty parcels would cost more than a relay does.
+_MAX_DIRECT_TASKS = 1 << 14
+
+_PARCEL = (
+    "task int, size int, keys binary, doc_ids binary, counts binary, positions binary, "
+    "onward binary"
+)
 
 
 def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -178,16 +187,18 @@ def _exchange(
 
     ``propose`` gives the places of a shard that ``select`` must judge, and those selected already.
     """
+    group = 1 if tasks <= _MAX_DIRECT_TASKS else math.isqrt(tasks)
+    tasks += -tasks % group
 
     def homeward(places: _Places) -> Iterator[tuple]:
         places = places[np.argsort(places.doc_ids)]
-        return _pack(places, scale_down(mix(places.doc_ids), tasks), with_keys=False)
+        return _pack(places, scale_down(mix(places.doc_ids), tasks), group, with_keys=False)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in text_slices(batches, _SHARD_BYTES):
             asked, settled = propose(shard)
             routes = scale_down(asked.routes, tasks)
-            if parcels := [*_pack(asked, routes, with_keys=True), *homeward(settled)]:
+            if parcels := [*_pack(asked, routes, group, with_keys=True), *homeward(settled)]:
                 yield map(list, zip(*parcels))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -201,24 +212,56 @@ def _exchange(
             if parcels := list(homeward(places[select(places)])):
                 yield map(list, zip(*parcels))
 
-    questions = map_partitions(texts, ask, _PARCEL).repartitionById(tasks, "task")
-    return map_partitions(questions, answer, _PARCEL).repartitionById(tasks, "task")
+    questions = _deliver(map_partitions(texts, ask, _PARCEL), tasks, group)
+    return _deliver(map_partitions(questions, answer, _PARCEL), tasks, group)
+
+
+def _deliver(parcels: DataFrame, tasks: int, group: int) -> DataFrame:
+    """Bring every place to its task, through a relay if ``group`` tasks share their parcels."""
+
+    def destinations(parcel: dict) -> np.ndarray:
+        first = parcel["task"] - parcel["task"] % group
+        return first + _unsigned(parcel["onward"], parcel["size"]).astype(np.int64)
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        asked, settled = [], []
+        for batch in batches:
+            has_arrived = pc.equal(batch["onward"], b"")
+            yield batch.filter(has_arrived).columns
+            for parcel in batch.filter(pc.invert(has_arrived)).to_pylist():
+                (asked if parcel["keys"] else settled).append(parcel)
+        for alike in filter(None, (asked, settled)):
+            onward = np.concatenate([destinations(parcel) for parcel in alike])
+            yield map(list, zip(*_pack(_unpack(alike), onward, 1, with_keys=alike is asked)))
+
+    if group > 1:
+        parcels = map_partitions(parcels.repartitionById(tasks, "task"), relay, _PARCEL)
+    return parcels.repartitionById(tasks, "task")
 
 
-def _pack(places: _Places, tasks: np.ndarray, with_keys: bool) -> Iterator[tuple]:
-    """One row for each task, which names a document once and uses the narrowest integers."""
-    order = np.argsort(_narrow(tasks), kind="stable")
+def _pack(places: _Places, tasks: np.ndarray, group: int, with_keys: bool) -> Iterator[tuple]:
+    """One row for every ``group`` tasks, which names a document once and uses narrow integers.
+
+    A row for several tasks goes to any one of them, and tells it where each place goes ``onward``.
+    """
+    order = np.argsort(_narrow(tasks // group), kind="stable")
     places, tasks = _Places(places.keys, places.doc_ids, places.positions)[order], tasks[order]
-    for start, end in pairwise(run_bounds(tasks).tolist()):
+    bounds = run_bounds(tasks // group)
+    # Chosen by place and not by key, so that copies of a text do not crowd one relay.
+    first = places[bounds[:-1]]
+    relays = scale_down(mix(mix(first.doc_ids) + first.positions.astype(np.uint64)), group)
+    receivers = tasks[bounds[:-1]] // group * group + relays
+    for receiver, (start, end) in zip(receivers.tolist(), pairwise(bounds.tolist())):
         parcel = places[start:end]
         documents = run_bounds(parcel.doc_ids)
         yield (
-            int(tasks[start]),
+            receiver,
             end - start,
             parcel.keys.tobytes() if with_keys else b"",
             parcel.doc_ids[documents[:-1]].tobytes(),
             _narrow(np.diff(documents)).tobytes(),
             _narrow(parcel.positions).tobytes(),
+            _narrow(tasks[start:end] % group).tobytes() if group > 1 else b"",
         )
 
 
@@ -226,16 +269,17 @@ def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
-def _unpack(parcels: list[dict]) -> _Places:
-    def unsigned(content: bytes, count: int) -> np.ndarray:
-        return np.frombuffer(content, f"u{len(content) // count}")
+def _unsigned(content: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(content, f"u{len(content) // count}")
+
 
+def _unpack(parcels: list[dict]) -> _Places:
     keys, doc_ids, positions = [], [], []
     for parcel in parcels:
         size, documents = parcel["size"], np.frombuffer(parcel["doc_ids"], np.int64)
-        keys.append(unsigned(parcel["keys"] or bytes(size), size))
-        doc_ids.append(np.repeat(documents, unsigned(parcel["counts"], len(documents))))
-        positions.append(unsigned(parcel["positions"], size).astype(np.int32))
+        keys.append(_unsigned(parcel["keys"] or bytes(size), size))
+        doc_ids.append(np.repeat(documents, _unsigned(parcel["counts"], len(documents))))
+        positions.append(_unsigned(parcel["positions"], size).astype(np.int32))
     return _Places(*map(np.concatenate, (keys, doc_ids, positions)))
 
 

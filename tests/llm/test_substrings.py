@@ -3,8 +3,10 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
+from tallydock.llm import substrings
 from tallydock.llm.queries import repeated_passages
 from tallydock.llm.substrings import remove_repeats
 from tallydock.session import configured
@@ -47,6 +49,23 @@ def test_a_passage_is_found_at_every_alignment_and_only_from_twenty_words(spark)
     assert {key: text.split() for key, (text,) in cut.items()} == without_repeats(texts)
 
 
+def test_relays_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_MAX_DIRECT_TASKS", 4)
+    texts = sample_texts() | dict(enumerate(ODD_TEXTS * 2, start=-50))
+    with configured(spark, {"spark.sql.shuffle.partitions": 11}):
+        cut = by_id(remove_repeats(documents(spark, texts.items())), "text")
+    assert {key: spaced_words(text) for key, (text,) in cut.items()} == without_repeats(texts)
+
+
+def test_copies_of_a_shard_fill_their_parcels_and_use_different_relays():
+    tasks = np.random.default_rng(8).integers(1_000_000, size=50_000)
+    receivers = []
+    for doc_id in range(5):
+        places = substrings._Places(tasks, np.full(len(tasks), doc_id), np.arange(len(tasks)))
+        receivers += [row[0] for row in substrings._pack(places, tasks, 1000, with_keys=True)]
+    assert len(receivers) == 5000 and len(set(receivers)) > 4950
+
+
 def test_what_stays_keeps_its_layout(spark):
     texts = {1: " a b\nc ", 2: "Title\n\na  b c\td,\né", 3: "\na b c\n", 4: None, 5: "A b c"}
     cut = by_id(remove_repeats(documents(spark, texts.items()), window=3), "text", "repeats")
