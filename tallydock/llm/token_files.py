@@ -36,6 +36,9 @@ from tallydock.sources.folders import qualified
 
 _MANIFEST = "shard int, file string, n_sequences long, n_tokens long"
 
+# Spark samples the sort keys to choose ranges, so a key holds no more than this of a text.
+_SORT_CHARACTERS = 32
+
 # Documents as their ids, all their tokens, and the bounds of each one's tokens.
 _Documents = tuple[pa.Array, np.ndarray, np.ndarray]
 
@@ -46,8 +49,9 @@ def write_token_files(
     """Encode the rows (``doc_id, text``) into ``folder``, which must not hold token files yet.
 
     A null or empty text is stored as its end id. Rows without an id come first. Rows that share an
-    id are all stored, in the order of their texts. Other columns are ignored, and an empty table
-    gives an empty manifest. There is at most one file for each shuffle partition.
+    id are all stored, ordered by how their texts begin and then by a hash. Other columns are
+    ignored, and an empty table gives an empty manifest. There is at most one file for each shuffle
+    partition.
     """
     spark = docs.sparkSession
     folder, tokenizer = qualified(spark, folder), broadcast_tokenizer(spark, tokenizer_file)
@@ -60,7 +64,7 @@ def write_token_files(
             entry = _write_file(folder, first.schema, chain([first], sequences))
             yield ([value] for value in entry)
 
-    ordered = texts_by_id(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_ranges(texts_by_id(docs))
     map_partitions(ordered, write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
@@ -114,6 +118,13 @@ class TokenSequences:
             return pa.ipc.open_stream(file).read_all()
 
 
+def _in_ranges(texts: DataFrame) -> DataFrame:
+    """Sort across tasks. A common id is divided by text, and copies by where they were read."""
+    order = "doc_id", F.left("text", F.lit(_SORT_CHARACTERS)), F.xxhash64("text")
+    ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    return ranges.drop("origin").sortWithinPartitions(*order)
+
+
 def _open(address: str) -> pa.NativeFile:
     file_system, path = locate(address)
     is_local = isinstance(file_system, LocalFileSystem)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallydock.llm.queries import default_tokenizer, token_file_round_trip
 from tallydock.llm.token_files import TokenSequences, read_token_documents, write_token_files
@@ -54,6 +55,20 @@ def test_odd_documents_survive_any_cut_and_sequences_are_views(spark, tmp_path,
     assert unmasked.tolist() == [token for _, ids in read for token in ids]
 
 
+@pytest.mark.parametrize(("doc_id", "different_texts"), [(None, 600), (7, 1)])
+def test_rows_of_one_id_are_shared_between_files(spark, tmp_path, doc_id, different_texts):
+    text = F.format_string("text %03d", F.col("id") % different_texts)
+    docs = spark.range(600, numPartitions=6).select(F.lit(doc_id), text).toDF("doc_id", "text")
+    with configured(spark, _MANY_FILES_AND_BATCHES):
+        write_token_files(docs, str(tmp_path), default_tokenizer())
+    sizes = [row.n_tokens for row in spark.read.parquet(f"{tmp_path}/manifest").collect()]
+    assert len(sizes) == 3 and max(sizes) <= 0.6 * sum(sizes)
+    stored = read_token_documents(spark, str(tmp_path)).orderBy("start").collect()
+    texts = sorted(f"text {number % different_texts:03}" for number in range(600))
+    read = [(row.doc_id, np.frombuffer(row.token_ids, TOKEN_ID).tolist()) for row in stored]
+    assert read == [(doc_id, token_ids(text)) for text in texts]
+
+
 def test_an_empty_table_gives_no_sequences_and_a_folder_is_written_once(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), default_tokenizer())
     assert read_token_documents(spark, str(tmp_path)).collect() == []
