@@ -54,13 +54,17 @@ def encode_record(headers: Mapping[str, str], block: bytes, compress: bool) -> b
     return b"".join([_SKIPPABLE_START, lengths, deflated, check])
 
 
-def read_records(file: BinaryIO, start: int = 0, end: float = float("inf")) -> Iterator[Record]:
+def read_records(
+    file: BinaryIO, start: int = 0, end: float = float("inf"), offset: int = 0
+) -> Iterator[Record]:
     """The records of a seekable file that begin from byte ``start`` up to byte ``end``.
 
+    They are reached by stepping from ``offset``, where a record is known to begin, at or before
+    ``start``. Searching for the next header instead would take a payload that quotes one for it.
+
     A compressed file without skip lengths cannot be divided. It belongs to the range in which it
     begins, and the offsets of its records count inflated bytes.
     """
-    offset = 0
     while offset < end:
         file.seek(offset)
         head = file.read(_MEMBER_HEAD_BYTES)

@@ -2,6 +2,9 @@
 
 Reading plans partitions from file sizes, and tests pushed-down predicates on a record's headers
 before it touches the block. A block is decoded only if the record passes and a column needs it.
+
+The writer lists some record offsets in a hidden file beside each large archive, so that a task can
+seek to its range. Without that index, it steps over the records before the range.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from datetime import datetime
 from itertools import chain
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,6 +63,9 @@ _ROW_BYTES = 1 << 10
 # Opening a file counts as this many bytes, so that a task does not get thousands of small ones.
 _OPEN_COST = 1 << 20
 
+# The offsets in an index are at least this many bytes apart.
+_INDEX_STEP = 1 << 20
+
 _COMPARISONS: dict[type, Callable[[object, object], bool]] = {
     source.EqualTo: operator.eq,
     source.GreaterThan: operator.gt,
@@ -152,9 +158,10 @@ class WarcReader(source.DataSourceReader):
     def _rows(self, path: str, start: int, end: int) -> Iterator[dict]:
         file_system, _ = locate(self._address)
         needs_block = not _BLOCK_COLUMNS.isdisjoint(self._schema.names)
+        known_offset = _indexed_offset(file_system, path, start)
         try:
             with io.BufferedReader(file_system.open_input_file(path), 1 << 18) as file:
-                for record in read_records(file, start, end):
+                for record in read_records(file, start, end, known_offset):
                     row = _header_fields(record, path)
                     if all(_holds(predicate, row) for predicate in self._predicates):
                         yield row | _block_fields(record) if needs_block else row
@@ -184,12 +191,17 @@ class WarcWriter(source.DataSourceArrowWriter):
         names, records = [], map(self._encode, _python_rows(iterator))
         for first in records:
             names.append(f"part-{uuid.uuid4().hex}.warc{'.gz' * self._compress}")
-            hidden = f"{folder}/_{names[-1]}"
+            hidden, offsets = f"{folder}/_{names[-1]}", [0]
             with file_system.open_output_stream(hidden, None, buffer_size=1 << 20) as file:
                 for record in chain([first], records):
+                    if file.tell() >= offsets[-1] + _INDEX_STEP:
+                        offsets.append(file.tell())
                     file.write(record)
                     if file.tell() >= self._file_bytes:
                         break
+            if len(offsets) > 1:
+                with file_system.open_output_stream(_index_of(f"{folder}/{names[-1]}")) as index:
+                    index.write("".join(f"{offset}\n" for offset in offsets).encode())
         return WrittenFiles(names)
 
     def commit(self, messages: list[WrittenFiles]) -> None:
@@ -212,6 +224,20 @@ class WarcWriter(source.DataSourceArrowWriter):
         return encode_record(dict(headers.values()), row.get("block") or b"", self._compress)
 
 
+def _index_of(archive: str) -> str:
+    folder, _, name = archive.rpartition("/")
+    return f"{folder}/.{name}.offsets"
+
+
+def _indexed_offset(file_system: FileSystem, archive: str, start: int) -> int:
+    """The last byte up to ``start`` at which a record is known to begin."""
+    if not start or not file_system.get_file_info(_index_of(archive)).is_file:
+        return 0
+    with file_system.open_input_stream(_index_of(archive)) as index:
+        offsets = map(int, index.read().split())
+    return max((offset for offset in offsets if offset <= start), default=0)
+
+
 def _python_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Rows as dictionaries, a few at a time, with ``date`` as a UTC wall-clock time."""
     for batch in batches:

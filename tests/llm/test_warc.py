@@ -5,14 +5,16 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as source
 from pyspark.sql.types import StructType
 
+from tallydock.llm import warc_source
 from tallydock.llm.queries import WARC_ROUND_TRIP_SQL, warc_round_trip
 from tallydock.llm.warc import archive_pages, read_warc, restore_pages
 from tallydock.llm.warc_records import MalformedArchive, encode_record
-from tallydock.llm.warc_source import WarcReader
+from tallydock.llm.warc_source import FileRanges, WarcReader, WarcWriter
 from tallydock.session import configured
 from tallydock.sources.literals import literal_rows
 from tests.llm.corpora import ODD_TEXTS, as_folder, sample_rows, with_clashing_columns
@@ -102,6 +104,26 @@ def test_every_layout_is_read_once_however_it_is_divided(spark, tmp_path, conten
     assert _read(tmp_path) == _read(tmp_path / "archive", partition_bytes=97) == expected
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_a_range_of_an_indexed_archive_needs_no_earlier_record(
+    spark, tmp_path, monkeypatch, compress
+):
+    monkeypatch.setattr(warc_source, "_INDEX_STEP", 1000)
+    expected = [(str(n), quoted) for n, quoted in enumerate(_records(compress))]
+    common = {"record_type": "resource", "date": _NOON}
+    rows = [common | {"record_id": record_id, "block": block} for record_id, block in expected]
+    writer = WarcWriter(str(tmp_path), 1 << 20, compress)
+    writer.commit([writer.write(iter([pa.RecordBatch.from_pylist(rows)]))])
+    assert _read(tmp_path) == _read(tmp_path, partition_bytes=97) == expected
+
+    (archive,) = tmp_path.glob("part-*")
+    content, offsets = archive.read_bytes(), _read(archive, ddl="offset long")
+    archive.write_bytes(bytes(1000) + content[1000:])
+    reader = WarcReader(str(archive), StructType.fromDDL("offset long"), 1 << 20)
+    (batch,) = reader.read(FileRanges([(str(archive), 2000, len(content))]))
+    assert batch["offset"].to_pylist() == [offset for (offset,) in offsets if offset >= 2000]
+
+
 def test_compressed_records_are_ordinary_gzip():
     assert gzip.decompress(b"".join(_records(True))) == b"".join(_records(False))
 
