@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallydock.functions.columns import column
+from tallydock.llm.workers import working_on
 from tallydock.sources.folders import scratch_folder, write_bytes
 
 # Arrays over this much text stay in the processor's cache.
@@ -53,11 +54,12 @@ def map_partitions(
     """Run ``work`` on the batches of each partition. It yields the columns that ``ddl`` names."""
     ship_library(df.sparkSession)
     schema = StructType.fromDDL(ddl)
-    fields = to_arrow_schema(schema)
+    fields, step = to_arrow_schema(schema), unused_name()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for arrays in work(batch for batch in batches if batch.num_rows):
-            yield _record_batch(arrays, fields)
+        with working_on(step):
+            for arrays in work(batch for batch in batches if batch.num_rows):
+                yield _record_batch(arrays, fields)
 
     return df.mapInArrow(run, schema)
 
@@ -75,13 +77,14 @@ def with_text_fields(
     """
     ship_library(docs.sparkSession)
     schema = StructType.fromDDL(ddl)
-    fields = to_arrow_schema(schema)
+    fields, step = to_arrow_schema(schema), unused_name()
 
     def run(*inputs: pa.Array) -> pa.Array:
-        results = [
-            _record_batch(compute(*(values[start:end] for values in inputs)), fields)
-            for start, end in ranges_of(_byte_lengths(inputs[0]), slice_bytes)
-        ]
+        with working_on(step):
+            results = [
+                _record_batch(compute(*(values[start:end] for values in inputs)), fields)
+                for start, end in ranges_of(_byte_lengths(inputs[0]), slice_bytes)
+            ]
         return pa.concat_batches(results).to_struct_array()
 
     # The optimizer would run a deterministic function once to filter and again to select.

@@ -1,8 +1,8 @@
 """Token ids of whole documents, from a tokenizer file of the ``tokenizers`` library.
 
 A byte-level tokenizer never merges across certain borders, such as the one before a word's space.
-Texts are cut there, and the library encodes each different fragment once per worker process. That
-gives the same ids as encoding whole texts, several times sooner.
+Texts are cut there, and the library encodes only the fragments that a worker does not remember.
+That gives the same ids as encoding whole texts, several times sooner.
 """
 
 from __future__ import annotations
@@ -10,26 +10,26 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallydock.llm.arrays import binary_slices, bounds_of, joined_bytes
+from tallydock.llm.hashing import hash_spans
 from tallydock.llm.tasks import text_slices
+from tallydock.llm.workers import shared_in_step
 
 # How token ids are held in binary columns: little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
-_MAX_REMEMBERED = 500_000
-_MAX_REMEMBERED_BYTES = 32
+_REMEMBERED_BYTES = 16 << 20
 _ENCODED_AT_ONCE = 4096
 
 # Kinds of bytes, one bit each. A solid byte cannot begin white space of any script in UTF-8.
@@ -52,12 +52,11 @@ def broadcast_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast[s
     return spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
-    """The encoder of this process, which keeps what it has learned from task to task."""
+    """The encoder of this process, which keeps what it learns for the step's other tasks."""
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return shared_in_step(Encoder, definition)
 
 
 class Encoder:
@@ -71,13 +70,13 @@ class Encoder:
         settings = json.loads(definition)
         self._can_cut = _keeps_borders(settings)
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KnownFragments()
 
     def documents(
         self, batches: Iterator[pa.RecordBatch], end_id: int
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For slices of ``doc_id, text``: the doc ids, all token ids with end ids, and bounds."""
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             ids, bounds = self.encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield batch["doc_id"], ended, bounds + np.arange(len(bounds))
@@ -89,8 +88,8 @@ class Encoder:
         is_border[text_bounds] = True
         borders = np.flatnonzero(is_border)
         fragments = binary_slices(content, borders).dictionary_encode()
-        different = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, byte_bounds = joined_bytes(self._ids_of(different).take(fragments.indices))
+        encoded = self._known.ids_of(fragments.dictionary, self._encode_anew)
+        ids, byte_bounds = joined_bytes(encoded.take(fragments.indices))
         bounds = byte_bounds[np.searchsorted(borders, text_bounds)] // TOKEN_ID.itemsize
         return np.frombuffer(ids, TOKEN_ID), bounds
 
@@ -114,27 +113,54 @@ class Encoder:
                 borders[max(0, start - 1) : start + len(token)] = False
         return borders
 
-    def _ids_of(self, fragments: list[bytes]) -> pa.Array:
-        encoded = list(map(self._known.get, fragments))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(unknown) > _MAX_REMEMBERED:
-            # Keep only what this slice has shown to be in use.
-            self._known = {text: ids for text, ids in zip(fragments, encoded) if ids is not None}
-        for start in range(0, len(unknown), _ENCODED_AT_ONCE):
-            places = unknown[start : start + _ENCODED_AT_ONCE]
-            for place, ids in zip(places, self._encode_anew([fragments[at] for at in places])):
-                encoded[place] = ids
-                if len(fragments[place]) <= _MAX_REMEMBERED_BYTES:
-                    self._known[fragments[place]] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_anew(self, fragments: list[bytes]) -> np.ndarray:
-        texts = [fragment.decode(errors="replace") for fragment in fragments]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        bounds = bounds_of(np.fromiter(map(len, lists), np.int64)) * TOKEN_ID.itemsize
-        ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
-        return binary_slices(ids, bounds).to_numpy(zero_copy_only=False)
+    def _encode_anew(self, fragments: pa.Array) -> Iterator[pa.Array]:
+        for start in range(0, len(fragments), _ENCODED_AT_ONCE):
+            part = fragments[start : start + _ENCODED_AT_ONCE].to_numpy(zero_copy_only=False)
+            texts = [fragment.decode(errors="replace") for fragment in part]
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
+            bounds = bounds_of(np.fromiter(map(len, lists), np.int64)) * TOKEN_ID.itemsize
+            yield binary_slices(np.fromiter(chain.from_iterable(lists), TOKEN_ID), bounds)
+
+
+class _KnownFragments:
+    """Fragments and their ids in flat arrays, found by hash and then compared byte for byte."""
+
+    def __init__(self) -> None:
+        # Row 0 is the empty fragment under the greatest hash, so that every search ends on a row.
+        self._fragments = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._rows = ~np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self._reused = np.zeros(1, bool)
+
+    def ids_of(
+        self, fragments: pa.Array, encode: Callable[[pa.Array], Iterator[pa.Array]]
+    ) -> pa.Array:
+        """The ids of each of the different ``fragments``, from ``encode`` for those not known."""
+        content, bounds = joined_bytes(fragments)
+        hashes = hash_spans(content, bounds[:-1], bounds[1:])
+        slots = np.searchsorted(self._hashes, hashes)
+        rows = self._rows[slots]
+        known = pc.equal(self._fragments.take(rows), fragments).to_numpy(zero_copy_only=False)
+        self._reused[rows[known]] = True
+        new = np.flatnonzero(~known)[np.argsort(hashes[~known])]
+        rows[new], unknown = len(self._rows) + np.arange(len(new)), fragments.take(new)
+        self._ids = pa.concat_arrays([self._ids, *encode(unknown)])
+        self._fragments = pa.concat_arrays([self._fragments, unknown])
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._rows = np.insert(self._rows, slots[new], rows[new])
+        self._reused = np.pad(self._reused, (0, len(new)))
+        ids = self._ids.take(rows)
+        if self._fragments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget_unused()
+        return ids
+
+    def _forget_unused(self) -> None:
+        """Keep only the fragments that have been met again since the last time."""
+        kept = np.append(True, self._reused[1:])
+        listed, renumbered = kept[self._rows], np.cumsum(kept, dtype=np.int32) - 1
+        self._hashes, self._rows = self._hashes[listed], renumbered[self._rows[listed]]
+        self._fragments, self._ids = self._fragments.filter(kept), self._ids.filter(kept)
+        self._reused = np.zeros(len(self._rows), bool)
 
 
 def _keeps_borders(settings: dict) -> bool:

@@ -64,11 +64,25 @@ def test_fragments_encode_as_whole_texts_do(encoder, texts):
 
 
 def test_ids_are_the_same_after_fragments_are_forgotten(encoder, monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_REMEMBERED", 50)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 1500)
     for text in [*ODD_TEXTS, *sample_texts("sf0.001").values()]:
         assert _encoded(encoder, [text]) == [brute_force.token_ids(text)[:-1]]
 
 
+def test_fragments_with_the_same_hash_keep_their_own_ids(encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "hash_spans", lambda content, starts, ends: mix(ends - starts))
+    for text in ["one two six", "six ten one", *ODD_TEXTS]:
+        assert _encoded(encoder, [text]) == [brute_force.token_ids(text)[:-1]]
+
+
+def test_ever_new_fragments_do_not_fill_the_memory(encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 50_000)
+    before = pa.total_allocated_bytes()
+    for start in range(0, 30_000, 500):
+        _encoded(encoder, [" ".join(f"w{number}" for number in range(start, start + 1000))])
+    assert pa.total_allocated_bytes() - before < 200_000
+
+
 def test_a_tokenizer_that_normalises_gets_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     assert json.loads(definition)["normalizer"]
