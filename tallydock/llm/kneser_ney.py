@@ -18,8 +18,9 @@ from tallydock.llm.arrays import bounds_of
 from tallydock.llm.hashing import SortedHashes, mix
 
 ORDER = 4
+SYMBOL_BITS = 16
+DISCOUNT_RANGE = 0.1, 0.9
 
-_SYMBOL_BITS = 16
 _BLANK = ord(" ")
 _GRAMS_AT_ONCE = 1 << 21
 
@@ -83,7 +84,7 @@ class CharacterModel:
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The surprise of each gram's last symbol, which is ``-log2`` of its probability."""
-        probabilities = np.full(len(grams), 0.5**_SYMBOL_BITS)
+        probabilities = np.full(len(grams), 0.5**SYMBOL_BITS)
         for length, level in enumerate(self._levels, start=1):
             endings = _ending(grams, length)
             probabilities *= level.leftovers[level.contexts.find(mix(_context(endings)))]
@@ -94,7 +95,7 @@ class CharacterModel:
 def _estimate(grams: np.ndarray, counts: np.ndarray) -> _Level:
     # The usual discount, from the numbers of grams seen once and twice, kept away from 0 and 1.
     once, twice = (np.count_nonzero(counts == times) + 1 for times in (1, 2))
-    discount = np.clip(once / (once + 2 * twice), 0.1, 0.9)
+    discount = np.clip(once / (once + 2 * twice), *DISCOUNT_RANGE)
     contexts, context_of = np.unique(mix(_context(grams)), return_inverse=True)
     totals, followers = np.bincount(context_of, counts), np.bincount(context_of)
     hashes = mix(grams)
@@ -108,11 +109,11 @@ def _estimate(grams: np.ndarray, counts: np.ndarray) -> _Level:
 
 
 def _ending(grams: np.ndarray, length: int) -> np.ndarray:
-    return grams & np.uint64((1 << _SYMBOL_BITS * length) - 1)
+    return grams & np.uint64((1 << SYMBOL_BITS * length) - 1)
 
 
 def _context(grams: np.ndarray) -> np.ndarray:
-    return grams >> np.uint64(_SYMBOL_BITS)
+    return grams >> np.uint64(SYMBOL_BITS)
 
 
 @cache
@@ -121,6 +122,6 @@ def _symbol_table() -> np.ndarray:
         if unicodedata.category(character)[0] not in "LM":
             return _BLANK
         point = ord(character.lower()[0])
-        return point if point < 1 << _SYMBOL_BITS else _SURROGATES[point % len(_SURROGATES)]
+        return point if point < 1 << SYMBOL_BITS else _SURROGATES[point % len(_SURROGATES)]
 
     return np.array([symbol(chr(point)) for point in range(_LAST_LETTERS + 1)], np.uint16)

@@ -1,25 +1,31 @@
 """Language identification by the cross-entropy of a text under one character model per language.
 
-Spark counts the grams of all labelled texts. The models, of bounded size, are broadcast, and a text
-gets the language under which it costs the fewest bits per character. It is rejected if even that is
-far more than texts of the language usually cost. How much more is calibrated on a tenth of the
-labelled texts, under models that have not seen them. No text is shuffled.
+Spark counts the grams of all labelled texts, and every count enters the models. A text gets the
+language under which it costs the fewest bits per character. It is rejected if even that is far more
+than texts of the language usually cost. How much more is calibrated on a tenth of the labelled
+texts, under models that have not seen them.
+
+Small models are broadcast, and no text is shuffled. Larger ones stay in tables, and each block of
+texts is joined to the costs of the grams that it holds. The results are the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.arrays import group_sums
+from tallydock.llm.arrays import group_sums, run_bounds
 from tallydock.llm.kneser_ney import CharacterModel, gram_blocks
-from tallydock.llm.tasks import Columns, map_partitions, text_slices, with_text_fields
+from tallydock.llm.model_tables import ModelTables
+from tallydock.llm.tasks import Columns, map_partitions, text_slices, unused_name, with_text_fields
+from tallydock.llm.workers import working_on
 from tallydock.sources.folders import Workspace
 
 UNDETERMINED = "und"
@@ -28,21 +34,29 @@ _MAX_LANGUAGES = 1024
 _CALIBRATION_EVERY = 10
 _SLICE_BYTES = 2 << 20
 _COUNTS_AT_ONCE = 1 << 20
+_COSTS_AT_ONCE = 1 << 23
 
 # A text of this many characters varies as much by chance as long texts do by their content.
 _SHORT_TEXT = 100
 
 _RESULT = "lang_pred string, score double, cross_entropy double, excess double, rejected boolean"
 
+# For each language in turn, the rounded bits that the given grams cost.
+_Costs = Callable[[np.ndarray], Iterable[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language a model and its ``usual`` bits per character, and the tolerated excess."""
+    """For each language a model and its ``usual`` bits per character, and the tolerated excess.
+
+    The models are either in memory, as ``models``, or in ``tables``.
+    """
 
     languages: list[str]
     models: list[CharacterModel]
     usual: np.ndarray
     tolerance: float
+    tables: ModelTables | None = None
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add these columns, from ``text`` alone:
@@ -56,24 +70,52 @@ class LanguageModel:
         was learned, other texts are ``und`` too but are not rejected. Every row is returned, and
         other columns are kept unless they have one of these names.
         """
+        if self.tables:
+            return self._identify_by_join(docs)
         model = docs.sparkSession.sparkContext.broadcast(self)
-        has_letter = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
 
         def judge(texts: pa.Array, lettered: pa.Array) -> Columns:
-            return model.value._judge(texts, lettered.to_numpy(zero_copy_only=False))
+            own = model.value
+            return own._judge(texts, lettered.to_numpy(zero_copy_only=False), own._costs)
 
-        return with_text_fields(docs, judge, _RESULT, has_letter, slice_bytes=_SLICE_BYTES)
+        return with_text_fields(docs, judge, _RESULT, _has_letter(), slice_bytes=_SLICE_BYTES)
 
     def remove_rejected(self, docs: DataFrame) -> DataFrame:
         """The rows that :meth:`identify` accepts, with exactly the columns that they had."""
         judged = self.identify(docs.select("text", F.struct("*").alias("row")))
         return judged.where(~F.col("rejected")).select("row.*")
 
-    def _judge(self, texts: pa.Array, lettered: np.ndarray) -> Columns:
+    def _identify_by_join(self, docs: DataFrame) -> DataFrame:
+        key, block, step = unused_name(), unused_name(), unused_name()
+        names = [field.split()[0] for field in _RESULT.split(",")]
+        model = replace(self, tables=None)
+
+        def judge(texts: pa.Table, costs: pa.Table) -> pa.Table:
+            with working_on(step):
+                lettered = texts["lettered"].to_numpy()
+                verdicts = model._judge(texts["text"].combine_chunks(), lettered, _looked_up(costs))
+                return pa.table([texts[key], *verdicts], [key, *names])
+
+        block_bytes = min(_SLICE_BYTES, _COSTS_AT_ONCE // len(self.languages))
+        with Workspace(docs.sparkSession, "languages") as workspace:
+            rows = workspace.keep(_numbered(docs, key, block, block_bytes))
+            texts = rows.select(key, block, F.col("text").cast("string"), _has_letter())
+            texts = texts.toDF(key, "block", "text", "lettered")
+            wanted = map_partitions(texts.select("block", "text"), _grams, "block long, gram long")
+            wanted = workspace.hold(wanted)
+            costs = wanted.join(_cost_table(self.tables, wanted, workspace), "gram")
+            blocks = texts.groupBy("block").cogroup(costs.groupBy("block"))
+            judged = workspace.keep(blocks.applyInArrow(judge, f"{key} long, {_RESULT}"))
+        return rows.drop(block, *names).join(judged, key).drop(key)
+
+    def _costs(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        return (_rounded(model.bits(grams)) for model in self.models)
+
+    def _judge(self, texts: pa.Array, lettered: np.ndarray, costs: _Costs) -> Columns:
         if not self.languages:
             unknown = pa.nulls(len(texts), pa.float64())
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), unknown, unknown, ~lettered
-        entropies, lengths = self._cross_entropies(texts)
+        entropies, lengths = self._cross_entropies(texts, costs)
         best, least = entropies.argmin(axis=0), entropies.min(axis=0)
         # Characters are far from independent, so evidence counts as the root of their number.
         scores = 1 / np.exp2((least - entropies) * np.sqrt(lengths)).sum(axis=0)
@@ -87,15 +129,13 @@ class LanguageModel:
             ~lettered | (excess > self.tolerance),
         )
 
-    def _cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _cross_entropies(self, texts: pa.Array, costs: _Costs) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character by language and text, and the number of characters of each text."""
-        totals, lengths = np.zeros((len(self.models), len(texts))), np.zeros(len(texts))
+        totals, lengths = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
         for grams, bounds in gram_blocks(texts):
             encoded = pa.array(grams).dictionary_encode()
             different, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(int)
-            for total, model in zip(totals, self.models):
-                # Sums of multiples of a power of two are exact, wherever a block ends.
-                bits = np.round(model.bits(different) * 4096) / 4096
+            for total, bits in zip(totals, costs(different)):
                 total += group_sums(bits[which], bounds)
             lengths += np.diff(bounds)
         lengths = np.maximum(lengths, 1)
@@ -111,17 +151,35 @@ def fit_language_model(
     """Learn every language of ``labelled`` (``text, lang``) from all its texts.
 
     The tolerance would reject ``false_rejections`` of the calibration texts, but is at least
-    ``min_tolerance`` bits per character. The models hold at most ``max_grams`` grams: a language
-    with more than its equal share keeps its most frequent ones. Rows with a null text or language
-    teach nothing, and a repeated row counts as often as it occurs.
+    ``min_tolerance`` bits per character. Models of up to ``max_grams`` grams in all are held in
+    memory, and larger ones in tables that last until the application ends; no result depends on
+    which. Rows with a null text or language teach nothing, and a repeated row counts as often as it
+    occurs.
     """
     texts = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     texts = texts.toDF("text", "lang").dropna()
     # Chosen by content, so that no calibration text has a copy among the others.
     texts = texts.withColumn("aside", F.xxhash64("text") % _CALIBRATION_EVERY == 0)
     with Workspace(labelled.sparkSession, "languages") as workspace:
-        counts = _most_frequent(workspace.hold(_gram_counts(texts)), max_grams)
-    languages = sorted(pc.unique(counts["lang"]).to_pylist())
+        counts = workspace.hold(_gram_counts(texts))
+        languages = _languages(counts)
+        if counts.count() <= max_grams:
+            model, blind = _fit_in_memory(counts.toArrow(), languages)
+        else:
+            model, blind = _fit_in_tables(counts, languages, workspace)
+        calibrated = _upper_excess(blind.identify(texts.where("aside")), false_rejections)
+    return replace(model, tolerance=max(min_tolerance, calibrated))
+
+
+def _languages(counts: DataFrame) -> list[str]:
+    languages = counts.select("lang").distinct()
+    if (found := languages.count()) > _MAX_LANGUAGES:
+        raise ValueError(f"{found} different languages are more than {_MAX_LANGUAGES}")
+    return sorted(languages.toArrow()["lang"].to_pylist())
+
+
+def _fit_in_memory(counts: pa.Table, languages: list[str]) -> tuple[LanguageModel, LanguageModel]:
+    """The model of all texts, and one that is blind to the calibration texts."""
     models, blind_models, usual = [], [], []
     for language in languages:
         own = counts.filter(pc.field("lang") == language).sort_by("gram")
@@ -132,10 +190,40 @@ def fit_language_model(
         seen = total > aside
         blind = CharacterModel(grams[seen], (total - aside)[seen]) if seen.any() else models[-1]
         blind_models.append(blind)
-        usual.append(np.average(blind.bits(grams), weights=aside if aside.any() else total))
+        bits = _rounded(blind.bits(grams))
+        usual.append(np.average(bits, weights=aside if aside.any() else total))
     blind = LanguageModel(languages, blind_models, np.array(usual), np.inf)
-    calibrated = _upper_excess(blind.identify(texts.where("aside")), false_rejections)
-    return replace(blind, models=models, tolerance=max(min_tolerance, calibrated))
+    return replace(blind, models=models), blind
+
+
+def _fit_in_tables(
+    counts: DataFrame, languages: list[str], workspace: Workspace
+) -> tuple[LanguageModel, LanguageModel]:
+    """The same two models without collecting a gram. The blind one ends with the workspace."""
+    total, aside = F.col("total"), F.col("aside")
+    sides = counts.groupBy("lang").agg(
+        (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int").alias("model"),
+        F.bool_or(total > aside).alias("any_seen"),
+        F.bool_or(aside > 0).alias("any_aside"),
+    )
+    counts = counts.join(F.broadcast(sides), "lang").select(
+        "model",
+        "gram",
+        "total",
+        F.when(F.col("any_seen"), total - aside).otherwise(total).alias("seen"),
+        F.when(F.col("any_aside"), aside).otherwise(total).alias("measured"),
+    )
+    every, seen, measured = (
+        counts.select("model", "gram", F.col(name).alias("n")).where("n > 0")
+        for name in ("total", "seen", "measured")
+    )
+    tables = ModelTables.estimate(every, len(languages), workspace.keep)
+    blind_tables = ModelTables.estimate(seen, len(languages), workspace.hold)
+    costs = measured.join(_cost_table(blind_tables, measured, workspace), "gram")
+    means = costs.groupBy("model").agg(F.expr("sum(double(bits[model]) * n) / sum(n) AS usual"))
+    usual = means.toArrow().sort_by("model")["usual"].to_numpy()
+    blind = LanguageModel(languages, [], usual, np.inf, blind_tables)
+    return replace(blind, tables=tables), blind
 
 
 def _gram_counts(texts: DataFrame) -> DataFrame:
@@ -171,17 +259,58 @@ def _count_language(texts: pa.RecordBatch) -> Iterator[pa.Table]:
         yield pa.concat_tables(parts)
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> pa.Table:
-    """Collect at most ``max_grams`` rows: for each language, the top tiers that fit its share."""
-    languages = counts.select("lang").distinct().count()
-    if languages > _MAX_LANGUAGES:
-        raise ValueError(f"{languages} different languages are more than {_MAX_LANGUAGES}")
-    tiered = counts.withColumn("tier", F.floor(4 * F.log2("total")))
-    from_top = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
-    tiers = tiered.groupBy("lang", "tier").count().withColumn("grams", from_top)
-    kept = tiers.where(F.col("grams") * languages <= max_grams)
-    # A count has at most 256 tiers.
-    return tiered.join(F.broadcast(kept), ["lang", "tier"], "left_semi").drop("tier").toArrow()
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
+def _rounded(bits: np.ndarray) -> np.ndarray:
+    # Sums of multiples of a power of two are exact, in any order and wherever a block ends.
+    return np.round(bits * 4096) / 4096
+
+
+def _numbered(docs: DataFrame, key: str, block: str, block_bytes: int) -> DataFrame:
+    """Add a unique ``key``, and a ``block`` that about ``block_bytes`` of adjacent texts share."""
+
+    def first_key(texts: pa.Array, keys: pa.Array) -> Columns:
+        return [pa.repeat(keys[0], len(keys))]
+
+    keyed = docs.withColumn(key, F.monotonically_increasing_id())
+    return with_text_fields(keyed, first_key, f"{block} long", F.col(key), slice_bytes=block_bytes)
+
+
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each ``block`` with every gram of its texts, at least once."""
+    for batch in batches:
+        for start, end in pairwise(run_bounds(batch["block"].to_numpy()).tolist()):
+            for grams, _ in gram_blocks(batch["text"][start:end]):
+                different = pc.unique(grams.view(np.int64))
+                yield pa.repeat(batch["block"][start], len(different)), different
+
+
+def _cost_table(tables: ModelTables, wanted: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each different ``gram`` of ``wanted``, with the rounded ``bits`` it costs by language."""
+
+    def as_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            bits = _rounded(-np.log2(batch["probabilities"].flatten().to_numpy()))
+            yield batch["gram"], list(bits.astype(np.float32).reshape(batch.num_rows, -1))
+
+    probabilities = tables.probabilities(workspace.hold(wanted.select("gram").distinct()))
+    return workspace.hold(map_partitions(probabilities, as_bits, "gram long, bits array<float>"))
+
+
+def _looked_up(costs: pa.Table) -> _Costs:
+    """Answer from the rows of a cost table, which must hold every gram that is asked for."""
+    known = costs["gram"].combine_chunks()
+    bits = pc.list_flatten(costs["bits"]).to_numpy()
+
+    def look_up(grams: np.ndarray) -> Iterable[np.ndarray]:
+        if not len(grams):
+            return ()
+        places = pc.index_in(grams.view(np.int64), known).to_numpy()
+        return (own[places].astype(float) for own in bits.reshape(len(known), -1).T)
+
+    return look_up
 
 
 def _upper_excess(judged: DataFrame, share_above: float) -> float:

@@ -1,6 +1,7 @@
 """Language identification."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,14 @@ from tallydock.llm.kneser_ney import CharacterModel, gram_blocks
 from tallydock.llm.language import fit_language_model
 from tallydock.llm.queries import document_languages, held_out, read_table
 from tallydock.sources.literals import literal_rows
-from tests.llm.corpora import as_folder, by_id, documents, sample_rows
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    as_folder,
+    by_id,
+    documents,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import bag, data_dir
 
 
@@ -88,6 +96,23 @@ def test_foreign_and_letterless_texts_are_rejected_by_models_of_bounded_size(spa
     assert [found[number][:2] for number in (6, 7)] == [("en", False), ("de", False)]
 
 
+def test_a_tiny_bound_on_memory_changes_no_result(spark):
+    chance = random.Random(5)
+    rows = [(row["text"], row["lang"]) for row in sample_rows("documents", "sf0.001")]
+    # Made up for the test: a language with a large alphabet, and many that have a single text.
+    alphabet = [chr(point) for point in range(0x7F00, 0x8100)]
+    rows += [("".join(chance.choices(alphabet, k=80)), "wide") for _ in range(40)]
+    rows += [("".join(chance.choices("αβγδε ", k=60)), f"rare{number}") for number in range(30)]
+    rows += [rows[0], *((text, None) for text in ODD_TEXTS)]
+    docs = with_clashing_columns(literal_rows(spark, rows, "text string, lang string"))
+    whole, bounded = fit_language_model(docs), fit_language_model(docs, max_grams=10)
+    assert bounded.languages == whole.languages and not bounded.models
+    assert (bounded.usual.tolist(), bounded.tolerance) == (whole.usual.tolist(), whole.tolerance)
+    for part in (docs.repartition(3), docs.where("text IS NULL"), docs.limit(0)):
+        found, expected = bounded.identify(part), whole.identify(part)
+        assert found.dtypes == expected.dtypes and bag(found) == bag(expected)
+
+
 @pytest.mark.parametrize(
     ("labelled", "language"),
     [([("abc", None), (None, "a"), ("12", "b")], "und"), ([("abc", "z"), ("abc", "y")], "y")],
