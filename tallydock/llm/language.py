@@ -150,11 +150,13 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn every language of ``labelled`` (``text, lang``) from all its texts.
 
-    The tolerance would reject ``false_rejections`` of the calibration texts, but is at least
-    ``min_tolerance`` bits per character. Models of up to ``max_grams`` grams in all are held in
-    memory, and larger ones in tables that last until the application ends; no result depends on
-    which. Rows with a null text or language teach nothing, and a repeated row counts as often as it
-    occurs.
+    The tolerance would reject ``false_rejections`` of the calibration texts. Only if there are too
+    few different ones to show that share, under ``0.5 / false_rejections``, is it raised to at least
+    ``min_tolerance`` bits per character.
+
+    Models of up to ``max_grams`` grams in all are held in memory, and larger ones in tables that
+    last until the application ends; no result depends on which. Rows with a null text or language
+    teach nothing, and a repeated row counts as often as it occurs.
     """
     texts = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     texts = texts.toDF("text", "lang").dropna()
@@ -167,8 +169,11 @@ def fit_language_model(
             model, blind = _fit_in_memory(counts.toArrow(), languages)
         else:
             model, blind = _fit_in_tables(counts, languages, workspace)
-        calibrated = _upper_excess(blind.identify(texts.where("aside")), false_rejections)
-    return replace(model, tolerance=max(min_tolerance, calibrated))
+        tolerance, different = _upper_excess(blind.identify(texts.where("aside")), false_rejections)
+    # About one text in n passes the highest of n others, which here is over twice the wanted share.
+    if different * false_rejections < 0.5:
+        tolerance = max(min_tolerance, tolerance)
+    return replace(model, tolerance=tolerance)
 
 
 def _languages(counts: DataFrame) -> list[str]:
@@ -313,7 +318,14 @@ def _looked_up(costs: pa.Table) -> _Costs:
     return look_up
 
 
-def _upper_excess(judged: DataFrame, share_above: float) -> float:
-    """The excess that only ``share_above`` of the texts pass, rounded up to a 16th of a bit."""
-    steps = judged.groupBy((F.ceil(16 * F.col("excess")) / 16).alias("excess")).count()
-    return steps.agg(F.percentile("excess", 1 - share_above, F.col("count"))).first()[0] or 0.0
+def _upper_excess(judged: DataFrame, share_above: float) -> tuple[float, int]:
+    """The excess that only ``share_above`` of the texts pass, rounded up to a 16th of a bit.
+
+    With it comes the number of different excesses that it rests on, in which copies count once.
+    """
+    steps = judged.groupBy((F.ceil(16 * F.col("excess")) / 16).alias("step")).agg(
+        F.count("*").alias("count"), F.count_distinct("excess").alias("different")
+    )
+    upper = F.percentile("step", 1 - share_above, F.col("count"))
+    excess, different = steps.agg(upper, F.sum("different")).first()
+    return excess or 0.0, different or 0

@@ -113,6 +113,20 @@ def test_a_tiny_bound_on_memory_changes_no_result(spark):
         assert found.dtypes == expected.dtypes and bag(found) == bag(expected)
 
 
+def test_a_calibrated_tolerance_rejects_an_unlearned_language_of_the_same_script(spark):
+    docs = read_table(spark, data_dir("sf0.1"), "documents")
+    model = fit_language_model(docs.where("lang != 'es'"))
+    assert model.tolerance < 2
+    spanish = docs.where("lang = 'es'")
+    assert model.remove_rejected(spanish).count() <= 0.03 * spanish.count()
+
+
+def test_copies_of_a_few_texts_are_too_few_to_calibrate(spark):
+    docs = read_table(spark, data_dir("sf0.001"), "documents")
+    copies = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(60))))
+    assert fit_language_model(copies).tolerance == 2
+
+
 @pytest.mark.parametrize(
     ("labelled", "language"),
     [([("abc", None), (None, "a"), ("12", "b")], "und"), ([("abc", "z"), ("abc", "y")], "y")],
