@@ -2,9 +2,9 @@
 
 A first pass counts, over the whole corpus, the documents that hold each word of the templates. The
 words of highest inverse document frequency (IDF) become a template's anchors. In the second pass,
-each anchor in a document votes for the place where its template would begin. Only places on which
-two anchors agree are compared with the template, and they match only if every key phrase is there.
-Neither pass shuffles a text, and the index is as small as the templates.
+each anchor in a document votes for every place where its template could begin, given the slack.
+Only places on which two anchors agree are compared with the template, and they match only if every
+key phrase is there. Neither pass shuffles a text, and the index is as small as the templates.
 """
 
 from __future__ import annotations
@@ -147,7 +147,7 @@ class _Index:
             found.append(self._verify(pattern, words, terms, owners, origins))
         owners, labels, starts, ends, scores = map(np.concatenate, zip(*found))
         # Several wordings of a licence, or several alignments of one, can match the same place.
-        order = np.lexsort((-scores, labels, starts, owners))
+        order = np.lexsort((ends, -scores, labels, starts, owners))
         best = order[is_first(owners[order], starts[order], labels[order])]
         names = pa.array(self._labels, pa.string()).take(labels[best])
         places = {"label": names, "start": starts[best], "end": ends[best], "score": scores[best]}
@@ -171,7 +171,8 @@ class _Index:
             pattern = self._patterns[number]
             needed = min(_AGREEING_ANCHORS, len(pattern.anchors))
             if len(cast) >= needed:
-                alignments, support = np.unique(np.concatenate(cast), return_counts=True)
+                within_slack = np.concatenate(cast)[:, None] + self._shifts * text_count
+                alignments, support = np.unique(within_slack, return_counts=True)
                 if (support >= needed).any():
                     origins, texts = np.divmod(alignments[support >= needed], text_count)
                     yield pattern, texts, origins

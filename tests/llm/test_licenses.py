@@ -3,8 +3,12 @@
 import random
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallydock.llm import licenses
+from tallydock.llm.arrays import expand_ranges
 from tallydock.llm.license_templates import TEMPLATES, Template
 from tallydock.llm.licenses import scan_licenses
 from tallydock.llm.queries import LICENSE_MENTIONS_SQL, license_scan
@@ -59,6 +63,42 @@ def test_a_notice_may_be_reworded_but_not_in_a_key_phrase(spark):
     assert no_phrase == only_phrases == []
 
 
+def test_anchors_in_different_key_phrases_may_be_shifted(spark):
+    common = ["licensed under the license, version 0"] * 3
+    found, *_ = _places(spark, ["Licensed under the Apache License 2.0", *common])
+    assert [place[:3] for place in found] == [("apache-2.0", 3, 7)]
+
+
+@pytest.mark.parametrize("slack", [0, 1, 2])
+def test_the_index_finds_all_that_verifying_every_position_finds(slack):
+    class Exhaustive(licenses._Index):
+        def _candidates(self, words, terms):
+            for pattern in self._patterns:
+                margin = len(pattern.terms) + slack
+                sizes = words.counts + 2 * margin
+                owners = np.repeat(np.arange(len(sizes)), sizes)
+                yield pattern, owners, expand_ranges(words.bounds[:-1] - margin, sizes)
+
+    # The damaged notices are made up for the test.
+    chance, texts = random.Random(slack), []
+    for template in TEMPLATES * 8:
+        words = template.wording.split()
+        for _ in range(chance.randrange(4)):
+            at = chance.randrange(len(words) + 1)
+            inserted = chance.choices(["x", *words], k=chance.randrange(4))
+            words[at : at + chance.randrange(2)] = inserted
+        texts.append(" ".join(words))
+    vocabulary = licenses._vocabulary(TEMPLATES)
+    for seed in range(3):
+        idf = np.random.default_rng(seed).uniform(1, 9, vocabulary.size)
+        patterns = [licenses._Pattern.of(template, vocabulary, idf, 0.6) for template in TEMPLATES]
+        found, expected = (
+            index(vocabulary, patterns, 0.6, slack).scan(pa.array(texts))[1].to_pylist()
+            for index in (licenses._Index, Exhaustive)
+        )
+        assert any(expected) and found == expected
+
+
 def test_versions_are_told_apart(spark):
     notice = "This work is licensed under the GNU General Public License, version {}."
     found = _places(spark, [notice.format(2), notice.format(3), notice.format(9)])
