@@ -20,7 +20,7 @@ from tallydock.llm.decontamination import remove_contaminated
 from tallydock.llm.language import fit_language_model
 from tallydock.llm.minhash import remove_near_duplicates
 from tallydock.llm.packing import cut_pieces, pack_pieces
-from tallydock.llm.queries import default_tokenizer, held_out, read_table
+from tallydock.llm.queries import default_tokenizer, read_table
 from tallydock.llm.substrings import remove_repeats
 from tallydock.session import build_session
 from tallydock.sources.folders import Workspace
@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     A text that is null or has no letter goes. A null ``lang`` or id does not count against a
     document, and ``lang`` is left as it was. Repeated rows share their fate.
     """
-    return fit_language_model(docs.where(~held_out())).remove_rejected(docs)
+    return fit_language_model(docs).remove_rejected(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from tallydock.llm.queries import held_out, read_table
 from tallydock.llm.tokens import TOKEN_ID
 from tallydock.sources.folders import materialize
 from tallydock.sources.literals import literal_rows
@@ -52,6 +53,16 @@ def test_language_id_drops_letterless_and_foreign_texts_and_keeps_prose(steps):
     assert after.items() <= before.items()
 
 
+def test_language_id_learns_from_every_labelled_document(spark):
+    # The documents of the rare language are made up for the test.
+    text = "Это предложение написано по-русски. " * 3
+    rows = [(key, text, "ru", None, None) for key in range(5000, 5020)]
+    rare = literal_rows(spark, rows, _DOCUMENTS).where(held_out())
+    docs = read_table(spark, data_dir("sf0.001"), "documents").unionByName(rare)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_dir("sf0.001"))
+    assert kept.where("lang = 'ru'").count() == rare.count() > 0
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(steps):
     groups = brute_force.near_duplicates(_texts(steps[1]))
     kept = [key for key, (_, _, is_kept) in groups.items() if is_kept]
