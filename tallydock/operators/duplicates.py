@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.columns import Field, column, columns, names_where, row_hash
+from tallydock.session import MAX_BROADCAST_BYTES, setting
 from tallydock.skew import Lookup
+from tallydock.sources.folders import Spool
+
+# What a 64-bit word of a bitmap takes in a broadcast, together with its number.
+_WORD_BYTES = 64
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[Field]) -> DataFrame:
@@ -52,6 +57,24 @@ def duplicate_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def split_repeated(df: DataFrame, keys: Sequence[str], spool: Spool) -> tuple[DataFrame, DataFrame]:
+    """Divide ``df`` into rows whose key surely occurs once, and all rows of the other keys.
+
+    Only keys are shuffled. The repeated ones are hashed onto a bitmap, held in ``spool``, that is
+    never too large to broadcast. The fuller it is, the more lone rows fall into the second part.
+    """
+    words = max(1, setting(df.sparkSession, MAX_BROADCAST_BYTES) // _WORD_BYTES)
+    code = row_hash(keys)
+    word = F.pmod(F.shiftright(code, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    by_word = duplicate_keys(df, keys).groupBy(word.alias("_word"))
+    bitmap = spool.hold(by_word.agg(F.bit_or(bit).alias("_bits")))
+    marked = df.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_lone = F.zeroifnull("_bits").bitwiseAND(bit) == 0
+    names = columns(df.columns)
+    return marked.where(is_lone).select(*names), marked.where(~is_lone).select(*names)
+
+
 def keep_greatest(df: DataFrame, keys: Sequence[str], ranked_by: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by ``ranked_by``, nulls lowest.
 

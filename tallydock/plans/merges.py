@@ -15,10 +15,11 @@ from pyspark.sql.types import IntegralType, StructType
 
 from tallydock.functions.columns import column, columns
 from tallydock.functions.dates import date_range, date_runs
-from tallydock.operators.duplicates import keep_greatest
+from tallydock.operators.duplicates import keep_greatest, split_repeated
 from tallydock.operators.facts import TOTALS, daily_totals, with_mean_duration
 from tallydock.operators.snapshots import Exports, export_dates, extend_dimension, splice_history
 from tallydock.parallel import together
+from tallydock.sources.folders import Workspace
 from tallydock.sources.literals import literal_rows
 from tallydock.sources.tables import Table
 
@@ -98,19 +99,40 @@ def merge_partitions(
     changes: DataFrame,
     resolve: Callable[[DataFrame, Column], DataFrame],
     may_delete: bool = False,
+    keys: Sequence[str] = (),
 ) -> None:
     """Rewrite the partitions that ``changes`` touches, and open no others.
 
     ``resolve`` gets their stored rows together with the changes, and a column that is true for
     the changes. It returns the new rows of those partitions.
+
+    Give ``keys`` if ``resolve`` treats each key by itself and leaves a key's only row as it is.
+    Such rows then go past it, and a partition in which nothing changes keeps its files.
     """
     rows, is_incoming = changes.withColumn("_incoming", F.lit(True)), F.col("_incoming")
     table.prepare(resolve(rows, is_incoming).drop("_incoming").schema)
     touched = table.partitions_of(changes)
-    if touched:
-        stored = table.read_partitions(touched).select(*columns(changes.columns), F.lit(False))
-        merged = resolve(rows.union(stored), is_incoming).drop("_incoming")
+    if not touched:
+        return
+    stored = table.read_partitions(touched).select(*columns(changes.columns), F.lit(False))
+    rows = rows.union(stored)
+    if not keys:
+        merged = resolve(rows, is_incoming).drop("_incoming")
         table.rewrite_partitions(merged, touched, may_empty=may_delete)
+        return
+    with Workspace(table.spark, "merge") as space:
+        lone, rivals = split_repeated(rows, keys, space.spool())
+        added, kept = (lone.where(side).drop("_incoming") for side in (is_incoming, ~is_incoming))
+        resolved = space.spool().hold(resolve(rivals, is_incoming).drop("_incoming"))
+        if not may_delete:
+            before = rivals.where(~is_incoming).select(*columns(resolved.columns))
+            touched = table.partitions_of(added.unionByName(resolved.subtract(before)))
+        if touched:
+            # Stored rows are read partition by partition, so only the others need a shuffle.
+            moved = table.in_partitions(added.unionByName(resolved), touched)
+            placed = moved.hint("rebalance", *columns(table.partition_by))
+            merged = placed.unionByName(table.in_partitions(kept, touched))
+            table.unshuffled().rewrite_partitions(merged, touched, may_empty=may_delete)
 
 
 def upsert_latest(
@@ -135,7 +157,7 @@ def upsert_latest(
 
     together(
         table.spark,
-        lambda: merge_partitions(table, versions, latest),
+        lambda: merge_partitions(table, versions, latest, keys=[blocks.key]),
         lambda: quarantine.unshuffled().replace_partitions(keyless),
     )
 

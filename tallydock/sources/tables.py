@@ -79,8 +79,11 @@ class Table:
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """Scan some partitions without opening the others."""
-        stored = self.read()
-        return stored.where(self._within(stored, _texts(values)))
+        return self.in_partitions(self.read(), values)
+
+    def in_partitions(self, df: DataFrame, values: Iterable[object]) -> DataFrame:
+        """The rows of ``df`` that belong to these partitions."""
+        return df.where(self._within(df, _texts(values)))
 
     def partitions(self) -> set[str | None]:
         """The partitions that the table has, according to the catalog."""

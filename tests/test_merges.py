@@ -1,10 +1,12 @@
 """Merges and repairs of stored tables: replays, any batching, and failures halfway."""
 
 from datetime import UTC, date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallydock.operators.duplicates import keep_greatest, split_repeated
 from tallydock.operators.extracts import split_at
 from tallydock.operators.periods import Periods, overlaps
 from tallydock.plans import merges
@@ -13,6 +15,7 @@ from tallydock.plans.repairs import remove_copies, repair_history
 from tallydock.plans.screening import screen, trip_rules
 from tallydock.queries import merges as jobs
 from tallydock.sources.bikeshare import read_source
+from tallydock.sources.folders import Spool
 from tallydock.sources.tables import Table
 from tests.support import Crash, assert_matches_sql, bag, crash_in, data_dir, files_of, unreadable
 
@@ -62,6 +65,54 @@ def test_an_upsert_keeps_the_newer_version_and_rewrites_only_its_blocks(spark, n
         upsert(3, span=5)
 
 
+def upsert_versions(table, *rows):
+    batch = table.spark.createDataFrame(list(rows), "id bigint, version int, note string")
+    quarantine = merges.batch_table(table.spark, f"{table.name}_keyless")
+    merges.upsert_latest(batch, 1, merges.KeyBlocks("id", 100), ["version"], table, quarantine)
+
+
+def test_an_upsert_ranks_only_the_rows_that_share_a_key(spark, namespace):
+    table, ranked = merges.keyed_table(spark, f"{namespace}.latest"), []
+    rows = {key: (key, 1, "first") for key in range(0, 600, 2)}
+    upsert_versions(table, *rows.values())
+    changes = {key: (key, 2, None) for key in (*range(0, 600, 100), 1, 601)}
+
+    def counted(df, *order):
+        ranked.append(df.count())
+        return keep_greatest(df, *order)
+
+    with mock.patch.object(merges, "keep_greatest", counted):
+        upsert_versions(table, *changes.values())
+    assert ranked[-1] == 12
+    assert bag(table.read().drop(merges.KEY_BLOCK)) == dict.fromkeys((rows | changes).values(), 1)
+
+
+@pytest.mark.usefixtures("either_size")
+def test_an_upsert_keeps_the_files_of_blocks_in_which_nothing_changes(spark, namespace):
+    table = merges.keyed_table(spark, f"{namespace}.latest")
+    upsert_versions(table, (1, 2, None), (2, 2, "b"), (100, 1, "a"), (101, 1, "lone"))
+    batch = [(1, 2, None), (2, 1, "older"), (100, 1, "wins the tie")]
+    unchanged = files_of(table, 0)
+    with crash_in(Table, "_apply_pending"), pytest.raises(Crash):
+        upsert_versions(table, *batch)
+    table.recover()
+    changed = files_of(table, 1)
+    upsert_versions(table, *batch)
+    assert (files_of(table, 0), files_of(table, 1)) == (unchanged, changed)
+    expected = [(1, 2, None), (2, 2, "b"), (100, 1, "wins the tie"), (101, 1, "lone")]
+    assert bag(table.read().drop(merges.KEY_BLOCK)) == dict.fromkeys(expected, 1)
+
+
+@pytest.mark.usefixtures("either_size")
+def test_no_repeated_key_passes_for_lone_however_full_the_bitmap(spark):
+    repeated = [None, -(1 << 63), *range(0, 300, 10)]
+    keys = [*repeated, *repeated, *range(1, 300, 2)]
+    rows = spark.createDataFrame(list(enumerate(keys)), "n int, id bigint")
+    lone, rivals = map(bag, split_repeated(rows, ["id"], Spool(spark, "test")))
+    assert lone + rivals == bag(rows)
+    assert lone and not {key for _, key in lone} & set(repeated)
+
+
 def test_fitted_blocks_keep_new_trips_away_from_old_ones(spark, namespace):
     table = merges.keyed_table(spark, f"{namespace}.latest")
     quarantine = merges.batch_table(spark, f"{namespace}.keyless")
